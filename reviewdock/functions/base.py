@@ -9,12 +9,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
 
 class ColumnFunction:
     """A row function written as Spark expressions. It stays in the JVM, so prefer this kind."""
 
+    def lookups(self, row: dict[str, Column]) -> list[tuple[DataFrame, Column]]:
+        """Tables whose columns `apply` may use, each with a condition that at most one row meets.
+
+        They are left-joined to the records, and their columns are dropped again afterwards.
+        """
+        return []
+
     def apply(self, row: dict[str, Column]) -> dict[str, Column]:
         return row
 

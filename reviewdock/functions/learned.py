@@ -49,30 +49,33 @@ def train_model(stored: DataFrame, folder: str) -> None:
 class LearnedSentiment(ColumnFunction):
     """Sets `sentiment`, and `p_positive` where the record has that field, from a saved model.
 
-    The model grows with the number of pages, so it stays a table. Spark turns each look-up into a
-    join, and broadcasts a level only if it finds it small.
+    The model grows with the number of pages, so it stays a table. Spark broadcasts a level only if
+    it finds it small, and otherwise shuffles and splits the partitions of hot sites and pages.
     """
 
     def __init__(self, model: str) -> None:
-        reader = SparkSession.active().read
         schema = "key STRING, reviews BIGINT, positive BIGINT, level STRING"
-        self._counts = reader.schema(schema).parquet(model)
+        self._counts = SparkSession.active().read.schema(schema).parquet(model)
+
+    def lookups(self, row: dict[str, Column]) -> list[tuple[DataFrame, Column]]:
+        return [
+            (self._level(level), F.col(f"{level}_key") == key)
+            for level, key in _keys(row["url"]).items()
+        ]
 
     def apply(self, row: dict[str, Column]) -> dict[str, Column]:
-        overall = self._counts.where("level = 'all'").selectExpr("positive / reviews").scalar()
-        chance = F.coalesce(overall, F.lit(0.5))
-        for level, key in _keys(row["url"].outer()).items():
-            found = self._counts.where((F.col("level") == level) & (F.col("key") == key))
-            seen = found.selectExpr("struct(sum(reviews) AS reviews, sum(positive) AS positive)")
-            chance = _moved(chance, seen.scalar(), _PRIOR_WEIGHTS[level])
+        overall = self._level("all").selectExpr("all_positive / all_reviews").first()
+        chance = F.lit(0.5 if overall is None else overall[0])
+        for level, weight in _PRIOR_WEIGHTS.items():
+            positive, reviews = F.zeroifnull(f"{level}_positive"), F.zeroifnull(f"{level}_reviews")
+            chance = (positive + chance * weight) / (reviews + weight)
         predicted = {"p_positive": chance, "sentiment": label(chance > 0.5)}
         return {name: predicted.get(name, value) for name, value in row.items()}
 
+    def _level(self, level: str) -> DataFrame:
+        counts = self._counts.where(F.col("level") == level).drop("level")
+        return counts.toDF(*(f"{level}_{name}" for name in counts.columns))
+
 
 def _keys(url: Column) -> dict[str, Column]:
     return {"host": host_of(url), "section": section_of(url), "page": url}
-
-
-def _moved(prior: Column, seen: Column, weight: int) -> Column:
-    positive, reviews = F.zeroifnull(seen["positive"]), F.zeroifnull(seen["reviews"])
-    return (positive + prior * weight) / (reviews + weight)

@@ -36,14 +36,9 @@ def period_number(time: Column | str, size: timedelta) -> Column:
     return F.call_function("div", F.unix_micros(floor_time(time, size)), F.lit(micros(size)))
 
 
-def folder_label(time: Column | str) -> Column:
-    """A UTC form of `time` that sorts by time and is safe in paths: `20240130T230100Z`."""
+def iso_instant(time: Column | str) -> Column:
+    """`time` as `2024-01-30T23:01:00Z`. In a folder's name, any session reads that the same way."""
     wall_clock = F.timestamp_add(
         "MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     )
-    return F.concat(F.translate(wall_clock.cast("string"), " -:", "T"), F.lit("Z"))
-
-
-def from_folder_label(label: Column | str) -> Column:
-    """The instant that `folder_label` stands for."""
-    return F.to_timestamp(label, "yyyyMMdd'T'HHmmss[.SSSSSS]X")
+    return F.concat(F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))

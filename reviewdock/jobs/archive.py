@@ -10,16 +10,21 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reviewdock.functions.base import RowFunction
 from reviewdock.operators.apply import apply_function
 from reviewdock.operators.parse import parse_records
 from reviewdock.operators.render import to_json_line
-from reviewdock.schema import PAGE_REVIEW
+from reviewdock.schema import PAGE_REVIEW, RecordSchema
 from reviewdock.sinks.load import Load
 from reviewdock.sinks.window_folders import WindowFolders, pane_of, shard_of
 from reviewdock.storage import Location, materialise
 
+_LABELLED_REVIEW = RecordSchema(
+    StructType([*PAGE_REVIEW.parsed, StructField("sentiment", StringType(), nullable=False)])
+)
+
 
 def compact_windows(
     folders: WindowFolders, max_lines: int = 100_000, which: Column | None = None
@@ -42,8 +47,8 @@ def compact_windows(
     with Load(folders.spark, folders.recover()) as load:
         # A task reads each file split in one go, so its lines get consecutive ids. Caching pins
         # the splits, and a lost block is recomputed from the same ones.
-        lines = folders.read_lines(with_split=True).where(which)
-        lines = load.cache(lines.withColumn("id", F.monotonically_increasing_id()))
+        ids = ["_metadata.file_block_start AS split_start", "monotonically_increasing_id() AS id"]
+        lines = load.cache(folders.read_lines().where(which).selectExpr("*", *ids))
         split = ["source_file", "split_start"]
         so_far = F.sum("lines").over(Window.partitionBy("window_start").orderBy(*split))
         splits = materialise(
@@ -80,11 +85,10 @@ def relabel_windows(folders: WindowFolders, function: RowFunction) -> None:
     find that they are in order, and their files are not touched.
     """
     journal = folders.recover()
-    lines = folders.read_lines()
     per_file = materialise(
-        parse_records(lines, read_derived=True)
+        parse_records(folders.read_lines(), _LABELLED_REVIEW)
         .groupBy("window_start", "source_file")
-        .agg(F.expr("bool_or(reason IS NULL AND sentiment IS NULL) AS unlabelled"))
+        .agg(F.expr("bool_or(reason = 'missing_sentiment') AS unlabelled"))
     )
     affected = per_file.where("unlabelled").select("window_start").distinct()
     files = _files_of(per_file.join(affected, "window_start", "left_semi"), folders)

@@ -89,18 +89,14 @@ def load_first_uploads(listing: DataFrame, lines: DataFrame, job: Ingest) -> Dat
 
 
 def _content_digests(lines: DataFrame) -> DataFrame:
-    """A 240-bit `digest` of each file: the sum of the SHA-256 of every line with its position.
+    """A 256-bit `digest` of each file, from the SHA-256 of every line with its position.
 
-    A sum can be taken in any order, which a hash of the whole text could not.
+    The lines' hashes are combined by exclusive or, which can be done in any order and by any number
+    of tasks. Their positions differ, so repeated lines do not cancel out.
     """
-    hashed = _positions(lines).selectExpr(
-        "file_id", "sha2(concat(position, ':', payload), 256) AS sha"
-    )
-    lanes = [
-        f"sum(CAST(bigint(conv(substr(sha, {start}, 15), 16, 10)) AS DECIMAL(28, 0)))"
-        for start in (1, 16, 31, 46)
-    ]
-    return hashed.groupBy("file_id").agg(F.expr(f"concat_ws('/', {', '.join(lanes)}) AS digest"))
+    hashed = _positions(lines).selectExpr("file_id", "sha2(position || ':' || payload, 256) AS sha")
+    lanes = ", ".join(f"hex(bit_xor(xxhash64({lane}, sha)))" for lane in range(4))
+    return hashed.groupBy("file_id").agg(F.expr(f"concat_ws('/', {lanes}) AS digest"))
 
 
 def _positions(lines: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewdock.functions.base import ColumnFunction, PythonFunction, RowFunction, SchemaViolation
 from reviewdock.functions.sql_text import identifier
+from reviewdock.functions.times import EPOCH
 from reviewdock.schema import PAGE_REVIEW, RecordSchema
 
 FUNCTION_ERROR = "function_error"
@@ -68,16 +69,19 @@ def _apply_columns(records: DataFrame, function: ColumnFunction, schema: RecordS
     if not all(isinstance(value, Column) for value in changed.values()):
         raise SchemaViolation("a ColumnFunction must return a Column for every field")
 
-    for field in records.select(*(value.alias(name) for name, value in changed.items())).schema:
+    joined = records
+    for table, condition in function.lookups(dict(before)):
+        joined = joined.join(table, condition, "left")
+    for field in joined.select(*(value.alias(name) for name, value in changed.items())).schema:
         declared = records.schema[field.name].dataType
         if field.dataType != declared:
             raise _retyped(field.name, declared.simpleString(), field.dataType.simpleString())
 
-    set_aside = F.col("reason").isNotNull() if "reason" in records.columns else F.lit(False)
+    set_aside = F.expr("reason IS NOT NULL" if "reason" in records.columns else "false")
     # Inside `when`, Spark also refuses a generator, which would change the number of rows.
-    result = records.withColumns(
+    result = joined.withColumns(
         {name: F.when(set_aside, before[name]).otherwise(value) for name, value in changed.items()}
-    )
+    ).selectExpr(*map(identifier, records.columns))
     for name in schema.required:
         if name in changed:
             filled = F.assert_true(set_aside | before[name].isNotNull(), str(_emptied(name)))
@@ -103,11 +107,11 @@ class _PythonRunner:
     def _new_columns(self, columns: dict[str, pa.Array], size: int) -> dict[str, pa.Array]:
         names, fields = self.names, set(self.names)
         reasons, errors = (
-            columns[name].to_pylist() if name in columns else [None] * size
+            _to_python(columns[name]) if name in columns else [None] * size
             for name in ("reason", "error")
         )
         rows = []
-        for i, values in enumerate(zip(*(columns[name].to_pylist() for name in names))):
+        for i, values in enumerate(zip(*(_to_python(columns[name]) for name in names))):
             row = dict(zip(names, values))
             if reasons[i] is None:
                 try:
@@ -133,6 +137,16 @@ class _PythonRunner:
                 raise _emptied(name)
 
 
+def _to_python(column: pa.Array) -> list[Any]:
+    """Like `to_pylist`, but about ten times as fast. Times are in UTC."""
+    if pa.types.is_timestamp(column.type):
+        spans = column.view(pa.duration("us")).to_numpy(zero_copy_only=False).tolist()
+        return [None if span is None else EPOCH + span for span in spans]
+    if pa.types.is_floating(column.type):
+        return column.to_pylist()
+    return column.to_pandas(integer_object_nulls=True).tolist()
+
+
 def _to_arrow(name: str, values: list[Any], arrow_type: pa.DataType) -> pa.Array:
     """Arrow would cast some wrong types silently, such as 7.9 to 7, so they are checked first."""
     expected = next((kind for matches, kind in _PYTHON_TYPES if matches(arrow_type)), str)

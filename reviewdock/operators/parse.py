@@ -42,9 +42,9 @@ def parse_records(
             not fit becomes null and leaves the record valid.
         stand_ins: For some fields, a second key to read where the first is missing or null.
     """
-    added = {name.lower() for name in [*schema.names, "reason"]}
-    if clashes := [name for name in raw.columns if name.lower() in added]:
-        raise ValueError(f"the input already has the columns {clashes}")
+    taken = {name.lower() for name in [*raw.columns, "reason", "error"]}
+    if clashes := [name for name in schema.names if name.lower() in taken]:
+        raise ValueError(f"the field names {clashes} are taken by metadata")
 
     fields = schema.fields if read_derived else schema.parsed.fields
     kept = [identifier(name) for name in raw.columns]

@@ -1,4 +1,4 @@
-"""Typed rows as JSON lines, and back."""
+"""Typed rows as JSON lines."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reviewdock.functions.sql_text import identifier
 
@@ -21,8 +20,3 @@ _FORMAT = {
 def to_json_line(columns: Sequence[str]) -> Column:
     """The columns, in order, as one JSON object without white space or line breaks."""
     return F.to_json(F.struct(*map(identifier, columns)), _FORMAT)
-
-
-def from_json_line(line: Column | str, schema: StructType | str) -> Column:
-    """The struct that `to_json_line` rendered. Any other text fails the query."""
-    return F.from_json(line, schema, {"mode": "FAILFAST"})

@@ -154,8 +154,5 @@ def learned_sentiment_function(spark: SparkSession, capture: str) -> DataFrame:
         "reviewdock.functions.learned.LearnedSentiment", strict=True, model=model.literal
     )
     # The prediction depends on the url alone, so each page is looked up once.
-    records = valid_records(box.deliveries(), PREDICTED_REVIEW)
-    pages = records.groupBy("url", "p_positive", "sentiment").agg(
-        F.max("page_score").alias("page_score")
-    )
-    return apply_function(pages, function, PREDICTED_REVIEW).drop("page_score")
+    pages = valid_records(box.deliveries(), PREDICTED_REVIEW).dropDuplicates(["url"])
+    return apply_function(pages, function, PREDICTED_REVIEW).select("url", "p_positive", "sentiment")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reviewdock.functions.base import RowFunction
 from reviewdock.functions.loading import load_function
 from reviewdock.functions.sql_text import literal
-from reviewdock.functions.times import folder_label
+from reviewdock.functions.times import iso_instant
 from reviewdock.jobs.ingest import Ingest, Sink
 from reviewdock.sinks.load import Load
 from reviewdock.sinks.table import Table
@@ -107,9 +107,8 @@ class Sandbox(Capture):
     def archive_in_shards(self) -> WindowFolders:
         """The same, but in the many small pane and shard files that the stream left."""
         folders = self.window_folders()
-        path = F.format_string(
-            "window_start=%s/%d_%d.json", folder_label("window_start"), "pane_no", "shard_id"
-        )
+        window = F.concat(F.lit("window_start="), F.url_encode(iso_instant("window_start")))
+        path = F.concat(window, F.expr("'/' || pane_no || '_' || shard_id || '.json'"))
         lines = self.archived_lines().withColumn("file_id", path)
         listing = lines.select("file_id").distinct()
         plain = ["file_id AS file_path", "false AS has_crlf", "false AS has_bom"]

@@ -108,9 +108,9 @@ def discarding_panes(
     folders = box.window_folders(keep=["delivery_time", "source_watermark"])
     box.feed(box.labelling_job(folders), box.topic(period_number("delivery_time", batch_span)))
 
-    rows = folders.read("delivery_time TIMESTAMP, source_watermark TIMESTAMP", with_source=True)
+    rows = folders.read("delivery_time TIMESTAMP, source_watermark TIMESTAMP")
     is_late = Windows(time_column="window_start").is_late(rows)
-    panes = rows.groupBy("window_start", pane_of("source_file").alias("pane")).agg(
+    panes = rows.groupBy("window_start", pane_of("_metadata.file_name").alias("pane")).agg(
         floor_time(F.min("delivery_time"), batch_span).alias("batch_start"),
         F.count("*").alias("reviews"),
         F.count_if(is_late).alias("late_reviews"),

@@ -183,6 +183,6 @@ class Load:
 def _move_all(moves: list[Move]) -> None:
     folders = {str(target.parent): target.parent for _, target in moves}
     with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-        each = pool.map if len(moves) > 2 * _RENAMES_AT_ONCE else map
+        each = pool.map if len(moves) > _RENAMES_AT_ONCE else map
         list(each(Location.make_folder, folders.values()))
         list(each(lambda move: move[0].move_to(move[1]), moves))

@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import DataType, IntegralType
 
 from reviewdock.functions.sql_text import identifier
+from reviewdock.settings import few_listing_tasks
 from reviewdock.sinks.load import Journal, Load
 from reviewdock.storage import DATA_FILES, Location
 
+# The headings under which a table's description shows partitions or buckets.
+_LAYOUTS = {"# Partition Information", "# Partitioning", "Num Buckets"}
+
+
+class _Description(NamedTuple):
+    columns: dict[str, str]
+    folder: Location | None
+
 
 class TableMismatch(ValueError):
     """An existing table does not have the columns that are to be appended."""
@@ -35,27 +45,28 @@ class Table:
         self.spark = spark
         self.name = ".".join(map(identifier, name.replace(":", ".", 1).split(".")))
         self.metadata = tuple(keep)
-        self._columns: StructType | None = None
+        self._description: _Description | None = None
 
     def write(self, rows: DataFrame, load: Load) -> None:
-        """Append `rows` as part of `load`."""
-        columns = {
-            field.name: "bigint"
-            if isinstance(field.dataType, IntegralType)
-            else field.dataType.simpleString()
-            for field in rows.schema
-        }
-        rows = rows.selectExpr(
-            *(
-                f"CAST({identifier(name)} AS {columns[name]}) AS {identifier(name)}"
-                for name in self._create_or_check(columns)
-            )
+        """Append `rows` as part of `load`. Their columns may be in any order."""
+        columns = {field.name: _column_type(field.dataType) for field in rows.schema}
+        if self._description is None:
+            ddl = _as_ddl(columns)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl}) USING parquet")
+        existing, folder = self._describe()
+        if existing != columns:
+            raise TableMismatch(f"{self.name} has the columns {existing}, not {columns}")
+
+        in_order = rows.selectExpr(
+            [f"CAST({identifier(name)} AS {kind})" for name, kind in existing.items()]
         )
-        if self._folder is None:
-            load.add_unstaged(lambda: rows.write.insertInto(self.name))
+        if folder is None:
+            load.add_unstaged(lambda: in_order.write.insertInto(self.name))
         else:
-            load.add_files(self._folder, rows.write.parquet)
-        load.afterwards(self._refresh)
+            load.add_files(folder, in_order.write.parquet)
+        # A refresh lists the whole table, which a stream must not do for every micro-batch.
+        if rows.sparkSession is self.spark:
+            load.afterwards(self._refresh)
 
     def append(self, rows: DataFrame) -> None:
         """Append `rows` as a load of their own."""
@@ -73,9 +84,10 @@ class Table:
     @property
     def folder(self) -> Location:
         """Where the files of a plain Parquet table lie. Jobs that replace rows need one."""
-        if self._folder is None:
+        folder = self._describe().folder
+        if folder is None:
             raise ValueError(f"{self.name} is not an unpartitioned Parquet table")
-        return self._folder
+        return folder
 
     def recover(self) -> Journal:
         """Finish interrupted loads and return the table's journal, ahead of replacing rows."""
@@ -88,33 +100,32 @@ class Table:
 
     def read_files(self, files: Sequence[Location]) -> DataFrame:
         """The rows of just these files, whatever is appended meanwhile."""
-        schema = self.spark.table(self.name).schema
-        return self.spark.read.schema(schema).parquet(*(file.literal for file in files))
+        reader = self.spark.read.schema(_as_ddl(self._describe().columns))
+        with few_listing_tasks(self.spark):
+            return reader.parquet(*(file.literal for file in files))
 
     def retire(self, files: Sequence[Location], load: Load) -> None:
         """Take the rows of these files out of the table as part of `load`."""
         load.retire(files)
         load.afterwards(self._refresh)
 
-    def _create_or_check(self, columns: dict[str, str]) -> list[str]:
-        """Make sure that the table has exactly these columns, and return them in its order."""
-        if self._columns is None:
-            ddl = ", ".join(f"{identifier(name)} {kind}" for name, kind in columns.items())
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl}) USING parquet")
-            self._columns = self.spark.table(self.name).schema
-        existing = {field.name: field.dataType.simpleString() for field in self._columns}
-        if existing != columns:
-            raise TableMismatch(f"{self.name} has the columns {existing}, not {columns}")
-        return list(existing)
-
-    @cached_property
-    def _folder(self) -> Location | None:
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        facts = {row.col_name: row.data_type for row in described}
-        laid_out = facts.keys() & {"# Partition Information", "# Partitioning", "Num Buckets"}
-        if facts.get("Provider", "").lower() != "parquet" or laid_out:
-            return None
-        return Location(self.spark, facts["Location"])
+    def _describe(self) -> _Description:
+        if self._description is None:
+            lines = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+            pairs = [(line.col_name, line.data_type) for line in lines]
+            columns, facts = dict(takewhile(lambda pair: pair[1], pairs)), dict(pairs)
+            is_plain = facts.get("Provider", "").lower() == "parquet" and not facts.keys() & _LAYOUTS
+            folder = Location(self.spark, facts["Location"]) if is_plain else None
+            self._description = _Description(columns, folder)
+        return self._description
 
     def _refresh(self) -> None:
         self.spark.catalog.refreshTable(self.name)
+
+
+def _as_ddl(columns: dict[str, str]) -> str:
+    return ", ".join(f"{identifier(name)} {kind}" for name, kind in columns.items())
+
+
+def _column_type(data_type: DataType) -> str:
+    return "bigint" if isinstance(data_type, IntegralType) else data_type.simpleString()

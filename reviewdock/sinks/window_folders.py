@@ -1,6 +1,6 @@
 """JSON lines in one folder per event-time window.
 
-    <folder>/window_start=20240130T230100Z/<pane>_<shard>.json
+    <folder>/window_start=2024-01-30T23%3A01%3A00Z/<pane>_<shard>.json
 
 A pane is what one load brings to a window. It holds only rows that were not written before, and is
 never rewritten; late rows make a further pane. Panes sort by name in the order of loading.
@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
-from reviewdock.functions.times import EPOCH, from_folder_label
-from reviewdock.operators.render import from_json_line, to_json_line
+from reviewdock.functions.sql_text import identifier
+from reviewdock.functions.times import EPOCH
+from reviewdock.operators.render import to_json_line
 from reviewdock.operators.windows import Windows
+from reviewdock.settings import all_cores_write, few_listing_tasks
 from reviewdock.sinks.load import Journal, Load
 from reviewdock.sinks.table import Table
 from reviewdock.storage import DATA_FILES, Location
@@ -77,31 +80,15 @@ class WindowFolders:
         with Load(self.spark) as load:
             self.write(rows, load)
 
-    def read_lines(
-        self, files: Sequence[Location] | None = None, *, with_split: bool = False
-    ) -> DataFrame:
-        """Every line as `payload`, with its `window_start` and `source_file`.
-
-        The files are listed now. A filter on `window_start` skips whole folders.
+    def read_lines(self, files: Sequence[Location] | None = None) -> DataFrame:
+        """Every line, or those of some `files`, as `window_start`, `source_file` and `payload`."""
+        lines = self._scan("text", "payload STRING", files)
+        return lines.selectExpr("window_start", "_metadata.file_path AS source_file", "payload")
 
-        Args:
-            files: Read just these rather than all.
-            with_split: Add `split_start`, the offset of the piece of the file that held the line.
-        """
-        paths = [self.folder] if files is None else files
-        reader = self.spark.read.schema("payload STRING, window_start STRING")
-        lines = reader.option("basePath", str(self.folder)).text([path.literal for path in paths])
-        return lines.select(
-            from_folder_label("window_start").alias("window_start"),
-            F.col("_metadata.file_path").alias("source_file"),
-            *([F.col("_metadata.file_block_start").alias("split_start")] if with_split else []),
-            "payload",
-        )
-
-    def read(self, schema: StructType | str, *, with_source: bool = False) -> DataFrame:
-        """Every line as `window_start`, if asked its `source_file`, and the columns of `schema`."""
-        rows = self.read_lines().withColumn("row", from_json_line("payload", schema))
-        return rows.select("window_start", *(["source_file"] if with_source else []), "row.*")
+    def read(self, schema: StructType | str) -> DataFrame:
+        """Every line as `window_start` and the columns of `schema`. One that does not fit fails."""
+        rows = self._scan("json", schema)
+        return rows.select("window_start", *map(identifier, rows.columns[:-1]))
 
     def files(self) -> list[Location]:
         return self.folder.glob(f"window_start=*/{DATA_FILES}")
@@ -112,22 +99,39 @@ class WindowFolders:
         journal.recover()
         return journal
 
+    def _scan(
+        self, kind: str, schema: StructType | str, files: Sequence[Location] | None = None
+    ) -> DataFrame:
+        """The files are listed now. A filter on `window_start` skips whole folders."""
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        with few_listing_tasks(self.spark):
+            return self.spark.read.load(
+                [path.literal for path in ([self.folder] if files is None else files)],
+                kind,
+                StructType([*fields, StructField("window_start", TimestampType())]),
+                basePath=str(self.folder),
+                mode="FAILFAST",
+            )
+
     def _stage(self, lines: DataFrame, load: Load, max_lines_per_file: int = 0) -> None:
         # Tasks sort and split by a number; it is turned into a label once per file, not per row.
         def place(file: Location) -> str:
             start = int(file.parent.name.removeprefix("_window="))
             shard = file.name.removeprefix("part-").replace(".txt", ".json")
-            return f"{window_folder(start)}/{load.name}_{shard}"
+            return f"{_window_folder(start)}/{load.name}_{shard}"
+
+        def write(path: str) -> None:
+            writer = lines.write.option("maxRecordsPerFile", max_lines_per_file)
+            with all_cores_write(lines.sparkSession):
+                writer.partitionBy("_window").text(path)
 
-        writer = lines.write.option("maxRecordsPerFile", max_lines_per_file).partitionBy("_window")
-        load.add_files(self.folder, writer.text, "_window=*/part-*", place)
+        load.add_files(self.folder, write, "_window=*/part-*", place)
 
 
-def window_folder(start_micros: int) -> str:
-    """The name of a window's folder, with the label that `folder_label` gives its start."""
+def _window_folder(start_micros: int) -> str:
+    """The colons are escaped as Spark does it, so any reader gets `window_start` as a timestamp."""
     start = (EPOCH + timedelta(microseconds=start_micros)).replace(tzinfo=None)
-    label = start.isoformat(timespec="microseconds").rstrip("0").rstrip(".")
-    return f"window_start={label.replace('-', '').replace(':', '')}Z"
+    return f"window_start={quote(start.isoformat())}Z"
 
 
 def pane_of(source_file: str) -> Column:

@@ -21,6 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewdock.sources.subscription import read_subscription
 from reviewdock.storage import Location
 
+_FEWEST_ROWS_PER_FILE = 16384
+_FILES_PER_CORE = 16
 _LINES_PER_BLOCK = 4096
 
 
@@ -42,7 +44,11 @@ class Arrivals:
     def of_deliveries(cls, deliveries: DataFrame, folder: Location) -> Arrivals:
         """A topic on which each delivery arrives with the wave that its `wave` column numbers."""
         arrivals = cls(deliveries.sparkSession, folder)
-        deliveries.write.partitionBy("wave").parquet(str(arrivals.held))
+        # Like the partitions of a real topic, several files per wave let several tasks read it.
+        cores = deliveries.sparkSession.sparkContext.defaultParallelism
+        rows_per_file = max(_FEWEST_ROWS_PER_FILE, deliveries.count() // (_FILES_PER_CORE * cores))
+        writer = deliveries.write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy("wave").parquet(str(arrivals.held))
         if not arrivals.waiting():
             # A job creates its outputs with its first batch, so even no deliveries make one.
             deliveries.drop("wave").write.parquet(str(arrivals.held / "wave=0"))

@@ -11,8 +11,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewdock.settings import few_listing_tasks
 from reviewdock.storage import Location
 
+# A compressed file that cannot be split, and that unpacks to more than a task's usual share.
+_IS_BULK_FILE = (
+    r"_metadata.file_name RLIKE r'\.(gz|zst|deflate|lz4|snappy)\z' AND _metadata.file_size > 16777216"
+)
+
 
 class NoInput(FileNotFoundError):
     """No file matches a path or glob."""
@@ -25,7 +31,8 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
         NoInput: Nothing matches.
     """
     try:
-        return _with_source(spark.read.option("recursiveFileLookup", True).text(pattern))
+        with few_listing_tasks(spark):
+            return _with_source(spark.read.option("recursiveFileLookup", True).text(pattern))
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise NoInput(f"no file matches {pattern}") from None
@@ -50,5 +57,11 @@ def relative_path(source_file: Column | str, folder: Location) -> Column:
     return F.substr(decoded, F.position(prefix, decoded) + F.length(prefix))
 
 
-def _with_source(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("_metadata.file_path AS source_file", "value AS payload")
+def _with_source(scan: DataFrame) -> DataFrame:
+    """One task must unpack a bulk file, but its lines are then dealt out for the costlier parsing.
+
+    Spark applies both filters to the listing, so each file is read once and no other is shuffled.
+    """
+    columns = ["_metadata.file_path AS source_file", "value AS payload"]
+    bulk = scan.where(_IS_BULK_FILE).selectExpr(*columns).hint("rebalance")
+    return scan.where(f"NOT ({_IS_BULK_FILE})").selectExpr(*columns).unionByName(bulk)

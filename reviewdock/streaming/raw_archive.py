@@ -10,9 +10,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
-from reviewdock.functions.times import HOUR, floor_time, folder_label, from_folder_label
+from reviewdock.functions.times import HOUR, floor_time, iso_instant
 from reviewdock.schema import DELIVERY
 from reviewdock.storage import Location
 from reviewdock.streaming.runner import with_progress
@@ -25,13 +25,12 @@ def start_archiving(
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Store each delivery exactly once. A batch spans few hours, so it is not shuffled."""
-    placed = deliveries.withColumn("publish_hour", folder_label(floor_time("event_time", HOUR)))
+    placed = deliveries.withColumn("publish_hour", iso_instant(floor_time("event_time", HOUR)))
     writer = placed.writeStream.format("parquet").partitionBy("publish_hour")
     return with_progress(writer, checkpoint, every).start(str(folder))
 
 
 def read_archive(spark: SparkSession, folder: str | Location) -> DataFrame:
     """The deliveries with their `publish_hour`. A filter on that skips whole folders."""
-    schema = StructType([*DELIVERY, StructField("publish_hour", StringType())])
-    stored = spark.read.schema(schema).parquet(str(folder))
-    return stored.withColumn("publish_hour", from_folder_label("publish_hour"))
+    schema = StructType([*DELIVERY, StructField("publish_hour", TimestampType())])
+    return spark.read.schema(schema).parquet(str(folder))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reviewdock.settings import few_listing_tasks
 from reviewdock.sinks.load import Journal, Load
 from reviewdock.storage import Location
 
@@ -24,7 +25,7 @@ def start_loads(
     checkpoint: str | Location,
     every: timedelta | None = None,
     *,
-    output_mode: str = "append",
+    stateful: bool = False,
     derive_watermark: bool = False,
 ) -> StreamingQuery:
     """Start a query that has `handle` fill one load per micro-batch, and return at once.
@@ -37,7 +38,7 @@ def start_loads(
         handle: Adds a batch's outputs to its load.
         checkpoint: A folder on shared storage that holds the progress. Reuse it to resume.
         every: The trigger interval. Without one, the query ends when it has caught up.
-        output_mode: As for `DataStreamWriter.outputMode`.
+        stateful: The stream is an aggregation, and a batch holds the rows that it updated.
         derive_watermark: For a source without a watermark, add as `source_watermark` the newest
             `event_time` of all earlier batches. That one instant is the only state it takes.
     """
@@ -47,8 +48,9 @@ def start_loads(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         if journal.figures(_load_name(batch_id)) is not None:
-            # Stateful operators upstream must still see the batch in order to save their state.
-            batch.write.format("noop").mode("append").save()
+            if stateful:
+                # The aggregation must still see the batch in order to save its state.
+                batch.write.format("noop").mode("append").save()
             return
         with Load(batch.sparkSession, journal, _load_name(batch_id)) as load:
             if derive_watermark:
@@ -56,8 +58,9 @@ def start_loads(
                 batch = _with_newest_event(batch, earlier.get("newest_event_micros"), load)
             handle(batch, load)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(load_batch)
-    return with_progress(writer, folder, every).start()
+    writer = stream.writeStream.outputMode("update" if stateful else "append")
+    with few_listing_tasks(stream.sparkSession):
+        return with_progress(writer.foreachBatch(load_batch), folder, every).start()
 
 
 def with_progress(

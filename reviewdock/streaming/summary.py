@@ -20,17 +20,20 @@ class RunningSummary(ABC):
     The summary lies in a table and not in the executors' state, so it can grow with the number of
     pages and take a message however late it comes. Merging is an ordinary aggregation: the rows of
     a hot key are reduced in each task before they are shuffled.
+
+    Attributes:
+        is_stateful: `summarise` is a streaming aggregation.
+        is_bounded: The summary has a fixed size, and so is rewritten by every batch.
     """
 
-    output_mode = "append"
+    is_stateful = False
     is_bounded = False
 
     def __init__(self, spark: SparkSession, folder: str | Location) -> None:
         """`folder` holds the summary and the stream's progress. Reuse it to resume."""
-        self.folder = Location(spark, folder)
-        self.table = KeyedTable(
-            spark, self.folder / "summary", self.combine, single_part=self.is_bounded
-        )
+        home = Location(spark, folder)
+        self.checkpoint = home / "progress"
+        self.table = KeyedTable(spark, home / "summary", self.combine, single_part=self.is_bounded)
 
     @abstractmethod
     def summarise(self, deliveries: DataFrame) -> DataFrame:
@@ -46,13 +49,8 @@ class RunningSummary(ABC):
 
     def start(self, deliveries: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start merging a stream of deliveries. See `start_loads` for `every`."""
-        return start_loads(
-            self.summarise(deliveries),
-            self.table.merge,
-            self.folder / "progress",
-            every,
-            output_mode=self.output_mode,
-        )
+        rows = self.summarise(deliveries)
+        return start_loads(rows, self.table.merge, self.checkpoint, every, stateful=self.is_stateful)
 
     def read(self) -> DataFrame:
         """The report as of the last finished micro-batch. It may be read while the stream runs."""
@@ -66,7 +64,7 @@ class LiveCounters(RunningSummary):
     that it changed, and these replace the ones in the table.
     """
 
-    output_mode = "update"
+    is_stateful = True
     keys: tuple[str, ...]
 
     def combine(self, rows: DataFrame) -> DataFrame:
