@@ -1,7 +1,7 @@
 """Spark SQL expressions that make `from_json` strict about structure and exact about values.
 
 On its own, `from_json` ignores whatever follows the first value, recovers from some syntax errors,
-rounds numbers through a double, and hands over an object or array as if it were a string. Each
+passes numbers through a double, and hands over an object or array as if it were a string. Each
 helper closes one of those gaps. They take and return SQL text and run wholly in the JVM.
 """
 

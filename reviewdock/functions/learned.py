@@ -37,7 +37,7 @@ def train_model(stored: DataFrame, folder: str) -> None:
         )
     )
     keys = {"all": F.lit(""), **_keys(F.col("url"))}
-    levels = [F.struct(F.lit(level).alias("level"), key.alias("key")) for level, key in keys.items()]
+    levels = [F.struct(F.lit(name).alias("level"), key.alias("key")) for name, key in keys.items()]
     counts = (
         pages.select(F.inline(F.array(*levels)), "reviews", "positive")
         .groupBy("level", "key")

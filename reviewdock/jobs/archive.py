@@ -104,6 +104,6 @@ def relabel_windows(folders: WindowFolders, function: RowFunction) -> None:
 
 
 def _files_of(rows: DataFrame, folders: WindowFolders) -> list[Location]:
-    """The files that `rows` came from: no more names than Spark has listed in order to read them."""
+    """The files that `rows` came from: no more names than Spark has listed to read them."""
     names = rows.select(F.substring_index("source_file", "/", -2)).distinct().collect()
     return [folders.folder / unquote(name) for (name,) in names]

@@ -66,6 +66,7 @@ class Ingest:
         self.rejects = rejects
         self.errors = errors
         self.read_derived = read_derived
+        self._limits_lateness = any("source_watermark" in sink.metadata for sink in sinks)
 
     def run(self, raw: DataFrame) -> dict[str, Any]:
         """Load a batch of `payload` rows, wait until it is published, and return its figures."""
@@ -77,11 +78,9 @@ class Ingest:
         self, raw: DataFrame, checkpoint: str | Location, every: timedelta | None = None
     ) -> StreamingQuery:
         """Start loading a stream of `payload` rows. See `start_loads` for the arguments."""
-        wanted = any("source_watermark" in sink.metadata for sink in self.sinks)
-        derivable = "event_time" in raw.columns and "source_watermark" not in raw.columns
-        return start_loads(
-            self.parse(raw), self.write, checkpoint, every, derive_watermark=wanted and derivable
-        )
+        lacks_watermark = "event_time" in raw.columns and "source_watermark" not in raw.columns
+        derive = self._limits_lateness and lacks_watermark
+        return start_loads(self.parse(raw), self.write, checkpoint, every, derive_watermark=derive)
 
     def parse(self, raw: DataFrame) -> DataFrame:
         """The first half of the job: what `write` expects."""
@@ -93,9 +92,7 @@ class Ingest:
         rows = apply_function(
             parsed, self.function, self.schema, isolate_errors=self.errors is not None
         )
-        if self._is_read_repeatedly(rows):
-            rows = load.cache(self._slim(rows))
-
+        rows = self._computed_once(rows, load)
         records = rows.where("reason IS NULL")
         for sink in self.sinks:
             names = [name for name in sink.metadata if name in rows.columns] + self.schema.names
@@ -103,13 +100,22 @@ class Ingest:
         if self.errors is not None:
             failed = rows.where(f"reason = '{FUNCTION_ERROR}'")
             self.errors.write(failed.drop("payload", "reason"), load)
-            rows = rows.where(f"reason != '{FUNCTION_ERROR}'").drop("error")
         if self.rejects is not None:
-            self.rejects.write(rows.where("reason IS NOT NULL").drop(*self.schema.names), load)
-
-    def _is_read_repeatedly(self, rows: DataFrame) -> bool:
-        counts_expired = "source_watermark" in set(rows.columns) & set(self.sinks[0].metadata)
-        return bool(self.rejects or self.errors or len(self.sinks) > 1 or counts_expired)
+            invalid = rows.where(f"reason != '{FUNCTION_ERROR}'")
+            self.rejects.write(invalid.drop("error", *self.schema.names), load)
+        if self.errors is not None or self.rejects is not None:
+            load.measure(rows, received=F.count("*"), set_aside=F.count("reason"))
+
+    def _computed_once(self, rows: DataFrame, load: Load) -> DataFrame:
+        """Keep `rows` if more than one Spark job is going to read them."""
+        shares_records = self.errors is not None or len(self.sinks) > 1
+        if shares_records and isinstance(self.function, PythonFunction):
+            # User code may fail on one attempt and not the next, and the outputs must agree.
+            return load.pin(self._slim(rows))
+        counts_expired = self._limits_lateness and "source_watermark" in rows.columns
+        if shares_records or counts_expired or self.rejects is not None:
+            return load.cache(self._slim(rows))
+        return rows
 
     def _slim(self, rows: DataFrame) -> DataFrame:
         """Blank, in valid rows, what only the side outputs need: above all the raw text."""

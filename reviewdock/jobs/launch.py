@@ -18,7 +18,7 @@ from reviewdock.sinks.table import Table
 from reviewdock.sinks.window_folders import WindowFolders
 from reviewdock.sources.subscription import read_subscription
 from reviewdock.sources.text_files import read_lines
-from reviewdock.storage import Location
+from reviewdock.storage import Location, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -121,8 +121,5 @@ def launch(
 
 
 def _checkpoint_of(spark: SparkSession, options: Launch) -> Location:
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    if not shared:
-        raise InvalidLaunch("a stream needs a checkpoint folder, or spark.checkpoint.dir")
     route = "\n".join([options.input_url, options.destination_kind, options.output_url.rstrip("/")])
-    return Location(spark, shared) / f"ingest-{hashlib.sha256(route.encode()).hexdigest()[:16]}"
+    return shared_folder(spark) / f"ingest-{hashlib.sha256(route.encode()).hexdigest()[:16]}"

@@ -1,4 +1,4 @@
-"""Jobs that judge uploaded files as wholes.
+"""Jobs that treat uploaded files as wholes.
 
 They take numbered lines (`file_id`, `line_no`, `payload`) and, where needed, a listing (`file_id`,
 `file_path`, `uploaded_at`). A file is only ever reduced by partial aggregation, so one that holds
@@ -50,7 +50,7 @@ def load_whole_files(lines: DataFrame, job: Ingest, refused: Table) -> None:
     with Load(lines.sparkSession) as load:
         parsed = parse_records(lines, job.schema)
         parsed = load.cache(parsed.withColumn("payload", F.expr("nvl2(reason, payload, NULL)")))
-        first_invalid = materialise(
+        first_invalid = load.pin(
             parsed.where("reason IS NOT NULL")
             .groupBy("file_id")
             .agg(F.min(F.struct("line_no", "reason", "payload")).alias("first"))

@@ -15,8 +15,8 @@ from reviewdock.functions.times import EPOCH, MINUTE, floor_time, shift_time
 class Windows:
     """Epoch-aligned windows that include their start but not their end.
 
-    A row is judged by the `source_watermark` that came with it. That needs no state and no shuffle,
-    and gives the same verdict however the stream is cut into batches or replayed.
+    A row is checked against the `source_watermark` that came with it. That needs no state and no
+    shuffle, and gives the same verdict however the stream is cut into batches or replayed.
 
     Attributes:
         size: The length of a window.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewdock.functions.loading import load_function
 from reviewdock.jobs.archive import compact_windows, relabel_windows
 from reviewdock.jobs.ingest import Ingest
 from reviewdock.plans.sandbox import Sandbox, sentiment_at
@@ -12,10 +13,12 @@ from reviewdock.plans.shared_sql import (
     CLOCK_SQL,
     DELIVERIES_SQL,
     PARSED_ARCHIVE_SQL,
+    VALID_DELIVERIES_SQL,
     as_text,
     json_line,
     sent,
 )
+from reviewdock.sources.subscription import read_subscription
 from reviewdock.streaming.raw_archive import read_archive, start_archiving
 
 
@@ -35,6 +38,27 @@ RAW_BY_HOUR_SQL = f"""
     FROM {DELIVERIES_SQL}"""
 
 
+def replay_raw_archive(
+    spark: SparkSession,
+    capture: str,
+    function_name: str = "reviewdock.examples.row_functions.ThreeWaySentiment",
+) -> DataFrame:
+    """Archive the stream, then subscribe to the archive and ingest it through another function."""
+    box = Sandbox(spark, capture)
+    folder, reviews = box.folder / "raw", box.table(keep=["message_id"])
+    start_archiving(box.subscription(), folder, box.folder / "archived").awaitTermination()
+    job = Ingest(reviews, function=load_function(function_name, strict=True), rejects=box.rejects)
+    box.drain(job, read_subscription(spark, str(folder)))
+    return reviews.read().drop("processing_time")
+
+
+REPLAYED_DELIVERIES_SQL = f"""
+    SELECT message_id, url, page_score::BIGINT AS page_score,
+           CASE WHEN page_score < 4 THEN 'negative' WHEN page_score > 6 THEN 'positive'
+                ELSE 'neutral' END AS sentiment
+    FROM {VALID_DELIVERIES_SQL}"""
+
+
 def load_archive_to_table(spark: SparkSession, capture: str) -> DataFrame:
     """Load window folders into a table, keeping each line's window, label and time."""
     box = Sandbox(spark, capture)
@@ -44,7 +68,8 @@ def load_archive_to_table(spark: SparkSession, capture: str) -> DataFrame:
 
 
 ARCHIVED_REVIEWS_SQL = f"""
-    SELECT window_start, url, page_score::BIGINT AS page_score, {as_text("sent_label")} AS sentiment,
+    SELECT window_start, url, page_score::BIGINT AS page_score,
+           {as_text("sent_label")} AS sentiment,
            try_strptime({as_text("sent_time")}, '%Y-%m-%dT%H:%M:%S.%gZ') AS processing_time
     FROM (SELECT *, {sent("doc", "sentiment")} AS sent_label,
                  {sent("doc", "processing_time")} AS sent_time

@@ -56,7 +56,8 @@ def upsert_latest_review(spark: SparkSession, capture: str) -> DataFrame:
 
 
 LATEST_REVIEWS_SQL = f"""
-    SELECT DISTINCT ON (url) url, message_id, event_time, page_score::BIGINT AS page_score, sentiment
+    SELECT DISTINCT ON (url)
+           url, message_id, event_time, page_score::BIGINT AS page_score, sentiment
     FROM {VALID_DELIVERIES_SQL} ORDER BY url, event_time DESC, message_id DESC, page_score DESC"""
 
 
@@ -91,7 +92,7 @@ REGION_THROUGHPUT_SQL = f"""
 
 
 def stream_invalid_rate_alerts(spark: SparkSession, capture: str) -> DataFrame:
-    """The ten-minute windows in which two or more, and a fifth, of a publisher's messages failed."""
+    """The ten-minute windows in which a fifth of a publisher's messages, two at least, failed."""
     box = Sandbox(spark, capture)
     return _caught_up(box, InvalidRateAlerts(spark, box.folder))
 

@@ -25,8 +25,9 @@ from reviewdock.streaming.runner import start_loads
 def scan_text(spark: SparkSession, capture: str, pattern: str = "landing/*/*/*.json*") -> DataFrame:
     """The lines of the uploads that a glob matches, plain or compressed, each with its file."""
     uploads = Sandbox(spark, capture).upload_folder()
-    return read_lines(spark, f"{uploads.literal}/{pattern}").select(
-        relative_path("source_file", uploads).alias("file_path"), F.col("payload").alias("line_text")
+    lines = read_lines(spark, f"{uploads.literal}/{pattern}")
+    return lines.select(relative_path("source_file", uploads), "payload").toDF(
+        "file_path", "line_text"
     )
 
 

@@ -61,8 +61,8 @@ def worst_pages_per_host(spark: SparkSession, capture: str) -> DataFrame:
 
 WORST_PAGES_SQL = f"""
     SELECT host,
-           (row_number() OVER (PARTITION BY host ORDER BY negative_share DESC, reviews DESC, url))::INT
-               AS place,
+           (row_number() OVER (
+               PARTITION BY host ORDER BY negative_share DESC, reviews DESC, url))::INT AS place,
            url, reviews, negative_share
     FROM (SELECT {_HOST_SQL}, url, count(*) AS reviews,
                  count(*) FILTER (page_score <= 5) / count(*) AS negative_share

@@ -78,7 +78,8 @@ def backfill_beside_stream(
     box = Sandbox(spark, capture)
     topic = box.topic(F.col("delivery_time") >= stop_at)
     topic.release(0)
-    stream = box.labelling_job(box.table()).start(topic.subscription(), box.checkpoint, CONTINUOUSLY)
+    live_job = box.labelling_job(box.table())
+    stream = live_job.start(topic.subscription(), box.checkpoint, CONTINUOUSLY)
     try:
         lines = box.from_text_files(box.uploaded_lines())
         stream.processAllAvailable()

@@ -20,7 +20,8 @@ def backfill_missing_labels(spark: SparkSession, capture: str) -> DataFrame:
 
 
 BACKFILLED_TABLE_SQL = f"""
-    SELECT url, page_score, if(due, if(page_score > 5, 'positive', 'negative'), sentiment) AS sentiment,
+    SELECT url, page_score,
+           if(due, if(page_score > 5, 'positive', 'negative'), sentiment) AS sentiment,
            if(due, {CLOCK_SQL}, processing_time) AS processing_time
     FROM (SELECT *, sentiment IS NULL AND page_score IS NOT NULL AS due FROM {STORED_SQL})"""
 
@@ -47,7 +48,7 @@ LABEL_CHANGES_SQL = """
     SELECT sentiment AS old_sentiment, new_sentiment,
            sentiment IS DISTINCT FROM new_sentiment AS changed,
            count(*) AS reviews, count(DISTINCT url) AS pages
-    FROM (SELECT *, CASE WHEN page_score > 6 THEN 'positive' WHEN page_score <= 6 THEN 'negative' END
-                        AS new_sentiment
+    FROM (SELECT *, CASE WHEN page_score > 6 THEN 'positive'
+                         WHEN page_score <= 6 THEN 'negative' END AS new_sentiment
           FROM stored_reviews)
     GROUP BY sentiment, new_sentiment"""

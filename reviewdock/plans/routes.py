@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 
 
 def ingest_files_to_table(spark: SparkSession, capture: str) -> DataFrame:
-    """Read the uploaded lines as text files, label the valid ones and append them to a new table."""
+    """Read the uploaded lines as text files, and append the valid ones, labelled, to a table."""
     box = Sandbox(spark, capture)
     reviews = box.table()
     box.labelling_job(reviews).run(box.from_text_files(box.uploaded_lines()))
@@ -71,7 +71,7 @@ WINDOWED_DELIVERIES_SQL = f"""
 
 
 def ingest_files_to_files(spark: SparkSession, capture: str) -> DataFrame:
-    """Label the uploaded lines and write them as JSON lines. Having no time, they share a window."""
+    """Label the uploaded lines and write them as JSON lines. With no time, they share a window."""
     box = Sandbox(spark, capture)
     folders = box.window_folders()
     box.labelling_job(folders).run(box.from_text_files(box.uploaded_lines()))
@@ -79,7 +79,8 @@ def ingest_files_to_files(spark: SparkSession, capture: str) -> DataFrame:
 
 
 LABELLED_JSON_LINES_SQL = f"""
-    SELECT {EPOCH_SQL} AS window_start, {json_line(CLOCK_SQL)} AS json_line FROM {VALID_LINES_SQL}"""
+    SELECT {EPOCH_SQL} AS window_start, {json_line(CLOCK_SQL)} AS json_line
+    FROM {VALID_LINES_SQL}"""
 
 
 def ingest_declared_schema(spark: SparkSession, capture: str) -> DataFrame:
@@ -98,7 +99,8 @@ WIDER_RECORDS_SQL = f"""
            ({as_int("sent_dwell")})::BIGINT AS dwell_ms
     FROM (SELECT *, {sent("doc", "lang")} AS sent_lang, {sent("doc", "dwell_ms")} AS sent_dwell
           FROM {VALID_DELIVERIES_SQL})
-    WHERE (sent_lang IS NULL OR lang IS NOT NULL) AND (sent_dwell IS NULL OR dwell_ms IS NOT NULL)"""
+    WHERE (sent_lang IS NULL OR lang IS NOT NULL)
+      AND (sent_dwell IS NULL OR dwell_ms IS NOT NULL)"""
 
 
 def rerun_into_existing_table(spark: SparkSession, capture: str) -> DataFrame:
@@ -195,7 +197,7 @@ def _repeat_launch(box: Sandbox, uploads: Location, tables: str, number: int, ro
 
 
 LAUNCH_OUTCOMES_SQL = f"""
-    WITH judged AS (
+    WITH checked AS (
         SELECT *, CASE
             WHEN (source_kind IN ('files', 'stream') AND destination_kind IN ('table', 'files')
                   AND input_url IS NOT NULL AND output_url IS NOT NULL) IS NOT TRUE THEN 'rejected'
@@ -206,12 +208,13 @@ LAUNCH_OUTCOMES_SQL = f"""
     written AS (
         SELECT launch_id, page_score
         FROM {VALID_LINES_SQL} JOIN review_files USING (file_id)
-        JOIN judged ON status = 'done' AND source_kind = 'files' AND starts_with(file_path, input_url)
+        JOIN checked ON status = 'done' AND source_kind = 'files'
+                    AND starts_with(file_path, input_url)
         UNION ALL
         SELECT launch_id, page_score FROM {VALID_DELIVERIES_SQL}
-        JOIN judged ON status = 'done' AND source_kind = 'stream'
-                   AND (destination_kind = 'table' OR NOT is_expired))
+        JOIN checked ON status = 'done' AND source_kind = 'stream'
+                    AND (destination_kind = 'table' OR NOT is_expired))
     SELECT launch_id, status, count(page_score) AS rows_written,
            count(*) FILTER (function_name = 'sentiment' AND page_score > 5) AS positive_rows,
            count(page_score) FILTER (function_name IS DISTINCT FROM 'sentiment') AS unlabelled_rows
-    FROM judged LEFT JOIN written USING (launch_id) GROUP BY launch_id, status"""
+    FROM checked LEFT JOIN written USING (launch_id) GROUP BY launch_id, status"""

@@ -155,4 +155,5 @@ def learned_sentiment_function(spark: SparkSession, capture: str) -> DataFrame:
     )
     # The prediction depends on the url alone, so each page is looked up once.
     pages = valid_records(box.deliveries(), PREDICTED_REVIEW).dropDuplicates(["url"])
-    return apply_function(pages, function, PREDICTED_REVIEW).select("url", "p_positive", "sentiment")
+    predicted = apply_function(pages, function, PREDICTED_REVIEW)
+    return predicted.select("url", "p_positive", "sentiment")

@@ -55,11 +55,13 @@ def _parsed(rows: str, text: str) -> str:
     return f"""
         SELECT *, CASE WHEN is_valid THEN fit_url END AS url,
                CASE WHEN is_valid THEN fit_score END AS page_score,
-               CASE WHEN page_score > 5 THEN 'positive' WHEN is_valid THEN 'negative' END AS sentiment
+               CASE WHEN page_score > 5 THEN 'positive'
+                    WHEN is_valid THEN 'negative' END AS sentiment
         FROM (SELECT *, {as_text("sent_url")} AS fit_url, {as_int("sent_score")} AS fit_score,
                      fit_url IS NOT NULL AND fit_score IS NOT NULL AS is_valid
               FROM (SELECT *, CASE WHEN json LIKE '{{%}}' THEN json::JSON END AS doc,
-                           {sent("doc", "url")} AS sent_url, {sent("doc", "page_score")} AS sent_score
+                           {sent("doc", "url")} AS sent_url,
+                           {sent("doc", "page_score")} AS sent_score
                     FROM (SELECT *, {standard_json(text)}::VARCHAR AS json FROM {rows})))"""
 
 

@@ -54,7 +54,7 @@ def ingest_new_files(
 ) -> DataFrame:
     """Watch a folder that uploads appear in, loading each with the first run that sees it.
 
-    There is a run at each time of `schedule`, one after the last upload, and one that finds nothing.
+    There is a run at each time of `schedule`, one after the last upload, and an idle one.
     """
     box = Sandbox(spark, capture)
     uploads = Arrivals(spark, box.folder / "uploads")
@@ -62,7 +62,8 @@ def ingest_new_files(
     # Files are named by their ids, so that a row can be traced to its upload without a join.
     extension = F.regexp_extract("file_path", r"\.(gz|bz2)\z", 0)
     path = F.format_string("wave=%d/%d.json%s", runs_missed + 1, "file_id", extension)
-    write_named_files(box.uploads().withColumn("file_path", path), box.uploaded_lines(), uploads.held)
+    listing = box.uploads().withColumn("file_path", path)
+    write_named_files(listing, box.uploaded_lines(), uploads.held)
 
     reviews = box.table(keep=["run_no", "file_id"])
     file_id = "bigint(substring_index(substring_index(source_file, '/', -1), '.', 1)) AS file_id"

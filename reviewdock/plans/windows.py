@@ -157,11 +157,13 @@ LATENESS_OUTCOMES_SQL = f"""
            count(window_end) FILTER (source_watermark IS NULL OR source_watermark < window_end)
                AS on_time,
            count(*) FILTER (source_watermark >= window_end AND NOT lost) AS late_kept,
-           count(*) FILTER (lost) AS expired, count(DISTINCT window_end) FILTER (lost) AS windows_hit
+           count(*) FILTER (lost) AS expired,
+           count(DISTINCT window_end) FILTER (lost) AS windows_hit
     FROM (SELECT *, to_minutes(window_minutes) AS size,
                  time_bucket(size, event_time) + size AS window_end,
                  source_watermark >= window_end + to_minutes(lateness_minutes) AS lost
           FROM (SELECT *, unnest([0, 1, 5, 15, 60]) AS lateness_minutes
-                FROM (SELECT unnest([1, 5, 15]) AS window_minutes))
-          LEFT JOIN (SELECT event_time, source_watermark FROM {VALID_DELIVERIES_SQL}) ON true)
+                FROM (SELECT *, unnest([1, 5, 15]) AS window_minutes
+                      FROM (SELECT event_time, source_watermark FROM {VALID_DELIVERIES_SQL}
+                            UNION ALL SELECT NULL, NULL))))
     GROUP BY window_minutes, lateness_minutes"""

@@ -1,9 +1,9 @@
-"""Session settings that apply to one read or write only, and only if the user has not set them."""
+"""Session settings that hold for one read, write or stream, and are put back afterwards."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import SparkSession
 
@@ -26,13 +26,28 @@ def all_cores_write(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1kb")
 
 
+def state_stores(spark: SparkSession, count: int | None) -> AbstractContextManager[None]:
+    """Give a stream started in this block `count` state stores, not one per shuffle partition.
+
+    Each store writes files for every micro-batch, however little it holds.
+    """
+    if count is None:
+        return nullcontext()
+    return _set(spark, "spark.sql.shuffle.partitions", str(count))
+
+
+def _unless_set(spark: SparkSession, setting: str, value: str) -> AbstractContextManager[None]:
+    return _set(spark, setting, value) if spark.conf.get(setting, None) is None else nullcontext()
+
+
 @contextmanager
-def _unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
+def _set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(setting, None)
     spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.unset(setting)
+        if before is None:
+            spark.conf.unset(setting)
+        elif before != value:
+            spark.conf.set(setting, before)

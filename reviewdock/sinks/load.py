@@ -22,7 +22,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from reviewdock.concurrency import run_together
-from reviewdock.storage import Location, OwnFolder
+from reviewdock.storage import Location, OwnFolder, compute, materialise, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -110,10 +110,16 @@ class Load:
                 stage.remove()
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once for all outputs. Blocks lost with an executor are recomputed."""
+        """Compute `rows` now, once for all outputs. Blocks lost with an executor are recomputed."""
         self._cached.insert(0, rows.persist())
+        compute(rows.select())
         return rows
 
+    def pin(self, rows: DataFrame) -> DataFrame:
+        """Like `cache`, but on shared storage: for rows that a second computation might change."""
+        self._stages.append(OwnFolder(shared_folder(self._spark), "reviewdock_"))
+        return materialise(rows, self._stages[-1].location)
+
     def add_files(
         self,
         folder: Location,

@@ -114,7 +114,8 @@ class Table:
             lines = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
             pairs = [(line.col_name, line.data_type) for line in lines]
             columns, facts = dict(takewhile(lambda pair: pair[1], pairs)), dict(pairs)
-            is_plain = facts.get("Provider", "").lower() == "parquet" and not facts.keys() & _LAYOUTS
+            is_parquet = facts.get("Provider", "").lower() == "parquet"
+            is_plain = is_parquet and _LAYOUTS.isdisjoint(facts)
             folder = Location(self.spark, facts["Location"]) if is_plain else None
             self._description = _Description(columns, folder)
         return self._description

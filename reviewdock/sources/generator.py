@@ -88,7 +88,7 @@ def feed_topic(
     deliveries = (
         generate_stream(spark, regions, per_second, start, template)
         .where(F.col("message_id") < len(regions) * per_second * seconds)
-        .withColumns({"delivery_time": F.col("event_time"), "source_watermark": F.col("event_time")})
+        .selectExpr("*", "event_time AS delivery_time", "event_time AS source_watermark")
     )
     writer = with_progress(deliveries.writeStream.format("parquet"), checkpoint, SECOND)
     query = writer.start(str(topic))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewdock.sources.subscription import read_subscription
-from reviewdock.storage import Location
+from reviewdock.storage import Location, compute
 
 _FEWEST_ROWS_PER_FILE = 16384
 _FILES_PER_CORE = 16
@@ -111,8 +111,7 @@ def write_named_files(listing: DataFrame, lines: DataFrame, folder: Location) ->
     in_order = packed.repartition("file_path").sortWithinPartitions(
         "file_path", "file_id", "block_no"
     )
-    written = in_order.mapInArrow(lambda batches: _write_files(root, batches), "file_path STRING")
-    written.write.format("noop").mode("append").save()
+    compute(in_order.mapInArrow(lambda batches: _write_files(root, batches), "file_path STRING"))
 
 
 def _compress(path: str, content: bytes) -> bytes:

@@ -21,7 +21,7 @@ def read_subscription(
         max_batch_bytes: How much of a folder's backlog one micro-batch takes; None for all of it.
     """
     if url.startswith("kafka://"):
-        return kafka_deliveries(spark.readStream.format("kafka").options(**kafka_options(url)).load())
+        return kafka_deliveries(spark.readStream.load(format="kafka", **kafka_options(url)))
     reader = spark.readStream.schema(DELIVERY).option("recursiveFileLookup", True)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)

@@ -16,7 +16,8 @@ from reviewdock.storage import Location
 
 # A compressed file that cannot be split, and that unpacks to more than a task's usual share.
 _IS_BULK_FILE = (
-    r"_metadata.file_name RLIKE r'\.(gz|zst|deflate|lz4|snappy)\z' AND _metadata.file_size > 16777216"
+    r"_metadata.file_name RLIKE r'\.(gz|zst|deflate|lz4|snappy)\z'"
+    f" AND _metadata.file_size > {16 << 20}"
 )
 
 
@@ -63,5 +64,8 @@ def _with_source(scan: DataFrame) -> DataFrame:
     Spark applies both filters to the listing, so each file is read once and no other is shuffled.
     """
     columns = ["_metadata.file_path AS source_file", "value AS payload"]
-    bulk = scan.where(_IS_BULK_FILE).selectExpr(*columns).hint("rebalance")
-    return scan.where(f"NOT ({_IS_BULK_FILE})").selectExpr(*columns).unionByName(bulk)
+    bulk = scan.where(_IS_BULK_FILE).selectExpr(*columns)
+    if not scan.isStreaming and bulk.isEmpty():
+        return scan.selectExpr(*columns)
+    others = scan.where(f"NOT ({_IS_BULK_FILE})").selectExpr(*columns)
+    return others.unionByName(bulk.hint("rebalance"))

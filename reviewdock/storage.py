@@ -128,27 +128,34 @@ class OwnFolder:
         self.location._fs.deleteOnExit(self.location._path())
 
 
-def scratch_folder(spark: SparkSession) -> Location:
-    """A new folder that every executor can reach, and that lasts as long as the application.
+def shared_folder(spark: SparkSession) -> Location:
+    """`spark.checkpoint.dir`, which every executor can reach. Only a local session may lack it."""
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        return Location(spark, shared)
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return Location(spark, f"file://{tempfile.gettempdir()}")
 
-    It lies in `spark.checkpoint.dir`. Only a local session may leave that setting out.
-    """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = f"file://{tempfile.gettempdir()}"
-    folder = OwnFolder(Location(spark, shared), "reviewdock_")
+
+def scratch_folder(spark: SparkSession) -> Location:
+    """A new folder in the shared one, which lasts as long as the application."""
+    folder = OwnFolder(shared_folder(spark), "reviewdock_")
     folder.remove_at_exit()
     return folder.location
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Write `rows` to a scratch folder and read them back.
+def materialise(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+    """Write `rows` to a new folder, by default a scratch one, and read them back.
 
     This cuts the lineage in a way that outlives any executor. It also tells Spark the true size, so
     that a later join broadcasts the rows only if they are few.
     """
-    folder = scratch_folder(rows.sparkSession) / "rows"
+    folder = folder or scratch_folder(rows.sparkSession) / "rows"
     rows.write.parquet(str(folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.literal)
+
+
+def compute(rows: DataFrame) -> None:
+    """Run a query for its effect, such as filling a cache, and discard its rows."""
+    rows.write.format("noop").mode("append").save()

@@ -5,7 +5,7 @@ Every valid delivery counts, repeats included. Urls are compared exactly.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -134,7 +134,7 @@ class TrendingPages(RunningSummary):
     def report(self, summary: DataFrame) -> DataFrame:
         size, slide = (f"{micros(span)} microseconds" for span in (self.size, self.slide))
         per_window = self.combine(summary.withColumn("start", F.window("start", size, slide).start))
-        # Spark keeps only each task's best rows of a window before it shuffles them for the ranking.
+        # Spark keeps only each task's best rows of a window before shuffling them for the ranking.
         ranking = Window.partitionBy("start").orderBy(F.desc("reviews"), "url")
         return (
             per_window.withColumn("place", F.row_number().over(ranking))
@@ -142,6 +142,11 @@ class TrendingPages(RunningSummary):
             .selectExpr("start AS window_start", "place", "url", "reviews", "positive_reviews")
         )
 
+    def read_since(self, time: datetime) -> DataFrame:
+        """The report for the windows from `time` on, which reads only the recent counts."""
+        recent = self.table.read().where(F.col("start") >= time)
+        return self.report(recent).where(F.col("window_start") >= time)
+
 
 class NegativeBursts(RunningSummary):
     """Runs of at least `min_reviews` negative reviews of a page, none more than `gap` apart.

@@ -84,7 +84,7 @@ class InvalidRateAlerts(LiveCounters):
 class SilentPublishers(RunningSummary):
     """The spans of more than `patience` in which a publisher sent nothing.
 
-    `silent_until` is null while the silence lasts, as judged by the newest message of anyone. No
+    `silent_until` is null while the silence lasts, as measured by the newest message of anyone. No
     such span fits within a period of length `patience`, so the summary keeps only the first and the
     last message of each publisher and period. A late message still splits or removes a silence.
     """

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reviewdock.settings import few_listing_tasks
+from reviewdock.settings import few_listing_tasks, state_stores
 from reviewdock.sinks.load import Journal, Load
-from reviewdock.storage import Location
+from reviewdock.storage import Location, compute
 
 BatchHandler = Callable[[DataFrame, Load], None]
 
@@ -25,7 +25,7 @@ def start_loads(
     checkpoint: str | Location,
     every: timedelta | None = None,
     *,
-    stateful: bool = False,
+    state_partitions: int | None = None,
     derive_watermark: bool = False,
 ) -> StreamingQuery:
     """Start a query that has `handle` fill one load per micro-batch, and return at once.
@@ -38,19 +38,21 @@ def start_loads(
         handle: Adds a batch's outputs to its load.
         checkpoint: A folder on shared storage that holds the progress. Reuse it to resume.
         every: The trigger interval. Without one, the query ends when it has caught up.
-        stateful: The stream is an aggregation, and a batch holds the rows that it updated.
+        state_partitions: Given if the stream is an aggregation: into how many parts its state is
+            split. A batch then holds the rows that the aggregation updated.
         derive_watermark: For a source without a watermark, add as `source_watermark` the newest
             `event_time` of all earlier batches. That one instant is the only state it takes.
     """
-    folder = Location(stream.sparkSession, checkpoint)
-    journal = Journal(stream.sparkSession, folder)
+    spark = stream.sparkSession
+    folder = Location(spark, checkpoint)
+    journal = Journal(spark, folder)
     journal.recover()
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         if journal.figures(_load_name(batch_id)) is not None:
-            if stateful:
+            if state_partitions:
                 # The aggregation must still see the batch in order to save its state.
-                batch.write.format("noop").mode("append").save()
+                compute(batch)
             return
         with Load(batch.sparkSession, journal, _load_name(batch_id)) as load:
             if derive_watermark:
@@ -58,8 +60,8 @@ def start_loads(
                 batch = _with_newest_event(batch, earlier.get("newest_event_micros"), load)
             handle(batch, load)
 
-    writer = stream.writeStream.outputMode("update" if stateful else "append")
-    with few_listing_tasks(stream.sparkSession):
+    writer = stream.writeStream.outputMode("update" if state_partitions else "append")
+    with few_listing_tasks(spark), state_stores(spark, state_partitions):
         return with_progress(writer.foreachBatch(load_batch), folder, every).start()
 
 

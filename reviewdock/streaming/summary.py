@@ -22,11 +22,9 @@ class RunningSummary(ABC):
     a hot key are reduced in each task before they are shuffled.
 
     Attributes:
-        is_stateful: `summarise` is a streaming aggregation.
         is_bounded: The summary has a fixed size, and so is rewritten by every batch.
     """
 
-    is_stateful = False
     is_bounded = False
 
     def __init__(self, spark: SparkSession, folder: str | Location) -> None:
@@ -49,8 +47,7 @@ class RunningSummary(ABC):
 
     def start(self, deliveries: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start merging a stream of deliveries. See `start_loads` for `every`."""
-        rows = self.summarise(deliveries)
-        return start_loads(rows, self.table.merge, self.checkpoint, every, stateful=self.is_stateful)
+        return start_loads(self.summarise(deliveries), self.table.merge, self.checkpoint, every)
 
     def read(self) -> DataFrame:
         """The report as of the last finished micro-batch. It may be read while the stream runs."""
@@ -64,9 +61,16 @@ class LiveCounters(RunningSummary):
     that it changed, and these replace the ones in the table.
     """
 
-    is_stateful = True
     keys: tuple[str, ...]
 
+    def start(
+        self, deliveries: DataFrame, every: timedelta | None = None, state_partitions: int = 4
+    ) -> StreamingQuery:
+        totals = self.summarise(deliveries)
+        return start_loads(
+            totals, self.table.merge, self.checkpoint, every, state_partitions=state_partitions
+        )
+
     def combine(self, rows: DataFrame) -> DataFrame:
         """Counters only rise, so the largest value is the newest."""
         counters = [name for name in rows.columns if name not in self.keys]

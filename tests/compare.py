@@ -29,11 +29,11 @@ def assert_matches(result: DataFrame, sql: str, capture: str) -> None:
 
 
 def _naive(table: pa.Table) -> pa.Table:
-    fields = [
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
+    types = {
+        field.name: pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type
         for field in table.schema
-    ]
-    return table.cast(pa.schema(fields))
+    }
+    return table.cast(pa.schema(types))
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -37,7 +37,7 @@ def recorded() -> str:
 
 @pytest.fixture(scope="session")
 def recorded_larger() -> str:
-    """A capture with enough rows to judge an estimate."""
+    """A capture with enough rows to check an estimate."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

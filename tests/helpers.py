@@ -109,5 +109,16 @@ def crashing(after_renames: int) -> Iterator[None]:
             yield
 
 
+class LosesCachedBlocks:
+    """A sink that drops every cached block before the writes start, as lost executors would."""
+
+    metadata = ()
+
+    def write(self, rows: DataFrame, load: object) -> None:
+        context = rows.sparkSession.sparkContext._jsc
+        for rdd_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

@@ -40,7 +40,8 @@ ODD_TEXTS = [
     '{"url":null,"URL":"upper","page_score":8}',
     '{"url":"camel","pageScore":"4"}',
     '{"url":"a","page_score":"x","pageScore":4}',
-    '[{"url":"first","page_score":1},7,"{\\"url\\":\\"s\\",\\"page_score\\":1}",{"URL":2.50,"pageScore":9}]',
+    '[{"url":"first","page_score":1},7,"{\\"url\\":\\"s\\",\\"page_score\\":1}",'
+    '{"URL":2.50,"pageScore":9}]',
     '[{"url":"only","page_score":6}]',
     '[{"url":"a","page_score":6}] trailing',
     '{"url":"a","page_score":1}{"url":"b","page_score":2}',
@@ -63,7 +64,8 @@ def write_odd_capture(folder: Path) -> None:
 
     def write(name: str, columns: dict[str, pa.DataType], rows: list[tuple]) -> None:
         records = [dict(zip(columns, row)) for row in draw.sample(rows, len(rows))]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
 
     # Times on a ten-second grid tie often and hit every border; ids repeat with other content.
     deliveries = []
@@ -77,7 +79,9 @@ def write_odd_capture(folder: Path) -> None:
                 sent - draw.choice([0, 0, 0.001]),
                 payload,
                 received=sent + draw.choice([0, 0.5, 60, 700, -70]),
-                watermark=draw.choice([None, sent - 10, sent + 10 * draw.randint(0, 14), sent + 4000]),
+                watermark=draw.choice(
+                    [None, sent - 10, sent + 10 * draw.randint(0, 14), sent + 4000]
+                ),
                 publisher=draw.choice([1, 1, 1, 2, 3, 99, None, draw.randint(100, 110)]),
             )
         )
@@ -108,7 +112,10 @@ def write_odd_capture(folder: Path) -> None:
             "has_crlf": pa.bool_(),
             "has_bom": pa.bool_(),
         },
-        [(-i, path, at(days * DAY), i % 2 == 0, i != 4) for i, (path, days, *_) in enumerate(uploads)],
+        [
+            (-i, path, at(days * DAY), i % 2 == 0, i != 4)
+            for i, (path, days, *_) in enumerate(uploads)
+        ],
     )
     write(
         "review_lines",
@@ -141,7 +148,9 @@ def write_odd_capture(folder: Path) -> None:
         stored + stored[::5] + [(None, None, None, None)] * 2,
     )
 
-    labelled = '{"url":"a","page_score":9,"sentiment":"NEG","processing_time":"2024-01-29T12:00:07.179Z"}'
+    labelled = (
+        '{"url":"a","page_score":9,"sentiment":"NEG","processing_time":"2024-01-29T12:00:07.179Z"}'
+    )
     windows = [
         [labelled, labelled, '{"url":"torn', "", '{"page_score":1,"sentiment":null}'],
         [labelled, '{"url":"b","page_score":1,"sentiment":null,"processing_time":"soon"}', ""],

@@ -84,7 +84,8 @@ def test_the_learned_function_beats_a_share_per_site_on_unseen_reviews(spark, re
 
 
 def test_a_saved_model_labels_a_stream(spark, tmp_path, new_table):
-    stored = [("x://good/a/1", 0, "positive", None)] * 90 + [("x://good/b/1", 9, "negative", None)] * 40
+    stored = [("x://good/a/1", 0, "positive", None)] * 90
+    stored += [("x://good/b/1", 9, "negative", None)] * 40
     train_model(frame(spark, stored, STORED), str(tmp_path / "model"))
     urls = ["x://GOOD/a/new", "x://good/b/new", "x://unseen"]
     publish(tmp_path / "topic", [delivery(1, payload=review(url)) for url in urls])

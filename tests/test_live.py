@@ -66,6 +66,14 @@ def test_a_late_review_joins_two_bursts(spark, tmp_path, merge):
     assert rows(bursts.read()) == [("a", at(0), at(200), 5, -1)]
 
 
+def test_recent_trends_are_the_end_of_the_whole_report(spark, tmp_path, merge):
+    trends = pages.TrendingPages(spark, str(tmp_path / "job"), places=1)
+    reviewed = {0: "b", 61: "b", 120: "a"}
+    merge(trends, [delivery(1, time, review(url)) for time, url in reviewed.items()])
+    recent = [(at(60), 1, "a", 1, 1), (at(120), 1, "a", 1, 1)]
+    assert rows(trends.read_since(at(30))) == rows(trends.read())[-2:] == recent
+
+
 def test_a_late_message_splits_a_silence(spark, tmp_path, merge):
     silences = publishers.SilentPublishers(spark, str(tmp_path / "job"))
     merge(silences, [delivery(1, 0), delivery(2, 300), delivery(3, 1000)])
@@ -78,7 +86,8 @@ def test_hot_pages_keep_their_bounds_when_a_page_is_thin_in_some_batches(spark,
     hot = pages.HotPages(spark, str(tmp_path / "job"), share=0.1, counters=20)
     truth = Counter()
     for batch in range(4):
-        urls = [f"{batch}/{i % 30}" for i in range(150)] + ["steady"] * 25 + [""] * (4, 50)[batch % 2]
+        urls = [f"{batch}/{i % 30}" for i in range(150)]
+        urls += ["steady"] * 25 + [""] * (4, 50)[batch % 2]
         truth.update(urls)
         merge(hot, [delivery(1, payload=review(url)) for url in urls])
         assert hot.table.read().count() <= 21

@@ -124,7 +124,8 @@ _gaps = st.sampled_from(["", "", "", " ", "\n", "/*'*/"])
 def _near_reviews(draw):
     members = [('"url"', draw(_values)), ('"page_score"', draw(_values))]
     members = draw(st.permutations(members + draw(st.lists(st.tuples(_keys, _values), max_size=2))))
-    text = "{" + ",".join(f"{draw(_gaps)}{key}:{draw(_gaps)}{value}" for key, value in members) + "}"
+    written = [f"{draw(_gaps)}{key}:{draw(_gaps)}{value}" for key, value in members]
+    text = "{" + ",".join(written) + "}"
     if draw(st.integers(0, 2)) == 2:
         cut = draw(st.integers(0, len(text)))
         text = text[:cut] + draw(st.sampled_from(["", *'{}[],:"\\ '])) + text[cut + 1 :]
@@ -168,7 +169,7 @@ def test_a_declared_schema_drives_the_parsing(spark):
     ]
 
 
-@pytest.mark.parametrize("ddl", ["tags ARRAY<STRING>", "line_no INT", "reason STRING", "a INT, A INT"])
+@pytest.mark.parametrize("ddl", ["a ARRAY<INT>", "line_no INT", "reason STRING", "a INT, A INT"])
 def test_an_unusable_schema_is_refused(spark, ddl):
     with pytest.raises(ValueError):
         parse_records(payloads(spark), RecordSchema.from_ddl(ddl))
@@ -194,7 +195,8 @@ def test_keys_are_top_level_decoded_and_counted_once(spark):
 
 
 def test_repair_numbers_all_elements_but_takes_only_objects(spark):
-    array = f'[1, {json.dumps(review())}, [{review()}], {{URL: 1.0, url: null, pageScore: 2}}, {{}}]'
+    misspelled = "{URL: 1.0, url: null, pageScore: 2}"
+    array = f"[1, {json.dumps(review())}, [{review()}], {misspelled}, {{}}]"
     raw = payloads(spark, array, '{"url":[],"URL":"a","page_score":1}', f"[{review()}],[]")
     repaired = repair_candidates(raw).where("reason IS NULL")
     assert rows(repaired, "line_no", "item_no", "url", "page_score") == [(1, 4, "1.0", 2)]

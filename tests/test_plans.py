@@ -63,6 +63,7 @@ EXPECTED = {
     uploads.ingest_new_files: uploads.LINES_PER_RUN_SQL,
     uploads.skip_reuploaded_files: uploads.REUPLOADS_SQL,
     archive.archive_raw_stream: archive.RAW_BY_HOUR_SQL,
+    archive.replay_raw_archive: archive.REPLAYED_DELIVERIES_SQL,
     archive.load_archive_to_table: archive.ARCHIVED_REVIEWS_SQL,
     archive.compact_archive: archive.COMPACTED_WINDOWS_SQL,
     archive.relabel_archive_windows: archive.RELABELLED_ARCHIVE_SQL,

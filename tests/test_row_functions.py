@@ -25,7 +25,17 @@ from reviewdock.plans.row_functions import stamp_processing_time
 from reviewdock.plans.shared_sql import VALID_DELIVERIES_SQL
 from reviewdock.schema import STORED_REVIEW
 from tests.compare import assert_matches
-from tests.helpers import STORED, at, delivery, frame, payloads, publish, review, rows
+from tests.helpers import (
+    STORED,
+    LosesCachedBlocks,
+    at,
+    delivery,
+    frame,
+    payloads,
+    publish,
+    review,
+    rows,
+)
 
 EXAMPLES = "reviewdock.examples.row_functions"
 
@@ -156,6 +166,20 @@ def test_an_error_fails_the_load_unless_there_is_an_error_table(spark, new_table
     assert failed == [2, "b", 0, None, None] and error.startswith("ZeroDivisionError: ")
 
 
+def test_a_function_that_fails_at_random_puts_each_row_in_one_output(spark, new_table):
+    @python_function
+    def flaky(row):
+        if uuid.uuid4().int % 2:
+            raise TimeoutError("no answer")
+        return row
+
+    reviews, errors = new_table("line_no"), new_table()
+    job = Ingest(reviews, LosesCachedBlocks(), function=flaky, errors=errors)
+    job.run(payloads(spark, *[review()] * 200))
+    outcomes = rows(reviews.read(), "line_no") + rows(errors.read(), "line_no")
+    assert sorted(outcomes) == [(number,) for number in range(1, 201)]
+
+
 @pytest.mark.parametrize(
     "apply",
     [

@@ -7,20 +7,31 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from reviewdock import Ingest, Table, WindowFolders, Windows
+from reviewdock import Ingest, Sentiment, Table, WindowFolders, Windows
 from reviewdock.concurrency import run_together
 from reviewdock.functions.times import EPOCH
 from reviewdock.sinks.keyed_table import KeyedTable
 from reviewdock.sinks.load import Load
 from reviewdock.sinks.table import TableMismatch
-from tests.helpers import at, crashing, data_files, frame, payloads, plan_of, review, rows
+from tests.helpers import (
+    LosesCachedBlocks,
+    at,
+    crashing,
+    data_files,
+    frame,
+    payloads,
+    plan_of,
+    review,
+    rows,
+)
 
 TIMED = "event_time TIMESTAMP, source_watermark TIMESTAMP, n INT"
 
 
 def test_a_table_is_created_with_wide_integers_and_matched_by_name(spark, table_name):
     name = table_name()
-    Table(spark, f"spark_catalog:default.{name}").append(frame(spark, [("a", 1)], "s STRING, n INT"))
+    qualified = Table(spark, f"spark_catalog:default.{name}")
+    qualified.append(frame(spark, [("a", 1)], "s STRING, n INT"))
     assert spark.table(name).dtypes == [("s", "string"), ("n", "bigint")]
     Table(spark, name).append(frame(spark, [(2, "b")], "n BIGINT, s STRING"))
     assert rows(spark.table(name)) == [("a", 1), ("b", 2)]
@@ -75,6 +86,16 @@ def test_a_load_leaves_nothing_cached(spark, new_table):
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
 
 
+def test_outputs_agree_even_if_the_cache_is_lost(spark, new_table):
+    first, second, rejects = new_table(), new_table(), new_table()
+    job = Ingest(first, LosesCachedBlocks(), second, function=Sentiment(), rejects=rejects)
+    figures = job.run(payloads(spark, review("a"), "junk", review("b")))
+    assert figures == {"received": 3, "set_aside": 1}
+    assert rows(first.read()) == rows(second.read())
+    assert rows(first.read(), "url") == [("a",), ("b",)]
+    assert rows(rejects.read(), "payload") == [("junk",)]
+
+
 def test_windows_hold_their_start_and_expire_a_minute_after_their_end(spark, tmp_path, new_table):
     timed = [
         (at(-0.000001), None, 1),
@@ -87,7 +108,8 @@ def test_windows_hold_their_start_and_expire_a_minute_after_their_end(spark, tmp
     folders = WindowFolders(spark, str(tmp_path), expired=new_table())
     with Load(spark) as load:
         folders.write(frame(spark, timed, TIMED), load)
-    assert rows(folders.read("n INT")) == [(EPOCH, 6), (at(-60), 1), (at(0), 2), (at(0), 3), (at(60), 5)]
+    kept = [(EPOCH, 6), (at(-60), 1), (at(0), 2), (at(0), 3), (at(60), 5)]
+    assert rows(folders.read("n INT")) == kept
     assert rows(folders.expired.read()) == [(at(59), 4)]
     assert load.figures == {"expired": 1}
 

@@ -105,10 +105,9 @@ def test_generated_messages_follow_their_template(spark):
 
 def test_a_generated_topic_can_be_ingested(spark, tmp_path, new_table):
     topic, reviews = str(tmp_path / "topic"), new_table("message_id", "event_time")
-    feed_topic(
-        spark, topic, str(tmp_path / "sent"), regions=["a", "b"], per_second=3, seconds=2, start=START
-    )
-    Ingest(reviews).start(read_subscription(spark, topic), str(tmp_path / "read")).awaitTermination()
+    sent, read = str(tmp_path / "sent"), str(tmp_path / "read")
+    feed_topic(spark, topic, sent, regions=["a", "b"], per_second=3, seconds=2, start=START)
+    Ingest(reviews).start(read_subscription(spark, topic), read).awaitTermination()
     assert rows(reviews.read(), "message_id", "event_time") == [(i, at(i // 6)) for i in range(12)]
 
 

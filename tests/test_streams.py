@@ -97,7 +97,8 @@ def test_a_message_is_stored_from_its_first_valid_delivery(spark, topic, drain,
     for batch in batches:
         publish(topic, batch)
         drain(Ingest(reviews, rejects=Table(spark, table_name())))
-    assert rows(reviews.read(), "message_id", "delivery_time") == [(1, at(8)), (2, at(1)), (3, at(0))]
+    stored = rows(reviews.read(), "message_id", "delivery_time")
+    assert stored == [(1, at(8)), (2, at(1)), (3, at(0))]
 
 
 @pytest.mark.parametrize(

@@ -51,7 +51,7 @@ def test_compaction_makes_the_fewest_files_and_changes_no_line(spark, tmp_path):
     assert rows(folders.read_lines(), "window_start", "payload") == before
     files = data_files(tmp_path)
     assert Counter(content.count(b"\n") for content in files.values()) == {100: 4, 1: 2}
-    assert [content for path, content in files.items() if path.name == "0_a.json"] == [b"left alone\n"]
+    assert [files[path] for path in files if path.name == "0_a.json"] == [b"left alone\n"]
     assert len(list(tmp_path.glob("*/_retired/*.json"))) == 5
 
 
@@ -159,6 +159,7 @@ def test_files_are_equal_by_their_sequence_of_lines(spark):
         7: {},
     }
     lines = [(file, number, text) for file in files for number, text in files[file].items()]
-    listing = frame(spark, [(file, at(-file)) for file in files], "file_id LONG, uploaded_at TIMESTAMP")
+    uploads = [(file, at(-file)) for file in files]
+    listing = frame(spark, uploads, "file_id LONG, uploaded_at TIMESTAMP")
     verdicts = find_reuploads(listing, frame(spark, lines, NUMBERED))
     assert rows(verdicts) == [(1, 2, True), *((file, file, False) for file in range(2, 8))]
