@@ -37,6 +37,8 @@ _SYNTAX = """map(
 # A key that no sender can know, so no text can close the envelope around it and pass as whole.
 SEAL = f"k{secrets.token_hex(4)}"
 
+# `_NEXT_NUMBER_TOKEN` goes on from the last match and steps over whole tokens, so that it never
+# takes the digits within a string, a comment or a bare key for a number.
 _STRING_TOKEN = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
 _COMMENT_TOKEN = r"/\*.*?\*/|//[^\r\n]*+"
 _WORD_TOKEN = r"""[^-0-9\s"'/:,\[\]{}][^\s"'/:,\[\]{}]*+"""
@@ -45,9 +47,13 @@ _NEXT_NUMBER_TOKEN = (
     r"([-0-9][-+.\w]*+)"
 )
 _QUOTE_BEFORE_BRACKET = r"""(["'])(?=[\[{]|\\u00[57][bB])"""
-_NUMBER = literal(r"\A\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?0*[0-9]{1,4})?\s*\z")
+
+# The forms in which a scalar is taken as a number or a time.
+_NUMBER = literal(r"\A\s*[-+]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][-+]?0*[0-9]{1,4})?\s*\z")
 _NUMBER_CHARACTERS = literal(r"\A[-+.0-9eE]+\z")
 _ISO_INSTANT = literal(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[-+]\d\d:\d\d)\z")
+_DAY_OF_ANY_YEAR = r"(?!02-29|02-3|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+_TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 
 
 def flat_values(text: str, keys: Mapping[str, DataType]) -> str:
@@ -168,6 +174,8 @@ def _plain_form(data_type: DataType) -> str:
         return r'"([^"\\]+)"'
     if isinstance(data_type, (IntegerType, LongType)):
         return "(0|-?[1-9][0-9]{0,8})"
+    if isinstance(data_type, TimestampType):
+        return rf'"(\d{{4}}-{_DAY_OF_ANY_YEAR}T{_TIME_OF_DAY}Z)"'
     return "((?!))"
 
 

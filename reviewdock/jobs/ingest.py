@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewdock.functions.base import PythonFunction, RowFunction
+from reviewdock.functions.base import ColumnFunction, PythonFunction, RowFunction
 from reviewdock.functions.sql_text import identifier
 from reviewdock.operators.apply import FUNCTION_ERROR, apply_function
 from reviewdock.operators.parse import parse_records, require_valid
@@ -59,13 +59,13 @@ class Ingest:
         """
         if not sinks:
             raise ValueError("a job needs at least one sink")
-        if errors is not None and not isinstance(function, PythonFunction):
+        if errors is not None and isinstance(function, ColumnFunction):
             raise ValueError("only the errors of a PythonFunction can be told apart by row")
         self.sinks = sinks
         self.function = function
         self.schema = schema
         self.rejects = rejects
-        self.errors = errors
+        self.errors = None if function is None else errors
         self.read_derived = read_derived
         self._limits_lateness = any("source_watermark" in sink.metadata for sink in sinks)
 

@@ -1,21 +1,23 @@
 """Jobs that treat uploaded files as wholes.
 
-They take numbered lines (`file_id`, `line_no`, `payload`) and, where needed, a listing (`file_id`,
+Most take numbered lines (`file_id`, `line_no`, `payload`) and, where needed, a listing (`file_id`,
 `file_path`, `uploaded_at`). A file is only ever reduced by partial aggregation, so one that holds
 most of the lines is still spread over all tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewdock.functions.sentiment import is_on_scale
 from reviewdock.jobs.ingest import Ingest
 from reviewdock.operators.parse import parse_records
+from reviewdock.settings import few_listing_tasks
 from reviewdock.sinks.load import Load
 from reviewdock.sinks.table import Table
-from reviewdock.storage import materialise
+from reviewdock.sources.text_files import watch_lines
+from reviewdock.storage import Location, materialise
 
 _LINES_PER_BLOCK = 65536
 
@@ -60,6 +62,18 @@ def load_whole_files(lines: DataFrame, job: Ingest, refused: Table) -> None:
         refused.write(first_invalid, load)
 
 
+def load_new_files(
+    spark: SparkSession, folder: str, job: Ingest, checkpoint: str | Location, **metadata: Column
+) -> None:
+    """Run `job` on the files in `folder` that no earlier run with this checkpoint has loaded.
+
+    This is meant for a schedule: it returns once it has caught up, and writes nothing if no file is
+    new. `metadata` adds columns for the sinks to keep, and may refer to `source_file`.
+    """
+    with few_listing_tasks(spark):
+        job.start(watch_lines(spark, folder).withColumns(metadata), checkpoint).awaitTermination()
+
+
 def find_reuploads(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """For each listed file, the first upload of the same lines in the same order.
 

@@ -6,6 +6,7 @@ import logging
 from dataclasses import replace
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,16 @@ from reviewdock.storage import Location, escape_glob
 
 log = logging.getLogger(__name__)
 
+_OUTCOME = pa.schema(
+    {
+        "launch_id": pa.int64(),
+        "status": pa.string(),
+        "rows_written": pa.int64(),
+        "positive_rows": pa.int64(),
+        "unlabelled_rows": pa.int64(),
+    }
+)
+
 
 def ingest_files_to_table(spark: SparkSession, capture: str) -> DataFrame:
     """Read the uploaded lines as text files, and append the valid ones, labelled, to a table."""
@@ -153,13 +164,10 @@ def ingest_launches(spark: SparkSession, capture: str) -> DataFrame:
     """
     box = Sandbox(spark, capture)
     repeat = partial(_repeat_launch, box, box.upload_folder(), box.table_name("launch"))
-    recorded = enumerate(box.launches().toLocalIterator())
+    recorded = enumerate(box.launches().collect())
     outcomes = run_together(spark, [partial(repeat, number, row) for number, row in recorded])
-    return spark.createDataFrame(
-        outcomes,
-        "launch_id BIGINT, status STRING, "
-        "rows_written BIGINT, positive_rows BIGINT, unlabelled_rows BIGINT",
-    )
+    records = [dict(zip(_OUTCOME.names, outcome)) for outcome in outcomes]
+    return spark.createDataFrame(pa.Table.from_pylist(records, _OUTCOME))
 
 
 def _repeat_launch(box: Sandbox, uploads: Location, tables: str, number: int, row: Row) -> tuple:

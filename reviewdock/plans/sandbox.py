@@ -107,12 +107,17 @@ class Sandbox(Capture):
     def archive_in_shards(self) -> WindowFolders:
         """The same, but in the many small pane and shard files that the stream left."""
         folders = self.window_folders()
-        window = F.concat(F.lit("window_start="), F.url_encode(iso_instant("window_start")))
-        path = F.concat(window, F.expr("'/' || pane_no || '_' || shard_id || '.json'"))
-        lines = self.archived_lines().withColumn("file_id", path)
-        listing = lines.select("file_id").distinct()
-        plain = ["file_id AS file_path", "false AS has_crlf", "false AS has_bom"]
-        write_named_files(listing.selectExpr("file_id", *plain), lines, folders.folder)
+        shard = F.struct("window_start", "pane_no", "shard_id")
+        lines = self.archived_lines().withColumn("file_id", shard)
+        window = F.url_encode(iso_instant("file_id.window_start"))
+        name = F.expr("'/' || file_id.pane_no || '_' || file_id.shard_id || '.json'")
+        listing = (
+            lines.select("file_id")
+            .distinct()
+            .withColumn("file_path", F.concat(F.lit("window_start="), window, name))
+            .selectExpr("*", "false AS has_crlf", "false AS has_bom")
+        )
+        write_named_files(listing, lines, folders.folder)
         return folders
 
     @cached_property

@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewdock.jobs.ingest import Ingest
-from reviewdock.jobs.uploads import audit_files, load_first_uploads, load_whole_files
+from reviewdock.jobs.uploads import (
+    audit_files,
+    load_first_uploads,
+    load_new_files,
+    load_whole_files,
+)
 from reviewdock.plans.sandbox import Sandbox
 from reviewdock.plans.shared_sql import LABELLED_SQL, PARSED_LINES_SQL, VALID_LINES_SQL, utc
 from reviewdock.sources.capture import Capture
 from reviewdock.sources.replay import Arrivals, write_named_files
-from reviewdock.sources.text_files import watch_lines
 
 # When the scheduled load runs while uploads are still coming, unless the plan is told otherwise.
 SCHEDULE = (datetime(2024, 1, 29, tzinfo=timezone.utc), datetime(2024, 1, 30, tzinfo=timezone.utc))
@@ -66,11 +70,11 @@ def ingest_new_files(
     write_named_files(listing, box.uploaded_lines(), uploads.held)
 
     reviews = box.table(keep=["run_no", "file_id"])
-    file_id = "bigint(substring_index(substring_index(source_file, '/', -1), '.', 1)) AS file_id"
+    job, folder = box.labelling_job(reviews), uploads.watched.literal
+    file_id = F.expr("bigint(substring_index(substring_index(source_file, '/', -1), '.', 1))")
     for run_no in range(1, len(schedule) + 3):
         uploads.release(run_no)
-        lines = watch_lines(spark, uploads.watched.literal)
-        box.drain(box.labelling_job(reviews), lines.selectExpr("*", f"{run_no} AS run_no", file_id))
+        load_new_files(spark, folder, job, box.checkpoint, run_no=F.lit(run_no), file_id=file_id)
     return reviews.read().withColumn("run_no", F.col("run_no").cast("int")).drop("processing_time")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have readers and streams opened in this block list files with one task per core.
+    """Have the session's readers and streams list files with one task per core during this block.
 
     Spark's default is one task per path, which for thousands of small files takes longer than
     reading them.
@@ -43,11 +43,15 @@ def _unless_set(spark: SparkSession, setting: str, value: str) -> AbstractContex
 @contextmanager
 def _set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     before = spark.conf.get(setting, None)
+    if before == value:
+        # Another thread may have set it, and it is for that one to put back.
+        yield
+        return
     spark.conf.set(setting, value)
     try:
         yield
     finally:
         if before is None:
             spark.conf.unset(setting)
-        elif before != value:
+        else:
             spark.conf.set(setting, before)

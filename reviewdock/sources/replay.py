@@ -102,8 +102,9 @@ def write_named_files(listing: DataFrame, lines: DataFrame, folder: Location) ->
     )
     ending = r"IF(has_crlf, '\r\n', '\n')"
     text = F.expr(f"CAST(coalesce(array_join(lines, {ending}) || {ending}, '') AS BINARY)")
+    # Every file starts with an empty block, so that one without lines is written too.
     packed = (
-        listing.join(blocks, "file_id", "left")
+        listing.unionByName(blocks.join(listing, "file_id"), allowMissingColumns=True)
         .withColumn("content", F.arrow_udf(_compress_all, "binary")("file_path", text))
         .select("file_path", "file_id", "block_no", "has_bom", "content")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reviewdock.settings import few_listing_tasks, state_stores
+from reviewdock.settings import state_stores
 from reviewdock.sinks.load import Journal, Load
 from reviewdock.storage import Location, compute
 
@@ -61,7 +61,7 @@ def start_loads(
             handle(batch, load)
 
     writer = stream.writeStream.outputMode("update" if state_partitions else "append")
-    with few_listing_tasks(spark), state_stores(spark, state_partitions):
+    with state_stores(spark, state_partitions):
         return with_progress(writer.foreachBatch(load_batch), folder, every).start()
 
 

@@ -92,7 +92,7 @@ def write_odd_capture(folder: Path) -> None:
     mixed = [text() for _ in range(40)]
     # Path, upload time in days, lines, and the step between line numbers.
     uploads = [
-        ("landing/web/d1/a b+c%20.json", -3, sound, 1),
+        ("landing/web/d1/é b+c%20.json", -3, sound, 1),
         ("landing/web/d1/copy.json.gz", -3, sound, 50_000),
         ("landing/web/d2/reversed.json.bz2", -2, sound[::-1], 5000),
         ("landing/webby/d2/odd [1].jsonl", -1, ODD_TEXTS, 1),

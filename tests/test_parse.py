@@ -1,6 +1,7 @@
 """Parsing and validation. The corrupted texts here are made up for the tests."""
 
 import json
+from datetime import datetime, timezone
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -142,12 +143,14 @@ def test_derived_fields_are_read_only_on_request(spark):
     texts = [
         '{"url":"a","page_score":1,"sentiment":"X","processing_time":"2024-01-31T00:00:07.179Z"}',
         '{"url":"a","page_score":1,"sentiment":"","processing_time":"2024"}',
+        '{"url":"a","page_score":1,"processing_time":"2023-02-29T00:00:00Z"}',
     ]
     columns = ("sentiment", "processing_time", "reason")
-    assert parsed(spark, texts, *columns) == [(None, None, None)] * 2
+    assert parsed(spark, texts, *columns) == [(None, None, None)] * 3
     assert parsed(spark, texts, *columns, read_derived=True) == [
         ("X", at(7.179), None),
         ("", None, None),
+        (None, None, None),
     ]
 
 
@@ -169,6 +172,20 @@ def test_a_declared_schema_drives_the_parsing(spark):
     ]
 
 
+def test_a_declared_time_must_exist(spark):
+    days = [(month, day) for month in range(14) for day in (0, 1, 28, 29, 30, 31, 32)]
+    texts = [f'{{"at":"2024-{month:02d}-{day:02d}T23:59:59.5Z"}}' for month, day in days]
+
+    def expected(month, day):
+        try:
+            return datetime(2024, month, day, 23, 59, 59, 500_000, timezone.utc), None
+        except ValueError:
+            return None, "bad_at"
+
+    result = parsed(spark, texts, "at", "reason", schema=RecordSchema.from_ddl("at TIMESTAMP"))
+    assert result == [expected(*day) for day in days]
+
+
 @pytest.mark.parametrize("ddl", ["a ARRAY<INT>", "line_no INT", "reason STRING", "a INT, A INT"])
 def test_an_unusable_schema_is_refused(spark, ddl):
     with pytest.raises(ValueError):
