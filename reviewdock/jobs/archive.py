@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reviewdock.functions.base import RowFunction
 from reviewdock.operators.apply import apply_function
+from reviewdock.operators.numbering import number_lines
 from reviewdock.operators.parse import parse_records
 from reviewdock.operators.render import to_json_line
 from reviewdock.schema import PAGE_REVIEW, RecordSchema
@@ -45,37 +46,27 @@ def compact_windows(
     """
     which = F.lit(True) if which is None else which
     with Load(folders.spark, folders.recover()) as load:
-        # A task reads each file split in one go, so its lines get consecutive ids. Caching pins
-        # the splits, and a lost block is recomputed from the same ones.
-        ids = ["_metadata.file_block_start AS split_start", "monotonically_increasing_id() AS id"]
-        lines = load.cache(folders.read_lines().where(which).selectExpr("*", *ids))
-        split = ["source_file", "split_start"]
-        so_far = F.sum("lines").over(Window.partitionBy("window_start").orderBy(*split))
-        splits = materialise(
-            lines.groupBy("window_start", *split)
-            .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
-            .select("window_start", *split, (so_far - 1 - F.col("last_id")).alias("id_to_number"))
-        )
-        in_files = lines.join(splits.drop("window_start"), split).repartition(
-            "window_start", F.expr(f"(id + id_to_number) DIV {max_lines}")
-        )
-        folders.write_lines(in_files, load, max_lines)
-        load.retire(_files_of(splits, folders))
+        lines = number_lines(folders.read_lines().where(which), "window_start", load.cache)
+        old_files = materialise(lines.select("window_start", "source_file").distinct())
+        file_no = F.expr(f"(line_no - 1) DIV {max_lines}")
+        folders.write_lines(lines.repartition("window_start", file_no), load, max_lines)
+        load.retire(_files_of(old_files, folders))
 
-    before = splits.groupBy("window_start").agg(
+    before = old_files.groupBy("window_start").agg(
         F.count_distinct(shard_of("source_file")).alias("files_before"),
         F.count_distinct(pane_of("source_file")).alias("panes"),
     )
-    return before.join(measure_windows(folders.read_lines().where(which)), "window_start")
-
-
-def measure_windows(lines: DataFrame) -> DataFrame:
-    """Per window, its `line_count`, `text_bytes` without line endings, and `files_after`."""
-    return lines.groupBy("window_start").agg(
-        F.count("*").alias("line_count"),
-        F.sum(F.octet_length("payload")).alias("text_bytes"),
-        F.count_distinct("source_file").alias("files_after"),
+    after = (
+        folders.read_lines()
+        .where(which)
+        .groupBy("window_start")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum(F.octet_length("payload")).alias("text_bytes"),
+            F.count_distinct("source_file").alias("files_after"),
+        )
     )
+    return before.join(after, "window_start")
 
 
 def relabel_windows(folders: WindowFolders, function: RowFunction) -> None:

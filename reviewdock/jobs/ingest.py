@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reviewdock.functions.base import ColumnFunction, PythonFunction, RowFunction
 from reviewdock.functions.sql_text import identifier
@@ -27,7 +28,11 @@ class Sink(Protocol):
     metadata: Sequence[str]
     """The columns that it takes beside a record's fields, where the source has them."""
 
-    def write(self, rows: DataFrame, load: Load) -> None: ...
+    def create(self, schema: StructType) -> None:
+        """Get ready for rows of `schema`, or raise an error if they would not fit."""
+
+    def write(self, rows: DataFrame, load: Load) -> None:
+        """Add `rows` as part of `load`."""
 
 
 class Ingest:
@@ -78,10 +83,17 @@ class Ingest:
     def start(
         self, raw: DataFrame, checkpoint: str | Location, every: timedelta | None = None
     ) -> StreamingQuery:
-        """Start loading a stream of `payload` rows. See `start_loads` for the arguments."""
+        """Start loading a stream of `payload` rows. See `start_loads` for the arguments.
+
+        The outputs are created or checked now, not when the first message comes.
+        """
+        parsed = self.parse(raw)
+        known = StructType([*parsed.schema, StructField("error", StringType())])
+        for output, _, columns in self._outputs(parsed.columns):
+            output.create(StructType([known[name] for name in columns]))
         lacks_watermark = "event_time" in raw.columns and "source_watermark" not in raw.columns
         derive = self._limits_lateness and lacks_watermark
-        return start_loads(self.parse(raw), self.write, checkpoint, every, derive_watermark=derive)
+        return start_loads(parsed, self.write, checkpoint, every, derive_watermark=derive)
 
     def parse(self, raw: DataFrame) -> DataFrame:
         """The first half of the job: what `write` expects."""
@@ -94,18 +106,23 @@ class Ingest:
             parsed, self.function, self.schema, isolate_errors=self.errors is not None
         )
         rows = self._computed_once(rows, load)
-        records = rows.where("reason IS NULL")
+        for output, condition, columns in self._outputs(parsed.columns):
+            output.write(rows.where(condition).selectExpr(*map(identifier, columns)), load)
+        if self.errors is not None or self.rejects is not None:
+            load.measure(rows, received=F.count("*"), set_aside=F.count("reason"))
+
+    def _outputs(self, columns: list[str]) -> Iterator[tuple[Sink, str, list[str]]]:
+        """Each output, with the rows and columns that it gets of parsed input with `columns`."""
+        fields = self.schema.names
         for sink in self.sinks:
-            names = [name for name in sink.metadata if name in rows.columns] + self.schema.names
-            sink.write(records.select(*map(identifier, names)), load)
+            metadata = [name for name in sink.metadata if name in columns]
+            yield sink, "reason IS NULL", metadata + fields
         if self.errors is not None:
-            failed = rows.where(f"reason = '{FUNCTION_ERROR}'")
-            self.errors.write(failed.drop("payload", "reason"), load)
+            kept = [name for name in columns if name not in ("payload", "reason")]
+            yield self.errors, f"reason = '{FUNCTION_ERROR}'", [*kept, "error"]
         if self.rejects is not None:
-            invalid = rows.where(f"reason != '{FUNCTION_ERROR}'")
-            self.rejects.write(invalid.drop("error", *self.schema.names), load)
-        if self.errors is not None or self.rejects is not None:
-            load.measure(rows, received=F.count("*"), set_aside=F.count("reason"))
+            kept = [name for name in columns if name not in fields]
+            yield self.rejects, f"reason != '{FUNCTION_ERROR}'", kept
 
     def _computed_once(self, rows: DataFrame, load: Load) -> DataFrame:
         """Keep `rows` if more than one Spark job is going to read them."""

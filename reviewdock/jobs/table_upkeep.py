@@ -1,4 +1,4 @@
-"""Upkeep of the review table."""
+"""Upkeep of the review table. Run only one of these jobs on a table at a time."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from reviewdock.operators.apply import apply_function
 from reviewdock.schema import STORED_REVIEW, RecordSchema
 from reviewdock.sinks.load import Load
 from reviewdock.sinks.table import Table
+from reviewdock.sources.text_files import list_files
 
 
 def update_rows(
@@ -40,6 +41,22 @@ def backfill_labels(table: Table, function: RowFunction) -> None:
     update_rows(table, F.expr("sentiment IS NULL AND page_score IS NOT NULL"), function)
 
 
+def compact_table(table: Table, small_bytes: int = 16 << 20) -> None:
+    """Merge the small files that micro-batches leave, changing no row, while a stream goes on.
+
+    Adaptive execution sizes the new files. Files of at least `small_bytes` are not read.
+    """
+    journal = table.recover()
+    listing = list_files(table.spark, table.folder.literal)
+    small = listing.where(F.col("file_bytes") < small_bytes).select("file_path").collect()
+    files = [table.folder.at(path) for (path,) in small]
+    if len(files) < 2:
+        return
+    with Load(table.spark, journal) as load:
+        table.write(table.read_files(files).hint("rebalance"), load)
+        table.retire(files, load)
+
+
 def without_retried_copies(stored: DataFrame) -> DataFrame:
     """Merge the rows that a retried append wrote again, counting them in `copies`.
 

@@ -1,8 +1,8 @@
 """Jobs that treat uploaded files as wholes.
 
-Most take numbered lines (`file_id`, `line_no`, `payload`) and, where needed, a listing (`file_id`,
-`file_path`, `uploaded_at`). A file is only ever reduced by partial aggregation, so one that holds
-most of the lines is still spread over all tasks.
+Most take numbered lines and, where needed, a listing, as `read_numbered_lines` and `list_files`
+give them. A file is only ever reduced by partial aggregation, so one that holds most of the lines
+is still spread over all tasks.
 """
 
 from __future__ import annotations

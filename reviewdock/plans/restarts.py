@@ -109,13 +109,10 @@ def resume_after_bad_message(spark: SparkSession, capture: str) -> DataFrame:
         box.feed(Ingest(reviews, function=sentiment_at()), topic)
     box.feed(box.labelling_job(reviews), topic)
 
-    outcomes = reviews.read().selectExpr(
-        *delivery, "'loaded' AS outcome", "url", "page_score", "sentiment"
-    )
-    if box.rejects.exists():
-        dead = box.rejects.read().selectExpr(*delivery, "'dead_letter' AS outcome")
-        outcomes = outcomes.unionByName(dead, allowMissingColumns=True)
-    return outcomes.distinct()
+    fields = ["url", "page_score", "sentiment"]
+    loaded = reviews.read().selectExpr(*delivery, "'loaded' AS outcome", *fields)
+    dead = box.rejects.read().selectExpr(*delivery, "'dead_letter' AS outcome")
+    return loaded.unionByName(dead, allowMissingColumns=True).distinct()
 
 
 DELIVERY_OUTCOMES_SQL = f"""
@@ -141,7 +138,7 @@ FIRST_DELIVERIES_SQL = f"""
     FROM {VALID_DELIVERIES_SQL} ORDER BY message_id, delivery_time"""
 
 
-class _CrashDrill:
+class _CrashDrill(Sink):
     """A sink that stops the job when a batch is published but Spark has not yet recorded that."""
 
     metadata = ()

@@ -1,13 +1,13 @@
-"""Looking after the review table: missing labels, retried appends and a change of threshold."""
+"""Looking after the review table: missing labels, small files, retried appends, new thresholds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewdock.functions.sentiment import Sentiment
-from reviewdock.jobs.table_upkeep import backfill_labels, without_retried_copies
+from reviewdock.jobs.table_upkeep import backfill_labels, compact_table, without_retried_copies
 from reviewdock.plans.sandbox import Sandbox, sentiment_at
-from reviewdock.plans.shared_sql import CLOCK_SQL, STORED_SQL
+from reviewdock.plans.shared_sql import CLOCK_SQL, LABELLED_SQL, STORED_SQL, VALID_DELIVERIES_SQL
 from reviewdock.reports.pages import label_changes
 from reviewdock.sources.capture import Capture
 
@@ -26,6 +26,19 @@ BACKFILLED_TABLE_SQL = f"""
     FROM (SELECT *, sentiment IS NULL AND page_score IS NOT NULL AS due FROM {STORED_SQL})"""
 
 
+def compact_review_table(spark: SparkSession, capture: str) -> DataFrame:
+    """Stream into a copy of the table batch by batch, then merge the small files that this left."""
+    box = Sandbox(spark, capture)
+    reviews = box.stored_table()
+    box.feed(box.labelling_job(reviews), box.topic_in_thirds())
+    compact_table(reviews)
+    return reviews.read()
+
+
+STORED_AND_STREAMED_SQL = f"""
+    FROM {STORED_SQL} UNION ALL SELECT {LABELLED_SQL}, {CLOCK_SQL} FROM {VALID_DELIVERIES_SQL}"""
+
+
 def dedupe_stored_reviews(spark: SparkSession, capture: str) -> DataFrame:
     """Write the table without the copies that retried appends left; `copies` counts them."""
     box = Sandbox(spark, capture)

@@ -19,6 +19,7 @@ from reviewdock.plans.sandbox import Sandbox
 from reviewdock.plans.shared_sql import LABELLED_SQL, PARSED_LINES_SQL, VALID_LINES_SQL, utc
 from reviewdock.sources.capture import Capture
 from reviewdock.sources.replay import Arrivals, write_named_files
+from reviewdock.sources.text_files import list_files, read_numbered_lines, relative_path
 
 # When the scheduled load runs while uploads are still coming, unless the plan is told otherwise.
 SCHEDULE = (datetime(2024, 1, 29, tzinfo=timezone.utc), datetime(2024, 1, 30, tzinfo=timezone.utc))
@@ -40,6 +41,23 @@ FILE_AUDIT_SQL = f"""
     FROM review_files LEFT JOIN {PARSED_LINES_SQL} USING (file_id) GROUP BY file_id, file_path"""
 
 
+def audit_upload_folder(spark: SparkSession, capture: str) -> DataFrame:
+    """Audit the uploads as real files, whose lines carry no numbers, and list the refused ones."""
+    folder = Sandbox(spark, capture).upload_folder()
+    listing, lines = list_files(spark, folder.literal), read_numbered_lines(spark, folder.literal)
+    refused = audit_files(listing, lines).where("status = 'refused'")
+    path = relative_path("file_id", folder).alias("file_path")
+    return refused.select(path, "line_count", "invalid_lines", "first_invalid_line")
+
+
+REFUSED_FILES_SQL = f"""
+    SELECT file_path, count(*) AS line_count, count(*) FILTER (NOT is_valid) AS invalid_lines,
+           min(position) FILTER (NOT is_valid) AS first_invalid_line
+    FROM (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY file_id, line_no) AS position
+          FROM review_files JOIN {PARSED_LINES_SQL} USING (file_id))
+    GROUP BY file_path HAVING invalid_lines > 0"""
+
+
 def require_valid(spark: SparkSession, capture: str) -> DataFrame:
     """Load strictly: one invalid line refuses its whole file, which is listed in a second table."""
     box = Sandbox(spark, capture)

@@ -24,8 +24,7 @@ class DistinctMessages(Table):
     def write(self, rows: DataFrame, load: Load) -> None:
         whole_row = F.struct(*map(identifier, rows.columns))
         first = rows.groupBy("message_id").agg(F.min_by(whole_row, "delivery_time").alias("row"))
-        if self.exists():
-            lowest, highest = rows.agg(F.min("message_id"), F.max("message_id")).first()
-            seen = self.read().where(F.col("message_id").between(lowest, highest))
-            first = first.join(seen.select("message_id"), "message_id", "left_anti")
-        super().write(first.select("row.*"), load)
+        lowest, highest = rows.agg(F.min("message_id"), F.max("message_id")).first()
+        self.create(rows.schema)
+        seen = self.read().where(F.col("message_id").between(lowest, highest)).select("message_id")
+        super().write(first.join(seen, "message_id", "left_anti").select("row.*"), load)

@@ -7,7 +7,7 @@ from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, IntegralType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from reviewdock.functions.sql_text import identifier
 from reviewdock.settings import few_listing_tasks
@@ -47,16 +47,24 @@ class Table:
         self.metadata = tuple(keep)
         self._description: _Description | None = None
 
-    def write(self, rows: DataFrame, load: Load) -> None:
-        """Append `rows` as part of `load`. Their columns may be in any order."""
-        columns = {field.name: _column_type(field.dataType) for field in rows.schema}
+    def create(self, schema: StructType) -> None:
+        """Create the table for rows of `schema` if it is missing, and else check that it fits.
+
+        Raises:
+            TableMismatch: It has other columns or types. Their order does not matter.
+        """
+        columns = {field.name: _column_type(field.dataType) for field in schema}
         if self._description is None:
             ddl = _as_ddl(columns)
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl}) USING parquet")
-        existing, folder = self._describe()
+        existing = self._describe().columns
         if existing != columns:
             raise TableMismatch(f"{self.name} has the columns {existing}, not {columns}")
 
+    def write(self, rows: DataFrame, load: Load) -> None:
+        """Append `rows` as part of `load`, creating the table if need be."""
+        self.create(rows.schema)
+        existing, folder = self._describe()
         in_order = rows.selectExpr(
             [f"CAST({identifier(name)} AS {kind})" for name, kind in existing.items()]
         )
@@ -78,9 +86,6 @@ class Table:
         self._refresh()
         return self.spark.table(self.name)
 
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
-
     @property
     def folder(self) -> Location:
         """Where the files of a plain Parquet table lie. Jobs that replace rows need one."""

@@ -23,7 +23,7 @@ from reviewdock.operators.windows import Windows
 from reviewdock.settings import all_cores_write, few_listing_tasks
 from reviewdock.sinks.load import Journal, Load
 from reviewdock.sinks.table import Table
-from reviewdock.storage import DATA_FILES, Location
+from reviewdock.storage import Location
 
 _TIMING = ("event_time", "source_watermark")
 
@@ -55,6 +55,13 @@ class WindowFolders:
         self.keep = tuple(keep)
         self.metadata = tuple(dict.fromkeys([*keep, *_TIMING]))
 
+    def create(self, schema: StructType) -> None:
+        """Make the folder and, for rows of `schema`, the side output, where they are missing."""
+        self.folder.make_folder()
+        if self.expired is not None:
+            kept = [field for field in schema if field.name != "source_watermark"]
+            self.expired.create(StructType(kept))
+
     def write(self, rows: DataFrame, load: Load) -> None:
         """Add a pane to each window of `rows`. The figure `expired` counts those left out."""
         if self.windows.can_expire(rows):
@@ -82,7 +89,9 @@ class WindowFolders:
 
     def read_lines(self, files: Sequence[Location] | None = None) -> DataFrame:
         """Every line, or those of some `files`, as `window_start`, `source_file` and `payload`."""
-        lines = self._scan("text", "payload STRING", files)
+        # The text reader refuses `window_start` where no folder supplies it; the JSON one doesn't.
+        kind = "text" if self.folder.holds("window_start=*") else "json"
+        lines = self._scan(kind, "payload STRING", files)
         return lines.selectExpr("window_start", "_metadata.file_path AS source_file", "payload")
 
     def read(self, schema: StructType | str) -> DataFrame:
@@ -90,9 +99,6 @@ class WindowFolders:
         rows = self._scan("json", schema)
         return rows.select("window_start", *map(identifier, rows.columns[:-1]))
 
-    def files(self) -> list[Location]:
-        return self.folder.glob(f"window_start=*/{DATA_FILES}")
-
     def recover(self) -> Journal:
         """Finish interrupted loads and return the folder's journal, ahead of replacing files."""
         journal = Journal(self.spark, self.folder)

@@ -50,7 +50,7 @@ class Arrivals:
         writer = deliveries.write.option("maxRecordsPerFile", rows_per_file)
         writer.partitionBy("wave").parquet(str(arrivals.held))
         if not arrivals.waiting():
-            # A job creates its outputs with its first batch, so even no deliveries make one.
+            # A summary exists only after its first batch, so even no deliveries make one.
             deliveries.drop("wave").write.parquet(str(arrivals.held / "wave=0"))
         return arrivals
 
@@ -108,6 +108,7 @@ def write_named_files(listing: DataFrame, lines: DataFrame, folder: Location) ->
         .withColumn("content", F.arrow_udf(_compress_all, "binary")("file_path", text))
         .select("file_path", "file_id", "block_no", "has_bom", "content")
     )
+    folder.make_folder()
     root = quote(re.sub("^s3a:", "s3:", str(folder)), safe=":/@")
     in_order = packed.repartition("file_path").sortWithinPartitions(
         "file_path", "file_id", "block_no"

@@ -11,9 +11,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewdock.operators.numbering import number_lines
 from reviewdock.settings import few_listing_tasks
 from reviewdock.storage import Location
 
+_COLUMNS = ["_metadata.file_path AS source_file", "value AS payload"]
+
 # A compressed file that cannot be split, and that unpacks to more than a task's usual share.
 _IS_BULK_FILE = (
     r"_metadata.file_name RLIKE r'\.(gz|zst|deflate|lz4|snappy)\z'"
@@ -31,13 +34,29 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     Raises:
         NoInput: Nothing matches.
     """
-    try:
-        with few_listing_tasks(spark):
-            return _with_source(spark.read.option("recursiveFileLookup", True).text(pattern))
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise NoInput(f"no file matches {pattern}") from None
-        raise
+    return _with_source(_scan(spark, pattern, "text"))
+
+
+def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """The same lines as `file_id`, which is the file's URI, `line_no` and `payload`.
+
+    They are unpacked into the shared folder now, for jobs that go over them more than once.
+    """
+    lines = number_lines(_scan(spark, pattern, "text").selectExpr(*_COLUMNS), "source_file")
+    return lines.selectExpr("source_file AS file_id", "line_no", "payload")
+
+
+def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The files that are not empty, as `file_id`, `file_path`, `uploaded_at` and `file_bytes`.
+
+    None of them is opened.
+    """
+    return _scan(spark, pattern, "binaryFile").selectExpr(
+        "_metadata.file_path AS file_id",
+        "path AS file_path",
+        "modificationTime AS uploaded_at",
+        "length AS file_bytes",
+    )
 
 
 def watch_lines(spark: SparkSession, folder: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
@@ -58,14 +77,23 @@ def relative_path(source_file: Column | str, folder: Location) -> Column:
     return F.substr(decoded, F.position(prefix, decoded) + F.length(prefix))
 
 
+def _scan(spark: SparkSession, pattern: str, kind: str) -> DataFrame:
+    try:
+        with few_listing_tasks(spark):
+            return spark.read.load(pattern, kind, recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise NoInput(f"no file matches {pattern}") from None
+        raise
+
+
 def _with_source(scan: DataFrame) -> DataFrame:
     """One task must unpack a bulk file, but its lines are then dealt out for the costlier parsing.
 
     Spark applies both filters to the listing, so each file is read once and no other is shuffled.
     """
-    columns = ["_metadata.file_path AS source_file", "value AS payload"]
-    bulk = scan.where(_IS_BULK_FILE).selectExpr(*columns)
+    bulk = scan.where(_IS_BULK_FILE).selectExpr(*_COLUMNS)
     if not scan.isStreaming and bulk.isEmpty():
-        return scan.selectExpr(*columns)
-    others = scan.where(f"NOT ({_IS_BULK_FILE})").selectExpr(*columns)
+        return scan.selectExpr(*_COLUMNS)
+    others = scan.where(f"NOT ({_IS_BULK_FILE})").selectExpr(*_COLUMNS)
     return others.unionByName(bulk.hint("rebalance"))

@@ -71,12 +71,16 @@ class Location:
 
     def glob(self, pattern: str) -> list[Location]:
         """What matches `pattern` below this folder, by name. A missing folder holds nothing."""
-        found = self._fs.globStatus(self._hadoop_path(f"{self.literal}/{pattern}"))
+        found = self._matches(pattern)
         if not found:
             return []
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
         return [self.at(uri) for uri in sorted(path.toString() for path in paths)]
 
+    def holds(self, pattern: str) -> bool:
+        """Whether anything below this folder matches `pattern`."""
+        return bool(self._matches(pattern))
+
     def move_to(self, target: Location) -> None:
         """Rename. A source that is gone counts as moved, so that a move can be repeated."""
         try:
@@ -106,6 +110,9 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(self._hadoop_path(f"{self.literal}/{pattern}"))
+
     def _path(self):
         return self._hadoop_path(self._uri)
 

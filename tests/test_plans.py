@@ -1,5 +1,7 @@
 """Every plan with an exact result, against its independent statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reviewdock.plans import (
@@ -59,6 +61,7 @@ EXPECTED = {
     rejects.dead_letter_stream: rejects.DEAD_LETTERS_SQL,
     rejects.repair_dead_letters: rejects.REPAIRED_REVIEWS_SQL,
     uploads.file_load_audit: uploads.FILE_AUDIT_SQL,
+    uploads.audit_upload_folder: uploads.REFUSED_FILES_SQL,
     uploads.require_valid: uploads.WHOLLY_VALID_FILES_SQL,
     uploads.ingest_new_files: uploads.LINES_PER_RUN_SQL,
     uploads.skip_reuploaded_files: uploads.REUPLOADS_SQL,
@@ -68,6 +71,7 @@ EXPECTED = {
     archive.compact_archive: archive.COMPACTED_WINDOWS_SQL,
     archive.relabel_archive_windows: archive.RELABELLED_ARCHIVE_SQL,
     review_table.backfill_missing_labels: review_table.BACKFILLED_TABLE_SQL,
+    review_table.compact_review_table: review_table.STORED_AND_STREAMED_SQL,
     review_table.dedupe_stored_reviews: review_table.CLEANED_TABLE_SQL,
     review_table.relabel_impact: review_table.LABEL_CHANGES_SQL,
     live.upsert_page_totals: live.PAGE_TOTALS_SQL,
@@ -89,9 +93,27 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The selected plans, four at a time: on so few rows, one alone leaves most cores idle."""
+    items = [item for item in request.session.items if item.module is request.module]
+    chosen = [item.callspec.params for item in items]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["plan"], case["capture"]): pool.submit(
+                _compare, spark, case["plan"], request.getfixturevalue(case["capture"])
+            )
+            for case in chosen
+        }
+        pool.shutdown(cancel_futures=True)
+    assert not spark.streams.active
+
+
+def _compare(spark, plan, folder):
+    assert_matches(plan(spark, folder), EXPECTED[plan], folder)
+
+
 @pytest.mark.parametrize("capture", ["recorded", "odd"])
 @pytest.mark.parametrize("plan", EXPECTED, ids=lambda plan: plan.__name__)
-def test_plan_matches_its_sql(spark, request, plan, capture):
-    folder = request.getfixturevalue(capture)
-    assert_matches(plan(spark, folder), EXPECTED[plan], folder)
-    assert not spark.streams.active
+def test_plan_matches_its_sql(runs, plan, capture):
+    runs[plan, capture].result()

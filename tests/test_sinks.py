@@ -131,6 +131,12 @@ def test_a_later_pane_leaves_earlier_files_alone(spark, tmp_path):
     assert {path.parent.name for path in later} == {"window_start=2024-01-31T00%3A00%3A00Z"}
 
 
+def test_a_load_without_rows_leaves_a_folder_that_reads_as_empty(spark, tmp_path):
+    folders = WindowFolders(spark, str(tmp_path / "out"))
+    folders.append(frame(spark, [], TIMED))
+    assert rows(folders.read_lines()) == rows(folders.read("n INT")) == []
+
+
 def test_a_filter_on_the_window_skips_folders(spark, tmp_path):
     folders = WindowFolders(spark, str(tmp_path))
     folders.append(frame(spark, [(at(1), None, 1)], TIMED))

@@ -14,7 +14,7 @@ from reviewdock import Ingest, read_lines, read_subscription, watch_lines
 from reviewdock.sources.generator import MessageTemplate, feed_topic, generate_messages
 from reviewdock.sources.replay import write_named_files
 from reviewdock.sources.subscription import kafka_deliveries, kafka_options
-from reviewdock.sources.text_files import NoInput, relative_path
+from reviewdock.sources.text_files import NoInput, list_files, read_numbered_lines, relative_path
 from reviewdock.storage import Location
 from reviewdock.streaming.raw_archive import start_archiving
 from tests.helpers import START, at, data_files, delivery, frame, publish, review, rows
@@ -31,6 +31,20 @@ def test_lines_come_clean_from_any_encoding(spark, tmp_path):
     ]
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "900")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    sizes = {"a b": 3000, "c": 1, "d": 20, "e": 0}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text("".join(f"{i + 1}\n" for i in range(size)))
+    lines = read_numbered_lines(session, str(tmp_path))
+    listed = lines.join(list_files(session, str(tmp_path)), "file_id")
+    assert rows(listed, "file_path", "line_no", "payload") == [
+        (f"file:{tmp_path}/{name}", i + 1, str(i + 1)) for name in sizes for i in range(sizes[name])
+    ]
+
+
 def test_a_glob_that_matches_nothing_fails(spark, tmp_path):
     (tmp_path / "a.JSON").write_text("x")
     with pytest.raises(NoInput):

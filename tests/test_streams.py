@@ -5,11 +5,20 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reviewdock import Ingest, Launch, Table, WindowFolders, launch, read_subscription
+from reviewdock import (
+    Ingest,
+    Launch,
+    PythonFunction,
+    Table,
+    WindowFolders,
+    launch,
+    read_subscription,
+)
 from reviewdock.__main__ import main
 from reviewdock.jobs.launch import InvalidLaunch
 from reviewdock.sinks.distinct_messages import DistinctMessages
 from reviewdock.sinks.load import Journal
+from reviewdock.sinks.table import TableMismatch
 from reviewdock.sources.text_files import NoInput
 from reviewdock.storage import Location
 from tests.helpers import at, crashing, data_files, delivery, publish, review, rows
@@ -58,6 +67,15 @@ def test_every_output_gets_a_replayed_batch_once(spark, tmp_path, topic, drain,
     assert rows(rejects.read(), "message_id") == [(3,)]
 
 
+def test_outputs_are_created_and_checked_before_any_message(spark, drain, new_table):
+    reviews, rejects, errors = new_table(), new_table(), new_table()
+    drain(Ingest(reviews, function=PythonFunction(), rejects=rejects, errors=errors))
+    assert reviews.read().columns == ["url", "page_score", "sentiment", "processing_time"]
+    assert [table.read().columns[-1] for table in (rejects, errors)] == ["reason", "error"]
+    with pytest.raises(TableMismatch):
+        drain(Ingest(rejects))
+
+
 def test_an_idle_restart_writes_nothing(spark, tmp_path, topic, drain):
     job = Ingest(WindowFolders(spark, str(tmp_path / "out")))
     publish(topic, [delivery(1)])

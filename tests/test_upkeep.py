@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reviewdock import Ingest, Sentiment, WindowFolders
 from reviewdock.jobs.archive import compact_windows, relabel_windows
 from reviewdock.jobs.side_outputs import repair_rejects, restore_expired
-from reviewdock.jobs.table_upkeep import backfill_labels
+from reviewdock.jobs.table_upkeep import backfill_labels, compact_table
 from reviewdock.jobs.uploads import find_reuploads, load_whole_files
 from tests.helpers import (
     STORED,
@@ -108,6 +108,23 @@ def test_a_backfill_rewrites_only_the_files_that_need_it(spark, new_table, renam
     assert data_files(folder) == after
 
 
+def test_a_table_keeps_its_large_files_and_has_the_small_ones_merged(spark, new_table):
+    table = new_table()
+    table.append(spark.range(0, 5000, 1, 1))
+    folder = Path(table.folder.path)
+    large = data_files(folder)
+    table.append(spark.range(0, 10, 1, 5))
+    table.append(spark.range(0))
+    before = rows(table.read())
+
+    compact_table(table, small_bytes=5000)
+    after = data_files(folder)
+    assert rows(table.read()) == before
+    assert len(after) == 2 and large.items() < after.items()
+    compact_table(table, small_bytes=5000)
+    assert data_files(folder) == after
+
+
 def test_each_expired_row_is_restored_once(spark, tmp_path, new_table):
     folders = WindowFolders(spark, str(tmp_path), expired=new_table())
     too_late = spark.createDataFrame(deliveries_table([delivery(1, 0, watermark=120)]))
