@@ -9,7 +9,7 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from reviewdock.functions.base import ColumnFunction, PythonFunction, RowFunction
 from reviewdock.functions.sql_text import identifier
@@ -77,7 +77,7 @@ class Ingest:
     def run(self, raw: DataFrame) -> dict[str, Any]:
         """Load a batch of `payload` rows, wait until it is published, and return its figures."""
         with Load(raw.sparkSession) as load:
-            self.write(self.parse(raw), load)
+            self.write(self._parse(raw), load)
         return load.figures
 
     def start(
@@ -87,41 +87,54 @@ class Ingest:
 
         The outputs are created or checked now, not when the first message comes.
         """
-        parsed = self.parse(raw)
-        known = StructType([*parsed.schema, StructField("error", StringType())])
-        for output, _, columns in self._outputs(parsed.columns):
-            output.create(StructType([known[name] for name in columns]))
         lacks_watermark = "event_time" in raw.columns and "source_watermark" not in raw.columns
         derive = self._limits_lateness and lacks_watermark
-        return start_loads(parsed, self.write, checkpoint, every, derive_watermark=derive)
+        if derive:
+            raw = raw.withColumn("source_watermark", F.lit(None).cast("timestamp"))
+        rows = self._transform(self._parse(raw))
+        for output, _, names in self._outputs(rows.columns):
+            output.create(StructType([rows.schema[name] for name in names]))
+        return start_loads(rows, self._distribute, checkpoint, every, derive_watermark=derive)
 
-    def parse(self, raw: DataFrame) -> DataFrame:
-        """The first half of the job: what `write` expects."""
+    def write(self, parsed: DataFrame, load: Load) -> None:
+        """Add rows from `parse_records` to `load`. Without `rejects`, invalid ones are left out."""
+        self._distribute(self._transform(parsed), load)
+
+    def _parse(self, raw: DataFrame) -> DataFrame:
         parsed = parse_records(raw, self.schema, read_derived=self.read_derived)
         return parsed if self.rejects is not None else require_valid(parsed)
 
-    def write(self, parsed: DataFrame, load: Load) -> None:
-        """The second half: apply the function and add every output to `load`."""
-        rows = apply_function(
-            parsed, self.function, self.schema, isolate_errors=self.errors is not None
+    def _transform(self, parsed: DataFrame) -> DataFrame:
+        """Apply the function. Then blank in good rows what no sink takes, above all the payload."""
+        isolate = self.errors is not None
+        rows = apply_function(parsed, self.function, self.schema, isolate_errors=isolate)
+        needed = {"reason", *self.schema.names}.union(*(sink.metadata for sink in self.sinks))
+        return rows.withColumns(
+            {
+                name: F.expr(f"IF(reason IS NULL, NULL, {identifier(name)})")
+                for name in rows.columns
+                if name not in needed
+            }
         )
+
+    def _distribute(self, rows: DataFrame, load: Load) -> None:
         rows = self._computed_once(rows, load)
-        for output, condition, columns in self._outputs(parsed.columns):
-            output.write(rows.where(condition).selectExpr(*map(identifier, columns)), load)
+        for output, condition, names in self._outputs(rows.columns):
+            output.write(rows.where(condition).selectExpr(*map(identifier, names)), load)
         if self.errors is not None or self.rejects is not None:
             load.measure(rows, received=F.count("*"), set_aside=F.count("reason"))
 
     def _outputs(self, columns: list[str]) -> Iterator[tuple[Sink, str, list[str]]]:
-        """Each output, with the rows and columns that it gets of parsed input with `columns`."""
+        """Each output, with a condition for its rows and those of `columns` that it gets."""
         fields = self.schema.names
         for sink in self.sinks:
             metadata = [name for name in sink.metadata if name in columns]
             yield sink, "reason IS NULL", metadata + fields
         if self.errors is not None:
             kept = [name for name in columns if name not in ("payload", "reason")]
-            yield self.errors, f"reason = '{FUNCTION_ERROR}'", [*kept, "error"]
+            yield self.errors, f"reason = '{FUNCTION_ERROR}'", kept
         if self.rejects is not None:
-            kept = [name for name in columns if name not in fields]
+            kept = [name for name in columns if name not in (*fields, "error")]
             yield self.rejects, f"reason != '{FUNCTION_ERROR}'", kept
 
     def _computed_once(self, rows: DataFrame, load: Load) -> DataFrame:
@@ -129,18 +142,8 @@ class Ingest:
         shares_records = self.errors is not None or len(self.sinks) > 1
         if shares_records and isinstance(self.function, PythonFunction):
             # User code may fail on one attempt and not the next, and the outputs must agree.
-            return load.pin(self._slim(rows))
+            return load.pin(rows)
         counts_expired = self._limits_lateness and "source_watermark" in rows.columns
         if shares_records or counts_expired or self.rejects is not None:
-            return load.cache(self._slim(rows))
+            return load.cache(rows)
         return rows
-
-    def _slim(self, rows: DataFrame) -> DataFrame:
-        """Blank, in valid rows, what only the side outputs need: above all the raw text."""
-        needed = {"reason", *self.schema.names}.union(*(sink.metadata for sink in self.sinks))
-        return rows.selectExpr(
-            *(
-                column if name in needed else f"IF(reason IS NULL, NULL, {column}) AS {column}"
-                for name, column in zip(rows.columns, map(identifier, rows.columns))
-            )
-        )

@@ -111,8 +111,9 @@ class Load:
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now, once for all outputs. Blocks lost with an executor are recomputed."""
-        self._cached.insert(0, rows.persist())
-        compute(rows.select())
+        if not rows.is_cached:
+            self._cached.insert(0, rows.persist())
+            compute(rows.select())
         return rows
 
     def pin(self, rows: DataFrame) -> DataFrame:

@@ -81,6 +81,6 @@ def _load_name(batch_id: int) -> str:
 
 def _with_newest_event(batch: DataFrame, so_far_micros: int | None, load: Load) -> DataFrame:
     so_far = F.lit(so_far_micros).cast("long")
-    batch = load.cache(batch)
+    batch = load.cache(batch.withColumn("source_watermark", F.timestamp_micros(so_far)))
     load.measure(batch, newest_event_micros=F.greatest(F.unix_micros(F.max("event_time")), so_far))
-    return batch.withColumn("source_watermark", F.timestamp_micros(so_far))
+    return batch

@@ -89,7 +89,7 @@ def test_a_derived_watermark_survives_restarts_and_spares_the_table(
     spark, tmp_path, topic, drain, new_table
 ):
     folders = WindowFolders(spark, str(tmp_path / "out"), keep=["message_id"])
-    reviews = new_table("message_id")
+    reviews, rejects = new_table("message_id"), new_table()
     batches = [
         {1: 10, 2: 179.999},
         {3: 59.999, 4: 60},
@@ -98,7 +98,7 @@ def test_a_derived_watermark_survives_restarts_and_spares_the_table(
     ]
     for batch in batches:
         publish(topic, [delivery(message_id, sent) for message_id, sent in batch.items()])
-        drain(Ingest(folders, reviews), "source_watermark")
+        drain(Ingest(folders, reviews, rejects=rejects), "source_watermark")
     assert rows(folders.read("message_id INT"), "message_id") == [(i,) for i in (1, 2, 4, 5, 6, 9)]
     assert reviews.read().count() == 9
     history = Journal(spark, Location(spark, str(tmp_path / "progress"))).history()
