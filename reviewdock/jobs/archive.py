@@ -33,7 +33,7 @@ def compact_windows(
     """Rewrite each window into as few files of at most `max_lines` lines as can hold it.
 
     Lines are numbered within their window from the line counts of the files, not by sorting it, so
-    each output file gets a task of its own however large the window is.
+    the files of a large window are written by many tasks.
 
     Args:
         folders: The archive.

@@ -17,12 +17,13 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from reviewdock.concurrency import run_together
-from reviewdock.storage import Location, OwnFolder, compute, materialise, shared_folder
+from reviewdock.storage import Location, OwnFolder, compute, materialise, root_of, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +36,7 @@ class Journal:
     """A folder with one small note per load: its renames, and figures such as row counts."""
 
     def __init__(self, spark: SparkSession, folder: Location) -> None:
-        self._spark = spark
+        self._open = cache(partial(Location, spark))
         self._pending = folder / "_journal" / "pending"
         self._done = folder / "_journal"
 
@@ -45,7 +46,7 @@ class Journal:
             entry = json.loads(note.read_text())
             log.warning("Finishing the interrupted load %s", note)
             for step in ("publish", "retire"):
-                _move_all([self._as_move(*pair) for pair in entry[step]])
+                _move_all([(self._locate(old), self._locate(new)) for old, new in entry[step]])
             note.move_to(self._done / note.name)
 
     def figures(self, name: str) -> dict[str, Any] | None:
@@ -67,9 +68,9 @@ class Journal:
         _move_all(retire)
         note.move_to(self._done / note.name)
 
-    def _as_move(self, source: str, target: str) -> Move:
-        location = Location(self._spark, source)
-        return location, location.at(target)
+    def _locate(self, uri: str) -> Location:
+        """A load may span file systems. Each is opened once, however many files it has."""
+        return self._open(root_of(uri)).at(uri)
 
 
 class Load:

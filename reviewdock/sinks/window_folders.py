@@ -8,6 +8,7 @@ never rewritten; late rows make a further pane. Panes sort by name in the order
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import timedelta
 from urllib.parse import quote
@@ -25,6 +26,8 @@ from reviewdock.sinks.load import Journal, Load
 from reviewdock.sinks.table import Table
 from reviewdock.storage import Location
 
+log = logging.getLogger(__name__)
+
 _TIMING = ("event_time", "source_watermark")
 
 
@@ -46,7 +49,7 @@ class WindowFolders:
             folder: The output folder. Files that are there already stay.
             windows: How rows are placed, and when they are too late.
             keep: Metadata columns to write ahead of a record's fields.
-            expired: A side output for rows that are too late. Without one they are only counted.
+            expired: A side output for rows that are too late. Without one they are only logged.
         """
         self.spark = spark
         self.folder = Location(spark, folder)
@@ -70,6 +73,8 @@ class WindowFolders:
             load.measure(too_late, expired=F.count("*"))
             if self.expired is not None:
                 self.expired.write(too_late.drop("source_watermark"), load)
+            else:
+                load.afterwards(lambda: self._report_dropped(load.figures["expired"]))
         written = [name for name in rows.columns if name in self.keep or name not in _TIMING]
         placed = rows.withColumn("_window", F.unix_micros(self.windows.start(rows)))
         if self.windows.time_column in rows.columns:
@@ -105,6 +110,10 @@ class WindowFolders:
         journal.recover()
         return journal
 
+    def _report_dropped(self, count: int) -> None:
+        if count:
+            log.warning("%d rows came too late for their windows in %s", count, self.folder)
+
     def _scan(
         self, kind: str, schema: StructType | str, files: Sequence[Location] | None = None
     ) -> DataFrame:

@@ -9,6 +9,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from urllib.parse import quote
 
@@ -109,11 +110,12 @@ def write_named_files(listing: DataFrame, lines: DataFrame, folder: Location) ->
         .select("file_path", "file_id", "block_no", "has_bom", "content")
     )
     folder.make_folder()
-    root = quote(re.sub("^s3a:", "s3:", str(folder)), safe=":/@")
+    uri = quote(re.sub("^s3a:", "s3:", str(folder)), safe=":/@")
+    write = partial(_write_files, *FileSystem.from_uri(uri))
     in_order = packed.repartition("file_path").sortWithinPartitions(
         "file_path", "file_id", "block_no"
     )
-    compute(in_order.mapInArrow(lambda batches: _write_files(root, batches), "file_path STRING"))
+    compute(in_order.mapInArrow(write, "file_path STRING"))
 
 
 def _compress(path: str, content: bytes) -> bytes:
@@ -128,9 +130,10 @@ def _compress_all(paths: pa.Array, contents: pa.Array) -> pa.Array:
     return pa.array(map(_compress, paths.to_pylist(), contents.to_pylist()), pa.binary())
 
 
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    system: FileSystem, base: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each file is written under a hidden name and then renamed, so a task can safely run twice."""
-    system, base = FileSystem.from_uri(root)
     blocks = (block for batch in batches for block in batch.to_pylist())
     for path, its_blocks in groupby(blocks, lambda block: block["file_path"]):
         if ".." in path.split("/"):

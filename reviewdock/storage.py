@@ -20,6 +20,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def root_of(uri: str) -> str:
+    """The top folder of a qualified path's file system, such as `hdfs://host/`."""
+    return re.match(r"[^/]*:(//[^/]*)?", uri)[0] + "/"
+
+
 class Location:
     """A fully qualified file or folder. A closing slash makes no difference."""
 
@@ -56,7 +61,7 @@ class Location:
     @property
     def path(self) -> str:
         """The path without its scheme and host."""
-        return re.sub(r"^[^/]*:(//[^/]*)?", "", self._uri)
+        return "/" + self._uri.removeprefix(root_of(self._uri))
 
     @property
     def literal(self) -> str:

@@ -114,6 +114,11 @@ def test_windows_hold_their_start_and_expire_a_minute_after_their_end(spark, tmp
     assert load.figures == {"expired": 1}
 
 
+def test_dropped_rows_are_counted_in_the_log(spark, tmp_path, caplog):
+    WindowFolders(spark, str(tmp_path)).append(frame(spark, [(at(0), at(120), 1)] * 2, TIMED))
+    assert "2 rows came too late" in caplog.text
+
+
 def test_windows_may_be_short_and_lie_before_the_epoch(spark, tmp_path):
     tick = timedelta(milliseconds=250)
     folders = WindowFolders(spark, str(tmp_path), Windows(tick, lateness=None))
