@@ -26,6 +26,14 @@ def all_cores_write(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1kb")
 
 
+def comparable_times(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write times to Parquet as 64-bit integers rather than in Spark's default legacy form.
+
+    That is faster, and only then can a filter on time skip files by their statistics.
+    """
+    return _unless_set(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
 def state_stores(spark: SparkSession, count: int | None) -> AbstractContextManager[None]:
     """Give a stream started in this block `count` state stores, not one per shuffle partition.
 

@@ -23,6 +23,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from reviewdock.concurrency import run_together
+from reviewdock.settings import comparable_times
 from reviewdock.storage import Location, OwnFolder, compute, materialise, root_of, shared_folder
 
 log = logging.getLogger(__name__)
@@ -177,7 +178,8 @@ class Load:
         return self._stages[-1].location
 
     def _commit(self) -> None:
-        run_together(self._spark, self._jobs)
+        with comparable_times(self._spark):
+            run_together(self._spark, self._jobs)
         if self._journal is not None:
             # Should publishing stop halfway, recovery needs the staged files: they must stay.
             stages, self._stages = self._stages, []

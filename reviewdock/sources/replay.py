@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewdock.settings import comparable_times
 from reviewdock.sources.subscription import read_subscription
 from reviewdock.storage import Location, compute
 
@@ -49,7 +50,8 @@ class Arrivals:
         cores = deliveries.sparkSession.sparkContext.defaultParallelism
         rows_per_file = max(_FEWEST_ROWS_PER_FILE, deliveries.count() // (_FILES_PER_CORE * cores))
         writer = deliveries.write.option("maxRecordsPerFile", rows_per_file)
-        writer.partitionBy("wave").parquet(str(arrivals.held))
+        with comparable_times(arrivals.spark):
+            writer.partitionBy("wave").parquet(str(arrivals.held))
         if not arrivals.waiting():
             # A summary exists only after its first batch, so even no deliveries make one.
             deliveries.drop("wave").write.parquet(str(arrivals.held / "wave=0"))

@@ -1,7 +1,9 @@
 """Reports and models without an exact result, against brute force or held-out data."""
 
+import re
 from bisect import bisect_left, bisect_right
 
+import pyarrow.parquet as pq
 import pytest
 
 from reviewdock import Ingest, load_function, read_subscription
@@ -83,6 +85,29 @@ def test_the_learned_function_beats_a_share_per_site_on_unseen_reviews(spark, re
     assert error < baseline
 
 
+def test_predictions_equal_a_plain_computation(spark, odd):
+    def levels(url):
+        found = re.search(r"://([^/?#:]*)[^/?#]*(/[^/?#]*)?", url)
+        host, folder = (found[1].lower(), found[2] or "") if found else ("", "")
+        return host, host + folder, url
+
+    training = [
+        (levels(row["url"]), row["sentiment"] == "positive")
+        for row in pq.read_table(f"{odd}/stored_reviews.parquet").to_pylist()
+        if row["url"] is not None and row["sentiment"] in ("positive", "negative")
+    ]
+
+    def predict(url):
+        chance = sum(good for _, good in training) / len(training)
+        for level, weight in enumerate((2, 20, 20)):
+            alike = [good for keys, good in training if keys[level] == levels(url)[level]]
+            chance = (sum(alike) + weight * chance) / (len(alike) + weight)
+        return url, pytest.approx(chance), "positive" if chance > 0.5 else "negative"
+
+    urls = duck(odd).sql(f"SELECT DISTINCT url FROM {VALID_DELIVERIES_SQL} ORDER BY url").fetchall()
+    assert rows(learned_sentiment_function(spark, odd)) == [predict(url) for (url,) in urls]
+
+
 def test_a_saved_model_labels_a_stream(spark, tmp_path, new_table):
     stored = [("x://good/a/1", 0, "positive", None)] * 90
     stored += [("x://good/b/1", 9, "negative", None)] * 40

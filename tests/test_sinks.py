@@ -4,6 +4,7 @@ from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,14 @@ def test_other_kinds_of_table_are_appended_to_by_their_own_writer(spark, new_tab
     assert rows(table.read(), "n", "s") == [(1, "a")]
 
 
+def test_times_have_statistics_and_the_session_is_left_as_it_was(spark, new_table):
+    settings, table = spark.conf.getAll, new_table()
+    table.append(frame(spark, [(at(1), None, 1)], TIMED))
+    [path] = data_files(Path(table.folder.path))
+    assert pq.read_metadata(path).row_group(0).column(0).statistics.max == at(1)
+    assert spark.conf.getAll == settings
+
+
 def test_concurrent_appends_do_not_disturb_each_other(spark, table_name):
     name = table_name()
     appends = [partial(Table(spark, name).append, spark.range(i, 6000, 6, 8)) for i in range(6)]
