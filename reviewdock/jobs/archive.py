@@ -33,7 +33,7 @@ def compact_windows(
     """Rewrite each window into as few files of at most `max_lines` lines as can hold it.
 
     Lines are numbered within their window from the line counts of the files, not by sorting it, so
-    the files of a large window are written by many tasks.
+    the files of a large window are written by many tasks. A compact window is left as it is.
 
     Args:
         folders: The archive.
@@ -47,10 +47,17 @@ def compact_windows(
     which = F.lit(True) if which is None else which
     with Load(folders.spark, folders.recover()) as load:
         lines = number_lines(folders.read_lines().where(which), "window_start", load.cache)
-        old_files = materialise(lines.select("window_start", "source_file").distinct())
+        old_files = materialise(lines.groupBy("window_start", "source_file").count())
+        is_compact = f"count(*) = ceil(sum(count) / {max_lines}) AND max(count) <= {max_lines}"
+        scattered = materialise(
+            old_files.groupBy("window_start")
+            .agg(F.expr(f"{is_compact} AS is_compact"))
+            .where("NOT is_compact")
+        )
+        due = lines.join(scattered, "window_start", "left_semi")
         file_no = F.expr(f"(line_no - 1) DIV {max_lines}")
-        folders.write_lines(lines.repartition("window_start", file_no), load, max_lines)
-        load.retire(_files_of(old_files, folders))
+        folders.write_lines(due.repartition("window_start", file_no), load, max_lines)
+        load.retire(_files_of(old_files.join(scattered, "window_start", "left_semi"), folders))
 
     before = old_files.groupBy("window_start").agg(
         F.count_distinct(shard_of("source_file")).alias("files_before"),

@@ -128,7 +128,7 @@ class Ingest:
         """Each output, with a condition for its rows and those of `columns` that it gets."""
         fields = self.schema.names
         for sink in self.sinks:
-            metadata = [name for name in sink.metadata if name in columns]
+            metadata = [name for name in sink.metadata if name in columns and name not in fields]
             yield sink, "reason IS NULL", metadata + fields
         if self.errors is not None:
             kept = [name for name in columns if name not in ("payload", "reason")]

@@ -34,7 +34,7 @@ class Windows:
 
     def time(self, rows: DataFrame) -> Column:
         """The time of a row. File lines and null times have none, and count as the epoch."""
-        if self.time_column not in rows.columns:
+        if self.time_column == "event_time" and "event_time" not in rows.columns:
             return F.lit(EPOCH)
         return F.coalesce(self.time_column, F.lit(EPOCH))
 

@@ -3,7 +3,7 @@
     <folder>/window_start=2024-01-30T23%3A01%3A00Z/<pane>_<shard>.json
 
 A pane is what one load brings to a window. It holds only rows that were not written before, and is
-never rewritten; late rows make a further pane. Panes sort by name in the order of loading.
+never rewritten; late rows make a further pane. One job's panes sort by name, oldest first.
 """
 
 from __future__ import annotations
@@ -48,7 +48,8 @@ class WindowFolders:
             spark: The session.
             folder: The output folder. Files that are there already stay.
             windows: How rows are placed, and when they are too late.
-            keep: Metadata columns to write ahead of a record's fields.
+            keep: Metadata columns to write ahead of a record's fields. A time column other than
+                `event_time` is always written.
             expired: A side output for rows that are too late. Without one they are only logged.
         """
         self.spark = spark
@@ -56,7 +57,7 @@ class WindowFolders:
         self.windows = windows
         self.expired = expired
         self.keep = tuple(keep)
-        self.metadata = tuple(dict.fromkeys([*keep, *_TIMING]))
+        self.metadata = tuple(dict.fromkeys([*keep, *_TIMING, windows.time_column]))
 
     def create(self, schema: StructType) -> None:
         """Make the folder and, for rows of `schema`, the side output, where they are missing."""

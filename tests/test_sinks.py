@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reviewdock import Ingest, Sentiment, Table, WindowFolders, Windows
@@ -19,6 +20,8 @@ from tests.helpers import (
     at,
     crashing,
     data_files,
+    deliveries_table,
+    delivery,
     frame,
     payloads,
     plan_of,
@@ -135,6 +138,20 @@ def test_windows_may_be_short_and_lie_before_the_epoch(spark, tmp_path):
     assert rows(folders.read("n INT")) == [(EPOCH - tick, 1)]
 
 
+@pytest.mark.parametrize(("column", "start"), [("delivery_time", 60), ("processing_time", 120)])
+def test_a_job_can_place_rows_by_another_time(spark, tmp_path, column, start):
+    folders = WindowFolders(spark, str(tmp_path), Windows(time_column=column))
+    raw = spark.createDataFrame(deliveries_table([delivery(1, 0, received=61)]))
+    Ingest(folders, function=Sentiment(clock=at(121))).run(raw)
+    assert rows(folders.read(f"{column} TIMESTAMP")) == [(at(start), at(start + 1))]
+
+
+def test_a_misspelled_time_column_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="evnet_time"):
+        folders = WindowFolders(spark, str(tmp_path), Windows(time_column="evnet_time"))
+        folders.append(frame(spark, [], TIMED))
+
+
 def test_a_later_pane_leaves_earlier_files_alone(spark, tmp_path):
     WindowFolders(spark, f"{tmp_path}/out").append(frame(spark, [(at(1), None, 1)], TIMED))
     earlier = data_files(tmp_path)

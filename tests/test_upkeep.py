@@ -53,6 +53,8 @@ def test_compaction_makes_the_fewest_files_and_changes_no_line(spark, tmp_path):
     assert Counter(content.count(b"\n") for content in files.values()) == {100: 4, 1: 2}
     assert [files[path] for path in files if path.name == "0_a.json"] == [b"left alone\n"]
     assert len(list(tmp_path.glob("*/_retired/*.json"))) == 5
+    compact_windows(folders, max_lines=100)
+    assert data_files(tmp_path) == files
 
 
 @pytest.mark.parametrize("renames", [0, 1, 2, 3])
