@@ -89,15 +89,38 @@ def allowed_lateness(
     return kept.read().distinct()
 
 
-KEPT_MESSAGES_SQL = f"""
-    WITH batched AS (SELECT *, {_BATCH_START_SQL} FROM {DELIVERIES_SQL}),
-    cutoffs AS (
-        SELECT batch_start, max(max(event_time)) OVER (
-                   ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+def _with_cutoff_sql(deliveries: str, batch_span: str) -> str:
+    """`deliveries` with their batch's cutoff: the newest event of earlier batches less a minute."""
+    batch = f"time_bucket(INTERVAL {batch_span}, delivery_time) AS batch"
+    return f"""(SELECT *, {batch} FROM {deliveries}) JOIN (
+        SELECT batch, max(newest) OVER (
+                   ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
                ) - INTERVAL 1 MINUTE AS cutoff
-        FROM batched GROUP BY batch_start)
+        FROM (SELECT {batch}, max(event_time) AS newest FROM {DELIVERIES_SQL} GROUP BY batch)
+    ) USING (batch)"""
+
+
+KEPT_MESSAGES_SQL = f"""
     SELECT DISTINCT message_id, window_start, window_start + INTERVAL 1 MINUTE AS window_end
-    FROM batched JOIN cutoffs USING (batch_start) WHERE cutoff IS NULL OR window_end > cutoff"""
+    FROM {_with_cutoff_sql(DELIVERIES_SQL, "15 MINUTE")}
+    WHERE cutoff IS NULL OR window_end > cutoff"""
+
+
+def ingest_stream_without_watermark(
+    spark: SparkSession, capture: str, batch_span: timedelta = HOUR
+) -> DataFrame:
+    """The whole route to window folders for a source that, like Kafka, has no watermark."""
+    box = Sandbox(spark, capture)
+    folders, topic = box.window_folders(), box.topic(period_number("delivery_time", batch_span))
+    stream = topic.subscription().drop("source_watermark")
+    topic.feed(box.labelling_job(folders).start(stream, box.checkpoint, CONTINUOUSLY))
+    return folders.read(REVIEW_LINE)
+
+
+WINDOWED_BY_NEWEST_EVENT_SQL = f"""
+    SELECT window_start, url, page_score, sentiment, {CLOCK_SQL} AS processing_time
+    FROM {_with_cutoff_sql(VALID_DELIVERIES_SQL, "1 HOUR")}
+    WHERE cutoff IS NULL OR window_start + INTERVAL 1 MINUTE > cutoff"""
 
 
 def discarding_panes(

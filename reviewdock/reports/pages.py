@@ -53,7 +53,7 @@ def summarise_pages(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 def daily_trend(stored: DataFrame) -> DataFrame:
     """Per site and UTC day, the share of positive scores on that day and in the week up to it."""
     days = (
-        stored.dropna(subset=["url", "page_score", "processing_time"])
+        stored.where("url IS NOT NULL AND page_score IS NOT NULL AND processing_time IS NOT NULL")
         .groupBy(host_of("url").alias("host"), period_number("processing_time", DAY).alias("day"))
         .agg(F.count("*").alias("reviews"), F.count_if(is_positive()).alias("positive"))
     )
@@ -72,7 +72,7 @@ def daily_trend(stored: DataFrame) -> DataFrame:
 def worst_pages(stored: DataFrame, places: int = 3, min_reviews: int = 5) -> DataFrame:
     """Per site, the pages with the largest share of negative scores, as a work list."""
     pages = (
-        stored.dropna(subset=["url", "page_score"])
+        stored.where("url IS NOT NULL AND page_score IS NOT NULL")
         .groupBy("url")
         .agg(F.count("*").alias("reviews"), _share(~is_positive()).alias("negative_share"))
         .where(F.col("reviews") >= min_reviews)

@@ -25,8 +25,9 @@ class PageTotals(RunningSummary):
     def seed(self, stored: DataFrame) -> None:
         """Start the totals from the review table. Once there are totals, this does nothing."""
         if not self.table.exists():
+            scored = stored.where("url IS NOT NULL AND page_score IS NOT NULL")
             with Load(stored.sparkSession) as load:
-                self.table.merge(self._as_totals(stored.dropna(subset=["url", "page_score"])), load)
+                self.table.merge(self._as_totals(scored), load)
 
     def summarise(self, deliveries: DataFrame) -> DataFrame:
         return self._as_totals(valid_records(deliveries))

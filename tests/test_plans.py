@@ -50,6 +50,7 @@ EXPECTED = {
     windows.assign_event_time: windows.EVENT_TIMES_SQL,
     windows.tumbling_window: windows.WINDOW_BOUNDS_SQL,
     windows.allowed_lateness: windows.KEPT_MESSAGES_SQL,
+    windows.ingest_stream_without_watermark: windows.WINDOWED_BY_NEWEST_EVENT_SQL,
     windows.discarding_panes: windows.PANES_SQL,
     windows.restore_expired_rows: windows.RESTORED_WINDOWS_SQL,
     windows.lateness_tradeoff: windows.LATENESS_OUTCOMES_SQL,
