@@ -82,6 +82,8 @@ def relabel_windows(folders: WindowFolders, function: RowFunction) -> None:
     Invalid lines of those windows are carried over byte for byte. Other windows are read once, to
     find that they are in order, and their files are not touched.
     """
+    if function is None:
+        raise ValueError("without a row function, relabelling would only remove labels")
     journal = folders.recover()
     per_file = materialise(
         parse_records(folders.read_lines(), _LABELLED_REVIEW)

@@ -77,6 +77,8 @@ def test_relabelling_touches_only_windows_without_labels(spark, tmp_path):
     write_window(tmp_path, 1, "1_b.json", [review("b", 5)])
     folders = WindowFolders(spark, str(tmp_path))
 
+    with pytest.raises(ValueError, match="row function"):
+        relabel_windows(folders, None)
     relabel_windows(folders, Sentiment(clock=at(0)))
     stamp = '"processing_time":"2024-01-31T00:00:00.000Z"}'
     assert rows(folders.read_lines().where(F.col("window_start") == at(60)), "payload") == [
