@@ -6,22 +6,19 @@ import bz2
 import codecs
 import gzip
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewdock.settings import comparable_times
 from reviewdock.sources.subscription import read_subscription
-from reviewdock.storage import Location, compute
+from reviewdock.storage import Location, arrow_file_system, compute
 
 _FEWEST_ROWS_PER_FILE = 16384
 _FILES_PER_CORE = 16
@@ -112,8 +109,7 @@ def write_named_files(listing: DataFrame, lines: DataFrame, folder: Location) ->
         .select("file_path", "file_id", "block_no", "has_bom", "content")
     )
     folder.make_folder()
-    uri = quote(re.sub("^s3a:", "s3:", str(folder)), safe=":/@")
-    write = partial(_write_files, *FileSystem.from_uri(uri))
+    write = partial(_write_files, *arrow_file_system(str(folder)))
     in_order = packed.repartition("file_path").sortWithinPartitions(
         "file_path", "file_id", "block_no"
     )

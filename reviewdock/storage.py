@@ -6,9 +6,11 @@ import copy
 import re
 import tempfile
 import uuid
+from urllib.parse import quote
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 # A glob for the files that Spark's readers see: they skip names that start with `_` or a dot.
@@ -25,6 +27,11 @@ def root_of(uri: str) -> str:
     return re.match(r"[^/]*:(//[^/]*)?", uri)[0] + "/"
 
 
+def arrow_file_system(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a qualified path, for tasks that handle files themselves."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))
+
+
 class Location:
     """A fully qualified file or folder. A closing slash makes no difference."""
 
