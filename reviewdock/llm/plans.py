@@ -5,15 +5,30 @@ Each takes a session and the folder of a corpus, as `tables` describes it.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewdock.llm.language_id import identify_languages, learn_dictionaries
 from reviewdock.llm.packing import pack_documents
+from reviewdock.llm.pieces import encode_documents
 from reviewdock.llm.quality import judge_quality
 from reviewdock.llm.simhash import near_duplicate_groups
 from reviewdock.llm.tables import label_held_out, language_held_out, read_table, training_labels
 from reviewdock.llm.toxicity import score_toxicity
+from reviewdock.llm.url_filter import Rule, filter_urls, unwanted_domains
+from reviewdock.llm.warc_pages import list_pages, write_pages
+from reviewdock.llm.warc_reader import read_archives
+from reviewdock.storage import scratch_folder
+
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
 
 
 def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
@@ -55,3 +70,25 @@ def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
     return scores.select(
         "doc_id", label_held_out().alias("held_out"), "score", "predicted", "vote", "evidence"
     )
+
+
+def piece_encodings(spark: SparkSession, corpus: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document with a SentencePiece model, check the ids, and decode them again.
+
+    The model is by default `piece_bpe_32k.model` in the folder that `TOKENIZER_DIR` names.
+    """
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_documents(read_table(spark, corpus, "documents"), Path(model_path).read_bytes())
+
+
+def archived_pages(spark: SparkSession, corpus: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared folder, and list what is read back from them."""
+    folder = scratch_folder(spark) / "archives"
+    write_pages(read_table(spark, corpus, "pages"), str(folder))
+    return list_pages(read_archives(spark, folder.literal))
+
+
+def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
+    """Judge every url by `URL_RULES`, and otherwise block the domains that have unwanted names."""
+    pages = read_table(spark, corpus, "pages")
+    return filter_urls(pages, unwanted_domains(pages), URL_RULES)
