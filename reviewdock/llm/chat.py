@@ -77,9 +77,9 @@ class ChatTemplate:
 
 
 def text_parts(text: Column | str) -> Column:
-    """The `parts` of a turn that is plain text."""
-    no_sizes = [F.lit(None)] * 5
-    return F.array(F.struct(F.lit("text"), text, *no_sizes)).cast(PARTS)
+    """The `parts` of a turn that is plain text. An invalid byte in it becomes U+FFFD."""
+    no_attachment = [F.lit(None)] * 5
+    return F.array(F.struct(F.lit("text"), F.make_valid_utf8(text), *no_attachment)).cast(PARTS)
 
 
 def format_conversations(

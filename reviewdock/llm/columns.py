@@ -32,6 +32,6 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
 
 
-def fold_of(doc_id: Column | str, folds: int) -> Column:
+def fold_of(id_column: str, folds: int) -> Column:
     """A stable split of the ids into `folds` parts, which other tools can reproduce."""
-    return F.crc32(F.concat(doc_id).cast("binary")) % folds
+    return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds

@@ -18,7 +18,7 @@ from reviewdock.llm.quality import judge_quality
 from reviewdock.llm.simhash import near_duplicate_groups
 from reviewdock.llm.tables import label_held_out, language_held_out, read_table, training_labels
 from reviewdock.llm.toxicity import score_toxicity
-from reviewdock.llm.url_filter import Rule, filter_urls, unwanted_domains
+from reviewdock.llm.url_filter import UNWANTED_WORDS, Rule, filter_urls, unwanted_domains
 from reviewdock.llm.warc_pages import list_pages, write_pages
 from reviewdock.llm.warc_reader import read_archives
 from reviewdock.storage import scratch_folder
@@ -88,7 +88,36 @@ def archived_pages(spark: SparkSession, corpus: str) -> DataFrame:
     return list_pages(read_archives(spark, folder.literal))
 
 
+# The same result, stated independently in DuckDB's SQL for urls that need no escaping.
+PAGE_RECORDS_SQL = """
+    SELECT page_id, payload_bytes, payload_digest,
+           if(is_revisit, 'revisit', 'response') AS record_type,
+           if(is_revisit, first_id, NULL) AS refers_to,
+           coalesce(url, 'about:blank') AS url, true AS digest_ok
+    FROM (SELECT *, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+                 min(page_id) OVER (PARTITION BY payload) AS first_id,
+                 payload_bytes >= 100 AND page_id > first_id AS is_revisit
+          FROM (SELECT *, coalesce(html, '') AS payload FROM pages))"""
+
+
 def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """Judge every url by `URL_RULES`, and otherwise block the domains that have unwanted names."""
     pages = read_table(spark, corpus, "pages")
     return filter_urls(pages, unwanted_domains(pages), URL_RULES)
+
+
+# The same result, stated independently in DuckDB's SQL for hosts without a user name.
+URL_VERDICTS_SQL = rf"""
+    WITH parts AS (
+        SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+               translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+        FROM pages),
+    rules (ruling, domain, start) AS (VALUES {", ".join(str(tuple(rule)) for rule in URL_RULES)})
+    SELECT page_id, host, path, domain || start AS rule,
+           coalesce(ruling, if(listed, 'block', 'allow')) AS verdict, listed
+    FROM (SELECT *, regexp_matches(host, '(^|[.-])({"|".join(UNWANTED_WORDS)})(-[^.]*)?\..')
+                        AS listed
+          FROM parts)
+    LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, start)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewdock.llm.batches import decoded, lists_by_row, portions
-from reviewdock.llm.columns import let
+from reviewdock.llm.columns import let, text_or_empty
 from reviewdock.llm.components import connected_components, with_roots
 from reviewdock.llm.word_hashes import HashSet, hash_words, mix
 from reviewdock.storage import materialise
@@ -51,14 +51,13 @@ def signatures(text: Column | str, spots: Spots = Spots()) -> Column:
     """
 
     @F.arrow_udf("array<bigint>")
-    def spot_signatures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def spot_signatures(texts: pa.Array) -> pa.Array:
         anchors = HashSet(hash_words(spots.anchors)[1][0])
-        for texts in batches:
-            parts = portions([pa.record_batch({"text": texts})])
-            found = [_signature_sets(decoded(part["text"]), anchors, spots) for part in parts]
-            yield pa.chunked_array(found, pa.list_(pa.int64())).combine_chunks()
+        parts = portions([pa.record_batch({"text": texts})])
+        found = [_signature_sets(decoded(part["text"]), anchors, spots) for part in parts]
+        return pa.chunked_array(found, pa.list_(pa.int64())).combine_chunks()
 
-    return spot_signatures(F.concat(text).cast("binary"))
+    return spot_signatures(text_or_empty(text).cast("binary"))
 
 
 def fingerprint(signature_set: Column) -> Column:
@@ -113,14 +112,22 @@ def group_near_duplicates(
     postings = materialise(_postings(sets, threshold))
     posting_list = ["partition", "signature"]
 
-    firsts = materialise(postings.groupBy(posting_list).agg(F.min("node").alias("peer")))
-    roots = connected_components(_verified(postings.join(firsts, posting_list), sets, threshold))
+    firsts = postings.where("leads").groupBy(posting_list).agg(F.min("node").alias("peer"))
+    postings = postings.join(materialise(firsts), posting_list)
+    roots = connected_components(_verified(postings, sets, threshold))
 
-    classed = materialise(with_roots(postings, roots))
+    classed = materialise(with_roots(postings.drop("peer"), roots))
     largest = materialise(classed.groupBy(posting_list).agg(F.mode("root", True).alias("root")))
-    outsiders = classed.join(largest, [*posting_list, "root"], "left_anti")
-    others = classed.select(*posting_list, F.col("node").alias("peer"), F.col("root").alias("other"))
-    across = materialise(outsiders).join(others, posting_list).where("root != other")
+    outsiders = materialise(classed.join(largest, [*posting_list, "root"], "left_anti"))
+    others = classed.withColumnsRenamed(
+        {"node": "peer", "root": "peer_root", "leads": "peer_leads"}
+    )
+    across = (
+        outsiders.where("leads")
+        .join(others, posting_list)
+        .union(outsiders.where("NOT leads").join(others.where("peer_leads"), posting_list))
+        .where("root != peer_root")
+    )
     roots = connected_components(_verified(across, sets, threshold).union(roots))
 
     return rows.join(with_roots(sets.drop("set"), roots), "set_key", "left").select(
@@ -131,7 +138,9 @@ def group_near_duplicates(
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     """List each set under its rarest signatures, in its own length partition and the next.
 
-    Two sets that are alike enough must share one of those few (prefix filtering).
+    Two sets that are alike enough share one of those few, and in the smaller set it is among the
+    still fewer that are marked as `leads` (Xiao et al., 2008). So texts that merely share a common
+    passage are never paired.
     """
     members = sets.select(
         "node", F.xxhash64("set_key").alias("variant"), F.explode("set").alias("signature")
@@ -140,14 +149,16 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "signature")))
     size = F.size("ranked")
     prefix = F.slice("ranked", 1, (size - F.ceil(threshold * size - _SLACK) + 1).cast("int"))
+    last_lead = size - F.ceil(2 * threshold / (1 + threshold) * size - _SLACK)
+    marked = F.transform(prefix, lambda entry, at: entry.withField("leads", at <= last_lead))
     own = length_partition(size, threshold)
     return (
         members.join(shared, "signature", "left")
         .groupBy("node", "variant")
         .agg(rarest_first.alias("ranked"))
-        .select("node", F.array(own, own + 1).alias("partitions"), F.inline(prefix))
+        .select("node", F.array(own, own + 1).alias("partitions"), F.inline(marked))
         .where("count IS NOT NULL")
-        .select(F.explode("partitions").alias("partition"), "signature", "node")
+        .select(F.explode("partitions").alias("partition"), "signature", "node", "leads")
     )
 
 

@@ -76,11 +76,10 @@ def _scores(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> D
     examples = materialise(_examples(texts, labels, settings.max_examples))
     vocabulary = select_terms(examples, settings.max_terms)
     vectors = materialise(count_terms(texts.withColumn("text_key", F.xxhash64("text")), vocabulary))
-    voters = _Voters(
-        count_terms(examples, vocabulary).toArrow(),
-        _inverse_frequencies(vectors, len(vocabulary) + 1),
-        settings,
-    )
+    # The limit bites again only where one id stands for several texts.
+    indexed = count_terms(examples, vocabulary).orderBy("doc_id", "terms", "counts")
+    idf = _inverse_frequencies(vectors, len(vocabulary) + 1)
+    voters = _Voters(indexed.limit(settings.max_examples).toArrow(), idf, settings)
     return vectors.mapInArrow(voters.score_batches, _SCORED).select(
         "doc_id",
         "text_key",

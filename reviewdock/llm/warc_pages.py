@@ -64,6 +64,7 @@ def write_pages(
         yield pa.record_batch({"name": [name]})
 
     compute(_with_originals(pages, min_revisit_bytes).mapInArrow(write, "name STRING"))
+    (target / "_SUCCESS").write_text("")
 
 
 def list_pages(records: DataFrame) -> DataFrame:
