@@ -5,6 +5,6 @@ the columns that they name, so no other column can clash with their own. Unless
 otherwise, an operator returns one row per input row, repeated rows and null ids included, takes a
 null text as empty, and gives no rows for an empty table.
 
-Intermediate results are written below `spark.checkpoint.dir`, so no job depends on any one executor.
-The rest of the library does not import this package.
+Intermediate results are written below `spark.checkpoint.dir`, so no job depends on any one
+executor. The rest of the library does not import this package.
 """

@@ -22,7 +22,9 @@ class BlockMaxIndex:
     search stops when no unread block can reach the k-th result. Similar vectors should be adjacent.
     """
 
-    def __init__(self, vectors: Sequence[SparseVector], n_terms: int, block_size: int = 128) -> None:
+    def __init__(
+        self, vectors: Sequence[SparseVector], n_terms: int, block_size: int = 128
+    ) -> None:
         self._block_size = block_size
         n_blocks = -(-len(vectors) // block_size)
         terms = np.concatenate([np.empty(0, np.int64), *(vector[0] for vector in vectors)])

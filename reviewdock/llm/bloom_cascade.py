@@ -1,8 +1,8 @@
 """Exact set membership from a cascade of Bloom filters (Larisch et al., "CRLite", 2017).
 
 The first level holds the listed keys. The second holds the keys of a known universe that the first
-lets through wrongly, the third the listed keys that the second lets through, and so on until a level
-makes no mistake. That takes a few bytes per listed key, and testing a key needs no join.
+lets through wrongly, the third the listed keys that the second lets through, and so on until a
+level makes no mistake. That takes a few bytes per listed key, and testing a key needs no join.
 
 Building and testing use only built-in Spark functions.
 """
@@ -51,7 +51,7 @@ class BloomCascade:
 
     def contains(self, key: Column) -> Column:
         """Whether a key is listed. That is exact for listed keys, the universe's, and null."""
-        # The first level to refuse a key settles it: even levels refuse no listed key, odd no other.
+        # The first level to refuse a key settles it, since a level never refuses its own kind.
         listed = F.when(key.isNull(), False)
         for depth, level in enumerate(self.levels):
             listed = listed.when(~level.admits(key), depth % 2 == 1)

@@ -1,8 +1,9 @@
 """Rendering conversations of typed content parts as training text with a loss mask.
 
 A turn becomes `<|im_start|>role\\ncontent<|im_end|>\\n`, and each attachment a numbered placeholder
-such as `<|image_1|>`. Every control string starts with `<|`. In a text, `<` followed by any number of
-backslashes and `|` gets one more backslash, so no text can forge one and the change can be undone.
+such as `<|image_1|>`. Every control string starts with `<|`. In a text, `<` followed by any number
+of backslashes and `|` gets one more backslash, so no text can forge one and the change can be
+undone.
 """
 
 from __future__ import annotations
@@ -92,15 +93,16 @@ def format_conversations(
     """Render rows of `conv_id`, `turn`, `role` and `parts` (of the type `PARTS`) in order of turn.
 
     Returns `conv_id`, `block`, `segment`, the `text`, `n_turns`, `n_tokens` with attachments
-    expanded, the `loss_spans` that cover just the texts of the loss roles, and the `attachments` with
-    their references. Offsets count code points from 0, and spans exclude their end.
+    expanded, the `loss_spans` that cover just the texts of the loss roles, and the `attachments`
+    with their references. Offsets count code points from 0, and spans exclude their end.
 
     An ordinary conversation is one row. So that no task or row must hold an endless one, every
     `block_turns` turn numbers are a block that is rendered on its own, and a block goes on in a new
     segment after the turn that takes it to `segment_chars`.
 
-    Null turns come first, and ties are ordered by role and content. Repeated rows are turns of their
-    own. Null ids are one conversation. A null role, text or part is empty, and a null type is text.
+    Null turns come first, and ties are ordered by role and content. Repeated rows are turns of
+    their own. Null ids are one conversation. A null role, text or part is empty, and a null type is
+    text.
     """
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

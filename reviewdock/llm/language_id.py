@@ -78,8 +78,8 @@ def identify_languages(
     - `rejected`: whether the margin is below `min_margin`;
     - `lang`: the winner, or `und` if rejected.
 
-    A text that is null or has no letter is rejected, with `und` as its winner and a score and margin
-    of 0. So is every text if there are no dictionaries.
+    A text that is null or has no letter is rejected, with `und` as its winner and a score and
+    margin of 0. So is every text if there are no dictionaries.
     """
     languages = sorted(dictionaries)
     contents = [dictionaries[language] for language in languages]

@@ -54,11 +54,12 @@ def pack_documents(docs: DataFrame, rules: PackingRules = PackingRules()) -> Dat
 def pack(items: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
     """Place items with `doc_id`, `n_tokens`, `source` and an integer duplicate `cluster` in bins.
 
-    Returns one row per piece: `doc_id`, `piece_no`, `token_start` and `n_tokens` within the document,
-    `source`, `cluster`, and `bin_id` and `bin_offset`. Every token is placed exactly once, and each
-    of several equal rows is an item of its own. An item with no tokens, or a null count, gives one
-    row with a null bin. A null source or cluster conflicts with nothing. Ties go to the smaller id
-    and the older bin, so with unique ids the result does not depend on the partitioning.
+    Returns one row per piece: `doc_id`, `piece_no`, `token_start` and `n_tokens` within the
+    document, `source`, `cluster`, and `bin_id` and `bin_offset`. Every token is placed exactly
+    once, and each of several equal rows is an item of its own. An item with no tokens, or a null
+    count, gives one row with a null bin. A null source or cluster conflicts with nothing. Ties go
+    to the smaller id and the older bin, so with unique ids the result does not depend on the
+    partitioning.
     """
     items = materialise(
         items.select(
@@ -112,11 +113,8 @@ def fill_bins(docs: DataFrame, placements: DataFrame, tokens: Column | str) -> D
     Returns `bin_id`, the `doc_ids` and `offsets` of its pieces in order, and its `tokens`. The
     documents need unique ids; those with a null id are left out.
     """
-    plans = (
-        placements.where("bin_id IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("bin_id", "bin_offset", "token_start", "n_tokens")).alias("plan"))
-    )
+    plan = F.collect_list(F.struct("bin_id", "bin_offset", "token_start", "n_tokens")).alias("plan")
+    plans = placements.where("bin_id IS NOT NULL").groupBy("doc_id").agg(plan)
 
     def cut(whole: Column) -> Column:
         return F.transform(
@@ -146,8 +144,8 @@ def fill_bins(docs: DataFrame, placements: DataFrame, tokens: Column | str) -> D
 class _Bins:
     """The bins of one shard that still have room, ordered by how much.
 
-    Each is a tuple of its room, its id and two bitmaps. The source bitmap has `max_per_source` seats
-    for every source, and the cluster bitmap one for every cluster.
+    Each is a tuple of its room, its id and two bitmaps. The source bitmap has `max_per_source`
+    seats for every source, and the cluster bitmap one for every cluster.
     """
 
     def __init__(self, rules: PackingRules, first_id: int) -> None:

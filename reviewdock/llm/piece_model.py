@@ -85,7 +85,8 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     tokenizer.normalizer = _normaliser(model)
     tokenizer.pre_tokenizer = _pre_tokenizer(model)
     steps = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
-    tokenizer.decoder = decoders.Sequence([*steps, decoders.Strip(" ", int(model.add_dummy_prefix))])
+    prefix = decoders.Strip(" ", int(model.add_dummy_prefix))
+    tokenizer.decoder = decoders.Sequence([*steps, prefix])
     return tokenizer
 
 
@@ -120,8 +121,8 @@ def _bpe(model: PieceModel, names: list[str]) -> models.Model:
     normal = {piece.text: piece.score for piece in model.pieces if piece.type == NORMAL}
     merges = [
         (text[:cut], text[cut:])
-        for text in sorted(normal, key=normal.get, reverse=True)
-        for cut in range(len(text) - 1, 0, -1)
+        for text in normal
+        for cut in range(1, len(text))
         if text[:cut] in normal and text[cut:] in normal
     ]
     merges.sort(key=lambda pair: (-normal["".join(pair)], -len(pair[0])))

@@ -34,7 +34,7 @@ URL_RULES = (
 def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict them for all.
 
-    `lang_pred` is the best guess however narrow its margin; `lang_accepted` is `und` if it is narrow.
+    `lang_pred` is the best guess at any margin; `lang_accepted` is `und` if the margin is narrow.
     """
     docs = read_table(spark, corpus, "documents")
     dictionaries = learn_dictionaries(docs.where(~language_held_out()))
@@ -82,7 +82,7 @@ def piece_encodings(spark: SparkSession, corpus: str, model_path: str | None = N
 
 
 def archived_pages(spark: SparkSession, corpus: str) -> DataFrame:
-    """Write all pages to WARC archives in the shared folder, and list what is read back from them."""
+    """Write all pages to WARC archives in the shared folder, and list what is read back."""
     folder = scratch_folder(spark) / "archives"
     write_pages(read_table(spark, corpus, "pages"), str(folder))
     return list_pages(read_archives(spark, folder.literal))

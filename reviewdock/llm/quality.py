@@ -22,10 +22,10 @@ class QualityLimits:
     """When a text fails on its own, when a line is boilerplate, and when too little is left.
 
     A text fails with fewer than `min_words` words, or if over `max_repeat_percent` of them lie in
-    runs of `repeat_window` words that it holds more than once. A line is boilerplate on a host if it
-    is in more than `max_line_documents` documents there and in more than `max_line_share` of them.
-    A document is depleted if boilerplate is over `max_removed_share` of its words, or leaves it with
-    fewer than `min_words`.
+    runs of `repeat_window` words that it holds more than once. A line is boilerplate on a host if
+    it is in more than `max_line_documents` documents there and in more than `max_line_share` of
+    them. A document is depleted if boilerplate is over `max_removed_share` of its words, or leaves
+    it with fewer than `min_words`.
     """
 
     min_words: int = 20
@@ -61,9 +61,10 @@ def judge_quality(
 def keep_quality(
     docs: DataFrame, limits: QualityLimits = QualityLimits(), host: Column | str = "source"
 ) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns and `text` free of boilerplate."""
-    kept = materialise(_verdicts(docs, limits, host).where("kept").select("row_key", "removed_lines"))
-    rows = docs.select(_row_key(host), F.struct("*").alias("doc")).join(kept, "row_key")
+    """The rows that `judge_quality` keeps, with all columns and `text` free of boilerplate."""
+    kept = _verdicts(docs, limits, host).where("kept").select("row_key", "removed_lines").distinct()
+    rows = docs.select(_row_key(host), F.struct("*").alias("doc"))
+    rows = rows.join(materialise(kept), "row_key")
     cleaned = _without_lines(F.col("doc.text"), F.col("removed_lines"))
     return rows.select(F.col("doc").withField("text", cleaned).alias("doc")).select("doc.*")
 
@@ -139,14 +140,17 @@ def _profiles(docs: DataFrame, limits: QualityLimits, host: Column | str) -> Dat
     # Spark does not inline what a generator made, so lambdas can refer to these arrays freely.
     split = let(
         F.split("text", "\n"),
-        lambda lines: F.struct(lines.alias("lines"), F.transform(lines, words_of).alias("line_words")),
+        lambda lines: F.struct(
+            lines.alias("lines"), F.transform(lines, words_of).alias("line_words")
+        ),
     )
     worded = F.filter("lines", lambda line: line.rlike(WORD))
     n_dup_lines = let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
     n_repeat_words = let(F.col("words"), lambda words: _repeated_words(words, limits.repeat_window))
     keyed = F.filter(F.transform("lines", describe), lambda line: line["line_key"].isNotNull())
     return (
-        docs.select(_row_key(host), F.xxhash64(host).alias("host_key"), text_or_empty().alias("text"))
+        docs.select(_row_key(host), F.xxhash64(host), text_or_empty())
+        .toDF("row_key", "host_key", "text")
         .select("*", F.inline(F.array(split)))
         .withColumn("words", F.flatten("line_words"))
         .select(

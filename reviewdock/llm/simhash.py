@@ -55,8 +55,8 @@ def group_fingerprints(
     """Add `component_id`: the smallest `doc_id` reachable in steps of up to `max_distance` bits.
 
     Equal fingerprints enter the index once. The result is exact for any `shard_size`, which only
-    bounds the work per shard. A row with a null id links nothing; it takes the component of an equal
-    fingerprint if there is one, and null otherwise.
+    bounds the work per shard. A row with a null id links nothing; it takes the component of an
+    equal fingerprint if there is one, and null otherwise.
     """
     if max_distance < 0 or max_distance > 7 or shard_size < 4 << max_distance:
         raise ValueError("max_distance must be 0 to 7, and shard_size at least 4 * 2**max_distance")
@@ -123,11 +123,9 @@ def _shards(nodes: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     key = ["mask", "agreed"]
     pending, masks, fitting = nodes.withColumn("mask", F.lit(0).cast("long")), [0], []
     while masks:
-        finer = F.map_from_arrays(
-            F.lit(masks).cast("array<long>"),
-            F.array(*(F.lit(_finer_masks(mask, max_distance)).cast("array<long>") for mask in masks)),
-        )
-        entries = pending.select("node", "fingerprint", F.explode(finer[F.col("mask")]).alias("mask"))
+        choices = [F.lit(_finer_masks(mask, max_distance)).cast("array<long>") for mask in masks]
+        finer = F.map_from_arrays(F.lit(masks).cast("array<long>"), F.array(*choices))
+        entries = pending.drop("agreed").withColumn("mask", F.explode(finer[F.col("mask")]))
         if fitting:
             entries = materialise(entries.distinct())
         entries = entries.withColumn("agreed", F.col("fingerprint").bitwiseAND(F.col("mask")))

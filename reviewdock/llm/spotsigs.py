@@ -7,7 +7,6 @@ next few content words, so a text's set of signatures describes its prose alone.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,9 +44,9 @@ class Spots:
 def signatures(text: Column | str, spots: Spots = Spots()) -> Column:
     """The set of a whole text's signatures, as an ascending array of 64-bit hashes.
 
-    Case and punctuation are ignored. A text's first word counts as an anchor too, and in a text with
-    no anchor every word does, so only a null or a text without words has an empty set. A chain that
-    the end of the text cuts short still counts.
+    Case and punctuation are ignored. A text's first word counts as an anchor too, and in a text
+    with no anchor every word does, so only a null or a text without words has an empty set. A chain
+    that the end of the text cuts short still counts.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -72,7 +71,7 @@ def length_partition(size: Column, threshold: float) -> Column:
 
 
 def likeness(left: Column, right: Column, threshold: float = 0.0) -> Column:
-    """The Jaccard similarity of two sets, or null if it is below `threshold`. Two empty sets have 1.
+    """The Jaccard similarity of two sets, or null if below `threshold`. Two empty sets have 1.
 
     Sets are not intersected if their partitions or sizes already rule the threshold out.
     """
@@ -106,9 +105,8 @@ def group_near_duplicates(
             "set_key", F.md5(fingerprint(F.col("set")))
         )
     )
-    sets = materialise(
-        rows.dropna().groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("set").alias("set"))
-    )
+    equal = rows.dropna().groupBy("set_key")
+    sets = materialise(equal.agg(F.min("doc_id").alias("node"), F.first("set").alias("set")))
     postings = materialise(_postings(sets, threshold))
     posting_list = ["partition", "signature"]
 

@@ -1,7 +1,7 @@
 """Choosing the terms that tell toxic texts from others, and counting them in documents.
 
-A few words make a text toxic, and over all words its nearest neighbours are merely texts on the same
-subject. Vectors are therefore built on selected terms, as is usual for nearest-neighbour text
+A few words make a text toxic, and over all words its nearest neighbours are merely texts on the
+same subject. Vectors are therefore built on selected terms, as is usual for nearest-neighbour text
 classifiers (Yang and Pedersen, 1997). A term is a word or its stem, so inflected forms count too.
 """
 
@@ -27,9 +27,9 @@ _NOMINATIONS_PER_TEXT = 3
 def select_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     """The hashes of up to `max_terms` terms, from examples with binary `text` and `toxic` (0 or 1).
 
-    Candidates are significantly more frequent in toxic texts, and at least half way from the overall
-    toxic share to always toxic. Each toxic text then nominates its few most reliable ones. So a
-    text with many near copies cannot flood the vocabulary with its harmless words.
+    Candidates are significantly more frequent in toxic texts, and at least half way from the
+    overall toxic share to always toxic. Each toxic text then nominates its few most reliable ones.
+    So a text with many near copies cannot flood the vocabulary with its harmless words.
     """
     candidates = _candidates(examples, max_terms * _CANDIDATES_PER_TERM)
 
@@ -54,7 +54,7 @@ def select_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
 
 
 def count_terms(rows: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Replace the binary `text` by `terms`, ascending numbers in the vocabulary, and their `counts`.
+    """Replace the binary `text` by `terms`, ascending numbers in the vocabulary, and `counts`.
 
     Each word counts once, for the first term that fits it. All other words count for one further
     term, which stands for ordinary language.

@@ -54,9 +54,9 @@ def score_toxicity(
     - `evidence`: the nearest examples. Those with equal vectors are listed as one, by their
       smallest id, with the share of them that is toxic.
 
-    Document frequencies cover all of `docs`, and equal texts get equal scores. A text without a word,
-    or a null, has no neighbours and a vote of 0. Null labels are ignored, and a text with both labels
-    is toxic. With no toxic example every score is 0.
+    Document frequencies cover all of `docs`, and equal texts get equal scores. A text without a
+    word, or a null, has no neighbours and a vote of 0. Null labels are ignored, and a text with
+    both labels is toxic. With no toxic example every score is 0.
     """
     return _scores(docs, labels, settings).drop("text_key")
 
@@ -180,8 +180,8 @@ class _Voters:
         found = []
         for entry, vector in enumerate(entries):
             nearest, cosines = self._index.search(vector, self._settings.neighbours + 1)
-            own = nearest == entry
-            for label, count in enumerate([self._sizes[entry] - self._toxic[entry], self._toxic[entry]]):
+            own, toxic = nearest == entry, self._toxic[entry]
+            for label, count in enumerate([self._sizes[entry] - toxic, toxic]):
                 if count:
                     others = self._sizes[nearest] - own, self._toxic[nearest] - own * label
                     found.append((self._vote(cosines, *others)[0], label, count))

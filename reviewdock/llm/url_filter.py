@@ -40,14 +40,14 @@ def filter_urls(
 ) -> DataFrame:
     """Judge each row of `page_id` and `url`, repeats and null ids included.
 
-    Returns `page_id`, `host`, `path`, the longest `rule` that fits (the first of equally long ones),
-    the `verdict`, and whether the url is `listed`. Without a rule, listed urls are blocked. A url
-    that is null or lacks `://` has an empty host and path, and is allowed.
+    Returns `page_id`, `host`, `path`, the longest `rule` that fits (the first of equally long
+    ones), the `verdict`, and whether the url is `listed`. Without a rule, listed urls are blocked.
+    A url that is null or lacks `://` has an empty host and path, and is allowed.
 
     A `key` of the blocklist is a domain in lower case, which covers its subdomains, or a host with
     the path of one page. A user name, port or closing dot in a url does not hide it from the list.
-    The list is tested through a Bloom filter cascade over the keys of all these pages. If that would
-    exceed `max_cascade_bytes`, a join gives the same verdicts.
+    The list is tested through a Bloom filter cascade over the keys of all these pages. If that
+    would exceed `max_cascade_bytes`, a join gives the same verdicts.
     """
     urls = _split_urls(pages)
     keys = _keys(F.col("host"), F.col("path"))

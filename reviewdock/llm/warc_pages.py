@@ -20,7 +20,9 @@ from reviewdock.llm.warc_records import encode_record
 from reviewdock.storage import Location, arrow_file_system, compute, materialise
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _UNFIT_FOR_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -36,8 +38,8 @@ def write_pages(
 
     Of the pages with equal payloads of at least `min_revisit_bytes`, the smallest id is a response
     and the others are revisits of it. Rows that repeat that id, and rows with a null id, are
-    responses too. Null html is empty, a null url is `about:blank`, and spaces and control characters
-    in a url are percent-encoded.
+    responses too. Null html is empty, a null url is `about:blank`, and spaces and control
+    characters in a url are percent-encoded.
 
     Each task writes one archive under a hidden name and then renames it, so a retried task replaces
     its own file and nothing else. `_SUCCESS` marks the folder as complete.
@@ -71,9 +73,9 @@ def list_pages(records: DataFrame) -> DataFrame:
     """One row per response or revisit that `read_archives` found.
 
     Returns `page_id`, the full payload's `payload_bytes` and `payload_digest` (hexadecimal SHA-256,
-    computed from what was read), `record_type`, `refers_to` (for a revisit, its response's page id),
-    `url`, and `digest_ok`: whether the record's own header states that digest. For a revisit whose
-    response is missing, what would come from the response is null and `digest_ok` is false.
+    computed from what was read), `record_type`, `refers_to` (for a revisit, its response's page
+    id), `url`, and `digest_ok`: whether the record's own header states that digest. For a revisit
+    whose response is missing, what would come from the response is null and `digest_ok` is false.
     """
 
     def header(name: str) -> Column:

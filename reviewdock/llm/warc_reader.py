@@ -44,10 +44,10 @@ def read_archives(
 ) -> DataFrame:
     """One row per record of the archives in a folder or glob, plain or gzipped record by record.
 
-    Returns `path`, the `offset` and `length` in that file, `record_type`, the `headers` by lower-case
-    name, and the `payload`. The result is the same for any `split_bytes`. An empty file has no
-    records. Where a chain breaks off before the end of its file, reading fails and names the place;
-    without `strict`, the rest of that file is one row of the type `damaged`.
+    Returns `path`, the `offset` and `length` in that file, `record_type`, the `headers` by
+    lower-case name, and the `payload`. The result is the same for any `split_bytes`. An empty file
+    has no records. Where a chain breaks off before the end of its file, reading fails and names the
+    place; without `strict`, the rest of that file is one row of the type `damaged`.
     """
     files = spark.read.format("binaryFile").load(path).select("path", F.col("length").alias("size"))
     files = materialise(files.where("size > 0"))
@@ -87,18 +87,19 @@ def read_archives(
 def _reachable_entries(files: DataFrame, candidates: DataFrame, most_splits: int) -> DataFrame:
     """The `path` and `offset` at which the chain from each file's start enters each of its splits.
 
-    Only a file's start and the exits of candidates can be entries. In each step, those reached so far
-    mark the entry that they point to, and every pointer doubles its reach.
+    Only a file's start and the exits of candidates can be entries. In each step, those reached so
+    far mark the entry that they point to, and every pointer doubles its reach.
     """
     place = ["path", "offset"]
-    possible = files.select("path", F.lit(0).alias("offset")).union(candidates.select("path", "exit"))
     pointers = materialise(
-        possible.distinct()
+        files.select("path", F.lit(0).alias("offset"))
+        .union(candidates.select("path", "exit").dropna())
+        .distinct()
         .join(candidates, place, "left")
         .select(*place, F.col("exit").alias("target"), (F.col("offset") == 0).alias("reached"))
     )
     for _ in range(most_splits.bit_length()):
-        marked = pointers.where("reached").select("path", "target", "reached").toDF(*place, "marked")
+        marked = pointers.where("reached").selectExpr("path", "target AS offset", "true AS marked")
         onward = pointers.select(*place, "target").toDF("path", "target", "doubled")
         pointers = materialise(
             pointers.join(marked, place, "left")
@@ -110,13 +111,14 @@ def _reachable_entries(files: DataFrame, candidates: DataFrame, most_splits: int
 
 
 def _list_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whatever parses as a record, its successor, and the `exit` where its chain leaves the split."""
+    """All that parses as a record, its successor, and the `exit` of its chain from the split."""
     for split in _rows(batches):
         with _open(split["path"]) as archive:
             magic = GZIP_MAGIC if archive.read(len(GZIP_MAGIC)) == GZIP_MAGIC else PLAIN_MAGIC
             archive.seek(split["start"])
             content = archive.read(split["end"] - split["start"] + len(magic) - 1)
-            sightings = (split["start"] + at.start() for at in re.finditer(re.escape(magic), content))
+            matches = re.finditer(re.escape(magic), content)
+            sightings = (split["start"] + match.start() for match in matches)
             links = [
                 (offset, record.successor)
                 for offset in sightings

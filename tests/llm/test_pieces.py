@@ -37,7 +37,9 @@ def unigram_model(*, byte_fallback=True, normaliser=field(3, field(4, 0)), more=
     pieces += [("[x]", 0.0, piece_model.USER_DEFINED)]
     pieces += [(f"<0x{byte:02X}>", 0.0, piece_model.BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, -draw.randint(64, 640) / 64, piece_model.NORMAL) for text in normal]
-    listed = (field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces)
+    listed = (
+        field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces
+    )
     trainer = field(3, piece_model.UNIGRAM) + field(35, int(byte_fallback))
     return b"".join(field(1, piece) for piece in listed) + field(2, trainer) + normaliser
 
@@ -75,7 +77,7 @@ def tricky_texts():
 def test_ids_and_decoded_texts_are_the_librarys(spark, kind):
     model, texts = MODELS[kind](), tricky_texts()
     library = SentencePieceProcessor(model_proto=model)
-    encoded = encode_documents(frame(spark, enumerate(texts), "doc_id BIGINT, text STRING").coalesce(1), model)
+    encoded = encode_documents(documents(spark, enumerate(texts)), model)
     expected = [
         (doc_id, ids, len(ids), True, library.decode(ids) == texts[doc_id])
         for doc_id, ids in enumerate(library.encode(texts))
@@ -106,7 +108,8 @@ def test_any_ids_decode_as_in_the_library(spark, kind):
 def test_odd_documents_come_back_exactly(spark):
     encoded = encode_documents(documents(spark, ODD_DOCUMENTS), public_model())
     expected = in_order((doc_id, text or "") for doc_id, text, _ in ODD_DOCUMENTS)
-    assert rows(decode_documents(encoded.where("parity AND round_trip"), public_model())) == expected
+    confirmed = encoded.where("parity AND round_trip")
+    assert rows(decode_documents(confirmed, public_model())) == expected
     assert rows(encode_documents(documents(spark, []), unigram_model())) == []
 
 

@@ -37,7 +37,7 @@ def plain_verdicts(docs, limits=QualityLimits()):
         repeated = {at + i for at, run in enumerate(runs) if counts[run] > 1 for i in range(8)}
         worded = list(filter(words_in, lines))
         limit = max(limits.max_line_documents, limits.max_line_share * len(texts_of[host]))
-        removed = [at for at, line in enumerate(lines) if len(holders[host, line_key(line)]) > limit]
+        removed = [n for n, line in enumerate(lines) if len(holders[host, line_key(line)]) > limit]
         lost = sum(len(words_in(lines[at])) for at in removed)
         failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
         depleted = lost > 0 and (2 * lost > len(words) or len(words) - lost < 20)

@@ -25,7 +25,7 @@ JUDGED = {
     "http://example.net/en/": ("example.net", "/en/", "example.net/en/", "allow"),
     "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
     "http://É.example.com/DE/": ("É.example.com", "/DE/", None, "allow"),
-    "x://b.example.com/de/\nhttp://org/": ("b.example.com", "/de/\nhttp://org/", "example.com/de/", "block"),
+    "x://example.com/de/\ny://org/": ("example.com", "/de/\ny://org/", "example.com/de/", "block"),
     "http://listed.org/fr/1": ("listed.org", "/fr/1", "org/fr/", "allow"),
     "http://listed.org/en/1": ("listed.org", "/en/1", None, "block"),
     "http://me@www.BAD.example.:80": ("me@www.bad.example.:80", "", None, "block"),
