@@ -27,7 +27,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest labelled examples vote toxic. Without labels all stay."""
+    """Drop the documents that their nearest labelled examples vote toxic; none if no labels."""
     return drop_toxic(docs, training_labels(spark, sf_dir))
 
 
@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each written as Parquet to the shared folder and read again."""
+    """Apply the stages to `documents`, each written to shared Parquet files and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
