@@ -46,10 +46,11 @@ _NEXT_NUMBER_TOKEN = (
     rf"(?s)\G((?:{_STRING_TOKEN}|{_COMMENT_TOKEN}|{_WORD_TOKEN}|[\s:,\[\]{{}}])*+)"
     r"([-0-9][-+.\w]*+)"
 )
+_LEADING_COMMENTS = rf"(?s)\A(?:{_COMMENT_TOKEN}|[ \t\r\n])++(?=[\[{{])"
 _QUOTE_BEFORE_BRACKET = r"""(["'])(?=[\[{]|\\u00[57][bB])"""
 
 # The forms in which a scalar is taken as a number or a time.
-_NUMBER = literal(r"\A\s*[-+]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][-+]?0*[0-9]{1,4})?\s*\z")
+_NUMBER = literal(r"\A\s*[-+]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][-+]?[0-9]++)?\s*\z")
 _NUMBER_CHARACTERS = literal(r"\A[-+.0-9eE]+\z")
 _ISO_INSTANT = literal(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[-+]\d\d:\d\d)\z")
 _DAY_OF_ANY_YEAR = r"(?!02-29|02-3|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
@@ -68,7 +69,9 @@ def flat_values(text: str, keys: Mapping[str, DataType]) -> str:
     members.append(f"(?!{'|'.join(names)}){string}: ?(?:{string}|0|-?[1-9][0-9]{{0,17}}|null)")
     pattern = rf"\A\{{(?:{gap}(?:{'|'.join(members)}){gap}(?:,(?!\z)|\}}\z))++\z"
     packed = r"\\".join(f"${i + 1}" for i in range(len(keys)))
-    return f"nullif(regexp_replace({text}, {literal(pattern)}, {literal(packed)}), {text})"
+    # Invalid UTF-8 would come back repaired, and so look like a match.
+    sound = f"try_validate_utf8({text})"
+    return f"nullif(regexp_replace({sound}, {literal(pattern)}, {literal(packed)}), {text})"
 
 
 def flat_value(packed: str, keys: Mapping[str, DataType], key: str) -> str:
@@ -82,8 +85,8 @@ def flat_value(packed: str, keys: Mapping[str, DataType], key: str) -> str:
 
 
 def trimmed(text: str) -> str:
-    """`text` without the white space that JSON allows around a value."""
-    return rf"btrim({text}, ' \t\r\n')"
+    """`text` without the white space around it, and without comments before its first bracket."""
+    return rf"regexp_replace(btrim({text}, ' \t\r\n'), {literal(_LEADING_COMMENTS)}, '')"
 
 
 def is_enclosed(text: str, brackets: str) -> str:
@@ -94,10 +97,10 @@ def is_enclosed(text: str, brackets: str) -> str:
 def envelope(values: str, value_type: str) -> str:
     """Parse comma-separated JSON `values` inside a wrapper that ends with a sealed object.
 
-    The seal is reached only if all of the text before it was consumed. A struct `value_type` must
-    have a string field named `SEAL`.
+    The seal is reached only if all of the text before it was consumed; it stands on the same line,
+    so a trailing `//` comment swallows it. A struct `value_type` must have a string field `SEAL`.
     """
-    text = f"""concat('{{"{SEAL}":[', {values}, '\\n,{{"{SEAL}":""}}]}}')"""
+    text = f"""concat('{{"{SEAL}":[', {values}, ',{{"{SEAL}":""}}]}}')"""
     schema = literal(f"{SEAL} ARRAY<{value_type}>, broken STRING")
     return f"from_json({text}, {schema}, {_SYNTAX})"
 
@@ -180,13 +183,17 @@ def _plain_form(data_type: DataType) -> str:
 
 
 def _whole_number(scalar: str) -> str:
-    """`7`, `7.0` and `0.7e1` as a BIGINT. A number is whole if rounding keeps its digits."""
+    """`7`, `7.0` and `0.7e1` as a BIGINT. A number is whole if rounding keeps its digits.
+
+    Its magnitude is checked first, since rounding takes as long as the exponent is large.
+    """
     rounded = f"try_cast({scalar} AS DECIMAL(38, 0))"
     digits = _significant_digits(scalar)
     return f"""CASE
         WHEN {scalar} RLIKE r'\\A-?[0-9]{{1,18}}\\z' THEN CAST({scalar} AS BIGINT)
         WHEN NOT {scalar} RLIKE {_NUMBER} THEN NULL
         WHEN {digits} = '' THEN 0
+        WHEN abs(try_cast({scalar} AS DOUBLE)) NOT BETWEEN 0.5 AND 1e19 THEN NULL
         WHEN {digits} = {_significant_digits(f"string({rounded})")}
             THEN try_cast({rounded} AS BIGINT) END"""
 

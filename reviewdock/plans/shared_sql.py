@@ -20,15 +20,16 @@ _STANDARD_STRING = r"""'"' || coalesce(array_to_string(list_transform(
 
 def standard_json(text: str) -> str:
     """`text` as standard JSON with quoted numbers; null if it is not one well-formed value."""
-    return rf"""try_cast(array_to_string(list_transform(
-        regexp_extract_all(trim({text}, e' \t\r\n'), '{_TOKEN}'),
+    tokens = rf"regexp_extract_all(trim({text}, e' \t\r\n'), '{_TOKEN}')"
+    return rf"""try_cast(ltrim(array_to_string(list_transform(
+        if({tokens}[-1] LIKE '/%', NULL, {tokens}),
         lambda t: CASE
             WHEN length(t) > 1 AND t[1] IN ('"', '''') THEN {_STANDARD_STRING}
             WHEN length(t) > 1 AND t[1] = '/' THEN ' '
             WHEN length(t) > 1 AND t[1] = ',' THEN '!'
             WHEN length(t) > 1 AND t[-1] = ':' THEN '"' || regexp_extract(t, '\w+') || '":'
             WHEN regexp_full_match(t, '{_JSON_NUMBER}') THEN '"' || t || '"'
-            ELSE t END), '') AS JSON)"""
+            ELSE t END), '')) AS JSON)"""
 
 
 def sent(document: str, key: str) -> str:

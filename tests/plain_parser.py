@@ -22,7 +22,7 @@ def parse_review(payload: str | None) -> tuple[str | None, int | None, str | Non
         )
     except ValueError:
         return None, None, "malformed"
-    if text[0] + text[-1] != "{}":
+    if not isinstance(sent, dict) or _TOKEN.findall(text)[-1] != "}":
         return None, None, "malformed"
 
     url, score = sent.get("url"), sent.get("page_score")

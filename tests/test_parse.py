@@ -26,6 +26,9 @@ VALID = {
     '{"url":"a","page_score":1e1}': ("a", 10),
     '{"url":"a","page_score":"700e-2"}': ("a", 7),
     '{"url":"a","page_score":-0.0e50}': ("a", 0),
+    '{"url":"a","page_score":0e99999}': ("a", 0),
+    '{"url":"a","page_score":"0e-99999999999"}': ("a", 0),
+    '/* {"url":"b"} */ // c\n {"url":"a","page_score":1}': ("a", 1),
     '{"url":12,"page_score":1}': ("12", 1),
     '{"url":1.50,"page_score":1}': ("1.50", 1),
     '{"url":1E400,"page_score":1}': ("1E400", 1),
@@ -56,6 +59,12 @@ INVALID = {
         '{"url":"a","page_score":01}',
         '{"url":"a","page_score":NaN}',
         '{"url":"a","page_score":1} junk',
+        '{"url":"a","page_score":1}//{"url":"b","page_score":2}',
+        '{"url":"a","page_score":1} // x }',
+        '{"url":"a","page_score":1} /* x */',
+        '// {"url":"a","page_score":1}',
+        '/* a */ b */ {"url":"a","page_score":1}',
+        "/* nothing else */",
         '{"url":"a","page_score":1}}',
         '{"url":"a","page_score":1}] junk}',
         '{"url":"a","page_score":1},{}]}',
@@ -77,6 +86,7 @@ INVALID = {
         f'{{"url":"a","page_score":{score}}}'
         for score in (
             *("7.5", "7.00000000000000000001", "1e-400", "1e999999999", "2147483648"),
+            "1e-999999999",
             *("100000000000000000000", "true", '"x"', '""', '"7d"', '"0x7"', "[7]", "{}"),
         )
     ],
@@ -126,7 +136,8 @@ def _near_reviews(draw):
     members = [('"url"', draw(_values)), ('"page_score"', draw(_values))]
     members = draw(st.permutations(members + draw(st.lists(st.tuples(_keys, _values), max_size=2))))
     written = [f"{draw(_gaps)}{key}:{draw(_gaps)}{value}" for key, value in members]
-    text = "{" + ",".join(written) + "}"
+    tail = draw(st.sampled_from([""] * 8 + ["//}", " /*}*/"]))
+    text = draw(_gaps) + "{" + ",".join(written) + "}" + tail
     if draw(st.integers(0, 2)) == 2:
         cut = draw(st.integers(0, len(text)))
         text = text[:cut] + draw(st.sampled_from(["", *'{}[],:"\\ '])) + text[cut + 1 :]
