@@ -7,103 +7,48 @@ unexplained. The reviews are read once and reduced to one cell per page and publ
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewdock.functions.sentiment import is_on_scale
 from reviewdock.storage import materialise
 
 
-def adjusted_scores(
-    reviews: DataFrame, iterations: int = 10, damping: int = 5, few_publishers: int = 10_000
-) -> DataFrame:
+def adjusted_scores(reviews: DataFrame, iterations: int = 10, damping: int = 5) -> DataFrame:
     """Per `url`, its `reviews`, plain `mean_score` and `adjusted_score`.
 
+    Both kinds of effect are written tables. Spark thus knows their sizes, broadcasts one only if it
+    is small, and otherwise splits the partitions of hot pages and publishers.
+
     Args:
         reviews: `url`, `page_score` and `publisher_id`. Scores off the scale or without a publisher
             are not used.
         iterations: How often the pages' effects are estimated.
         damping: An effect is estimated as if this many further reviews showed none.
-        few_publishers: Up to this many publishers, their effects are sent to every task and the
-            cells are not shuffled again. With more, each step is a join. The result is the same.
     """
     cells = materialise(
         reviews.where(is_on_scale() & F.col("publisher_id").isNotNull())
         .groupBy("url", "publisher_id")
         .agg(F.count("*").alias("reviews"), F.sum("page_score").alias("score_sum"))
     )
-    publishers = _totals(cells, "publisher_id").take(few_publishers + 1)
-    if len(publishers) <= few_publishers:
-        model = _Model(_mean(publishers), damping, iterations)
-        pages = model.fit_in_place(cells, publishers)
-    else:
-        model = _Model(_mean(_totals(cells).collect()), damping, iterations)
-        pages = model.fit_by_joins(cells)
+    mean = cells.agg(F.sum("score_sum") / F.sum("reviews")).first()[0] or 0.0
+
+    def estimate(known: DataFrame, key: str) -> DataFrame:
+        """The effect of each `key`, from cells that carry the `effect` of their other side."""
+        count, scores = F.sum("reviews"), F.sum("score_sum")
+        residual = scores - count * mean - F.sum(F.col("reviews") * F.col("effect"))
+        effect = (residual / (count + damping)).alias("effect")
+        return materialise(
+            known.groupBy(key).agg(count.alias("reviews"), scores.alias("score_sum"), effect)
+        )
+
+    pages = estimate(cells.withColumn("effect", F.lit(0.0)), "url")
+    for _ in range(iterations - 1):
+        publishers = estimate(cells.join(pages["url", "effect"], "url"), "publisher_id")
+        pages = estimate(cells.join(publishers["publisher_id", "effect"], "publisher_id"), "url")
     return pages.select(
         "url",
         "reviews",
         F.expr("score_sum / reviews AS mean_score"),
-        (F.col("effect") + model.mean).alias("adjusted_score"),
+        (F.col("effect") + mean).alias("adjusted_score"),
     )
-
-
-@dataclass(frozen=True)
-class _Model:
-    mean: float
-    damping: int
-    iterations: int
-
-    def effect(self, totals: DataFrame | Row, explained: Column | float) -> Column | float:
-        """The effect of a page or publisher, given the sum of the other side's over its reviews."""
-        residual = totals["score_sum"] - totals["reviews"] * self.mean - explained
-        return residual / (totals["reviews"] + self.damping)
-
-    def fit_in_place(self, cells: DataFrame, publishers: list[Row]) -> DataFrame:
-        """Give each page its few cells in one row, so that an iteration is a single scan."""
-        ids = _constant_array([row.publisher_id for row in publishers], "BIGINT")
-        slots = cells.sparkSession.range(1).select(F.posexplode(ids).alias("slot", "publisher_id"))
-        its_cells = F.expr("collect_list(struct(slot, reviews AS sent)) AS cells")
-        numbered = cells.join(F.broadcast(slots), "publisher_id")
-        pages = materialise(_totals(numbered, "url", also=its_cells))
-
-        def with_effect(publisher_effects: list[float]) -> DataFrame:
-            explained = "aggregate(cells, 0D, (sum, cell) -> sum + cell.sent * effects[cell.slot])"
-            known = pages.withColumn("effects", _constant_array(publisher_effects, "DOUBLE"))
-            return known.withColumn("effect", self.effect(pages, F.expr(explained)))
-
-        effects = [0.0] * len(publishers)
-        for _ in range(self.iterations - 1):
-            per_cell = with_effect(effects).selectExpr("inline(cells)", "effect")
-            explained = dict(per_cell.groupBy("slot").agg(F.expr("sum(sent * effect)")).collect())
-            effects = [self.effect(row, explained[slot]) for slot, row in enumerate(publishers)]
-        return with_effect(effects)
-
-    def fit_by_joins(self, cells: DataFrame) -> DataFrame:
-        """Keep both kinds of effect in tables. Adaptive execution splits hot keys in the joins."""
-        pages = self._estimate(cells.withColumn("effect", F.lit(0.0)), "url")
-        for _ in range(self.iterations - 1):
-            publishers = self._estimate(cells.join(pages["url", "effect"], "url"), "publisher_id")
-            known = cells.join(publishers["publisher_id", "effect"], "publisher_id")
-            pages = self._estimate(known, "url")
-        return pages
-
-    def _estimate(self, cells: DataFrame, key: str) -> DataFrame:
-        totals = _totals(cells, key, also=F.expr("sum(reviews * effect) AS explained"))
-        return materialise(totals.withColumn("effect", self.effect(totals, F.col("explained"))))
-
-
-def _totals(cells: DataFrame, *keys: str, also: Column | None = None) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("reviews", "score_sum")]
-    return cells.groupBy(*keys).agg(*sums, *([] if also is None else [also]))
-
-
-def _mean(totals: list[Row]) -> float:
-    return sum(row.score_sum for row in totals) / max(1, sum(row.reviews for row in totals))
-
-
-def _constant_array(values: list, element_type: str) -> Column:
-    """One literal for the whole array, where `F.lit` would make one call for each element."""
-    return F.from_json(F.lit(json.dumps(values)), f"ARRAY<{element_type}>")

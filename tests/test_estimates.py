@@ -58,8 +58,10 @@ def test_lag_quantiles_occur_and_have_about_the_right_rank(spark, capture):
 
 
 def test_many_publishers_give_the_same_adjusted_scores(spark, odd):
-    reviews = valid_records(Capture(spark, odd).deliveries())
-    assert_matches(adjusted_scores(reviews, few_publishers=2), reports.ADJUSTED_SCORES_SQL, odd)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    reviews = valid_records(Capture(session, odd).deliveries())
+    assert_matches(adjusted_scores(reviews), reports.ADJUSTED_SCORES_SQL, odd)
 
 
 def test_the_learned_function_beats_a_share_per_site_on_unseen_reviews(spark, recorded_larger):
