@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime, timezone
 from pathlib import Path
 
+from pyspark import SparkFiles, TaskContext
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from reviewdock import ColumnFunction, PythonFunction, python_function
@@ -42,12 +45,36 @@ class FlagListedPages(PythonFunction):
     """Labels the pages named in a file that was shipped with `--files`. Set-up fails without it."""
 
     def setup(self):
-        self.listed = set(Path("flagged-pages.txt").read_text(encoding="utf-8").splitlines())
+        shipped = Path(SparkFiles.get("flagged-pages.txt"))
+        self.listed = set(shipped.read_text(encoding="utf-8").splitlines())
 
     def apply(self, row):
         return {**row, "sentiment": "flagged"} if row["url"] in self.listed else row
 
 
+class TaskSentiment(PythonFunction):
+    """Labels by a threshold from its task's properties, and reads the worker's clock for each row.
+
+    It can be set up only where rows are processed, since only a task has such properties.
+    """
+
+    def setup(self):
+        self.threshold = int(TaskContext.get().getLocalProperty("reviews.threshold") or 5)
+
+    def apply(self, row):
+        label = "positive" if row["page_score"] > self.threshold else "negative"
+        now = datetime.now(timezone.utc)
+        stamp = now.replace(microsecond=now.microsecond // 1000 * 1000)
+        return {**row, "sentiment": label, "processing_time": stamp}
+
+
+class SessionSentiment(TaskSentiment):
+    """A common mistake: its set-up needs the session, which only the launching process has."""
+
+    def setup(self):
+        self.threshold = int(SparkSession.active().conf.get("reviews.threshold", "5"))
+
+
 @python_function
 def label_or_refuse(row):
     """Labels a review, but raises an error for one that makes no sense."""

@@ -13,12 +13,19 @@ from pyspark.sql import Column, DataFrame
 
 
 class ColumnFunction:
-    """A row function written as Spark expressions. It stays in the JVM, so prefer this kind."""
+    """A row function written as Spark expressions. It stays in the JVM, so prefer this kind.
 
-    def lookups(self, row: dict[str, Column]) -> list[tuple[DataFrame, Column]]:
-        """Tables whose columns `apply` may use, each with a condition that at most one row meets.
+    Attributes:
+        is_repeatable: Computing a row again, after an executor is lost, gives the same result.
+    """
 
-        They are left-joined to the records, and their columns are dropped again afterwards.
+    is_repeatable = True
+
+    def lookups(self, row: dict[str, Column]) -> list[tuple[DataFrame, dict[str, Column]]]:
+        """Tables whose columns `apply` may use, each with the values to find in its key columns.
+
+        No two rows of a table may have the same key. The tables are left-joined to the records, and
+        their columns are dropped again afterwards.
         """
         return []
 
@@ -27,7 +34,14 @@ class ColumnFunction:
 
 
 class PythonFunction:
-    """A row function in arbitrary Python, called on the executors with each record's values."""
+    """A row function in arbitrary Python, called on the executors with each record's values.
+
+    Attributes:
+        is_optional: A task whose `setup` fails logs the error and passes its rows through.
+    """
+
+    is_repeatable = False
+    is_optional = False
 
     def setup(self) -> None:
         """Open clients or load models here. It is called once per task, before the first row."""

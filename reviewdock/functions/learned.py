@@ -57,10 +57,9 @@ class LearnedSentiment(ColumnFunction):
         schema = "key STRING, reviews BIGINT, positive BIGINT, level STRING"
         self._counts = SparkSession.active().read.schema(schema).parquet(model)
 
-    def lookups(self, row: dict[str, Column]) -> list[tuple[DataFrame, Column]]:
+    def lookups(self, row: dict[str, Column]) -> list[tuple[DataFrame, dict[str, Column]]]:
         return [
-            (self._level(level), F.col(f"{level}_key") == key)
-            for level, key in _keys(row["url"]).items()
+            (self._level(level), {f"{level}_key": key}) for level, key in _keys(row["url"]).items()
         ]
 
     def apply(self, row: dict[str, Column]) -> dict[str, Column]:

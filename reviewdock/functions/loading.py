@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import copy
 import logging
 import pkgutil
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from typing import Any
 
-from reviewdock.functions.base import PythonFunction, RowFunction
+from reviewdock.functions.base import ColumnFunction, PythonFunction, RowFunction
 from reviewdock.functions.sentiment import Sentiment
 
 log = logging.getLogger(__name__)
@@ -19,14 +20,29 @@ class NotARowFunction(TypeError):
     """A name was found, but what it denotes is no row function."""
 
 
+@dataclass
+class _BuiltOnWorkers(PythonFunction):
+    """Builds and sets up a Python function in each task, and never in the launching process."""
+
+    name: str
+    build: Callable[[], PythonFunction] = field(repr=False)
+    is_optional: bool = field(repr=False)
+
+    def setup(self) -> None:
+        function = self.build()
+        function.setup()
+        self.apply = function.apply
+
+
 def load_function(
     name: str | None, *, strict: bool = False, allow_import: bool = True, **options: Any
 ) -> RowFunction | None:
-    """Find and set up the named row function. None means that rows pass through unchanged.
+    """Find the named row function. None means that rows pass through unchanged.
 
     That is the result for a missing or blank name. It is also the result, with an error in the log,
-    if the function cannot be found or set up: unlabelled rows can be labelled later, whereas a job
-    that does not start lets its input pile up.
+    if the function cannot be loaded: unlabelled rows can be labelled later, whereas a job that does
+    not start lets its input pile up. A Python function is built and set up where its rows are, and
+    each task in which that fails falls back in the same way.
 
     Args:
         name: A built-in name, or the dotted name of a row function or its class in a module that
@@ -42,11 +58,7 @@ def load_function(
     if name is None or not name.strip():
         return None
     try:
-        function = _build(name, _find(name, allow_import), options)
-        if isinstance(function, PythonFunction):
-            # A trial on a copy: what `setup` opens must not be sent along to the executors.
-            copy.deepcopy(function).setup()
-        return function
+        return _build(name, _find(name, allow_import), options, strict)
     except NotARowFunction:
         raise
     except Exception as error:
@@ -64,9 +76,15 @@ def _find(name: str, allow_import: bool) -> object:
     raise LookupError(f"the built-in row functions are {sorted(BUILT_IN)}")
 
 
-def _build(name: str, found: object, options: dict[str, Any]) -> RowFunction:
-    if isinstance(found, RowFunction):
-        return found
-    if isinstance(found, type) and issubclass(found, RowFunction):
-        return found(**options)
+def _build(name: str, found: object, options: dict[str, Any], strict: bool) -> RowFunction:
+    is_class = isinstance(found, type)
+    kind = found if is_class else type(found)
+
+    def build() -> RowFunction:
+        return found(**options) if is_class else found
+
+    if issubclass(kind, PythonFunction):
+        return _BuiltOnWorkers(name, build, is_optional=not strict)
+    if issubclass(kind, ColumnFunction):
+        return build()
     raise NotARowFunction(f"{name} is neither a ColumnFunction nor a PythonFunction: {found!r}")

@@ -40,15 +40,27 @@ class Sentiment(ColumnFunction):
         threshold: The highest score that is still negative.
         clock: A fixed instant, for runs that must be reproducible. Without one, the real time is
             read anew for each load or micro-batch. Either is cut to milliseconds.
+        clock_per_row: Read the real time for each row instead, on the executor that labels it.
     """
 
     threshold: int = THRESHOLD
     clock: datetime | None = None
+    clock_per_row: bool = False
+
+    @property
+    def is_repeatable(self) -> bool:
+        return not self.clock_per_row
 
     def apply(self, row: dict[str, Column]) -> dict[str, Column]:
-        now = F.current_timestamp() if self.clock is None else F.lit(self.clock)
         return {
             **row,
             "sentiment": label(is_positive(row["page_score"], self.threshold)),
-            "processing_time": F.timestamp_millis(F.unix_millis(now)),
+            "processing_time": F.timestamp_millis(self._milliseconds()),
         }
+
+    def _milliseconds(self) -> Column:
+        if self.clock is not None:
+            return F.unix_millis(F.lit(self.clock))
+        if self.clock_per_row:
+            return F.expr("bigint(java_method('java.lang.System', 'currentTimeMillis'))")
+        return F.unix_millis(F.current_timestamp())

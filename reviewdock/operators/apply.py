@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -16,6 +17,8 @@ from reviewdock.functions.sql_text import identifier
 from reviewdock.functions.times import EPOCH
 from reviewdock.schema import PAGE_REVIEW, RecordSchema
 
+log = logging.getLogger(__name__)
+
 FUNCTION_ERROR = "function_error"
 
 _PYTHON_TYPES = (
@@ -70,8 +73,8 @@ def _apply_columns(records: DataFrame, function: ColumnFunction, schema: RecordS
         raise SchemaViolation("a ColumnFunction must return a Column for every field")
 
     joined = records
-    for table, condition in function.lookups(dict(before)):
-        joined = joined.join(table, condition, "left")
+    for table, key in function.lookups(dict(before)):
+        joined = _look_up(joined, table, key)
     for field in joined.select(*(value.alias(name) for name, value in changed.items())).schema:
         declared = records.schema[field.name].dataType
         if field.dataType != declared:
@@ -89,6 +92,18 @@ def _apply_columns(records: DataFrame, function: ColumnFunction, schema: RecordS
     return result
 
 
+def _look_up(records: DataFrame, table: DataFrame, key: Mapping[str, Column]) -> DataFrame:
+    """Join at most one row to each record. Only the table is scanned to make sure of that."""
+    if not isinstance(key, Mapping) or not key:
+        raise SchemaViolation("a lookup must give a value for each key column of its table")
+    columns = [identifier(name) for name in key]
+    counts = table.dropna(subset=columns).groupBy(F.struct(*columns).alias("key")).count()
+    if repeated := counts.where(F.col("count") > 1).first():
+        raise SchemaViolation(f"a lookup table has {repeated['count']} rows for {repeated.key}")
+    matches = [F.col(column) == value for column, value in zip(columns, key.values())]
+    return records.join(table, matches, "left")
+
+
 @dataclass
 class _PythonRunner:
     """Feeds Arrow batches to a Python function. Metadata columns never leave Arrow."""
@@ -99,7 +114,14 @@ class _PythonRunner:
     isolate_errors: bool
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        self.function.setup()
+        try:
+            self.function.setup()
+        except Exception as error:
+            if not self.function.is_optional:
+                raise
+            log.error("%r could not be set up, so rows pass through: %r", self.function, error)
+            yield from batches
+            return
         for batch in batches:
             columns = dict(zip(batch.schema.names, batch.columns))
             yield pa.RecordBatch.from_pydict(columns | self._new_columns(columns, batch.num_rows))

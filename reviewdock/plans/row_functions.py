@@ -112,6 +112,23 @@ LABELS_PER_RUN_SQL = f"""
     GROUP BY run_name, page_score"""
 
 
+def set_up_function_on_workers(spark: SparkSession, capture: str) -> DataFrame:
+    """Load the lines through two named functions whose set-up depends on where it runs.
+
+    That of `workers_only` works only in a task, and stamps each row with that worker's clock. That
+    of `launcher_only` works only beside the session, so tasks log an error and pass rows through.
+    """
+    box = Sandbox(spark, capture)
+    names = {"workers_only": "TaskSentiment", "launcher_only": "SessionSentiment"}
+    runs = []
+    for run, name in names.items():
+        reviews, rejects = box.table(run, keep=["file_id", "line_no"]), box.table(f"{run}_rejects")
+        function = load_function(f"{_EXAMPLES}.{name}")
+        Ingest(reviews, function=function, rejects=rejects).run(box.uploaded_lines())
+        runs.append(reviews.read().select(F.lit(run).alias("run_name"), "*"))
+    return reduce(DataFrame.unionByName, runs)
+
+
 def conform_udf_output(spark: SparkSession, capture: str) -> DataFrame:
     """Limit scores to the scale with a function that is held to the schema and sees no metadata."""
     function = load_function(f"{_EXAMPLES}.LimitToScale", strict=True)

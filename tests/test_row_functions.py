@@ -21,8 +21,8 @@ from reviewdock.functions.base import SchemaViolation
 from reviewdock.functions.loading import NotARowFunction
 from reviewdock.operators.apply import apply_function
 from reviewdock.operators.parse import parse_records, valid_records
-from reviewdock.plans.row_functions import stamp_processing_time
-from reviewdock.plans.shared_sql import VALID_DELIVERIES_SQL
+from reviewdock.plans.row_functions import set_up_function_on_workers, stamp_processing_time
+from reviewdock.plans.shared_sql import VALID_DELIVERIES_SQL, VALID_LINES_SQL
 from reviewdock.schema import STORED_REVIEW
 from tests.compare import assert_matches
 from tests.helpers import (
@@ -82,16 +82,64 @@ def test_a_function_that_overrides_nothing_changes_nothing(records, function):
     assert rows(apply_function(records, function)) == rows(records)
 
 
-@pytest.mark.parametrize(
-    "name", ["sentimnet", "no_such.Module", f"{EXAMPLES}.Missing", f"{EXAMPLES}.FlagListedPages"]
-)
+@pytest.mark.parametrize("name", ["sentimnet", "no_such.Module", f"{EXAMPLES}.Missing"])
 def test_a_function_that_cannot_be_loaded_is_logged_unless_strict(caplog, name):
     assert load_function(name) is None
     assert [record.levelname for record in caplog.records if name in record.message] == ["ERROR"]
-    with pytest.raises((LookupError, ImportError, AttributeError, FileNotFoundError)):
+    with pytest.raises((LookupError, ImportError, AttributeError)):
         load_function(name, strict=True)
 
 
+@pytest.mark.parametrize("name", ["FlagListedPages", "SessionSentiment"])
+def test_a_set_up_that_fails_on_workers_passes_rows_through_unless_strict(records, name):
+    assert rows(apply_function(records, load_function(f"{EXAMPLES}.{name}"))) == rows(records)
+    with pytest.raises(PythonException):
+        apply_function(records, load_function(f"{EXAMPLES}.{name}", strict=True)).collect()
+
+
+def test_a_failed_set_up_is_logged_where_it_happens(records, monkeypatch, caplog):
+    batches = records.toArrow().to_batches()
+    # The task's code runs in this process, where this function's set-up fails, to see its log.
+    monkeypatch.setattr(type(records), "mapInArrow", lambda _, run, schema: list(run(batches)))
+    assert apply_function(records, load_function(f"{EXAMPLES}.TaskSentiment")) == batches
+    [entry] = caplog.records
+    assert entry.levelname == "ERROR" and "TaskSentiment" in entry.message
+
+
+def test_functions_are_set_up_and_read_the_clock_where_rows_are(spark, odd):
+    start = datetime.now(timezone.utc) - timedelta(milliseconds=1)
+    result = set_up_function_on_workers(spark, odd)
+    end = datetime.now(timezone.utc)
+    for run, stamp in rows(result, "run_name", "processing_time"):
+        if run == "launcher_only":
+            assert stamp is None
+        else:
+            assert start <= stamp <= end and stamp.microsecond % 1000 == 0
+    sql = f"""SELECT unnest(['workers_only', 'launcher_only']) AS run_name, file_id, line_no, url,
+                     page_score::BIGINT AS page_score, unnest([sentiment, NULL]) AS sentiment
+              FROM {VALID_LINES_SQL}"""
+    assert_matches(result.drop("processing_time"), sql, odd)
+
+
+def test_the_built_in_function_can_read_the_clock_for_each_row(spark):
+    raw = spark.range(0, 50_000, 1, 1).select(F.lit(review()).alias("payload"))
+    stamped = apply_function(valid_records(raw), Sentiment(clock_per_row=True))
+    assert stamped.select("processing_time").distinct().count() > 1
+
+
+def test_a_lookup_may_not_multiply_rows(spark, records):
+    def looking_in(*entries):
+        function = column_function(lambda row: row | {"sentiment": F.col("verdict")})
+        table = frame(spark, entries, "page STRING, verdict STRING")
+        function.lookups = lambda row: [(table, {"page": row["url"]})]
+        return function
+
+    unique = looking_in(("a", "good"), (None, "x"), (None, "y"))
+    assert rows(apply_function(records, unique), "sentiment") == [("good",)]
+    with pytest.raises(SchemaViolation, match="2 rows"):
+        apply_function(records, looking_in(("a", "good"), ("a", "bad")))
+
+
 @pytest.mark.parametrize("name", ["json.dumps", "json.JSONDecoder", "os.path"])
 def test_a_name_of_something_else_always_fails(name):
     with pytest.raises(NotARowFunction):
