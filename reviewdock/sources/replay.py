@@ -12,17 +12,18 @@ from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewdock.settings import comparable_times
 from reviewdock.sources.subscription import read_subscription
 from reviewdock.storage import Location, arrow_file_system, compute
 
 _FEWEST_ROWS_PER_FILE = 16384
 _FILES_PER_CORE = 16
 _LINES_PER_BLOCK = 4096
+_BYTES_PER_BLOCK = 4 << 20
 
 
 class Arrivals:
@@ -47,8 +48,7 @@ class Arrivals:
         cores = deliveries.sparkSession.sparkContext.defaultParallelism
         rows_per_file = max(_FEWEST_ROWS_PER_FILE, deliveries.count() // (_FILES_PER_CORE * cores))
         writer = deliveries.write.option("maxRecordsPerFile", rows_per_file)
-        with comparable_times(arrivals.spark):
-            writer.partitionBy("wave").parquet(str(arrivals.held))
+        writer.partitionBy("wave").parquet(str(arrivals.held))
         if not arrivals.waiting():
             # A summary exists only after its first batch, so even no deliveries make one.
             deliveries.drop("wave").write.parquet(str(arrivals.held / "wave=0"))
@@ -63,7 +63,8 @@ class Arrivals:
 
     def release(self, wave: int) -> None:
         """Let all files of a wave appear at once. A wave may have none."""
-        (self.held / f"wave={wave}").move_to(self.watched / f"wave{wave}")
+        for files in self.held.glob(f"wave={wave}"):
+            files.move_to(self.watched / f"wave{wave}")
 
     def feed(self, query: StreamingQuery) -> None:
         """Give a running query each waiting wave as one micro-batch, in order; then stop it."""
@@ -97,8 +98,12 @@ def write_named_files(listing: DataFrame, lines: DataFrame, folder: Location) ->
         lines: `file_id`, `line_no` and `payload`. Lines of unlisted files are left out.
         folder: A folder that PyArrow can reach from every executor.
     """
-    blocks = lines.groupBy("file_id", F.expr(f"line_no DIV {_LINES_PER_BLOCK} AS block_no")).agg(
-        F.expr("sort_array(collect_list(struct(line_no, payload))).payload AS lines")
+    so_far = "sum(octet_length(payload)) OVER (PARTITION BY file_id, run_no ORDER BY line_no)"
+    blocks = (
+        lines.withColumn("run_no", F.expr(f"line_no DIV {_LINES_PER_BLOCK}"))
+        .withColumn("block_no", F.expr(f"{so_far} DIV {_BYTES_PER_BLOCK}"))
+        .groupBy("file_id", "run_no", "block_no")
+        .agg(F.expr("sort_array(collect_list(struct(line_no, payload))).payload AS lines"))
     )
     ending = r"IF(has_crlf, '\r\n', '\n')"
     text = F.expr(f"CAST(coalesce(array_join(lines, {ending}) || {ending}, '') AS BINARY)")
@@ -106,12 +111,12 @@ def write_named_files(listing: DataFrame, lines: DataFrame, folder: Location) ->
     packed = (
         listing.unionByName(blocks.join(listing, "file_id"), allowMissingColumns=True)
         .withColumn("content", F.arrow_udf(_compress_all, "binary")("file_path", text))
-        .select("file_path", "file_id", "block_no", "has_bom", "content")
+        .select("file_path", "file_id", "run_no", "block_no", "has_bom", "content")
     )
     folder.make_folder()
     write = partial(_write_files, *arrow_file_system(str(folder)))
     in_order = packed.repartition("file_path").sortWithinPartitions(
-        "file_path", "file_id", "block_no"
+        "file_path", "file_id", "run_no", "block_no"
     )
     compute(in_order.mapInArrow(write, "file_path STRING"))
 

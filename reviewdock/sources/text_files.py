@@ -1,40 +1,56 @@
 """Text files as one row per line: `source_file` and `payload`.
 
 Compression is told by the extension. Line endings and a byte-order mark are removed, and nothing
-else. Folders are read with all that lies below them, except for names that start with `_` or a dot,
-which Spark takes for files that are still being written.
+else. Exactly the files that `sources.globs` describes are read, whatever their names begin with.
+One that cannot be read fails the job with an error that names it.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewdock.operators.numbering import number_lines
-from reviewdock.settings import few_listing_tasks
-from reviewdock.storage import Location
+from reviewdock.sources.globs import FileGlob, has_hidden_name
+from reviewdock.sources.hidden_files import as_source_file, read_hidden, watch_hidden
+from reviewdock.storage import Location, escape_glob, plain_path
 
-_COLUMNS = ["_metadata.file_path AS source_file", "value AS payload"]
+# A compressed file of this size unpacks to more than a task's usual share.
+BULK_BYTES = 16 << 20
 
-# A compressed file that cannot be split, and that unpacks to more than a task's usual share.
-_IS_BULK_FILE = (
-    r"_metadata.file_name RLIKE r'\.(gz|zst|deflate|lz4|snappy)\z'"
-    f" AND _metadata.file_size > {16 << 20}"
-)
+_COLUMNS = ["_metadata.file_path AS source_file", "value AS payload"]
+_UNSPLITTABLE = ("gz", "zst", "deflate", "lz4", "snappy")
 
 
 class NoInput(FileNotFoundError):
     """No file matches a path or glob."""
 
 
-def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
+class _Selection(NamedTuple):
+    """The matching files: a scan of those that Spark can read, and the paths of the others."""
+
+    scan: DataFrame
+    hidden: list[str]
+    has_unsplittable: bool
+
+
+def read_lines(spark: SparkSession, pattern: str, bulk_bytes: int = BULK_BYTES) -> DataFrame:
     """The lines of a file, a folder or whatever a glob matches.
 
+    One task must unpack a file that cannot be split. If it is larger than `bulk_bytes`, its lines
+    are then dealt out for the costlier parsing. That changes no row.
+
     Raises:
         NoInput: Nothing matches.
     """
-    return _with_source(_scan(spark, pattern, "text"))
+    scan, hidden, has_unsplittable = _select(spark, pattern, "text")
+    lines = _dealt_out(scan, bulk_bytes) if has_unsplittable else scan.selectExpr(*_COLUMNS)
+    if hidden:
+        return lines.unionByName(read_hidden(spark, hidden).drop("line_no").hint("rebalance"))
+    return lines
 
 
 def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
@@ -42,7 +58,10 @@ def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
     They are unpacked into the shared folder now, for jobs that go over them more than once.
     """
-    lines = number_lines(_scan(spark, pattern, "text").selectExpr(*_COLUMNS), "source_file")
+    scan, hidden, _ = _select(spark, pattern, "text")
+    lines = number_lines(scan.selectExpr(*_COLUMNS), "source_file")
+    if hidden:
+        lines = lines.unionByName(read_hidden(spark, hidden))
     return lines.selectExpr("source_file AS file_id", "line_no", "payload")
 
 
@@ -51,49 +70,93 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
 
     None of them is opened.
     """
-    return _scan(spark, pattern, "binaryFile").selectExpr(
+    scan, hidden, _ = _select(spark, pattern, "binaryFile")
+    listing = scan.selectExpr(
         "_metadata.file_path AS file_id",
         "path AS file_path",
         "modificationTime AS uploaded_at",
         "length AS file_bytes",
     )
-
-
-def watch_lines(spark: SparkSession, folder: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
-    """A stream of the lines of each file that appears in `folder`, read once per checkpoint."""
+    if not hidden:
+        return listing
+    others = [
+        (as_source_file(str(file)), str(file), file.modified_at(), file.size())
+        for file in map(Location(spark, pattern).at, hidden)
+    ]
+    return listing.union(spark.createDataFrame(others, listing.schema).where("file_bytes > 0"))
+
+
+def watch_lines(
+    spark: SparkSession,
+    folder: str,
+    max_batch_bytes: int = 64 << 30,
+    *,
+    bulk_bytes: int = BULK_BYTES,
+    read_hidden_names: bool = True,
+) -> DataFrame:
+    """A stream of the lines of each file that appears in a folder or glob, once per checkpoint.
+
+    Files must appear whole. If senders write under a name that starts with `_` or a dot and then
+    rename, or PyArrow cannot reach the folder, turn `read_hidden_names` off. While it is on, a
+    stream without a trigger interval takes its whole backlog in one batch.
+    """
+    glob = FileGlob(str(Location(spark, folder)))
     reader = spark.readStream.options(
         recursiveFileLookup=True,
         maxBytesPerTrigger=max_batch_bytes,
         # By default Spark ignores a new file whose modification time is a week behind the newest.
         maxFileAge="36500d",
     )
-    return _with_source(reader.text(folder))
+    scan = reader.text(glob.roots)
+    lines = _dealt_out(_only_matches(scan, glob) if glob.has_wildcards else scan, bulk_bytes)
+    if read_hidden_names:
+        return lines.unionByName(watch_hidden(spark, glob).drop("line_no"))
+    return lines
 
 
 def relative_path(source_file: Column | str, folder: Location) -> Column:
     """The plain path below `folder` of a `source_file`, which is a percent-encoded URI."""
-    decoded = F.url_decode(F.replace(source_file, F.lit("+"), F.lit("%2B")))
-    prefix = F.lit(folder.path + "/")
-    return F.substr(decoded, F.position(prefix, decoded) + F.length(prefix))
-
-
-def _scan(spark: SparkSession, pattern: str, kind: str) -> DataFrame:
-    try:
-        with few_listing_tasks(spark):
-            return spark.read.load(pattern, kind, recursiveFileLookup=True)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise NoInput(f"no file matches {pattern}") from None
-        raise
-
-
-def _with_source(scan: DataFrame) -> DataFrame:
-    """One task must unpack a bulk file, but its lines are then dealt out for the costlier parsing.
-
-    Spark applies both filters to the listing, so each file is read once and no other is shuffled.
-    """
-    bulk = scan.where(_IS_BULK_FILE).selectExpr(*_COLUMNS)
-    if not scan.isStreaming and bulk.isEmpty():
-        return scan.selectExpr(*_COLUMNS)
-    others = scan.where(f"NOT ({_IS_BULK_FILE})").selectExpr(*_COLUMNS)
+    path, prefix = plain_path(source_file), F.lit(folder.path + "/")
+    return F.substr(path, F.position(prefix, path) + F.length(prefix))
+
+
+def _select(spark: SparkSession, pattern: str, kind: str) -> _Selection:
+    """Spark gets the glob's roots, and is then corrected for what it would add or miss."""
+    location = Location(spark, pattern)
+    glob = FileGlob(str(location))
+    found: list[str] = []
+    for depth in count() if glob.is_deep else range(2):
+        if not (level := location.expand(glob.roots + "/*" * depth)):
+            break
+        found += level
+    matching = list(filter(glob.matches, found))
+
+    def is_file(path: str) -> bool:
+        return location.at(path).is_file()
+
+    if not (any(map(is_file, matching)) if glob.has_wildcards else found):
+        raise NoInput(f"no file matches {pattern}")
+    missed = [
+        path
+        for path in matching
+        if (has_hidden_name(path) or glob.is_in_hidden_folder(path)) and is_file(path)
+    ]
+    by_name = [escape_glob(path) for path in missed if not has_hidden_name(path)]
+    scan = spark.read.load([glob.roots, *by_name], kind, recursiveFileLookup=True)
+    if glob.has_wildcards and len(matching) < len(found):
+        scan = _only_matches(scan, glob)
+    has_unsplittable = any(path.rpartition(".")[2] in _UNSPLITTABLE for path in matching)
+    return _Selection(scan, list(filter(has_hidden_name, missed)), has_unsplittable)
+
+
+def _only_matches(scan: DataFrame, glob: FileGlob) -> DataFrame:
+    """Spark applies a filter on `_metadata` to its listing, and does not open the other files."""
+    return scan.where(plain_path("_metadata.file_path").rlike(glob.regex))
+
+
+def _dealt_out(scan: DataFrame, bulk_bytes: int) -> DataFrame:
+    """Each file is read once, and only the lines of bulk files are shuffled."""
+    extension = F.substring_index("_metadata.file_name", ".", -1)
+    is_bulk = (F.col("_metadata.file_size") > bulk_bytes) & extension.isin(*_UNSPLITTABLE)
+    bulk, others = (scan.where(which).selectExpr(*_COLUMNS) for which in (is_bulk, ~is_bulk))
     return others.unionByName(bulk.hint("rebalance"))

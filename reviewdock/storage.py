@@ -6,12 +6,14 @@ import copy
 import re
 import tempfile
 import uuid
+from datetime import datetime, timezone
 from urllib.parse import quote
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # A glob for the files that Spark's readers see: they skip names that start with `_` or a dot.
 DATA_FILES = "[!_.]*"
@@ -27,8 +29,13 @@ def root_of(uri: str) -> str:
     return re.match(r"[^/]*:(//[^/]*)?", uri)[0] + "/"
 
 
+def plain_path(uri: Column | str) -> Column:
+    """A file's path from the percent-encoded form in which Spark's readers report it."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def arrow_file_system(uri: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for a qualified path, for tasks that handle files themselves."""
+    """PyArrow's file system and path for a qualified path, for tasks that open files."""
     return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))
 
 
@@ -81,20 +88,39 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path())
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path()).isFile()
+
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path()).getLen()
+
+    def modified_at(self) -> datetime:
+        milliseconds = self._fs.getFileStatus(self._path()).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, timezone.utc)
+
     def glob(self, pattern: str) -> list[Location]:
         """What matches `pattern` below this folder, by name. A missing folder holds nothing."""
-        found = self._matches(pattern)
+        return [self.at(uri) for uri in self.expand(f"{self.literal}/{pattern}")]
+
+    def expand(self, pattern: str) -> list[str]:
+        """The paths on this file system that a fully qualified glob matches, by name."""
+        found = self._fs.globStatus(self._hadoop_path(pattern))
         if not found:
             return []
+        # One call for all names, since each call into the JVM takes longer than listing a file.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        return [self.at(uri) for uri in sorted(path.toString() for path in paths)]
+        return sorted(self._java("scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
     def holds(self, pattern: str) -> bool:
         """Whether anything below this folder matches `pattern`."""
-        return bool(self._matches(pattern))
+        return bool(self._fs.globStatus(self._hadoop_path(f"{self.literal}/{pattern}")))
 
     def move_to(self, target: Location) -> None:
-        """Rename. A source that is gone counts as moved, so that a move can be repeated."""
+        """Rename.
+
+        Raises:
+            FileNotFoundError: There is nothing to move.
+        """
         try:
             moved = self._fs.rename(self._path(), target._path())
         except Py4JJavaError as error:
@@ -102,8 +128,9 @@ class Location:
             if not is_instance_of(self._gateway, error.java_exception, missing):
                 raise
             moved = False
-        if not moved and self.exists():
-            raise OSError(f"could not move {self} to {target}")
+        if not moved:
+            failure = OSError if self.exists() else FileNotFoundError
+            raise failure(f"could not move {self} to {target}")
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path())
@@ -122,9 +149,6 @@ class Location:
             stream.close()
         draft.move_to(self)
 
-    def _matches(self, pattern: str):
-        return self._fs.globStatus(self._hadoop_path(f"{self.literal}/{pattern}"))
-
     def _path(self):
         return self._hadoop_path(self._uri)
 

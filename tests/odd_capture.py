@@ -23,6 +23,7 @@ URLS = [
     "https://b.example/～",
     'quote " backslash \\ tab \t unit \x01',
     "no-scheme",
+    "http://Load.TEST:80/x",
     "",
 ]
 
@@ -45,6 +46,8 @@ ODD_TEXTS = [
     '[{"url":"only","page_score":6}]',
     '[{"url":"a","page_score":6}] trailing',
     '{"url":"a","page_score":1}{"url":"b","page_score":2}',
+    '{"url":"a","page_score":1}//{"url":"b","page_score":2}',
+    '/* first */ {"url":"commented","page_score":0e99999}',
     '{"url":"torn',
     "{}",
     "[]",
@@ -85,6 +88,9 @@ def write_odd_capture(folder: Path) -> None:
                 publisher=draw.choice([1, 1, 1, 2, 3, 99, None, draw.randint(100, 110)]),
             )
         )
+    # Deliveries that agree in id and time are copies, as in any real capture.
+    firsts = {}
+    deliveries = [firsts.setdefault((d["message_id"], d["delivery_time"]), d) for d in deliveries]
     deliveries += deliveries[::9] + [delivery(999, -2 * DAY, received=30)]
     pq.write_table(deliveries_table(deliveries), folder / "review_messages.parquet")
 
@@ -102,6 +108,11 @@ def write_odd_capture(folder: Path) -> None:
         ("landing/app/d3/empty.json.gz", -0.5, [], 1),
         ("landing/void/d3/empty.json.bz2", -0.5, [], 1),
         ("landing/void/d3/empty.json", -0.5, [], 1),
+        ("landing/web/d1/_a b.json", -3, mixed, 1),
+        ("landing/web/d1/.b.json.gz", -3, ODD_TEXTS, 5000),
+        ("landing/_feed/d1/x.json", -2, mixed, 1),
+        ("landing/web/.d3/_c.json.bz2", -2, sound, 5000),
+        ("landing/web/d1/x.json.d/deep.csv", -1, mixed, 1),
     ]
     write(
         "review_files",
