@@ -11,12 +11,17 @@ from pyspark.sql import SparkSession
 
 from reviewdock.jobs.launch import DESTINATION_KINDS, SOURCE_KINDS, Launch, launch
 from reviewdock.operators.windows import Windows
+from reviewdock.settings import tune
 
 
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _seconds_or_unlimited(text: str) -> timedelta | None:
+    return None if text == "unlimited" else _seconds(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reviewdock", description=__doc__)
     option = parser.add_argument
@@ -25,12 +30,26 @@ def _parser() -> argparse.ArgumentParser:
     option("--destination", required=True, choices=DESTINATION_KINDS)
     option("--output", required=True, help="a table name or a folder")
     option("--function", help="'sentiment', or the dotted name of your own row function")
+    option("--require-function", action="store_true", help="fail if it cannot be loaded or set up")
     option("--rejects", help="a table for invalid input, which otherwise fails the job")
+    option("--errors", help="a table for rows on which a Python function fails")
+    option("--expired", help="a table for rows that come too late for their window")
     option("--checkpoint", help="where a stream keeps its progress")
     option("--every", type=_seconds, default="10", help="seconds between micro-batches")
     option("--until-caught-up", action="store_true", help="end a stream after its backlog")
     option("--window", type=_seconds, default="60", help="seconds in a window")
-    option("--lateness", type=_seconds, default="60", help="seconds that a window takes late rows")
+    option(
+        "--lateness",
+        type=_seconds_or_unlimited,
+        default="60",
+        help="seconds that a window takes late rows, or 'unlimited'",
+    )
+    option(
+        "--watermark",
+        choices=("source", "derived"),
+        default="source",
+        help="judge lateness by the source's watermark, or by the newest event so far",
+    )
     return parser
 
 
@@ -39,12 +58,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reviewdock").setLevel(logging.INFO)
     query = launch(
-        SparkSession.builder.appName("reviewdock").getOrCreate(),
+        tune(SparkSession.builder.appName("reviewdock").getOrCreate()),
         Launch(given.source, given.input, given.destination, given.output, given.function),
         rejects=given.rejects,
+        errors=given.errors,
+        expired=given.expired,
         checkpoint=given.checkpoint,
         every=None if given.until_caught_up else given.every,
         windows=Windows(given.window, given.lateness),
+        derive_watermark=given.watermark == "derived",
+        function_options={"strict": given.require_function},
     )
     if query is not None:
         query.awaitTermination()

@@ -36,6 +36,10 @@ def period_number(time: Column | str, size: timedelta) -> Column:
     return F.call_function("div", F.unix_micros(floor_time(time, size)), F.lit(micros(size)))
 
 
+def utc_date(time: Column | str) -> Column:
+    return F.date_from_unix_date(period_number(time, DAY).cast("int"))
+
+
 def iso_instant(time: Column | str) -> Column:
     """`time` as `2024-01-30T23:01:00Z`. In a folder's name, any session reads that the same way."""
     wall_clock = F.timestamp_add(

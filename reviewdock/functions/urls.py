@@ -14,3 +14,10 @@ def host_of(url: Column | str) -> Column:
 def section_of(url: Column | str) -> Column:
     """The host with the first folder of the path, such as `www.site.example/docs`."""
     return F.concat(host_of(url), F.regexp_extract(url, r"://[^/?#]*(/[^/?#]*)?", 1))
+
+
+def is_in_domain(url: Column | str, domain: str) -> Column:
+    """Whether the url's host is `domain` or lies below it."""
+    if not domain:
+        raise ValueError("the domain must not be empty")
+    return F.concat(F.lit("."), host_of(url)).endswith(f".{domain.lower()}")

@@ -1,13 +1,11 @@
 """Upkeep of window folders.
 
-Both jobs retire exactly the files that they read, and only once the new ones are complete. A stream
-may go on adding panes meanwhile. Run only one of these jobs on a folder at a time.
+These jobs retire exactly the panes that they read, and only once the new ones are complete. A
+stream may go on adding panes meanwhile. Run only one of these jobs on a folder at a time.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -19,8 +17,8 @@ from reviewdock.operators.parse import parse_records
 from reviewdock.operators.render import to_json_line
 from reviewdock.schema import PAGE_REVIEW, RecordSchema
 from reviewdock.sinks.load import Load
-from reviewdock.sinks.window_folders import WindowFolders, pane_of, shard_of
-from reviewdock.storage import Location, materialise
+from reviewdock.sinks.window_folders import WindowFolders, pane_of, part_of, shard_of
+from reviewdock.storage import materialise
 
 _LABELLED_REVIEW = RecordSchema(
     StructType([*PAGE_REVIEW.parsed, StructField("sentiment", StringType(), nullable=False)])
@@ -32,8 +30,8 @@ def compact_windows(
 ) -> DataFrame:
     """Rewrite each window into as few files of at most `max_lines` lines as can hold it.
 
-    Lines are numbered within their window from the line counts of the files, not by sorting it, so
-    the files of a large window are written by many tasks. A compact window is left as it is.
+    A first pass only counts lines, and a compact window is left as it is. The lines of the others
+    are numbered from the counts of their files, not by sorting, so many tasks write a large window.
 
     Args:
         folders: The archive.
@@ -45,19 +43,22 @@ def compact_windows(
         `text_bytes` and `files_after`.
     """
     which = F.lit(True) if which is None else which
-    with Load(folders.spark, folders.recover()) as load:
-        lines = number_lines(folders.read_lines().where(which), "window_start", load.cache)
-        old_files = materialise(lines.groupBy("window_start", "source_file").count())
-        is_compact = f"count(*) = ceil(sum(count) / {max_lines}) AND max(count) <= {max_lines}"
-        scattered = materialise(
-            old_files.groupBy("window_start")
-            .agg(F.expr(f"{is_compact} AS is_compact"))
-            .where("NOT is_compact")
-        )
-        due = lines.join(scattered, "window_start", "left_semi")
-        file_no = F.expr(f"(line_no - 1) DIV {max_lines}")
-        folders.write_lines(due.repartition("window_start", file_no), load, max_lines)
-        load.retire(_files_of(old_files.join(scattered, "window_start", "left_semi"), folders))
+    journal = folders.recover()
+    old_files = materialise(
+        folders.read_lines().where(which).groupBy("window_start", "source_file").count()
+    )
+    is_compact = f"count(*) = ceil(sum(count) / {max_lines}) AND max(count) <= {max_lines}"
+    scattered = (
+        old_files.groupBy("window_start")
+        .agg(F.expr(f"{is_compact} AS is_compact"))
+        .where("NOT is_compact")
+    )
+    for panes in folders.in_loads(_panes_in(scattered, old_files)):
+        with Load(folders.spark, journal) as load:
+            lines = number_lines(folders.read_lines(panes), "window_start", load.pin)
+            file_no = F.expr(f"(line_no - 1) DIV {max_lines}")
+            folders.write_lines(lines.repartition("window_start", file_no), load, max_lines)
+            load.retire(panes)
 
     before = old_files.groupBy("window_start").agg(
         F.count_distinct(shard_of("source_file")).alias("files_before"),
@@ -90,20 +91,32 @@ def relabel_windows(folders: WindowFolders, function: RowFunction) -> None:
         .groupBy("window_start", "source_file")
         .agg(F.expr("bool_or(reason = 'missing_sentiment') AS unlabelled"))
     )
-    affected = per_file.where("unlabelled").select("window_start").distinct()
-    files = _files_of(per_file.join(affected, "window_start", "left_semi"), folders)
-    if not files:
-        return
-
-    rows = apply_function(parse_records(folders.read_lines(files)), function)
-    line = F.nvl2("reason", "payload", to_json_line(PAGE_REVIEW.names))
-    rewritten = rows.select("window_start", line.alias("payload"))
-    with Load(folders.spark, journal) as load:
-        folders.write_lines(rewritten.hint("rebalance", "window_start"), load)
-        load.retire(files)
-
-
-def _files_of(rows: DataFrame, folders: WindowFolders) -> list[Location]:
-    """The files that `rows` came from: no more names than Spark has listed to read them."""
-    names = rows.select(F.substring_index("source_file", "/", -2)).distinct().collect()
-    return [folders.folder / unquote(name) for (name,) in names]
+    for panes in folders.in_loads(_panes_in(per_file.where("unlabelled"), per_file)):
+        rows = apply_function(parse_records(folders.read_lines(panes)), function)
+        line = F.nvl2("reason", "payload", to_json_line(PAGE_REVIEW.names))
+        rewritten = rows.select("window_start", line.alias("payload"))
+        with Load(folders.spark, journal) as load:
+            folders.write_lines(rewritten.hint("rebalance", "window_start"), load)
+            load.retire(panes)
+
+
+def delete_lines(folders: WindowFolders, which: Column, schema: RecordSchema = PAGE_REVIEW) -> None:
+    """Delete the valid lines for whose parsed fields `which` is true.
+
+    Only the files that hold such a line are replaced. Their other lines, invalid ones included, are
+    carried over byte for byte.
+    """
+    journal = folders.recover()
+    doomed = F.isnull("reason") & which.eqNullSafe(True)
+    holders = parse_records(folders.read_lines(), schema).where(doomed)
+    for files in folders.in_loads(holders.select("window_start", "source_file")):
+        staying = parse_records(folders.read_lines(files), schema).where(~doomed)
+        with Load(folders.spark, journal) as load:
+            folders.write_lines(staying, load)
+            load.retire(files)
+
+
+def _panes_in(windows: DataFrame, files: DataFrame) -> DataFrame:
+    """The panes of `files` that lie in one of the `windows`."""
+    chosen = files.join(windows.select("window_start"), "window_start", "left_semi")
+    return chosen.select("window_start", part_of("source_file"))

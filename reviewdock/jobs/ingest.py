@@ -6,18 +6,20 @@ from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from reviewdock.functions.base import ColumnFunction, PythonFunction, RowFunction
+from reviewdock.functions.base import ColumnFunction, RowFunction
 from reviewdock.functions.sql_text import identifier
 from reviewdock.operators.apply import FUNCTION_ERROR, apply_function
 from reviewdock.operators.parse import parse_records, require_valid
 from reviewdock.schema import PAGE_REVIEW, RecordSchema
+from reviewdock.sinks.carried_rows import CARRIED, can_pack, pack, unpack
 from reviewdock.sinks.load import Load
 from reviewdock.sinks.table import Table
+from reviewdock.sinks.window_folders import WindowFolders
 from reviewdock.storage import Location
 from reviewdock.streaming.runner import start_loads
 
@@ -34,12 +36,18 @@ class Sink(Protocol):
     def write(self, rows: DataFrame, load: Load) -> None:
         """Add `rows` as part of `load`."""
 
+    def write_carrying(self, rows: DataFrame, load: Load) -> DataFrame | None:
+        """Stage `rows` now, but for those with a `CARRIED` text, and return those texts.
+
+        A sink that cannot do both in one pass writes nothing and returns None.
+        """
+
 
 class Ingest:
     """One job for batches and streams, which therefore give the same rows for the same input.
 
     The input is read and parsed once, however many outputs there are, and is not shuffled on its
-    way to a table.
+    way to a table. A batch for one sink is a single write, split by outcome, and is never cached.
     """
 
     def __init__(
@@ -72,7 +80,11 @@ class Ingest:
         self.rejects = rejects
         self.errors = None if function is None else errors
         self.read_derived = read_derived
-        self._limits_lateness = any("source_watermark" in sink.metadata for sink in sinks)
+        self._expiring = [
+            sink
+            for sink in sinks
+            if isinstance(sink, WindowFolders) and sink.windows.lateness is not None
+        ]
 
     def run(self, raw: DataFrame) -> dict[str, Any]:
         """Load a batch of `payload` rows, wait until it is published, and return its figures."""
@@ -81,20 +93,35 @@ class Ingest:
         return load.figures
 
     def start(
-        self, raw: DataFrame, checkpoint: str | Location, every: timedelta | None = None
+        self,
+        raw: DataFrame,
+        checkpoint: str | Location,
+        every: timedelta | None = None,
+        *,
+        derive_watermark: bool = False,
     ) -> StreamingQuery:
         """Start loading a stream of `payload` rows. See `start_loads` for the arguments.
 
         The outputs are created or checked now, not when the first message comes.
+
+        With `derive_watermark`, or if the source has no watermark, the newest valid event of
+        earlier batches stands in; none counts as newer than its own delivery. Which rows expire
+        then depends on how the stream is cut, so they are always kept, as
+        `WindowFolders.keep_expired` says.
         """
-        lacks_watermark = "event_time" in raw.columns and "source_watermark" not in raw.columns
-        derive = self._limits_lateness and lacks_watermark
-        if derive:
+        lacks_watermark = derive_watermark or "source_watermark" not in raw.columns
+        times, watermark_from = [], None
+        if self._expiring and lacks_watermark and "event_time" in raw.columns:
             raw = raw.withColumn("source_watermark", F.lit(None).cast("timestamp"))
-        rows = self._transform(self._parse(raw))
+            times = [name for name in ("event_time", "delivery_time") if name in raw.columns]
+            counts = F.isnull("reason") & F.isnotnull("event_time")
+            watermark_from = F.when(counts, F.array_min(F.array(*times)))
+            for sink in self._expiring:
+                sink.keep_expired()
+        rows = self._transform(self._parse(raw), times)
         for output, _, names in self._outputs(rows.columns):
             output.create(StructType([rows.schema[name] for name in names]))
-        return start_loads(rows, self._distribute, checkpoint, every, derive_watermark=derive)
+        return start_loads(rows, self._distribute, checkpoint, every, watermark_from=watermark_from)
 
     def write(self, parsed: DataFrame, load: Load) -> None:
         """Add rows from `parse_records` to `load`. Without `rejects`, invalid ones are left out."""
@@ -104,11 +131,12 @@ class Ingest:
         parsed = parse_records(raw, self.schema, read_derived=self.read_derived)
         return parsed if self.rejects is not None else require_valid(parsed)
 
-    def _transform(self, parsed: DataFrame) -> DataFrame:
+    def _transform(self, parsed: DataFrame, also_needed: Sequence[str] = ()) -> DataFrame:
         """Apply the function. Then blank in good rows what no sink takes, above all the payload."""
         isolate = self.errors is not None
         rows = apply_function(parsed, self.function, self.schema, isolate_errors=isolate)
-        needed = {"reason", *self.schema.names}.union(*(sink.metadata for sink in self.sinks))
+        needed = {"reason", *self.schema.names, *also_needed}
+        needed.update(*(sink.metadata for sink in self.sinks))
         return rows.withColumns(
             {
                 name: F.expr(f"IF(reason IS NULL, NULL, {identifier(name)})")
@@ -118,11 +146,31 @@ class Ingest:
         )
 
     def _distribute(self, rows: DataFrame, load: Load) -> None:
-        rows = self._computed_once(rows, load)
-        for output, condition, names in self._outputs(rows.columns):
+        outputs = list(self._outputs(rows.columns))
+        has_side_outputs = len(outputs) > len(self.sinks)
+        set_aside = self._write_in_one_pass(rows, load) if has_side_outputs else None
+        if set_aside is not None:
+            rows, outputs = set_aside, outputs[1:]
+        else:
+            rows = self._computed_once(rows, load)
+            if has_side_outputs:
+                load.measure(rows, **_counts())
+        for output, condition, names in outputs:
             output.write(rows.where(condition).selectExpr(*map(identifier, names)), load)
-        if self.errors is not None or self.rejects is not None:
-            load.measure(rows, received=F.count("*"), set_aside=F.count("reason"))
+
+    def _write_in_one_pass(self, rows: DataFrame, load: Load) -> DataFrame | None:
+        """If a batch has one sink that can carry rows, write to it and return those set aside."""
+        if load.is_micro_batch or len(self.sinks) > 1 or not can_pack(rows.schema):
+            return None
+        sink, is_for_sink, names = next(self._outputs(rows.columns))
+        counts = Observation()
+        counted = rows.observe(counts, *(count.alias(name) for name, count in _counts().items()))
+        packed = F.when(~F.expr(is_for_sink), pack(rows.schema)).alias(CARRIED)
+        carried = sink.write_carrying(counted.select(*map(identifier, names), packed), load)
+        if carried is None:
+            return None
+        load.figures.update(counts.get)
+        return unpack(carried, rows.schema)
 
     def _outputs(self, columns: list[str]) -> Iterator[tuple[Sink, str, list[str]]]:
         """Each output, with a condition for its rows and those of `columns` that it gets."""
@@ -140,10 +188,14 @@ class Ingest:
     def _computed_once(self, rows: DataFrame, load: Load) -> DataFrame:
         """Keep `rows` if more than one Spark job is going to read them."""
         shares_records = self.errors is not None or len(self.sinks) > 1
-        if shares_records and isinstance(self.function, PythonFunction):
+        if shares_records and self.function is not None and not self.function.is_repeatable:
             # User code may fail on one attempt and not the next, and the outputs must agree.
             return load.pin(rows)
-        counts_expired = self._limits_lateness and "source_watermark" in rows.columns
+        counts_expired = self._expiring and "source_watermark" in rows.columns
         if shares_records or counts_expired or self.rejects is not None:
-            return load.cache(rows)
+            return load.keep(rows)
         return rows
+
+
+def _counts() -> dict[str, Column]:
+    return {"received": F.count("*"), "set_aside": F.count("reason")}

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -72,12 +74,18 @@ def open_source(spark: SparkSession, kind: str, url: str) -> DataFrame:
 
 
 def open_destination(
-    spark: SparkSession, kind: str, url: str, windows: Windows = Windows()
+    spark: SparkSession,
+    kind: str,
+    url: str,
+    windows: Windows = Windows(),
+    expired: Table | None = None,
 ) -> Table | WindowFolders:
     """The sink: a table for `table`, window folders for `files`."""
     if kind not in DESTINATION_KINDS:
         raise InvalidLaunch(f"unknown kind of destination: {kind!r}")
-    return Table(spark, url) if kind == "table" else WindowFolders(spark, url, windows)
+    if kind == "table":
+        return Table(spark, url)
+    return WindowFolders(spark, url, windows, expired=expired)
 
 
 def launch(
@@ -85,10 +93,14 @@ def launch(
     options: Launch,
     *,
     rejects: str | None = None,
+    errors: str | None = None,
+    expired: str | None = None,
     checkpoint: str | Location | None = None,
     every: timedelta | None = None,
     schema: RecordSchema = PAGE_REVIEW,
     windows: Windows = Windows(),
+    derive_watermark: bool = False,
+    function_options: Mapping[str, Any] | None = None,
     allow_import: bool = True,
 ) -> StreamingQuery | None:
     """Run the route that `options` describe.
@@ -99,23 +111,37 @@ def launch(
         spark: The session.
         options: The route.
         rejects: A table for invalid input. Without one, invalid input fails the job.
+        errors: A table for the rows on which a Python function fails. Without one, the job fails.
+        expired: A table for the rows that come too late for their window.
         checkpoint: Where a stream keeps its progress. By default that is a folder in
             `spark.checkpoint.dir` named after the route, so that launching it again resumes it.
         every: A stream's trigger interval. Without one, it ends when it has caught up.
         schema: The record's fields.
         windows: The windows of a `files` destination.
+        derive_watermark: Judge lateness by the newest event so far, as `Ingest.start` describes,
+            whatever watermark the source gives.
+        function_options: Further arguments for `load_function`, such as `strict` or a `clock`.
         allow_import: As for `load_function`.
     """
     log.info("Launching %s", options)
+
+    def table(name: str | None) -> Table | None:
+        return None if name is None else Table(spark, name)
+
+    kind, url = options.destination_kind, options.output_url
     job = Ingest(
-        open_destination(spark, options.destination_kind, options.output_url, windows),
-        function=load_function(options.function_name, allow_import=allow_import),
+        open_destination(spark, kind, url, windows, table(expired)),
+        function=load_function(
+            options.function_name, allow_import=allow_import, **(function_options or {})
+        ),
         schema=schema,
-        rejects=None if rejects is None else Table(spark, rejects),
+        rejects=table(rejects),
+        errors=table(errors),
     )
     raw = open_source(spark, options.source_kind, options.input_url)
     if raw.isStreaming:
-        return job.start(raw, checkpoint or _checkpoint_of(spark, options), every)
+        checkpoint = checkpoint or _checkpoint_of(spark, options)
+        return job.start(raw, checkpoint, every, derive_watermark=derive_watermark)
     job.run(raw)
     return None
 

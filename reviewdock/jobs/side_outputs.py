@@ -30,17 +30,15 @@ def restore_expired(
 
     `function`, if any, is applied to them again, for instance to stamp when they were written.
     """
-    waiting = folders.expired
-    if waiting is None:
-        raise ValueError(f"{folders.folder} was opened without a table for expired rows")
-    journal, files = waiting.recover(), waiting.files()
-    if not files:
+    waiting = folders.keep_expired()
+    journal, parts = waiting.recover(), waiting.parts()
+    if not parts:
         return
     declared = {field.name: F.col(field.name).cast(field.dataType) for field in schema.fields}
-    rows = waiting.read_files(files).withColumns(declared)
+    rows = waiting.read_parts(parts).withColumns(declared)
     with Load(folders.spark, journal) as load:
         folders.write(apply_function(rows, function, schema), load)
-        waiting.retire(files, load)
+        waiting.retire(parts, load)
 
 
 def repair_rejects(
@@ -55,14 +53,14 @@ def repair_rejects(
     A payload leaves the side output if all of it was won back. Any other stays, byte for byte; if a
     part was won back, its reason becomes `partly_repaired` and later runs leave it alone.
     """
-    journal, files = rejects.recover(), rejects.files()
-    if not files:
+    journal, parts = rejects.recover(), rejects.parts()
+    if not parts:
         return
-    stored = rejects.read_files(files)
+    stored = rejects.read_parts(parts)
     waiting = stored.withColumn("_row", F.struct("_metadata.file_name", "_metadata.row_index"))
     untried = waiting.where(F.col("reason") != PARTLY_REPAIRED).drop("reason")
     with Load(rejects.spark, journal) as load:
-        candidates = load.cache(repair_candidates(untried, schema, stand_ins).drop("payload"))
+        candidates = load.pin(repair_candidates(untried, schema, stand_ins).drop("payload"))
         Ingest(sink, function=function, schema=schema).write(candidates, load)
 
         outcomes = candidates.groupBy("_row").agg(
@@ -75,4 +73,4 @@ def repair_rejects(
             .withColumn("reason", F.expr(f"IF(some_won, '{PARTLY_REPAIRED}', reason)"))
         )
         rejects.write(staying.select(*stored.columns), load)
-        rejects.retire(files, load)
+        rejects.retire(parts, load)

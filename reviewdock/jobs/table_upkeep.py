@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewdock.functions.base import RowFunction
+from reviewdock.functions.sentiment import is_positive
+from reviewdock.functions.times import utc_date
 from reviewdock.operators.apply import apply_function
 from reviewdock.schema import STORED_REVIEW, RecordSchema
 from reviewdock.sinks.load import Load
 from reviewdock.sinks.table import Table
-from reviewdock.sources.text_files import list_files
+from reviewdock.storage import materialise
 
 
 def update_rows(
@@ -25,15 +28,52 @@ def update_rows(
     no row, and the next run finishes the swap.
     """
     journal = table.recover()
-    names = table.read().where(which).select("_metadata.file_name").distinct().collect()
-    files = [table.folder / unquote(name) for (name,) in names]
-    if not files:
-        return
-    rows = table.read_files(files)
-    updated = apply_function(rows.where(which), function, schema)
-    with Load(table.spark, journal) as load:
-        table.write(rows.where(~which.eqNullSafe(True)).unionByName(updated), load)
-        table.retire(files, load)
+    for files in table.files_with(which):
+        rows = table.read_parts(files)
+        updated = apply_function(rows.where(which), function, schema)
+        with Load(table.spark, journal) as load:
+            table.write(rows.where(~which.eqNullSafe(True)).unionByName(updated), load)
+            table.retire(files, load)
+
+
+def delete_rows(table: Table, which: Column) -> None:
+    """Delete the rows for which `which` is true, replacing files as `update_rows` does."""
+    journal = table.recover()
+    for files in table.files_with(which):
+        with Load(table.spark, journal) as load:
+            table.write(table.read_parts(files).where(~which.eqNullSafe(True)), load)
+            table.retire(files, load)
+
+
+def roll_up_reviews(reviews: Table, totals: Table, cutoff: datetime) -> None:
+    """Replace the reviews stamped before `cutoff` by their totals per `url` and `review_day`.
+
+    `totals` keeps one row per page and UTC day, with `rolled_reviews`, `rolled_positive` and
+    `rolled_negative` by score. Reviews without a time stay. One load changes both tables, so a run
+    that is interrupted and repeated counts every review once.
+    """
+    is_old = F.col("processing_time") < cutoff
+    journal = reviews.recover()
+    totals.create(_daily_totals(reviews.read()).schema)
+    for files in reviews.files_with(is_old):
+        rows = reviews.read_parts(files)
+        with Load(reviews.spark, journal) as load:
+            added = load.pin(_daily_totals(rows.where(is_old)))
+            days = added.agg(F.min("review_day"), F.max("review_day")).first()
+            earlier = list(chain(*totals.files_with(F.col("review_day").between(*days))))
+            both = added.unionByName(totals.read_parts(earlier))
+            totals.write(both.groupBy("url", "review_day").sum().toDF(*added.columns), load)
+            totals.retire(earlier, load)
+            reviews.write(rows.where(~is_old.eqNullSafe(True)), load)
+            reviews.retire(files, load)
+
+
+def _daily_totals(reviews: DataFrame) -> DataFrame:
+    return reviews.groupBy("url", utc_date("processing_time").alias("review_day")).agg(
+        F.count("*").alias("rolled_reviews"),
+        F.count_if(is_positive()).alias("rolled_positive"),
+        F.count_if(~is_positive()).alias("rolled_negative"),
+    )
 
 
 def backfill_labels(table: Table, function: RowFunction) -> None:
@@ -44,17 +84,23 @@ def backfill_labels(table: Table, function: RowFunction) -> None:
 def compact_table(table: Table, small_bytes: int = 16 << 20) -> None:
     """Merge the small files that micro-batches leave, changing no row, while a stream goes on.
 
-    Adaptive execution sizes the new files. Files of at least `small_bytes` are not read.
+    Adaptive execution sizes the new files. A load with a file of at least `small_bytes` is not
+    read.
     """
     journal = table.recover()
-    listing = list_files(table.spark, table.folder.literal)
-    small = listing.where(F.col("file_bytes") < small_bytes).select("file_path").collect()
-    files = [table.folder.at(path) for (path,) in small]
-    if len(files) < 2:
+    files = table.spark.read.load(table.folder.literal, "binaryFile", recursiveFileLookup=True)
+    part = F.substring_index("path", "/", str(table.folder).count("/") + 2).alias("part")
+    small = materialise(
+        files.groupBy(part)
+        .agg(F.count("*").alias("files"), F.max("length").alias("largest"))
+        .where(F.col("largest") < small_bytes)
+    )
+    if (small.agg(F.sum("files")).first()[0] or 0) < 2:
         return
-    with Load(table.spark, journal) as load:
-        table.write(table.read_files(files).hint("rebalance"), load)
-        table.retire(files, load)
+    for parts in table.in_loads(small.select("part")):
+        with Load(table.spark, journal) as load:
+            table.write(table.read_parts(parts).hint("rebalance"), load)
+            table.retire(parts, load)
 
 
 def without_retried_copies(stored: DataFrame) -> DataFrame:

@@ -7,17 +7,25 @@ is still spread over all tasks.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
+from functools import partial
+from itertools import compress
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewdock.concurrency import run_together
 from reviewdock.functions.sentiment import is_on_scale
 from reviewdock.jobs.ingest import Ingest
 from reviewdock.operators.parse import parse_records
-from reviewdock.settings import few_listing_tasks
 from reviewdock.sinks.load import Load
 from reviewdock.sinks.table import Table
-from reviewdock.sources.text_files import watch_lines
+from reviewdock.sources.text_files import NoInput, read_lines, watch_lines
 from reviewdock.storage import Location, materialise
+from reviewdock.streaming.runner import CONTINUOUSLY
+
+log = logging.getLogger(__name__)
 
 _LINES_PER_BLOCK = 65536
 
@@ -47,31 +55,60 @@ def audit_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
 def load_whole_files(lines: DataFrame, job: Ingest, refused: Table) -> None:
     """Load the files in which every line is valid, and nothing of the others.
 
-    `refused` gets one row for each other file, with its first invalid line and the reason.
+    `refused` gets one row for each other file, with its first invalid line and the reason. One
+    pass finds those, and a second one writes; only that short list is kept in between.
     """
     with Load(lines.sparkSession) as load:
-        parsed = parse_records(lines, job.schema)
-        parsed = load.cache(parsed.withColumn("payload", F.expr("nvl2(reason, payload, NULL)")))
         first_invalid = load.pin(
-            parsed.where("reason IS NOT NULL")
+            parse_records(lines, job.schema)
+            .where("reason IS NOT NULL")
             .groupBy("file_id")
             .agg(F.min(F.struct("line_no", "reason", "payload")).alias("first"))
             .select("file_id", "first.*")
         )
-        job.write(parsed.join(first_invalid.select("file_id"), "file_id", "left_anti"), load)
+        sound = lines.join(first_invalid.select("file_id"), "file_id", "left_anti")
+        job.write(parse_records(sound, job.schema), load)
         refused.write(first_invalid, load)
 
 
+def load_matching_files(spark: SparkSession, jobs: Mapping[str, Ingest]) -> list[str]:
+    """Run each job on exactly the files that its glob matches, and return the globs that had any.
+
+    The loads run side by side. A glob without matches is logged, and fails only its own load.
+    """
+
+    def load(pattern: str) -> bool:
+        try:
+            jobs[pattern].run(read_lines(spark, pattern))
+        except NoInput as error:
+            log.error("Nothing was loaded: %s", error)
+            return False
+        return True
+
+    return list(compress(jobs, run_together(spark, [partial(load, pattern) for pattern in jobs])))
+
+
 def load_new_files(
-    spark: SparkSession, folder: str, job: Ingest, checkpoint: str | Location, **metadata: Column
+    spark: SparkSession,
+    folder: str,
+    job: Ingest,
+    checkpoint: str | Location,
+    *,
+    read_hidden_names: bool = True,
+    **metadata: Column,
 ) -> None:
     """Run `job` on the files in `folder` that no earlier run with this checkpoint has loaded.
 
     This is meant for a schedule: it returns once it has caught up, and writes nothing if no file is
-    new. `metadata` adds columns for the sinks to keep, and may refer to `source_file`.
+    new. `metadata` adds columns for the sinks to keep, and may refer to `source_file`. See
+    `watch_lines` for `read_hidden_names`.
     """
-    with few_listing_tasks(spark):
-        job.start(watch_lines(spark, folder).withColumns(metadata), checkpoint).awaitTermination()
+    lines = watch_lines(spark, folder, read_hidden_names=read_hidden_names)
+    query = job.start(lines.withColumns(metadata), checkpoint, CONTINUOUSLY)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
 
 
 def find_reuploads(listing: DataFrame, lines: DataFrame) -> DataFrame:

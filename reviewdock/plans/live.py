@@ -29,13 +29,13 @@ def _kept_up(box: Sandbox, summary: RunningSummary) -> DataFrame:
     """The report once the job has merged the deliveries batch by batch, as they arrive."""
     topic = box.topic_in_thirds()
     topic.feed(summary.start(topic.subscription(), CONTINUOUSLY))
-    return summary.read()
+    return summary.read() if summary.view is None else box.spark.table(summary.view)
 
 
 def upsert_page_totals(spark: SparkSession, capture: str) -> DataFrame:
     """Running totals per page, started from the stored reviews and merged with each batch."""
     box = Sandbox(spark, capture)
-    totals = PageTotals(spark, box.folder)
+    totals = PageTotals(spark, box.folder, view=box.table_name("page_totals"))
     totals.seed(box.stored_reviews())
     return _kept_up(box, totals)
 
@@ -52,7 +52,7 @@ PAGE_TOTALS_SQL = f"""
 def upsert_latest_review(spark: SparkSession, capture: str) -> DataFrame:
     """Each page's newest review, upserted from messages that arrive late and out of order."""
     box = Sandbox(spark, capture)
-    return _kept_up(box, LatestReviews(spark, box.folder))
+    return _kept_up(box, LatestReviews(spark, box.folder, view=box.table_name("latest_reviews")))
 
 
 LATEST_REVIEWS_SQL = f"""

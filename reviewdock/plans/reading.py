@@ -52,7 +52,8 @@ def read_source(spark: SparkSession, capture: str) -> DataFrame:
     """Open each kind of source by name. Both give the same typed rows, here with `source_kind`."""
     box = Sandbox(spark, capture)
     records = box.table(keep=["source_kind"])
-    for kind, url in (("files", box.upload_folder().literal), ("stream", box.subscription_url)):
+    sources = {"files": f"{box.upload_folder().literal}/**", "stream": box.subscription_url}
+    for kind, url in sources.items():
         raw = open_source(spark, kind, url).withColumn("source_kind", F.lit(kind))
         job = Ingest(records, rejects=box.table(f"{kind}_rejects"))
         if raw.isStreaming:

@@ -5,14 +5,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reviewdock.functions.times import HOUR
 from reviewdock.jobs.ingest import Ingest, Sink
+from reviewdock.jobs.launch import Launch, launch
 from reviewdock.operators.parse import INVALID_INPUT
 from reviewdock.plans.sandbox import CLOCK, REVIEW_LINE, Sandbox, sentiment_at
 from reviewdock.plans.shared_sql import (
@@ -21,9 +24,13 @@ from reviewdock.plans.shared_sql import (
     PARSED_DELIVERIES_SQL,
     VALID_DELIVERIES_SQL,
     VALID_LINES_SQL,
+    as_int,
+    sent,
 )
+from reviewdock.schema import PAGE_REVIEW
 from reviewdock.sinks.distinct_messages import DistinctMessages
 from reviewdock.sinks.load import Load
+from reviewdock.sinks.table import Table
 from reviewdock.streaming.runner import CONTINUOUSLY
 
 log = logging.getLogger(__name__)
@@ -71,6 +78,69 @@ def _run_three_times(box: Sandbox, sink: Sink, stop_at: datetime) -> None:
         box.drain(box.labelling_job(sink, clock=CLOCK + run * HOUR), topic.subscription())
 
 
+def relaunch_in_new_session(
+    spark: SparkSession, capture: str, stop_at: datetime = STOP_AT
+) -> DataFrame:
+    """Launch a file load and a stream into one table, and then both again, an hour apart each.
+
+    Every launch starts from a catalog that knows no table, as a new session does. It finds the rows
+    and the stream's progress among the stored files, and appends.
+    """
+    box = Sandbox(spark, capture)
+    topic = box.topic(F.col("delivery_time") >= stop_at)
+    sources = [("files", box.text_files(box.uploaded_lines())), ("stream", topic.watched.literal)]
+    for number, (kind, url) in enumerate(sources * 2):
+        topic.release(number // 2)
+        database = box.new_database()
+        query = launch(
+            spark,
+            Launch(kind, url, "table", f"{database}.reviews", "sentiment"),
+            rejects=f"{database}.{kind}_rejects",
+            checkpoint=box.checkpoint,
+            function_options={"clock": CLOCK + (number + 1) * HOUR},
+        )
+        if query is not None:
+            query.awaitTermination()
+    return Table(spark, f"{box.new_database()}.reviews").read()
+
+
+FOUR_LAUNCHES_SQL = f"""
+    SELECT {LABELLED_SQL}, {CLOCK_SQL} + to_hours(unnest([1, 3])) AS processing_time
+    FROM {VALID_LINES_SQL} UNION ALL
+    SELECT {LABELLED_SQL}, {CLOCK_SQL} + to_hours(if(delivery_time < TIMESTAMP '2024-01-31', 2, 4))
+    FROM {VALID_DELIVERIES_SQL}"""
+
+
+def evolve_table_schema(
+    spark: SparkSession, capture: str, stop_at: datetime = STOP_AT
+) -> DataFrame:
+    """Stop a stream, add the optional field `dwell_ms` to its records and table, and resume it.
+
+    Rows from before the stop are not ingested again, and read null in the new column.
+    """
+    box = Sandbox(spark, capture)
+    reviews, topic = box.table(), box.topic(F.col("delivery_time") >= stop_at)
+    topic.release(0)
+    box.drain(box.labelling_job(reviews), topic.subscription())
+
+    fields = [*PAGE_REVIEW.parsed, StructField("dwell_ms", IntegerType())]
+    wider = replace(PAGE_REVIEW, parsed=StructType(fields))
+    reviews.widen(wider)
+    topic.release(1)
+    job = Ingest(reviews, function=sentiment_at(CLOCK + HOUR), schema=wider, rejects=box.rejects)
+    box.drain(job, topic.subscription())
+    return reviews.read()
+
+
+WIDENED_TABLE_SQL = f"""
+    SELECT {LABELLED_SQL}, {_CLOCK_OF_RUN_SQL} AS processing_time,
+           ({as_int("sent_dwell")})::BIGINT AS dwell_ms
+    FROM (SELECT *, if(delivery_time >= TIMESTAMP '2024-01-31', {sent("doc", "dwell_ms")}, NULL)
+                        AS sent_dwell
+          FROM {VALID_DELIVERIES_SQL})
+    WHERE sent_dwell IS NULL OR dwell_ms IS NOT NULL"""
+
+
 def backfill_beside_stream(
     spark: SparkSession, capture: str, stop_at: datetime = STOP_AT
 ) -> DataFrame:

@@ -1,16 +1,38 @@
-"""Looking after the review table: missing labels, small files, retried appends, new thresholds."""
+"""Looking after the review table: missing labels, small files, retried appends, deletions."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewdock.functions.sentiment import Sentiment
-from reviewdock.jobs.table_upkeep import backfill_labels, compact_table, without_retried_copies
+from reviewdock.functions.times import utc_date
+from reviewdock.functions.urls import is_in_domain
+from reviewdock.jobs.archive import delete_lines
+from reviewdock.jobs.table_upkeep import (
+    backfill_labels,
+    compact_table,
+    delete_rows,
+    roll_up_reviews,
+    without_retried_copies,
+)
 from reviewdock.plans.sandbox import Sandbox, sentiment_at
-from reviewdock.plans.shared_sql import CLOCK_SQL, LABELLED_SQL, STORED_SQL, VALID_DELIVERIES_SQL
+from reviewdock.plans.shared_sql import (
+    CLOCK_SQL,
+    LABELLED_SQL,
+    PARSED_ARCHIVE_SQL,
+    STORED_SQL,
+    VALID_DELIVERIES_SQL,
+)
 from reviewdock.reports.pages import label_changes
 from reviewdock.sources.capture import Capture
 
+# Up to when successive runs roll reviews up, unless the plan is told otherwise.
+CUTOFFS = tuple(datetime(2024, 1, day, 12, tzinfo=timezone.utc) for day in (10, 20, 20))
+
 
 def backfill_missing_labels(spark: SparkSession, capture: str) -> DataFrame:
     """Label, in a copy of the table, the scored rows without a label. Others stay as they are."""
@@ -52,6 +74,57 @@ CLEANED_TABLE_SQL = f"""
     UNION ALL SELECT *, 1 FROM {STORED_SQL} WHERE processing_time IS NULL"""
 
 
+def purge_domain_reviews(spark: SparkSession, capture: str, domain: str = "test") -> DataFrame:
+    """Delete the reviews of a domain and its subdomains from the table and the window folders.
+
+    Returns what is left in both, told apart by `store_name`. Invalid lines and null urls stay.
+    """
+    box = Sandbox(spark, capture)
+    reviews, folders = box.stored_table(), box.archive()
+    unwanted = is_in_domain("url", domain)
+    delete_rows(reviews, unwanted)
+    delete_lines(folders, unwanted)
+
+    rows = reviews.read().selectExpr("'table' AS store_name", "*")
+    lines = folders.read_lines().selectExpr(
+        "'archive' AS store_name", "window_start", "payload AS line_text"
+    )
+    return rows.unionByName(lines, allowMissingColumns=True)
+
+
+_IN_TEST_DOMAIN_SQL = "('.' || lower(regexp_extract(url, '://([^/?#:]*)', 1)) LIKE '%.test')"
+
+PURGED_STORES_SQL = f"""
+    SELECT 'table' AS store_name, * FROM {STORED_SQL} WHERE {_IN_TEST_DOMAIN_SQL} IS NOT TRUE
+    UNION ALL BY NAME
+    SELECT 'archive' AS store_name, window_start, line_text FROM {PARSED_ARCHIVE_SQL}
+    WHERE {_IN_TEST_DOMAIN_SQL} IS NOT TRUE"""
+
+
+def roll_up_old_reviews(
+    spark: SparkSession, capture: str, cutoffs: Sequence[datetime] = CUTOFFS
+) -> DataFrame:
+    """Replace old reviews by daily totals, once per cutoff, and count both by page and day."""
+    box = Sandbox(spark, capture)
+    reviews, totals = box.stored_table(), box.table("daily_totals")
+    for cutoff in cutoffs:
+        roll_up_reviews(reviews, totals, cutoff)
+
+    day = utc_date("processing_time").alias("review_day")
+    kept = reviews.read().select("url", day, F.lit(1).alias("kept_reviews"))
+    both = totals.read().unionByName(kept, allowMissingColumns=True).fillna(0)
+    return both.groupBy("url", "review_day").sum().toDF(*both.columns)
+
+
+ROLLED_AND_KEPT_SQL = f"""
+    SELECT url, processing_time::DATE AS review_day, count(*) FILTER (is_old) AS rolled_reviews,
+           count(*) FILTER (is_old AND page_score > 5) AS rolled_positive,
+           count(*) FILTER (is_old AND page_score <= 5) AS rolled_negative,
+           count(*) FILTER (is_old IS NOT TRUE) AS kept_reviews
+    FROM (SELECT *, processing_time < TIMESTAMP '2024-01-20 12:00:00' AS is_old FROM {STORED_SQL})
+    GROUP BY ALL"""
+
+
 def relabel_impact(spark: SparkSession, capture: str, threshold: int = 6) -> DataFrame:
     """Which stored labels would change with another threshold. Nothing is written."""
     return label_changes(Capture(spark, capture).stored_reviews(), Sentiment(threshold))

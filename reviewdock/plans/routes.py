@@ -184,7 +184,7 @@ def _repeat_launch(box: Sandbox, uploads: Location, tables: str, number: int, ro
     elif box.uploads().where(F.col("file_path").startswith(options.input_url)).isEmpty():
         return launch_id, "no_input", 0, 0, 0
     else:
-        input_url = f"{uploads.literal}/{escape_glob(options.input_url)}*"
+        input_url = f"{uploads.literal}/{escape_glob(options.input_url)}**"
 
     to_table = options.destination_kind == "table"
     output_url = f"{tables}_{number}" if to_table else str(box.folder / f"output{number}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import cached_property
@@ -85,11 +86,15 @@ class Sandbox(Capture):
     def topic_in_thirds(self) -> Arrivals:
         return self.topic(equal_spans(self.deliveries(), 3))
 
-    def from_text_files(self, lines: DataFrame) -> DataFrame:
-        """Write the `payload` of `lines` to text files, and open those as a job's input."""
+    def text_files(self, lines: DataFrame) -> str:
+        """Write the `payload` of `lines` to text files, and return a glob for them."""
         folder = self.folder / "input"
         lines.select("payload").write.text(str(folder))
-        return read_lines(self.spark, f"{folder.literal}/*.txt")
+        return f"{folder.literal}/*.txt"
+
+    def from_text_files(self, lines: DataFrame) -> DataFrame:
+        """Open such files as a job's input."""
+        return read_lines(self.spark, self.text_files(lines))
 
     def upload_folder(self) -> Location:
         """The recorded uploads as real files, with their own names, endings and compression."""
@@ -120,14 +125,18 @@ class Sandbox(Capture):
         write_named_files(listing, lines, folders.folder)
         return folders
 
-    @cached_property
-    def _database(self) -> str:
-        name = self.folder.name
+    def new_database(self) -> str:
+        """An empty database over the tables' folder: the catalog as a new session finds it."""
+        name = f"reviewdock_{uuid.uuid4().hex}"
         location = literal(str(self.folder / "tables"))
         self.spark.sql(f"CREATE DATABASE {name} LOCATION {location}")
         atexit.register(_drop_database, self.spark, name)
         return name
 
+    @cached_property
+    def _database(self) -> str:
+        return self.new_database()
+
 
 def _drop_database(spark: SparkSession, name: str) -> None:
     if spark.sparkContext._jsc is not None:

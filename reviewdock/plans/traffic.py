@@ -3,11 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reviewdock.functions.sentiment import POSITIVE, Sentiment
+from reviewdock.jobs.ingest import Ingest
 from reviewdock.plans.sandbox import CLOCK, Sandbox
 from reviewdock.plans.shared_sql import CLOCK_SQL
 from reviewdock.sources import generator
 from reviewdock.sources.capture import Capture
+from reviewdock.sources.subscription import read_subscription
+from reviewdock.streaming.runner import CONTINUOUSLY
+
+_MESSAGE = (
+    "message_id BIGINT, region_name STRING, event_time TIMESTAMP, payload STRING, "
+    "delivery_time TIMESTAMP"
+)
 
 _PAYLOAD_SQL = """'{"url":"https://load.example/page","page_score":'
     || ('0x' || md5('42:' || message_id)[:8])::BIGINT % 11 || '}' AS payload"""
@@ -25,26 +35,27 @@ GENERATED_MESSAGES_SQL = f"""
 
 def generate_stream(spark: SparkSession, capture: str, seconds: int = 5) -> DataFrame:
     """Send that volume to one topic within `seconds`, from one sender per registered region."""
-    box = Sandbox(spark, capture)
-    content = "message_id BIGINT, region_name STRING, event_time TIMESTAMP, payload STRING"
+    return _send(Sandbox(spark, capture), seconds).drop("delivery_time")
+
+
+def _send(box: Sandbox, seconds: int) -> DataFrame:
+    """Feed the sandbox's topic in real time, and return what it then holds."""
     registered = box.publishers().select("region_name").dropna().distinct()
     regions = sorted(name for (name,) in registered.collect())
     volume = box.deliveries().count()
     if not regions or not volume:
-        return spark.createDataFrame([], content)
+        return box.spark.createDataFrame([], _MESSAGE)
 
-    topic = box.folder / "topic"
-    per_second = -(-volume // (seconds * len(regions)))
     generator.feed_topic(
-        spark,
-        topic,
-        box.checkpoint,
+        box.spark,
+        box.folder / "topic",
+        box.folder / "sent",
         regions=regions,
-        per_second=per_second,
+        per_second=-(-volume // (seconds * len(regions))),
         seconds=seconds,
         start=CLOCK,
     )
-    return spark.read.schema(content).parquet(str(topic))
+    return box.spark.read.schema(_MESSAGE).parquet(str(box.folder / "topic"))
 
 
 GENERATED_TOPIC_SQL = f"""
@@ -55,3 +66,43 @@ GENERATED_TOPIC_SQL = f"""
     SELECT message_id, regions[message_id % r + 1] AS region_name,
            {CLOCK_SQL} + to_seconds(message_id // (r * q)) AS event_time, {_PAYLOAD_SQL}
     FROM (SELECT *, unnest(range(5 * r * q)) AS message_id FROM senders)"""
+
+
+def ingest_generated_load(spark: SparkSession, capture: str, seconds: int = 5) -> DataFrame:
+    """A load test: start the job on an empty topic, send into it meanwhile, and account for it all.
+
+    Per region and scheduled second, it counts the messages `sent` and those `stored`, with their
+    labels and scores. `max_delay_ms` is the longest real time from emitting one to labelling it.
+    """
+    box = Sandbox(spark, capture)
+    topic, reviews = box.folder / "topic", box.table(keep=["message_id"])
+    topic.make_folder()
+    job = Ingest(reviews, function=Sentiment(clock_per_row=True), rejects=box.rejects)
+    query = job.start(read_subscription(spark, str(topic)), box.checkpoint, CONTINUOUSLY)
+    try:
+        sent = _send(box, seconds)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    # The sender's clock may be slightly ahead of the executor's.
+    delay = F.greatest(F.unix_millis("processing_time") - F.unix_millis("delivery_time"), F.lit(0))
+    return (
+        sent.join(reviews.read().dropDuplicates(["message_id"]), "message_id", "left")
+        .groupBy("region_name", "event_time")
+        .agg(
+            F.count("*").alias("sent"),
+            F.count("page_score").alias("stored"),
+            F.count_if(F.col("sentiment") == POSITIVE).alias("positive_reviews"),
+            F.sum("page_score").alias("score_sum"),
+            F.max(delay).alias("max_delay_ms"),
+        )
+    )
+
+
+# All columns but the delay, which depends on the machine.
+GENERATED_LOAD_SQL = f"""
+    SELECT region_name, event_time, count(*) AS sent, count(*) AS stored,
+           count(*) FILTER (score > 5) AS positive_reviews, sum(score)::BIGINT AS score_sum
+    FROM (SELECT *, (payload ->> 'page_score')::INT AS score FROM ({GENERATED_TOPIC_SQL}))
+    GROUP BY region_name, event_time"""

@@ -81,7 +81,7 @@ def ingest_new_files(
     box = Sandbox(spark, capture)
     uploads = Arrivals(spark, box.folder / "uploads")
     runs_missed = sum(((F.col("uploaded_at") >= time).cast("int") for time in schedule), F.lit(0))
-    # Files are named by their ids, so that a row can be traced to its upload without a join.
+    # Files are named by their ids, so none is hidden and a row can be traced without a join.
     extension = F.regexp_extract("file_path", r"\.(gz|bz2)\z", 0)
     path = F.format_string("wave=%d/%d.json%s", runs_missed + 1, "file_id", extension)
     listing = box.uploads().withColumn("file_path", path)
@@ -92,7 +92,8 @@ def ingest_new_files(
     file_id = F.expr("bigint(substring_index(substring_index(source_file, '/', -1), '.', 1))")
     for run_no in range(1, len(schedule) + 3):
         uploads.release(run_no)
-        load_new_files(spark, folder, job, box.checkpoint, run_no=F.lit(run_no), file_id=file_id)
+        metadata = {"run_no": F.lit(run_no), "file_id": file_id}
+        load_new_files(spark, folder, job, box.checkpoint, read_hidden_names=False, **metadata)
     return reviews.read().withColumn("run_no", F.col("run_no").cast("int")).drop("processing_time")
 
 

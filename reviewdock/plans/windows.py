@@ -81,22 +81,23 @@ def allowed_lateness(
 
     topic = box.topic(period_number("delivery_time", batch_span), "message_id", "event_time")
     stream = topic.subscription().select("message_id", "event_time")
+    newest = F.col("event_time")
     topic.feed(
-        start_loads(stream, keep_unexpired, box.checkpoint, CONTINUOUSLY, derive_watermark=True)
+        start_loads(stream, keep_unexpired, box.checkpoint, CONTINUOUSLY, watermark_from=newest)
     )
     dropped = sum(figures["expired"] for figures in Journal(spark, box.checkpoint).history())
     log.warning("%d deliveries were dropped as late", dropped)
     return kept.read().distinct()
 
 
-def _with_cutoff_sql(deliveries: str, batch_span: str) -> str:
-    """`deliveries` with their batch's cutoff: the newest event of earlier batches less a minute."""
+def _with_cutoff_sql(deliveries: str, batch_span: str, time: str = "event_time") -> str:
+    """`deliveries` with their batch's cutoff: the newest time of earlier batches less a minute."""
     batch = f"time_bucket(INTERVAL {batch_span}, delivery_time) AS batch"
     return f"""(SELECT *, {batch} FROM {deliveries}) JOIN (
         SELECT batch, max(newest) OVER (
                    ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
                ) - INTERVAL 1 MINUTE AS cutoff
-        FROM (SELECT {batch}, max(event_time) AS newest FROM {DELIVERIES_SQL} GROUP BY batch)
+        FROM (SELECT {batch}, max({time}) AS newest FROM {deliveries} GROUP BY batch)
     ) USING (batch)"""
 
 
@@ -109,18 +110,26 @@ KEPT_MESSAGES_SQL = f"""
 def ingest_stream_without_watermark(
     spark: SparkSession, capture: str, batch_span: timedelta = HOUR
 ) -> DataFrame:
-    """The whole route to window folders for a source that, like Kafka, has no watermark."""
+    """The whole route to window folders for a source that, like Kafka, has no watermark.
+
+    Returns every valid delivery: from its window's folder or, if it `is_expired`, from the side
+    output that such a job always keeps.
+    """
     box = Sandbox(spark, capture)
-    folders, topic = box.window_folders(), box.topic(period_number("delivery_time", batch_span))
-    stream = topic.subscription().drop("source_watermark")
-    topic.feed(box.labelling_job(folders).start(stream, box.checkpoint, CONTINUOUSLY))
-    return folders.read(REVIEW_LINE)
+    folders = box.window_folders(expired=box.table("expired"))
+    topic = box.topic(period_number("delivery_time", batch_span))
+    job = box.labelling_job(folders)
+    topic.feed(job.start(topic.subscription(), box.checkpoint, CONTINUOUSLY, derive_watermark=True))
+
+    written = folders.read(REVIEW_LINE)
+    expired = folders.windows.assign(folders.expired.read()).to(written.schema)
+    return written.withColumn("is_expired", F.lit(False)).union(expired.select("*", F.lit(True)))
 
 
 WINDOWED_BY_NEWEST_EVENT_SQL = f"""
-    SELECT window_start, url, page_score, sentiment, {CLOCK_SQL} AS processing_time
-    FROM {_with_cutoff_sql(VALID_DELIVERIES_SQL, "1 HOUR")}
-    WHERE cutoff IS NULL OR window_start + INTERVAL 1 MINUTE > cutoff"""
+    SELECT window_start, url, page_score, sentiment, {CLOCK_SQL} AS processing_time,
+           coalesce(window_start + INTERVAL 1 MINUTE <= cutoff, false) AS is_expired
+    FROM {_with_cutoff_sql(VALID_DELIVERIES_SQL, "1 HOUR", "least(event_time, delivery_time)")}"""
 
 
 def discarding_panes(
@@ -133,7 +142,7 @@ def discarding_panes(
 
     rows = folders.read("delivery_time TIMESTAMP, source_watermark TIMESTAMP")
     is_late = Windows(time_column="window_start").is_late(rows)
-    panes = rows.groupBy("window_start", pane_of("_metadata.file_name").alias("pane")).agg(
+    panes = rows.groupBy("window_start", pane_of("_metadata.file_path").alias("pane")).agg(
         floor_time(F.min("delivery_time"), batch_span).alias("batch_start"),
         F.count("*").alias("reviews"),
         F.count_if(is_late).alias("late_reviews"),

@@ -1,65 +1,23 @@
-"""Session settings that hold for one read, write or stream, and are put back afterwards."""
+"""Session settings that speed these jobs up. No job changes a setting, or needs one to be right."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
-
 from pyspark.sql import SparkSession
 
 
-def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have the session's readers and streams list files with one task per core during this block.
-
-    Spark's default is one task per path, which for thousands of small files takes longer than
-    reading them.
-    """
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return _unless_set(spark, setting, str(spark.sparkContext.defaultParallelism))
-
-
-def all_cores_write(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep a small shuffle spread over the cores rather than merged into one task.
-
-    This suits a write to many folders, whose cost is the number of files and not their size.
-    """
-    return _unless_set(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1kb")
-
-
-def comparable_times(spark: SparkSession) -> AbstractContextManager[None]:
-    """Write times to Parquet as 64-bit integers rather than in Spark's default legacy form.
-
-    That is faster, and only then can a filter on time skip files by their statistics.
-    """
-    return _unless_set(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-
-
-def state_stores(spark: SparkSession, count: int | None) -> AbstractContextManager[None]:
-    """Give a stream started in this block `count` state stores, not one per shuffle partition.
-
-    Each store writes files for every micro-batch, however little it holds.
-    """
-    if count is None:
-        return nullcontext()
-    return _set(spark, "spark.sql.shuffle.partitions", str(count))
-
-
-def _unless_set(spark: SparkSession, setting: str, value: str) -> AbstractContextManager[None]:
-    return _set(spark, setting, value) if spark.conf.get(setting, None) is None else nullcontext()
-
-
-@contextmanager
-def _set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(setting, None)
-    if before == value:
-        # Another thread may have set it, and it is for that one to put back.
-        yield
-        return
-    spark.conf.set(setting, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, before)
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the settings that are not set yet. A session's owner calls this once, at its start."""
+    settings = {
+        # With Spark's one task per path, listing small files takes longer than reading them.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            spark.sparkContext.defaultParallelism
+        ),
+        # A write to many windows costs by the file, so even a small shuffle should use all cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16kb",
+        # Unlike Spark's legacy form of times, this lets filters skip files by their statistics.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    }
+    for setting, value in settings.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark

@@ -8,23 +8,57 @@ from pyspark.sql import functions as F
 from reviewdock.functions.sql_text import identifier
 from reviewdock.sinks.load import Load
 from reviewdock.sinks.table import Table
+from reviewdock.storage import Location
+
+_SHELVES = 4096
 
 
 class DistinctMessages(Table):
     """Keeps the first delivery of each `message_id`, with its id and times.
 
-    The table itself is the memory of what was seen, since stream state would have to either forget
-    ids or grow for ever. A batch reads only the id column, and only of the files whose range of ids
-    overlaps its own, which are few where ids roughly follow time. Use one writer per table.
+    Stream state would have to either forget ids or grow for ever, so the stored ids are kept in the
+    table's subfolder `_message_ids`. Each range of ids has its place on one of 4,096 shelves there,
+    and a batch lists and reads only the shelves of its own ids: a late one adds one shelf, whatever
+    lies between. Use one writer per table.
     """
 
-    def __init__(self, spark: SparkSession, name: str) -> None:
+    def __init__(self, spark: SparkSession, name: str, ids_per_range: int = 1 << 22) -> None:
         super().__init__(spark, name, keep=("message_id", "event_time", "delivery_time"))
+        self._shelf = F.expr(f"pmod(xxhash64(message_id DIV {ids_per_range}), {_SHELVES}) AS shelf")
 
     def write(self, rows: DataFrame, load: Load) -> None:
+        self.create(rows.schema)
+        # Staging first finishes an interrupted load, whose ids must be known by now.
+        stage = load.stage_in(self.folder)
+        ids = rows.select("message_id")
+        if self._shelves.exists():
+            seen = self.stored_ids_near(ids)
+        else:
+            seen = self.read().select("message_id")
+            ids = ids.union(seen)
+
         whole_row = F.struct(*map(identifier, rows.columns))
         first = rows.groupBy("message_id").agg(F.min_by(whole_row, "delivery_time").alias("row"))
-        lowest, highest = rows.agg(F.min("message_id"), F.max("message_id")).first()
-        self.create(rows.schema)
-        seen = self.read().where(F.col("message_id").between(lowest, highest)).select("message_id")
         super().write(first.join(seen, "message_id", "left_anti").select("row.*"), load)
+
+        def shelve() -> None:
+            shelved = ids.distinct().select("message_id", self._shelf).hint("rebalance", "shelf")
+            shelved.write.partitionBy("shelf").parquet(str(stage))
+            part = load.part_name()
+            load.publish((new, self._shelves / new.name / part) for new in stage.glob("shelf=*"))
+
+        load.add(shelve)
+
+    def write_carrying(self, rows: DataFrame, load: Load) -> None:
+        """Rows are merged on their way here, so none can be carried along."""
+
+    def stored_ids_near(self, ids: DataFrame) -> DataFrame:
+        """The stored ids on the shelves where these `message_id`s belong."""
+        wanted = {f"shelf={shelf}" for (shelf,) in ids.select(self._shelf).distinct().collect()}
+        shelves = [shelf.literal for shelf in self._shelves.glob("*") if shelf.name in wanted]
+        reader = ids.sparkSession.read.schema("message_id BIGINT")
+        return reader.parquet(*shelves, recursiveFileLookup=True)
+
+    @property
+    def _shelves(self) -> Location:
+        return self.folder / "_message_ids"

@@ -8,11 +8,15 @@ log2(n) + 1 parts, and no row has been rewritten more often than that. Reading c
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reviewdock.functions.sql_text import identifier
+from reviewdock.functions.times import HOUR
 from reviewdock.sinks.load import Load
 from reviewdock.storage import DATA_FILES, Location, OwnFolder
 
@@ -33,6 +37,7 @@ class KeyedTable:
         combine: Callable[[DataFrame], DataFrame],
         *,
         single_part: bool = False,
+        keep_outdated: timedelta = HOUR,
     ) -> None:
         """
         Args:
@@ -41,13 +46,15 @@ class KeyedTable:
             combine: Reduces rows to one per key, keeping their columns. It must not matter in which
                 order or groups it gets them, as with a sum or a maximum.
             single_part: Rewrite the table with every merge, which suits one of bounded size.
+            keep_outdated: How long a part stays for its readers once a later one has taken it in.
         """
         self.spark = spark
         self.folder = Location(spark, folder)
         self.combine = combine
         self.single_part = single_part
+        self.keep_outdated = keep_outdated
         self._schema: StructType | None = None
-        self._written: list[OwnFolder] = []
+        self._written: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
         return bool(self._parts())
@@ -55,7 +62,8 @@ class KeyedTable:
     def merge(self, rows: DataFrame, load: Load) -> None:
         """As part of `load`, update the keys of `rows` that are known and insert the others."""
         parts = self._parts()
-        self._remove_superseded(parts)
+        self._clear_outdated(parts, load)
+        parts = _live(parts)
         first = last = parts[-1].last + 1 if parts else 0
         taken = []
         while parts and (self.single_part or parts[-1].last - parts[-1].first <= last - first):
@@ -65,35 +73,50 @@ class KeyedTable:
         merged = self.combine(rows.unionByName(self._read(taken)) if taken else rows)
         self._schema = merged.schema
         part = OwnFolder(self.folder, f"{first:010d}-{last:010d}-")
-        load.add_folder(part.location, merged.write.parquet)
-        load.afterwards(lambda: self._written.append(part))
+        self._written[part.location.name] = part
+        stage = load.stage_in(self.folder)
+        load.add(lambda: merged.write.parquet(str(stage)))
+        load.publish([(stage, part.location)])
 
     def read(self) -> DataFrame:
-        """The table as of the last finished merge."""
-        parts = self._parts()
+        """The table as of the last finished merge. It stays readable for `keep_outdated`."""
+        parts = _live(self._parts())
         if not parts:
             raise FileNotFoundError(f"nothing has been merged into {self.folder}")
         return self._read(parts) if len(parts) == 1 else self.combine(self._read(parts))
 
+    def parts_in_sql(self) -> str:
+        """The current parts, not yet combined, as a relation for a view's `FROM` clause."""
+        names = ",".join(part.folder.name for part in _live(self._parts()))
+        return f"parquet.{identifier(f'{self.folder.literal}/{{{names}}}')}"
+
     def _read(self, parts: list[_Part]) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
         return reader.parquet(*(part.folder.literal for part in parts))
 
     def _parts(self) -> list[_Part]:
-        """The parts that no later one has taken in, oldest first."""
+        """All parts, oldest first."""
         found = [
             _Part(*map(int, folder.name.split("-")[:2]), folder)
             for folder in self.folder.glob(DATA_FILES)
         ]
-        live: list[_Part] = []
-        for part in sorted(found, key=lambda part: part.last, reverse=True):
-            if not live or part.last < live[0].first:
-                live.insert(0, part)
-        return live
-
-    def _remove_superseded(self, live: list[_Part]) -> None:
-        """Clear this run's own outdated parts, one merge late so that readers can finish."""
-        names = {part.folder.name for part in live}
-        for part in [part for part in self._written if part.location.name not in names]:
-            part.remove()
-            self._written.remove(part)
+        return sorted(found, key=lambda part: part.last)
+
+    def _clear_outdated(self, parts: list[_Part], load: Load) -> None:
+        """Remove this run's parts that no reader needs any more, and retire earlier runs'."""
+        then = datetime.now(timezone.utc) - self.keep_outdated
+        old = list(takewhile(lambda part: part.folder.modified_at() <= then, parts))
+        for part in set(old) - set(_live(old)):
+            if part.folder.name in self._written:
+                self._written.pop(part.folder.name).remove()
+            else:
+                load.retire([part.folder])
+
+
+def _live(parts: list[_Part]) -> list[_Part]:
+    """The parts that no later one has taken in, oldest first."""
+    live: list[_Part] = []
+    for part in reversed(parts):
+        if not live or part.last < live[0].first:
+            live.insert(0, part)
+    return live

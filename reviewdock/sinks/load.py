@@ -1,9 +1,9 @@
 """Write first, publish afterwards: how one batch of rows reaches all of its outputs or none.
 
-Spark writes each output to a hidden folder of its own. Once all have succeeded, the renames that
-publish them are noted in a journal and then carried out. A crash before the note leaves nothing
-visible; after it, the next load with that journal finishes the renames. Files that a load replaces
-are moved into `_retired` folders, never deleted.
+Spark writes and commits each output to a hidden folder of its own. Once all have succeeded, the
+renames that publish those folders, one per table or window, are noted in a journal and then carried
+out. A crash before the note leaves nothing visible; after it, the next load with that journal
+finishes the renames. What a load replaces is moved into `_retired` folders, never deleted.
 
 Separate staging also lets several jobs append to one folder at once, where Spark's own appends
 would share, and clear, one `_temporary` folder.
@@ -23,7 +23,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from reviewdock.concurrency import run_together
-from reviewdock.settings import comparable_times
 from reviewdock.storage import Location, OwnFolder, compute, materialise, root_of, shared_folder
 
 log = logging.getLogger(__name__)
@@ -48,7 +47,7 @@ class Journal:
             log.warning("Finishing the interrupted load %s", note)
             for step in ("publish", "retire"):
                 _move_all([(self._locate(old), self._locate(new)) for old, new in entry[step]])
-            note.move_to(self._done / note.name)
+            _move(note, self._done / note.name)
 
     def figures(self, name: str) -> dict[str, Any] | None:
         """What the named load measured; None if no such load has finished."""
@@ -67,7 +66,7 @@ class Journal:
         note.write_text(json.dumps(entry, default=str))
         _move_all(publish)
         _move_all(retire)
-        note.move_to(self._done / note.name)
+        _move(note, self._done / note.name)
 
     def _locate(self, uri: str) -> Location:
         """A load may span file systems. Each is opened once, however many files it has."""
@@ -78,20 +77,22 @@ class Load:
     """Collects the outputs of one batch, and writes and publishes them when its block ends.
 
     Attributes:
-        name: Sorts in the order of loading, and is part of the names of window files.
+        name: Sorts in the order of loading.
+        is_micro_batch: The load is part of a stream, whose source limits its size.
         figures: What `measure` found, once the block has ended.
     """
 
     def __init__(
-        self, spark: SparkSession, journal: Journal | None = None, name: str | None = None
+        self, spark: SparkSession, journal: Journal | None = None, batch_name: str | None = None
     ) -> None:
-        """Without a `journal`, the load uses the one in the first folder that it adds to."""
+        """Without a `journal`, the load uses the one in the first folder that it stages in."""
         now = datetime.now(timezone.utc)
-        self.name = name or f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        self.name = batch_name or f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        self.is_micro_batch = batch_name is not None
         self.figures: dict[str, Any] = {}
         self._spark = spark
         self._journal = journal
-        self._jobs: list[Callable[[], None]] = []
+        self._jobs: list[Callable[[], object]] = []
         self._publish: list[Move] = []
         self._retire: list[Move] = []
         self._afterwards: list[Callable[[], None]] = []
@@ -111,75 +112,58 @@ class Load:
             for stage in self._stages:
                 stage.remove()
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` now, once for all outputs. Blocks lost with an executor are recomputed."""
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` now, once for all outputs. Only a micro-batch is kept on the executors."""
+        if not self.is_micro_batch:
+            return self.pin(rows)
         if not rows.is_cached:
             self._cached.insert(0, rows.persist())
             compute(rows.select())
         return rows
 
     def pin(self, rows: DataFrame) -> DataFrame:
-        """Like `cache`, but on shared storage: for rows that a second computation might change."""
+        """Keep `rows` on shared storage, so that they are never computed a second time."""
         self._stages.append(OwnFolder(shared_folder(self._spark), "reviewdock_"))
         return materialise(rows, self._stages[-1].location)
 
-    def add_files(
-        self,
-        folder: Location,
-        write: Callable[[str], None],
-        written: str = "part-*",
-        place: Callable[[Location], str] = lambda file: file.name,
-    ) -> None:
-        """Add files to `folder`.
-
-        Args:
-            folder: Where they go.
-            write: Writes them below the path that it is given.
-            written: A glob for the data files below that path.
-            place: Gives a written file its final path, relative to `folder`.
-        """
-        stage = self._stage_in(folder)
-
-        def job() -> None:
-            write(str(stage))
-            self._publish.extend([(file, folder / place(file)) for file in stage.glob(written)])
-
-        self._jobs.append(job)
-
-    def add_folder(self, target: Location, write: Callable[[str], None]) -> None:
-        """Create the folder `target`, which appears with all of its files at once."""
-        stage = self._stage_in(target.parent)
-        self._jobs.append(lambda: write(str(stage)))
-        self._publish.append((stage, target))
-
-    def add_unstaged(self, write: Callable[[], None]) -> None:
-        """Write to a destination that commits by itself. A replayed load may write there again."""
+    def stage_in(self, folder: Location) -> Location:
+        """A new hidden folder in `folder`, for an output to be written to and published from."""
+        if (folder / "_spark_metadata").exists():
+            raise ValueError(f"{folder} belongs to a file stream; readers would miss added files")
+        if self._journal is None:
+            self._journal = Journal(self._spark, folder)
+            self._journal.recover()
+        self._stages.append(OwnFolder(folder, "_staged-"))
+        return self._stages[-1].location
+
+    def part_name(self) -> str:
+        """A name for a published folder, which no other job uses."""
+        return f"{self.name}_{uuid.uuid4().hex[:12]}"
+
+    def add(self, write: Callable[[], object]) -> None:
+        """Have `write` run when the block ends, side by side with the others."""
         self._jobs.append(write)
 
-    def retire(self, files: Iterable[Location]) -> None:
-        """Take files out of readers' sight, once all new files are in place."""
-        self._retire.extend((file, file.parent / "_retired" / file.name) for file in files)
+    def publish(self, moves: Iterable[Move]) -> None:
+        """Rename what was staged into readers' sight, once all writes have succeeded."""
+        self._publish.extend(list(moves))
+
+    def retire(self, parts: Iterable[Location]) -> None:
+        """Take files or folders out of readers' sight, once all new ones are in place."""
+        self._retire.extend((part, _retired(part)) for part in parts)
 
     def measure(self, rows: DataFrame, **aggregates: Column) -> None:
         """Aggregate `rows` alongside the writes, for the log and the journal."""
         figures = rows.agg(*(value.alias(name) for name, value in aggregates.items()))
-        self._jobs.append(lambda: self.figures.update(figures.collect()[0].asDict()))
+        self.add(lambda: self.figures.update(figures.collect()[0].asDict()))
 
     def afterwards(self, action: Callable[[], None]) -> None:
         self._afterwards.append(action)
 
-    def _stage_in(self, folder: Location) -> Location:
-        if (folder / "_spark_metadata").exists():
-            raise ValueError(f"{folder} belongs to a file stream; readers would miss added files")
-        if self._journal is None:
-            self._journal = Journal(self._spark, folder)
-            self._journal.recover()
-        self._stages.append(OwnFolder(folder, "_staged-"))
-        return self._stages[-1].location
-
     def _commit(self) -> None:
-        with comparable_times(self._spark):
-            run_together(self._spark, self._jobs)
+        run_together(self._spark, self._jobs)
+        if lost := [source for source, _ in self._publish if not source.exists()]:
+            raise FileNotFoundError(f"staged output is missing: {lost}")
         if self._journal is not None:
             # Should publishing stop halfway, recovery needs the staged files: they must stay.
             stages, self._stages = self._stages, []
@@ -190,9 +174,22 @@ class Load:
         log.info("Load %s finished: %s", self.name, self.figures)
 
 
+def _retired(part: Location) -> Location:
+    return part.parent / "_retired" / part.name
+
+
+def _move(source: Location, target: Location) -> None:
+    """A rename that may be repeated: a missing source is in order only if it has arrived."""
+    try:
+        source.move_to(target)
+    except FileNotFoundError:
+        if not (target.exists() or _retired(target).exists()):
+            raise
+
+
 def _move_all(moves: list[Move]) -> None:
     folders = {str(target.parent): target.parent for _, target in moves}
     with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
         each = pool.map if len(moves) > _RENAMES_AT_ONCE else map
         list(each(Location.make_folder, folders.values()))
-        list(each(lambda move: move[0].move_to(move[1]), moves))
+        list(each(lambda move: _move(*move), moves))

@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import takewhile
+from collections.abc import Iterator, Sequence
+from itertools import batched, takewhile
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
-from reviewdock.functions.sql_text import identifier
-from reviewdock.settings import few_listing_tasks
+from reviewdock.functions.sql_text import identifier, literal
+from reviewdock.schema import RecordSchema
+from reviewdock.sinks.carried_rows import CARRIED
 from reviewdock.sinks.load import Journal, Load
-from reviewdock.storage import DATA_FILES, Location
+from reviewdock.storage import DATA_FILES, Location, materialise, plain_path
 
 # The headings under which a table's description shows partitions or buckets.
 _LAYOUTS = {"# Partition Information", "# Partitioning", "Num Buckets"}
 
+# Jobs that replace files take this many in one load, which bounds its list and its journal note.
+_FILES_PER_LOAD = 10_000
+
 
 class _Description(NamedTuple):
     columns: dict[str, str]
     folder: Location | None
+    has_subfolders: bool
 
 
 class TableMismatch(ValueError):
@@ -30,21 +38,34 @@ class TableMismatch(ValueError):
 class Table:
     """A table sink. It never truncates, merges or deduplicates, and widens integers to 64 bits.
 
-    A plain Parquet table, which is what gets created, takes each load exactly once. Any other
-    table, such as a partitioned or transactional one, is appended to through its own writer, at
-    least once.
+    A plain Parquet table takes each load exactly once. One that is created here takes it as a
+    subfolder, in one rename however many files it has. Any other table, such as a partitioned or
+    transactional one, is appended to through its own writer, at least once.
+
+    Spark's default catalog forgets its tables when the session ends. The files that such a table
+    left in its database's folder are checked and entered again, so no metastore is needed.
     """
 
-    def __init__(self, spark: SparkSession, name: str, keep: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        keep: Sequence[str] = (),
+        *,
+        location: Location | None = None,
+    ) -> None:
         """
         Args:
             spark: The session whose catalog holds the table.
             name: `table`, `database.table`, `catalog.database.table` or `catalog:database.table`.
             keep: Metadata columns, such as `message_id`, to store ahead of a record's fields.
+            location: Where to create the table, if not in its database's folder.
         """
         self.spark = spark
-        self.name = ".".join(map(identifier, name.replace(":", ".", 1).split(".")))
+        *self._database, self._short_name = name.replace(":", ".", 1).split(".")
+        self.name = ".".join(map(identifier, [*self._database, self._short_name]))
         self.metadata = tuple(keep)
+        self._location = location
         self._description: _Description | None = None
 
     def create(self, schema: StructType) -> None:
@@ -53,29 +74,67 @@ class Table:
         Raises:
             TableMismatch: It has other columns or types. Their order does not matter.
         """
-        columns = {field.name: _column_type(field.dataType) for field in schema}
-        if self._description is None:
-            ddl = _as_ddl(columns)
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl}) USING parquet")
-        existing = self._describe().columns
+        columns = _columns_of(schema)
+        existing = self._describe(if_new=columns).columns
         if existing != columns:
             raise TableMismatch(f"{self.name} has the columns {existing}, not {columns}")
 
+    def widen(self, schema: RecordSchema) -> None:
+        """Add the fields of `schema` that the table lacks. Earlier rows read null there.
+
+        No file is rewritten. Restart the jobs that write to the table with the new schema.
+
+        Raises:
+            TableMismatch: A column would be dropped or retyped, or a new field is required.
+        """
+        fields = _columns_of(StructType(schema.fields))
+        existing = self._describe().columns
+        added = {name: kind for name, kind in fields.items() if name not in existing}
+        stored_fields = existing.keys() - self.metadata
+        lost = [name for name in stored_fields if fields.get(name) != existing[name]]
+        if unreadable := sorted([*lost, *(added.keys() & schema.required)]):
+            raise TableMismatch(f"earlier rows of {self.name} would not fit in {unreadable}")
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_as_ddl(added)})")
+            self._description = None
+
     def write(self, rows: DataFrame, load: Load) -> None:
         """Append `rows` as part of `load`, creating the table if need be."""
         self.create(rows.schema)
-        existing, folder = self._describe()
-        in_order = rows.selectExpr(
-            [f"CAST({identifier(name)} AS {kind})" for name, kind in existing.items()]
-        )
-        if folder is None:
-            load.add_unstaged(lambda: in_order.write.insertInto(self.name))
+        in_order = rows.selectExpr(self._casts())
+        if self._describe().folder is None:
+            load.add(lambda: in_order.write.insertInto(self.name))
         else:
-            load.add_files(folder, in_order.write.parquet)
+            stage = load.stage_in(self.folder)
+
+            def write() -> None:
+                in_order.write.parquet(str(stage))
+                self._publish(stage, load)
+
+            load.add(write)
         # A refresh lists the whole table, which a stream must not do for every micro-batch.
-        if rows.sparkSession is self.spark:
+        if not load.is_micro_batch:
             load.afterwards(self._refresh)
 
+    def write_carrying(self, rows: DataFrame, load: Load) -> DataFrame | None:
+        """See `Sink`. A carried row takes the place of a text column, so the table needs one."""
+        self.create(rows.drop(CARRIED).schema)
+        columns, folder, _ = self._describe()
+        seat = next((name for name, kind in columns.items() if kind == "string"), None)
+        if folder is None or seat is None:
+            return None
+        stage = load.stage_in(folder)
+        stored, carried = stage / f"{CARRIED}=false", stage / f"{CARRIED}=true"
+        seated = rows.selectExpr(*self._casts(), CARRIED).withColumns(
+            {seat: F.coalesce(CARRIED, identifier(seat)), CARRIED: F.isnotnull(CARRIED)}
+        )
+        seated.write.partitionBy(CARRIED).parquet(str(stage))
+        if stored.exists():
+            self._publish(stored, load)
+        load.afterwards(self._refresh)
+        carried.make_folder()
+        return rows.sparkSession.read.schema(_as_ddl({seat: "string"})).parquet(carried.literal)
+
     def append(self, rows: DataFrame) -> None:
         """Append `rows` as a load of their own."""
         with Load(self.spark) as load:
@@ -83,6 +142,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now, with what other jobs have added since it was last read."""
+        self._describe()
         self._refresh()
         return self.spark.table(self.name)
 
@@ -100,35 +160,95 @@ class Table:
         journal.recover()
         return journal
 
-    def files(self) -> list[Location]:
+    def parts(self) -> list[Location]:
+        """The subfolder of each load, and any files beside them."""
         return self.folder.glob(DATA_FILES)
 
-    def read_files(self, files: Sequence[Location]) -> DataFrame:
-        """The rows of just these files, whatever is appended meanwhile."""
+    def files_with(self, which: Column) -> Iterator[list[Location]]:
+        """The files that hold a row for which `which` is true, a load's worth at a time.
+
+        Finding them skips most other files by their Parquet statistics.
+        """
+        holders = self.read().where(which).select("_metadata.file_path").distinct()
+        return self.in_loads(holders.select(plain_path("file_path")))
+
+    def in_loads(self, paths: DataFrame) -> Iterator[list[Location]]:
+        """A column of paths in the table's folder, a load's worth at a time."""
+        for some in batched(materialise(paths.toDF("path")).toLocalIterator(), _FILES_PER_LOAD):
+            yield [self.folder.at(path) for (path,) in some]
+
+    def read_parts(self, parts: Sequence[Location]) -> DataFrame:
+        """The rows of just these files or subfolders, whatever is appended meanwhile."""
         reader = self.spark.read.schema(_as_ddl(self._describe().columns))
-        with few_listing_tasks(self.spark):
-            return reader.parquet(*(file.literal for file in files))
+        return reader.parquet(*(part.literal for part in parts), recursiveFileLookup=True)
 
-    def retire(self, files: Sequence[Location], load: Load) -> None:
-        """Take the rows of these files out of the table as part of `load`."""
-        load.retire(files)
+    def retire(self, parts: Sequence[Location], load: Load) -> None:
+        """Take the rows of these files or subfolders out of the table as part of `load`."""
+        load.retire(parts)
         load.afterwards(self._refresh)
 
-    def _describe(self) -> _Description:
+    def _publish(self, staged: Location, load: Load) -> None:
+        if self._describe().has_subfolders:
+            # With such a name, a reader of the bare folder finds the rows too.
+            load.publish([(staged, self.folder / f"load_id={load.part_name()}")])
+        else:
+            load.publish((file, self.folder / file.name) for file in staged.glob(DATA_FILES))
+
+    def _casts(self) -> list[str]:
+        return [
+            f"CAST({identifier(name)} AS {kind}) AS {identifier(name)}"
+            for name, kind in self._describe().columns.items()
+        ]
+
+    def _describe(self, if_new: dict[str, str] | None = None) -> _Description:
         if self._description is None:
+            if not self.spark.catalog.tableExists(self.name):
+                self._enter(if_new)
             lines = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
             pairs = [(line.col_name, line.data_type) for line in lines]
             columns, facts = dict(takewhile(lambda pair: pair[1], pairs)), dict(pairs)
             is_parquet = facts.get("Provider", "").lower() == "parquet"
             is_plain = is_parquet and _LAYOUTS.isdisjoint(facts)
             folder = Location(self.spark, facts["Location"]) if is_plain else None
-            self._description = _Description(columns, folder)
+            options = facts.get("Storage Properties", "").lower()
+            self._description = _Description(columns, folder, "recursivefilelookup=true" in options)
         return self._description
 
+    def _enter(self, if_new: dict[str, str] | None) -> None:
+        """Enter the table in the catalog as an earlier session left it, or else with `if_new`."""
+        folder = self._location or self._default_folder()
+        is_left_over = folder is not None and folder.holds("*")
+        columns = (self._stored_columns(folder) if is_left_over else None) or if_new
+        if columns:
+            place = f"LOCATION {literal(str(folder))}" if is_left_over or self._location else ""
+            self.spark.sql(
+                f"""CREATE TABLE IF NOT EXISTS {self.name} ({_as_ddl(columns)})
+                    USING parquet OPTIONS (recursiveFileLookup true) {place}"""
+            )
+
+    def _default_folder(self) -> Location | None:
+        catalog = self.spark.catalog
+        database = ".".join(map(identifier, self._database)) or catalog.currentDatabase()
+        home = catalog.getDatabase(database).locationUri
+        return Location(self.spark, unquote(home)) / self._short_name.lower() if home else None
+
+    def _stored_columns(self, folder: Location) -> dict[str, str] | None:
+        reader = self.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
+        try:
+            return _columns_of(reader.parquet(folder.literal).schema)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return None
+
     def _refresh(self) -> None:
         self.spark.catalog.refreshTable(self.name)
 
 
+def _columns_of(schema: StructType) -> dict[str, str]:
+    return {field.name: _column_type(field.dataType) for field in schema}
+
+
 def _as_ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{identifier(name)} {kind}" for name, kind in columns.items())
 

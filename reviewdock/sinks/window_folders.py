@@ -1,16 +1,19 @@
 """JSON lines in one folder per event-time window.
 
-    <folder>/window_start=2024-01-30T23%3A01%3A00Z/<pane>_<shard>.json
+    <folder>/window_start=2024-01-30T23%3A01%3A00Z/<pane>/<shard>
 
 A pane is what one load brings to a window. It holds only rows that were not written before, and is
-never rewritten; late rows make a further pane. One job's panes sort by name, oldest first.
+never rewritten; late rows make a further pane. One job's panes sort by name, oldest first. Files
+that lie directly in a window's folder, named `<pane>_<shard>`, are read as well.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from itertools import batched
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,15 +24,18 @@ from reviewdock.functions.sql_text import identifier
 from reviewdock.functions.times import EPOCH
 from reviewdock.operators.render import to_json_line
 from reviewdock.operators.windows import Windows
-from reviewdock.settings import all_cores_write, few_listing_tasks
+from reviewdock.sinks.carried_rows import CARRIED
 from reviewdock.sinks.load import Journal, Load
 from reviewdock.sinks.table import Table
-from reviewdock.storage import Location
+from reviewdock.storage import Location, materialise, plain_path
 
 log = logging.getLogger(__name__)
 
 _TIMING = ("event_time", "source_watermark")
 
+# Jobs that replace panes take this many windows in one load.
+_WINDOWS_PER_LOAD = 500
+
 
 class WindowFolders:
     """A file sink, and the reader of what it wrote."""
@@ -66,6 +72,13 @@ class WindowFolders:
             kept = [field for field in schema if field.name != "source_watermark"]
             self.expired.create(StructType(kept))
 
+    def keep_expired(self) -> Table:
+        """The side output for late rows. If none was given, that is the subfolder `_expired`."""
+        if self.expired is None:
+            name = f"expired_{hashlib.sha256(str(self.folder).encode()).hexdigest()[:16]}"
+            self.expired = Table(self.spark, name, location=self.folder / "_expired")
+        return self.expired
+
     def write(self, rows: DataFrame, load: Load) -> None:
         """Add a pane to each window of `rows`. The figure `expired` counts those left out."""
         if self.windows.can_expire(rows):
@@ -76,28 +89,39 @@ class WindowFolders:
                 self.expired.write(too_late.drop("source_watermark"), load)
             else:
                 load.afterwards(lambda: self._report_dropped(load.figures["expired"]))
-        written = [name for name in rows.columns if name in self.keep or name not in _TIMING]
-        placed = rows.withColumn("_window", F.unix_micros(self.windows.start(rows)))
-        if self.windows.time_column in rows.columns:
-            # Few files per window, while adaptive execution splits a window that is too large.
-            placed = placed.hint("rebalance", "_window")
-        self._stage(placed.select("_window", to_json_line(written)), load)
+        lines, stage = self._as_lines(rows), load.stage_in(self.folder)
+        load.add(lambda: self._write_panes(lines, stage, load))
+
+    def write_carrying(self, rows: DataFrame, load: Load) -> DataFrame | None:
+        """See `Sink`. Carried rows are lines without a window. No row must be able to expire."""
+        if self.windows.can_expire(rows):
+            return None
+        lines = self._as_lines(rows).select(
+            F.when(F.isnull(CARRIED), F.col("_window")).alias("_window"),
+            F.coalesce(CARRIED, "payload").alias("payload"),
+        )
+        stage = load.stage_in(self.folder)
+        self._write_panes(lines, stage, load)
+        carried = stage / "_window=__HIVE_DEFAULT_PARTITION__"
+        carried.make_folder()
+        return rows.sparkSession.read.text(carried.literal)
 
     def write_lines(self, lines: DataFrame, load: Load, max_lines_per_file: int = 0) -> None:
         """Add each `payload` as it is to the folder of its `window_start`, without a shuffle."""
-        placed = lines.select(F.unix_micros("window_start").alias("_window"), "payload")
-        self._stage(placed, load, max_lines_per_file)
+        placed = lines.withColumn("_window", F.unix_micros("window_start"))
+        stage = load.stage_in(self.folder)
+        load.add(lambda: self._write_panes(placed, stage, load, max_lines_per_file))
 
     def append(self, rows: DataFrame) -> None:
         """Write `rows` as a load of their own."""
         with Load(self.spark) as load:
             self.write(rows, load)
 
-    def read_lines(self, files: Sequence[Location] | None = None) -> DataFrame:
-        """Every line, or those of some `files`, as `window_start`, `source_file` and `payload`."""
+    def read_lines(self, parts: Sequence[Location] | None = None) -> DataFrame:
+        """Every line, or those of some parts, as `window_start`, `source_file` and `payload`."""
         # The text reader refuses `window_start` where no folder supplies it; the JSON one doesn't.
         kind = "text" if self.folder.holds("window_start=*") else "json"
-        lines = self._scan(kind, "payload STRING", files)
+        lines = self._scan(kind, "payload STRING", parts)
         return lines.selectExpr("window_start", "_metadata.file_path AS source_file", "payload")
 
     def read(self, schema: StructType | str) -> DataFrame:
@@ -111,37 +135,51 @@ class WindowFolders:
         journal.recover()
         return journal
 
+    def in_loads(self, parts: DataFrame) -> Iterator[list[Location]]:
+        """The files or panes that rows of a window and a URI name, some whole windows at a time."""
+        uris = parts.toDF("start", "uri").groupBy("start").agg(F.collect_set("uri").alias("uris"))
+        paths = materialise(uris.select(F.transform("uris", plain_path).alias("paths")))
+        for windows in batched(paths.toLocalIterator(), _WINDOWS_PER_LOAD):
+            yield [self.folder.at(path) for window in windows for path in window.paths]
+
     def _report_dropped(self, count: int) -> None:
         if count:
             log.warning("%d rows came too late for their windows in %s", count, self.folder)
 
     def _scan(
-        self, kind: str, schema: StructType | str, files: Sequence[Location] | None = None
+        self, kind: str, schema: StructType | str, parts: Sequence[Location] | None = None
     ) -> DataFrame:
         """The files are listed now. A filter on `window_start` skips whole folders."""
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        with few_listing_tasks(self.spark):
-            return self.spark.read.load(
-                [path.literal for path in ([self.folder] if files is None else files)],
-                kind,
-                StructType([*fields, StructField("window_start", TimestampType())]),
-                basePath=str(self.folder),
-                mode="FAILFAST",
-            )
-
-    def _stage(self, lines: DataFrame, load: Load, max_lines_per_file: int = 0) -> None:
-        # Tasks sort and split by a number; it is turned into a label once per file, not per row.
-        def place(file: Location) -> str:
-            start = int(file.parent.name.removeprefix("_window="))
-            shard = file.name.removeprefix("part-").replace(".txt", ".json")
-            return f"{_window_folder(start)}/{load.name}_{shard}"
-
-        def write(path: str) -> None:
-            writer = lines.write.option("maxRecordsPerFile", max_lines_per_file)
-            with all_cores_write(lines.sparkSession):
-                writer.partitionBy("_window").text(path)
-
-        load.add_files(self.folder, write, "_window=*/part-*", place)
+        return self.spark.read.load(
+            [path.literal for path in ([self.folder] if parts is None else parts)],
+            kind,
+            StructType([*fields, StructField("window_start", TimestampType())]),
+            basePath=str(self.folder),
+            mode="FAILFAST",
+        )
+
+    def _as_lines(self, rows: DataFrame) -> DataFrame:
+        """Each row's `_window` and its JSON line as `payload`. A carried row stays beside them."""
+        unwritten = {*_TIMING, CARRIED} - set(self.keep)
+        line = to_json_line([name for name in rows.columns if name not in unwritten])
+        placed = rows.withColumn("_window", F.unix_micros(self.windows.start(rows)))
+        if self.windows.time_column in rows.columns:
+            # Few files per window, while adaptive execution splits a window that is too large.
+            placed = placed.hint("rebalance", "_window")
+        return placed.select("_window", line.alias("payload"), *({CARRIED} & set(rows.columns)))
+
+    def _write_panes(
+        self, lines: DataFrame, stage: Location, load: Load, max_lines_per_file: int = 0
+    ) -> None:
+        # Tasks sort and split by a number; it is turned into a label once per window, not per row.
+        writer = lines.select("_window", "payload").write.partitionBy("_window")
+        writer.option("maxRecordsPerFile", max_lines_per_file).text(str(stage))
+        pane = load.part_name()
+        load.publish(
+            (staged, self.folder / _window_folder(int(staged.name.partition("=")[2])) / pane)
+            for staged in stage.glob("_window=[!_]*")
+        )
 
 
 def _window_folder(start_micros: int) -> str:
@@ -150,11 +188,16 @@ def _window_folder(start_micros: int) -> str:
     return f"window_start={quote(start.isoformat())}Z"
 
 
+def part_of(source_file: str) -> Column:
+    """The URI of a window file's pane folder, or its own if it lies directly in the window's."""
+    return F.regexp_extract(source_file, "(.*/window_start=[^/]*/[^/]*)", 1)
+
+
 def pane_of(source_file: str) -> Column:
-    """The pane in the name of a window file."""
-    return F.substring_index(F.substring_index(source_file, "/", -1), "_", 1)
+    """The pane in the URI of a window file."""
+    return F.substring_index(F.substring_index(part_of(source_file), "/", -1), "_", 1)
 
 
 def shard_of(source_file: str) -> Column:
-    """The shard in the name of a window file."""
+    """The shard in the URI of a window file."""
     return F.substring_index(F.substring_index(source_file, "/", -1), "_", -1)

@@ -84,11 +84,14 @@ def feed_topic(
     start: datetime,
     template: MessageTemplate = MessageTemplate(),
 ) -> None:
-    """Publish `generate_stream` to a topic folder in real time, and return after `seconds`."""
+    """Publish `generate_stream` to a topic folder in real time, and return after `seconds`.
+
+    A message's `delivery_time` is the real time at which it was emitted.
+    """
     deliveries = (
         generate_stream(spark, regions, per_second, start, template)
         .where(F.col("message_id") < len(regions) * per_second * seconds)
-        .selectExpr("*", "event_time AS delivery_time", "event_time AS source_watermark")
+        .selectExpr("*", "current_timestamp() AS delivery_time", "event_time AS source_watermark")
     )
     writer = with_progress(deliveries.writeStream.format("parquet"), checkpoint, SECOND)
     query = writer.start(str(topic))

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewdock.schema import DELIVERY
 
+# How much of a Kafka topic's backlog one micro-batch takes, unless its url says otherwise.
+_MESSAGES_PER_BATCH = 50_000_000
+
 
 def read_subscription(
     spark: SparkSession, url: str, max_batch_bytes: int | None = 64 << 30
@@ -37,6 +40,7 @@ def kafka_options(url: str) -> dict[str, str]:
         "kafka.bootstrap.servers": parts.netloc,
         "subscribe": parts.path.strip("/"),
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(_MESSAGES_PER_BATCH),
         **dict(parse_qsl(parts.query)),
     }
 

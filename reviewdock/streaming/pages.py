@@ -16,29 +16,29 @@ from reviewdock.operators.parse import valid_records
 from reviewdock.operators.windows import Windows
 from reviewdock.sinks.load import Load
 from reviewdock.storage import Location
-from reviewdock.streaming.summary import LiveCounters, RunningSummary
+from reviewdock.streaming.summary import RunningSummary, merged_by
 
 
 class PageTotals(RunningSummary):
     """Running totals of the scores of each page."""
 
+    keys = ("url",)
+    measures = {
+        **merged_by("sum", "reviews", "positive_reviews", "score_sum"),
+        **merged_by("min", "min_score"),
+        **merged_by("max", "max_score"),
+    }
+
     def seed(self, stored: DataFrame) -> None:
         """Start the totals from the review table. Once there are totals, this does nothing."""
         if not self.table.exists():
             scored = stored.where("url IS NOT NULL AND page_score IS NOT NULL")
             with Load(stored.sparkSession) as load:
-                self.table.merge(self._as_totals(scored), load)
+                self.merge(self._as_totals(scored), load)
 
     def summarise(self, deliveries: DataFrame) -> DataFrame:
         return self._as_totals(valid_records(deliveries))
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("url").agg(
-            *(F.sum(name).alias(name) for name in ("reviews", "positive_reviews", "score_sum")),
-            F.min("min_score").alias("min_score"),
-            F.max("max_score").alias("max_score"),
-        )
-
     @staticmethod
     def _as_totals(reviews: DataFrame) -> DataFrame:
         score = F.col("page_score").cast("long")
@@ -53,6 +53,12 @@ class PageTotals(RunningSummary):
 class LatestReviews(RunningSummary):
     """The review of each page that was published last, whichever arrived last."""
 
+    keys = ("url",)
+    measures = {
+        name: f"max(struct(event_time, message_id, page_score, sentiment)).{name}"
+        for name in ("message_id", "event_time", "page_score", "sentiment")
+    }
+
     def summarise(self, deliveries: DataFrame) -> DataFrame:
         return valid_records(deliveries).select(
             "url",
@@ -62,19 +68,17 @@ class LatestReviews(RunningSummary):
             label(is_positive()).alias("sentiment"),
         )
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("event_time", "message_id", "page_score", "sentiment"))
-        per_page = rows.groupBy("url").agg(latest.alias("latest"))
-        return per_page.select("url", "latest.*").select(*rows.columns)
-
 
-class WindowSentiment(LiveCounters):
+class WindowSentiment(RunningSummary):
     """Positive and negative reviews per window, counting just what the file sink would write.
 
     Expired deliveries are told by the source's watermark, not by Spark's, which would drop others.
     """
 
     keys = ("window_start",)
+    measures = merged_by(
+        "sum", "positive_reviews", "negative_reviews", "scored_reviews", "score_sum"
+    )
 
     def __init__(
         self, spark: SparkSession, folder: str | Location, windows: Windows = Windows()
@@ -85,11 +89,12 @@ class WindowSentiment(LiveCounters):
     def summarise(self, deliveries: DataFrame) -> DataFrame:
         reviews = valid_records(deliveries.where(~self.windows.is_expired(deliveries)))
         positive, on_scale = is_positive(), is_on_scale()
-        return reviews.groupBy(self.windows.start(reviews).alias("window_start")).agg(
-            F.count_if(positive).alias("positive_reviews"),
-            F.count_if(~positive).alias("negative_reviews"),
-            F.count_if(on_scale).alias("scored_reviews"),
-            F.sum(F.when(on_scale, F.col("page_score"))).alias("score_sum"),
+        return reviews.select(
+            self.windows.start(reviews).alias("window_start"),
+            positive.cast("int").alias("positive_reviews"),
+            (~positive).cast("int").alias("negative_reviews"),
+            on_scale.cast("int").alias("scored_reviews"),
+            F.when(on_scale, F.col("page_score")).alias("score_sum"),
         )
 
     def report(self, summary: DataFrame) -> DataFrame:
@@ -104,6 +109,9 @@ class TrendingPages(RunningSummary):
     each of its windows.
     """
 
+    keys = ("start", "url")
+    measures = merged_by("sum", "reviews", "positive_reviews")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -127,11 +135,6 @@ class TrendingPages(RunningSummary):
             is_positive().cast("int").alias("positive_reviews"),
         )
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("start", "url").agg(
-            *(F.sum(name).alias(name) for name in ("reviews", "positive_reviews"))
-        )
-
     def report(self, summary: DataFrame) -> DataFrame:
         size, slide = (f"{micros(span)} microseconds" for span in (self.size, self.slide))
         per_window = self.combine(summary.withColumn("start", F.window("start", size, slide).start))
@@ -157,6 +160,14 @@ class NegativeBursts(RunningSummary):
     review can still join two runs.
     """
 
+    keys = ("url", "period")
+    measures = {
+        **merged_by("min", "burst_start"),
+        **merged_by("max", "burst_end"),
+        **merged_by("sum", "negative_reviews"),
+        **merged_by("min", "min_score"),
+    }
+
     def __init__(
         self,
         spark: SparkSession,
@@ -179,14 +190,6 @@ class NegativeBursts(RunningSummary):
             F.col("page_score").alias("min_score"),
         )
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("url", "period").agg(
-            F.min("burst_start").alias("burst_start"),
-            F.max("burst_end").alias("burst_end"),
-            F.sum("negative_reviews").alias("negative_reviews"),
-            F.min("min_score").alias("min_score"),
-        )
-
     def report(self, summary: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("url").orderBy("period")
         goes_on = F.col("burst_start") <= shift_time(F.lag("burst_end").over(in_time), self.gap)
@@ -203,6 +206,8 @@ class HotPages(RunningSummary):
     and size of batches. The row with a null url holds N.
     """
 
+    keys = ("url",)
+    measures = merged_by("sum", "reviews")
     is_bounded = True
 
     def __init__(
@@ -221,7 +226,7 @@ class HotPages(RunningSummary):
 
     def combine(self, rows: DataFrame) -> DataFrame:
         largest_first = [F.desc("reviews"), F.asc_nulls_first("url")]
-        counts = rows.groupBy("url").agg(F.sum("reviews").alias("reviews"))
+        counts = super().combine(rows)
         # The total, the counters that stay, and the first page that gets none. Its count is taken
         # off all pages, which leaves nothing of it and of those below it.
         leaders = counts.orderBy(*largest_first).limit(self.counters + 2)

@@ -11,12 +11,15 @@ from reviewdock.functions.times import MINUTE, SECOND, floor_time, shift_time
 from reviewdock.operators.parse import parse_records
 from reviewdock.operators.regions import with_region
 from reviewdock.storage import Location
-from reviewdock.streaming.summary import LiveCounters, RunningSummary
+from reviewdock.streaming.summary import RunningSummary, merged_by
 
 
 class RegionThroughput(RunningSummary):
     """Messages and bytes delivered per sending region and minute, and the busiest second."""
 
+    keys = ("region_name", "second")
+    measures = merged_by("sum", "deliveries", "payload_bytes")
+
     def __init__(self, spark: SparkSession, folder: str | Location, publishers: DataFrame) -> None:
         super().__init__(spark, folder)
         self.publishers = publishers
@@ -30,11 +33,6 @@ class RegionThroughput(RunningSummary):
         )
         return with_region(sizes, self.publishers).drop("publisher_id")
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("region_name", "second").agg(
-            *(F.sum(name).alias(name) for name in ("deliveries", "payload_bytes"))
-        )
-
     def report(self, summary: DataFrame) -> DataFrame:
         minute = floor_time("second", MINUTE).alias("minute_start")
         return summary.groupBy("region_name", minute).agg(
@@ -43,7 +41,7 @@ class RegionThroughput(RunningSummary):
         )
 
 
-class InvalidRateAlerts(LiveCounters):
+class InvalidRateAlerts(RunningSummary):
     """The windows in which a publisher sent many invalid messages, as after a bad release.
 
     An alert takes `min_invalid` of them, making up `min_share` of the publisher's deliveries.
@@ -51,6 +49,7 @@ class InvalidRateAlerts(LiveCounters):
     """
 
     keys = ("publisher_id", "window_start")
+    measures = merged_by("sum", "deliveries", "invalid_deliveries")
 
     def __init__(
         self,
@@ -66,11 +65,11 @@ class InvalidRateAlerts(LiveCounters):
         self.min_share = min_share
 
     def summarise(self, deliveries: DataFrame) -> DataFrame:
-        window_start = floor_time("event_time", self.window).alias("window_start")
-        return (
-            parse_records(deliveries)
-            .groupBy("publisher_id", window_start)
-            .agg(F.count("*").alias("deliveries"), F.count("reason").alias("invalid_deliveries"))
+        return parse_records(deliveries).select(
+            "publisher_id",
+            floor_time("event_time", self.window).alias("window_start"),
+            F.lit(1).alias("deliveries"),
+            F.isnotnull("reason").cast("int").alias("invalid_deliveries"),
         )
 
     def report(self, summary: DataFrame) -> DataFrame:
@@ -89,6 +88,9 @@ class SilentPublishers(RunningSummary):
     last message of each publisher and period. A late message still splits or removes a silence.
     """
 
+    keys = ("publisher_id", "period")
+    measures = merged_by("min", "first_sent") | merged_by("max", "last_sent")
+
     def __init__(
         self, spark: SparkSession, folder: str | Location, patience: timedelta = 5 * MINUTE
     ) -> None:
@@ -103,11 +105,6 @@ class SilentPublishers(RunningSummary):
             F.col("event_time").alias("last_sent"),
         )
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("publisher_id", "period").agg(
-            F.min("first_sent").alias("first_sent"), F.max("last_sent").alias("last_sent")
-        )
-
     def report(self, summary: DataFrame) -> DataFrame:
         newest = summary.select(F.max("last_sent")).scalar()
         in_time = Window.partitionBy("publisher_id").orderBy("period")

@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reviewdock.settings import state_stores
 from reviewdock.sinks.load import Journal, Load
-from reviewdock.storage import Location, compute
+from reviewdock.storage import Location
 
 BatchHandler = Callable[[DataFrame, Load], None]
 
@@ -25,8 +24,8 @@ def start_loads(
     checkpoint: str | Location,
     every: timedelta | None = None,
     *,
-    state_partitions: int | None = None,
-    derive_watermark: bool = False,
+    watermark_from: Column | None = None,
+    on_replay: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Start a query that has `handle` fill one load per micro-batch, and return at once.
 
@@ -38,10 +37,9 @@ def start_loads(
         handle: Adds a batch's outputs to its load.
         checkpoint: A folder on shared storage that holds the progress. Reuse it to resume.
         every: The trigger interval. Without one, the query ends when it has caught up.
-        state_partitions: Given if the stream is an aggregation: into how many parts its state is
-            split. A batch then holds the rows that the aggregation updated.
-        derive_watermark: For a source without a watermark, add as `source_watermark` the newest
-            `event_time` of all earlier batches. That one instant is the only state it takes.
+        watermark_from: For a source without a watermark, a time of each row. The newest in all
+            earlier batches becomes `source_watermark`. That one instant is the only state it takes.
+        on_replay: Called for a replayed batch, whose `Load.afterwards` may not have run.
     """
     spark = stream.sparkSession
     folder = Location(spark, checkpoint)
@@ -50,19 +48,18 @@ def start_loads(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         if journal.figures(_load_name(batch_id)) is not None:
-            if state_partitions:
-                # The aggregation must still see the batch in order to save its state.
-                compute(batch)
+            on_replay()
             return
         with Load(batch.sparkSession, journal, _load_name(batch_id)) as load:
-            if derive_watermark:
+            if watermark_from is not None:
                 earlier = journal.figures(_load_name(batch_id - 1)) or {}
-                batch = _with_newest_event(batch, earlier.get("newest_event_micros"), load)
+                so_far = F.lit(earlier.get("newest_event_micros")).cast("long")
+                batch = load.keep(batch.withColumn("source_watermark", F.timestamp_micros(so_far)))
+                newest = F.greatest(F.unix_micros(F.max(watermark_from)), so_far)
+                load.measure(batch, newest_event_micros=newest)
             handle(batch, load)
 
-    writer = stream.writeStream.outputMode("update" if state_partitions else "append")
-    with state_stores(spark, state_partitions):
-        return with_progress(writer.foreachBatch(load_batch), folder, every).start()
+    return with_progress(stream.writeStream.foreachBatch(load_batch), folder, every).start()
 
 
 def with_progress(
@@ -77,10 +74,3 @@ def with_progress(
 
 def _load_name(batch_id: int) -> str:
     return f"{batch_id:010d}"
-
-
-def _with_newest_event(batch: DataFrame, so_far_micros: int | None, load: Load) -> DataFrame:
-    so_far = F.lit(so_far_micros).cast("long")
-    batch = load.cache(batch.withColumn("source_watermark", F.timestamp_micros(so_far)))
-    load.measure(batch, newest_event_micros=F.greatest(F.unix_micros(F.max("event_time")), so_far))
-    return batch

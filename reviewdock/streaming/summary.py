@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewdock.functions.sql_text import identifier
 from reviewdock.sinks.keyed_table import KeyedTable
+from reviewdock.sinks.load import Load
 from reviewdock.storage import Location
 from reviewdock.streaming.runner import start_loads
 
@@ -22,56 +25,68 @@ class RunningSummary(ABC):
     a hot key are reduced in each task before they are shuffled.
 
     Attributes:
+        keys: The columns that identify a row of the summary.
+        measures: Its other columns, each with the SQL aggregate that merges it.
         is_bounded: The summary has a fixed size, and so is rewritten by every batch.
     """
 
+    keys: tuple[str, ...]
+    measures: Mapping[str, str]
     is_bounded = False
 
-    def __init__(self, spark: SparkSession, folder: str | Location) -> None:
-        """`folder` holds the summary and the stream's progress. Reuse it to resume."""
+    def __init__(
+        self, spark: SparkSession, folder: str | Location, view: str | None = None
+    ) -> None:
+        """
+        Args:
+            spark: The session.
+            folder: Holds the summary and the stream's progress. Reuse it to resume.
+            view: A name in the catalog under which any reader finds the summary, with one row per
+                key, as of the last finished micro-batch.
+        """
         home = Location(spark, folder)
         self.checkpoint = home / "progress"
         self.table = KeyedTable(spark, home / "summary", self.combine, single_part=self.is_bounded)
+        self.view = view
 
     @abstractmethod
     def summarise(self, deliveries: DataFrame) -> DataFrame:
         """What deliveries add to the summary, as rows with its columns."""
 
-    @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
         """Reduce such rows to one per key, as `KeyedTable` describes."""
+        return rows.groupBy(*self.keys).agg(*map(F.expr, self._aggregates()))
 
     def report(self, summary: DataFrame) -> DataFrame:
         """What readers get to see of the summary."""
         return summary
 
+    def merge(self, rows: DataFrame, load: Load) -> None:
+        """Merge rows from `summarise` as part of `load`."""
+        self.table.merge(rows, load)
+        load.afterwards(self._renew_view)
+
     def start(self, deliveries: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start merging a stream of deliveries. See `start_loads` for `every`."""
-        return start_loads(self.summarise(deliveries), self.table.merge, self.checkpoint, every)
+        rows = self.summarise(deliveries)
+        return start_loads(rows, self.merge, self.checkpoint, every, on_replay=self._renew_view)
 
     def read(self) -> DataFrame:
         """The report as of the last finished micro-batch. It may be read while the stream runs."""
         return self.report(self.table.read())
 
+    def _aggregates(self) -> list[str]:
+        return [f"{aggregate} AS {name}" for name, aggregate in self.measures.items()]
 
-class LiveCounters(RunningSummary):
-    """A summary with a few keys per window, whose counters Spark keeps in its state store.
-
-    Here `summarise` is a streaming aggregation. Each micro-batch emits the new totals of the keys
-    that it changed, and these replace the ones in the table.
-    """
-
-    keys: tuple[str, ...]
+    def _renew_view(self) -> None:
+        if self.view is not None:
+            name, keys = ".".join(map(identifier, self.view.split("."))), ", ".join(self.keys)
+            self.table.spark.sql(
+                f"""CREATE OR REPLACE VIEW {name} AS SELECT {keys}, {", ".join(self._aggregates())}
+                    FROM {self.table.parts_in_sql()} GROUP BY {keys}"""
+            )
 
-    def start(
-        self, deliveries: DataFrame, every: timedelta | None = None, state_partitions: int = 4
-    ) -> StreamingQuery:
-        totals = self.summarise(deliveries)
-        return start_loads(
-            totals, self.table.merge, self.checkpoint, every, state_partitions=state_partitions
-        )
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        """Counters only rise, so the largest value is the newest."""
-        counters = [name for name in rows.columns if name not in self.keys]
-        return rows.groupBy(*self.keys).agg(*(F.max(name).alias(name) for name in counters))
+def merged_by(aggregate: str, *columns: str) -> dict[str, str]:
+    """Measures that are all merged by one function, such as `sum`."""
+    return {column: f"{aggregate}({column})" for column in columns}

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reviewdock import Table
+from reviewdock.settings import tune
 from tests.odd_capture import write_odd_capture
 
 
@@ -25,7 +26,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    yield tune(session)
     session.stop()
 
 

@@ -57,6 +57,27 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, tmp_path, odd, merge
     assert_matches(merge(restarted(), deliveries[250:]).read(), EXPECTED[kind], odd)
 
 
+def test_any_reader_sees_one_row_per_page_and_outlasts_merges(spark, tmp_path, merge, table_name):
+    totals = pages.PageTotals(spark, str(tmp_path / "job"), view=table_name())
+    merge(totals, [delivery(1)])
+    held = [totals.read(), spark.table(totals.view)]
+    for score in range(4):
+        merge(totals, [delivery(1, payload=review("a", score))])
+    assert [rows(reader) for reader in held] == [[("a", 1, 1, 6, 6, 6)]] * 2
+    assert rows(spark.newSession().table(totals.view)) == [("a", 5, 1, 12, 0, 6)]
+
+    with crashing(after_renames=2):
+        merge(totals, [delivery(2, payload=review("b"))])
+    totals.start(read_subscription(spark, str(tmp_path / "topic"))).awaitTermination()
+    assert rows(spark.table(totals.view), "url", "reviews") == [("a", 5), ("b", 1)]
+
+
+@pytest.mark.parametrize("kind", [pages.WindowSentiment, publishers.InvalidRateAlerts])
+def test_counters_keep_no_state_on_the_executors(spark, tmp_path, merge, kind):
+    merge(kind(spark, str(tmp_path / "job")), [delivery(1)])
+    assert not (tmp_path / "job" / "progress" / "state").exists()
+
+
 def test_a_late_review_joins_two_bursts(spark, tmp_path, merge):
     bursts = pages.NegativeBursts(spark, str(tmp_path / "job"), min_reviews=2)
     times = [0, 60, 180, 200, 260.000001]

@@ -32,6 +32,8 @@ EXPECTED = {
     routes.ingest_launches: routes.LAUNCH_OUTCOMES_SQL,
     restarts.resume_stream_to_table: restarts.RESUMED_TABLE_SQL,
     restarts.resume_stream_to_files: restarts.RESUMED_WINDOWS_SQL,
+    restarts.relaunch_in_new_session: restarts.FOUR_LAUNCHES_SQL,
+    restarts.evolve_table_schema: restarts.WIDENED_TABLE_SQL,
     restarts.backfill_beside_stream: restarts.DELIVERIES_AND_LINES_SQL,
     restarts.resume_after_bad_message: restarts.DELIVERY_OUTCOMES_SQL,
     restarts.ingest_stream_exactly_once: restarts.FIRST_DELIVERIES_SQL,
@@ -74,6 +76,8 @@ EXPECTED = {
     review_table.backfill_missing_labels: review_table.BACKFILLED_TABLE_SQL,
     review_table.compact_review_table: review_table.STORED_AND_STREAMED_SQL,
     review_table.dedupe_stored_reviews: review_table.CLEANED_TABLE_SQL,
+    review_table.purge_domain_reviews: review_table.PURGED_STORES_SQL,
+    review_table.roll_up_old_reviews: review_table.ROLLED_AND_KEPT_SQL,
     review_table.relabel_impact: review_table.LABEL_CHANGES_SQL,
     live.upsert_page_totals: live.PAGE_TOTALS_SQL,
     live.upsert_latest_review: live.LATEST_REVIEWS_SQL,

@@ -1,5 +1,7 @@
 """Tables, window folders and keyed tables, and what a crash at any point leaves of a load."""
 
+import shutil
+import uuid
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -9,12 +11,14 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from reviewdock import Ingest, Sentiment, Table, WindowFolders, Windows
+from reviewdock import Ingest, RecordSchema, Sentiment, Table, WindowFolders, Windows
 from reviewdock.concurrency import run_together
 from reviewdock.functions.times import EPOCH
+from reviewdock.jobs.uploads import load_whole_files
 from reviewdock.sinks.keyed_table import KeyedTable
 from reviewdock.sinks.load import Load
 from reviewdock.sinks.table import TableMismatch
+from reviewdock.storage import Location
 from tests.helpers import (
     LosesCachedBlocks,
     at,
@@ -81,7 +85,7 @@ def test_a_failing_output_keeps_all_others_from_being_published(spark, new_table
     assert list(Path(sound.folder.path).iterdir()) == []
 
 
-@pytest.mark.parametrize("renames", [1, 3, 5])
+@pytest.mark.parametrize("renames", [1, 2, 3])
 def test_a_load_that_crashed_while_publishing_is_finished_by_the_next(spark, new_table, renames):
     first, second = new_table(), new_table()
     with crashing(after_renames=renames), Load(spark) as load:
@@ -92,6 +96,93 @@ def test_a_load_that_crashed_while_publishing_is_finished_by_the_next(spark, new
     assert rows(second.read()) == [(i,) for i in range(4)]
 
 
+def test_a_staged_output_that_is_lost_fails_the_load(spark, new_table):
+    table = new_table()
+    with crashing(after_renames=1):
+        table.append(spark.range(3))
+    folder = Path(table.folder.path)
+    [staged] = folder.glob("_staged-*")
+    shutil.rmtree(staged)
+    with pytest.raises(FileNotFoundError, match=staged.name):
+        table.recover()
+    assert not list(folder.glob("_journal/*.json"))
+
+    with pytest.raises(FileNotFoundError, match="missing"), Load(spark) as load:
+        load.publish([(table.folder / "never written", table.folder / "published")])
+
+
+def test_renames_and_the_note_do_not_grow_with_the_shards(spark, tmp_path, new_table, monkeypatch):
+    moves, rename = [], Location.move_to
+    monkeypatch.setattr(Location, "move_to", lambda *move: moves.append(move) or rename(*move))
+    table, folders = new_table(), WindowFolders(spark, str(tmp_path))
+    for shards in (1, 24):
+        moves.clear()
+        with Load(spark) as load:
+            table.write(spark.range(0, 24, 1, shards), load)
+            folders.write(spark.range(0, 24, 1, shards), load)
+        assert len(moves) == 4
+    notes = Path(table.folder.path).glob("_journal/*.json")
+    assert len({note.stat().st_size for note in notes}) == 1
+    by_path = spark.read.parquet(table.folder.literal), spark.read.json(str(tmp_path))
+    for reader in (spark.table(table.name), *by_path):
+        assert rows(reader, "id") == [(i // 2,) for i in range(48)]
+
+
+def test_a_table_that_others_created_keeps_its_flat_layout(spark, new_table):
+    table = new_table()
+    spark.sql(f"CREATE TABLE {table.name} (url STRING) USING parquet")
+    schema = RecordSchema.from_ddl("url STRING NOT NULL")
+    Ingest(table, schema=schema, rejects=new_table()).run(payloads(spark, review("a"), "junk"))
+    table.append(frame(spark, [("b",)], "url STRING"))
+    assert rows(spark.table(table.name)) == [("a",), ("b",)]
+
+
+@pytest.mark.parametrize(
+    "fields", ["n INT, t STRING", "n STRING, s STRING", "n INT, s STRING, t INT NOT NULL"]
+)
+def test_a_table_takes_optional_fields_and_no_other_change(spark, new_table, fields):
+    table = new_table("line_no")
+    table.append(frame(spark, [(7, 1, "a")], "line_no INT, n INT, s STRING"))
+    with pytest.raises(TableMismatch, match="earlier rows"):
+        table.widen(RecordSchema.from_ddl(fields))
+    for _ in range(2):
+        table.widen(RecordSchema.from_ddl("t INT, n INT NOT NULL", "s STRING"))
+    assert rows(spark.table(table.name)) == [(7, 1, "a", None)]
+
+
+@pytest.mark.parametrize("destination", ["table", "files"])
+def test_a_batch_is_one_pass_and_a_small_job_for_rejects(spark, tmp_path, new_table, destination):
+    sink = new_table() if destination == "table" else WindowFolders(spark, str(tmp_path))
+    rejects, group = new_table(), uuid.uuid4().hex
+    # The invalid payloads, one of them not even UTF-8, are made up for the test.
+    texts = [(at(0.000001), review().encode()), (None, b"a,\xff\n-"), (at(-1), None), (at(1), b"")]
+    raw = frame(spark, texts, "sent TIMESTAMP, payload BINARY")
+    raw = raw.withColumn("payload", raw.payload.cast("string"))
+    spark.sparkContext.setJobGroup(group, "one load")
+    figures = Ingest(sink, rejects=rejects).run(raw)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) <= 2
+    assert figures == {"received": 4, "set_aside": 3}
+    written = sink.read() if destination == "table" else sink.read("url STRING")
+    assert rows(written, "url") == [("a",)]
+    assert rows(rejects.read().selectExpr("sent", "binary(payload)", "reason")) == [
+        (None, b"a,\xff\n-", "malformed"),
+        (at(-1), None, "empty"),
+        (at(1), b"", "empty"),
+    ]
+
+
+def test_no_batch_route_caches_its_input(spark, tmp_path, new_table, monkeypatch):
+    raw = payloads(spark, review(), "junk").withColumn("file_id", F.col("line_no"))
+    monkeypatch.setattr(type(raw), "persist", lambda *_: pytest.fail("rows were cached"))
+    reviews = new_table()
+    Ingest(reviews, rejects=new_table()).run(raw)
+    Ingest(reviews, WindowFolders(spark, str(tmp_path)), rejects=new_table()).run(raw)
+    load_whole_files(raw, Ingest(reviews), new_table())
+    assert reviews.read().count() == 3
+
+
 def test_a_load_leaves_nothing_cached(spark, new_table):
     before = spark.sparkContext._jsc.getPersistentRDDs().size()
     Ingest(new_table(), rejects=new_table()).run(payloads(spark, review(), "junk"))
@@ -159,7 +250,7 @@ def test_a_later_pane_leaves_earlier_files_alone(spark, tmp_path):
     later = data_files(tmp_path)
     assert earlier.items() < later.items()
     assert [later[path] for path in sorted(later)] == [b'{"n":1}\n', b'{"n":2}\n']
-    assert {path.parent.name for path in later} == {"window_start=2024-01-31T00%3A00%3A00Z"}
+    assert {path.parents[1].name for path in later} == {"window_start=2024-01-31T00%3A00%3A00Z"}
 
 
 def test_a_load_without_rows_leaves_a_folder_that_reads_as_empty(spark, tmp_path):
@@ -194,19 +285,20 @@ def sums(rows):
     return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def test_a_keyed_table_keeps_few_parts_and_clears_only_its_own(spark, tmp_path):
-    def merge(table, number):
-        with Load(spark) as load:
-            table.merge(frame(spark, [(-1, 1), (number, 1)], "key INT, n BIGINT"), load)
+def merge(table, number):
+    with Load(table.spark) as load:
+        table.merge(frame(table.spark, [(-1, 1), (number, 1)], "key INT, n BIGINT"), load)
+
 
+def test_a_keyed_table_keeps_few_parts_and_removes_only_its_own(spark, tmp_path):
     merge(KeyedTable(spark, str(tmp_path), sums), 0)
     of_earlier_run = data_files(tmp_path)
-    table = KeyedTable(spark, str(tmp_path), sums)
+    table = KeyedTable(spark, str(tmp_path), sums, keep_outdated=timedelta(0))
     for number in range(1, 7):
         merge(table, number)
         assert rows(table.read()) == [(-1, number + 1), *((key, 1) for key in range(number + 1))]
 
     ranges = {tuple(map(int, path.parent.name.split("-")[:2])) for path in data_files(tmp_path)}
-    assert ranges == {(0, 0), (0, 3), (4, 5), (6, 6)}
-    assert of_earlier_run.items() < data_files(tmp_path).items()
+    assert ranges == {(0, 3), (4, 5), (6, 6)}
+    assert sorted(data_files(tmp_path / "_retired").values()) == sorted(of_earlier_run.values())
     assert rows(KeyedTable(spark, str(tmp_path), sums).read()) == rows(table.read())

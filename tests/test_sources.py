@@ -11,23 +11,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewdock import Ingest, read_lines, read_subscription, watch_lines
+from reviewdock.jobs.uploads import load_matching_files, load_new_files
+from reviewdock.plans.traffic import GENERATED_LOAD_SQL, ingest_generated_load
 from reviewdock.sources.generator import MessageTemplate, feed_topic, generate_messages
 from reviewdock.sources.replay import write_named_files
 from reviewdock.sources.subscription import kafka_deliveries, kafka_options
 from reviewdock.sources.text_files import NoInput, list_files, read_numbered_lines, relative_path
 from reviewdock.storage import Location
 from reviewdock.streaming.raw_archive import start_archiving
+from tests.compare import assert_matches
 from tests.helpers import START, at, data_files, delivery, frame, publish, review, rows
 
 
-def test_lines_come_clean_from_any_encoding(spark, tmp_path):
+@pytest.mark.parametrize("start", ["", "_"])
+def test_lines_come_clean_from_any_encoding(spark, tmp_path, start):
     content = "\ufeff a \r\n\r\né\nno line ending".encode()
     packed = {"a b+%.json": content, "b.gz": gzip.compress(content), "c.bz2": bz2.compress(content)}
     for name, data in packed.items():
-        (tmp_path / name).write_bytes(data)
+        (tmp_path / f"{start}{name}").write_bytes(data)
     path = relative_path("source_file", Location(spark, str(tmp_path)))
     assert rows(read_lines(spark, f"{tmp_path}/*").select(path, "payload")) == [
-        (name, line) for name in packed for line in ["", " a ", "no line ending", "é"]
+        (start + name, line) for name in packed for line in ["", " a ", "no line ending", "é"]
     ]
 
 
@@ -35,7 +39,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "900")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
-    sizes = {"a b": 3000, "c": 1, "d": 20, "e": 0}
+    sizes = {"_h": 3, "a b": 3000, "c": 1, "d": 20, "e": 0}
     for name, size in sizes.items():
         (tmp_path / name).write_text("".join(f"{i + 1}\n" for i in range(size)))
     lines = read_numbered_lines(session, str(tmp_path))
@@ -45,6 +49,62 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     ]
 
 
+NAMES = [
+    *("a.json", "_a.json", ".b.json", "_feed/x.json"),
+    *("_feed/_y.json", "x.json.d/deep.csv", "A.JSON", "_SUCCESS"),
+]
+
+
+def write_reviews(folder, names):
+    """Files that each hold one review, whose url is the file's name."""
+    for name in names:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(review(name))
+
+
+@pytest.mark.parametrize(
+    ("glob", "matched"),
+    [
+        ("/*.json*", ["a.json", "_a.json", ".b.json"]),
+        ("/_a.json", ["_a.json"]),
+        ("/_feed/*", ["_feed/x.json", "_feed/_y.json"]),
+        ("/*/?.json", ["_feed/x.json"]),
+        ("/[!_].{JSON,csv}", ["A.JSON"]),
+        ("/_**.json", ["_a.json", "_feed/x.json", "_feed/_y.json"]),
+        ("/**.csv", ["x.json.d/deep.csv"]),
+        ("/**", NAMES),
+        ("", NAMES[:-1]),
+    ],
+)
+def test_exactly_the_matching_files_are_read(spark, tmp_path, glob, matched):
+    write_reviews(tmp_path, NAMES)
+    lines = read_lines(spark, f"{tmp_path}{glob}")
+    assert rows(lines, "payload") == sorted((review(name),) for name in matched)
+
+
+@pytest.mark.parametrize("name", ["torn.gz", "_torn.gz"])
+def test_a_file_that_cannot_be_read_is_named(spark, tmp_path, name):
+    # Cut short on purpose.
+    (tmp_path / name).write_bytes(gzip.compress(b"a line\n" * 100)[:-12])
+    with pytest.raises(Exception, match=name):
+        read_lines(spark, f"{tmp_path}/*").count()
+
+
+def test_a_watched_folder_gives_hidden_names_once(spark, tmp_path, new_table):
+    folder, reviews = tmp_path / "uploads", new_table()
+    for names in (NAMES[:4], NAMES[4:]):
+        write_reviews(folder, names)
+        load_new_files(spark, str(folder), Ingest(reviews), str(tmp_path / "progress"))
+    assert rows(reviews.read(), "url") == sorted((name,) for name in NAMES[:-1])
+
+
+def test_a_glob_without_matches_fails_only_its_own_load(spark, tmp_path, new_table):
+    write_reviews(tmp_path, NAMES)
+    jobs = {f"{tmp_path}/{glob}": Ingest(new_table()) for glob in ("*.d", "*.JSON")}
+    [loaded] = load_matching_files(spark, jobs)
+    assert rows(jobs[loaded].sinks[0].read(), "url") == [("A.JSON",)]
+
+
 def test_a_glob_that_matches_nothing_fails(spark, tmp_path):
     (tmp_path / "a.JSON").write_text("x")
     with pytest.raises(NoInput):
@@ -94,6 +154,7 @@ def test_kafka_records_become_deliveries(spark):
         "kafka.bootstrap.servers": "one.example:9092,two.example:9092",
         "subscribe": "reviews",
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "50000000",
         "minPartitions": "64",
     }
     records = frame(
@@ -125,6 +186,12 @@ def test_a_generated_topic_can_be_ingested(spark, tmp_path, new_table):
     assert rows(reviews.read(), "message_id", "event_time") == [(i, at(i // 6)) for i in range(12)]
 
 
+def test_a_load_test_accounts_for_every_message(spark, recorded):
+    result = ingest_generated_load(spark, recorded)
+    assert_matches(result.drop("max_delay_ms"), GENERATED_LOAD_SQL, recorded)
+    assert all(0 < delay < 600_000 for (delay,) in rows(result, "max_delay_ms"))
+
+
 def test_one_hour_of_the_raw_archive_can_be_replayed(spark, tmp_path, new_table):
     publish(tmp_path / "topic", [delivery(1, -1), delivery(2, 0), delivery(3, 3600)])
     live = read_subscription(spark, str(tmp_path / "topic"))

@@ -1,6 +1,10 @@
 """Launching, stopping and restarting streams."""
 
+import os
+import subprocess
+import sys
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,12 +20,13 @@ from reviewdock import (
 )
 from reviewdock.__main__ import main
 from reviewdock.jobs.launch import InvalidLaunch
+from reviewdock.jobs.side_outputs import restore_expired
 from reviewdock.sinks.distinct_messages import DistinctMessages
 from reviewdock.sinks.load import Journal
 from reviewdock.sinks.table import TableMismatch
 from reviewdock.sources.text_files import NoInput
 from reviewdock.storage import Location
-from tests.helpers import at, crashing, data_files, delivery, publish, review, rows
+from tests.helpers import at, crashing, data_files, delivery, frame, publish, review, rows
 
 
 @pytest.fixture
@@ -105,6 +110,38 @@ def test_a_derived_watermark_survives_restarts_and_spares_the_table(
     assert [figures["expired"] for figures in history] == [0, 1, 1, 1]
 
 
+@pytest.mark.parametrize("max_batch_bytes", [1, None])
+def test_a_derived_watermark_loses_no_row_at_any_batch_cap(spark, tmp_path, topic, max_batch_bytes):
+    publish(topic, [delivery(1, 0), delivery(2, 9000)])
+    publish(topic, [delivery(3, 0), delivery(4, 9000)])
+    stream = read_subscription(spark, str(topic), max_batch_bytes)
+    folders = WindowFolders(spark, str(tmp_path / "out"), keep=["message_id"])
+    query = Ingest(folders).start(stream, str(tmp_path / "progress"), derive_watermark=True)
+    query.awaitTermination()
+    assert folders.expired.read().count() == (1 if max_batch_bytes else 0)
+    restore_expired(WindowFolders(spark, str(tmp_path / "out"), keep=["message_id"]))
+    assert rows(folders.read("message_id INT"), "message_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_messages_from_the_future_expire_nothing(spark, tmp_path, topic, drain, new_table):
+    folders, year = WindowFolders(spark, str(tmp_path / "out"), keep=["message_id"]), 366 * 86400
+    for batch in ([delivery(1, year, "junk"), delivery(2, year, received=0)], [delivery(3, 1)]):
+        publish(topic, batch)
+        drain(Ingest(folders, rejects=new_table()), "source_watermark")
+    assert rows(folders.read("message_id INT"), "message_id") == [(2,), (3,)]
+
+
+def test_a_late_id_reads_only_its_own_range(spark, table_name):
+    name = table_name()
+    reviews = DistinctMessages(spark, name, ids_per_range=10)
+    stored = spark.range(100).selectExpr("id AS message_id", "timestamp(id) AS delivery_time")
+    Table(spark, name).append(stored.where("message_id < 50"))
+    reviews.append(stored)
+    assert reviews.read().count() == 100
+    batch = frame(spark, [(3,), (99,), (100,)], "message_id BIGINT")
+    assert rows(reviews.stored_ids_near(batch)) == [(i,) for i in (*range(10), *range(90, 100))]
+
+
 def test_a_message_is_stored_from_its_first_valid_delivery(spark, topic, drain, table_name):
     reviews = DistinctMessages(spark, table_name())
     batches = [
@@ -162,3 +199,39 @@ def test_the_command_line_runs_a_route(spark, tmp_path, topic):
     )
     written = WindowFolders(spark, f"{tmp_path}/out").read("sentiment STRING")
     assert rows(written) == [(at(10), "positive")]
+
+
+@pytest.mark.parametrize(
+    ("options", "counts"),
+    [("", (1, 1, 1)), ("--lateness unlimited", (2, 0, 1)), ("--watermark derived", (2, 0, 1))],
+)
+def test_the_command_line_sets_rows_aside(spark, tmp_path, topic, table_name, options, counts):
+    publish(topic, [delivery(1), delivery(2, watermark=120), delivery(3, payload=review(""))])
+    expired, errors = table_name(), table_name()
+    main(
+        f"--source stream --input {topic} --destination files --output {tmp_path}/out "
+        "--function reviewdock.examples.row_functions.label_or_refuse --until-caught-up "
+        f"--expired {expired} --errors {errors} {options}".split()
+    )
+    written = WindowFolders(spark, f"{tmp_path}/out").read_lines()
+    outputs = written, Table(spark, expired).read(), Table(spark, errors).read()
+    assert tuple(output.count() for output in outputs) == counts
+
+
+def test_a_later_session_appends_to_the_table_that_a_command_left(spark, tmp_path, table_name):
+    (tmp_path / "in.json").write_text(review())
+    route = f"--source files --input {tmp_path}/in.json --destination table --output".split()
+    environment = {
+        "PYTHONPATH": str(Path(__file__).parents[1]),
+        "PYSPARK_SUBMIT_ARGS": "--master local[1] --conf spark.ui.enabled=false pyspark-shell",
+    }
+    command = [sys.executable, "-m", "reviewdock", *route, "Reviews"]
+    subprocess.run(command, cwd=tmp_path, env=os.environ | environment, check=True, timeout=300)
+
+    database = table_name()
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/spark-warehouse'")
+    with pytest.raises(TableMismatch):
+        Table(spark, f"{database}.Reviews").append(spark.range(1))
+    spark.sql(f"DROP TABLE {database}.Reviews")
+    main([*route, f"{database}.Reviews"])
+    assert rows(spark.table(f"{database}.Reviews"), "url") == [("a",), ("a",)]

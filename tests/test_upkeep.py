@@ -7,9 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewdock import Ingest, Sentiment, WindowFolders
-from reviewdock.jobs.archive import compact_windows, relabel_windows
+from reviewdock.functions.urls import is_in_domain
+from reviewdock.jobs.archive import compact_windows, delete_lines, relabel_windows
 from reviewdock.jobs.side_outputs import repair_rejects, restore_expired
-from reviewdock.jobs.table_upkeep import backfill_labels, compact_table
+from reviewdock.jobs.table_upkeep import (
+    backfill_labels,
+    compact_table,
+    delete_rows,
+    roll_up_reviews,
+)
 from reviewdock.jobs.uploads import find_reuploads, load_whole_files
 from tests.helpers import (
     STORED,
@@ -129,6 +135,39 @@ def test_a_table_keeps_its_large_files_and_has_the_small_ones_merged(spark, new_
     assert data_files(folder) == after
 
 
+@pytest.mark.parametrize("renames", [1, 2, 3])
+def test_an_interrupted_purge_loses_no_other_review(spark, tmp_path, new_table, renames):
+    doomed, staying = ["http://A.Test:80/", "x://test"], ["a.test", "http://attest/", "x://test.a"]
+    table, folders = new_table(), WindowFolders(spark, str(tmp_path))
+    table.append(frame(spark, zip([*doomed, None, *staying]), "url STRING").coalesce(1))
+    write_window(tmp_path, 0, "0_a.json", [review(url) for url in staying])
+    untouched = data_files(tmp_path)
+    write_window(tmp_path, 1, "0_a.json", [*map(review, doomed), ' {"url":"x://test"} '])
+
+    for delete, store in ((delete_rows, table), (delete_lines, folders)):
+        with crashing(after_renames=renames):
+            delete(store, is_in_domain("url", "test"))
+        delete(store, is_in_domain("url", "test"))
+    assert rows(table.read()) == list(zip([None, *staying]))
+    lines = [' {"url":"x://test"} ', *map(review, staying)]
+    assert rows(spark.read.text(str(tmp_path)), "value") == list(zip(lines))
+    assert untouched.items() < data_files(tmp_path).items()
+
+
+@pytest.mark.parametrize("renames", [0, 2, 4])
+def test_an_interrupted_roll_up_counts_each_review_once(spark, new_table, renames):
+    reviews, totals = new_table(), new_table()
+    scores = {at(-1): 9, at(0): 5, at(1): None, at(2): 6, at(3): 1, None: 1}
+    stored = [(None, score, "positive", time) for time, score in scores.items()]
+    reviews.append(frame(spark, stored, STORED).coalesce(1))
+    roll_up_reviews(reviews, totals, at(1))
+    with crashing(after_renames=renames):
+        roll_up_reviews(reviews, totals, at(3))
+    roll_up_reviews(reviews, totals, at(3))
+    assert rows(totals.read()) == [(None, at(-1).date(), 1, 1, 0), (None, at(0).date(), 3, 1, 1)]
+    assert rows(reviews.read(), "processing_time") == [(None,), (at(3),)]
+
+
 def test_each_expired_row_is_restored_once(spark, tmp_path, new_table):
     folders = WindowFolders(spark, str(tmp_path), expired=new_table())
     too_late = spark.createDataFrame(deliveries_table([delivery(1, 0, watermark=120)]))
