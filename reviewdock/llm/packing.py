@@ -40,14 +40,24 @@ class PackingRules:
             raise ValueError("packing limits must be positive")
 
 
-def pack_documents(docs: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
-    """`pack` documents with a `source`, taking words as tokens and equal texts as one cluster."""
+def pack_documents(
+    docs: DataFrame, rules: PackingRules = PackingRules(), groups: DataFrame | None = None
+) -> DataFrame:
+    """`pack` documents with a `source`, taking their words as tokens.
+
+    A document's cluster is its smallest `component_id` in `groups`, such as those of near
+    duplicates. Of the documents without one, those with equal texts are a cluster.
+    """
     items = docs.select(
         "doc_id",
         F.size(words_of(text_or_empty())).alias("n_tokens"),
         "source",
         F.xxhash64(text_or_empty()).alias("cluster"),
     )
+    if groups is not None:
+        known = materialise(groups.groupBy("doc_id").agg(F.min("component_id").alias("group")))
+        items = items.join(known, "doc_id", "left")
+        items = items.withColumn("cluster", F.coalesce("group", "cluster"))
     return pack(items, rules)
 
 

@@ -49,8 +49,9 @@ def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, corpus: str) -> DataFrame:
-    """Plan training sequences of 2,048 words that mix sources and never hold a text twice."""
-    return pack_documents(read_table(spark, corpus, "documents"))
+    """Plan training sequences of 2,048 words that mix sources and keep near duplicates apart."""
+    docs = read_table(spark, corpus, "documents")
+    return pack_documents(docs, groups=near_duplicate_groups(docs))
 
 
 def simhash_groups(spark: SparkSession, corpus: str) -> DataFrame:

@@ -84,6 +84,13 @@ def test_a_corpus_is_packed_tightly(spark, recorded_larger):
     assert sum(row.n_tokens for row in placements) == n_words > 0.97 * 2048 * len(bins)
 
 
+def test_documents_of_one_group_never_share_a_bin(spark):
+    docs = documents(spark, [(doc_id, prose(doc_id % 4), None) for doc_id in range(1, 6)])
+    groups = frame(spark, [(2, 2), (3, 2), (3, 2), (4, 4)], "doc_id BIGINT, component_id BIGINT")
+    placed = pack_documents(docs, groups=groups)
+    assert rows(placed, "doc_id", "bin_id") == [(1, 0), (2, 0), (3, 1), (4, 0), (5, 1)]
+
+
 def test_filled_bins_hold_the_planned_tokens(spark):
     first, second = prose(1, 13).split(), prose(2, 6).split()
     docs = documents(spark, [(1, " ".join(first), "a"), (2, " ".join(second), "b"), (3, None, "c")])

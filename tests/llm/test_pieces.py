@@ -93,6 +93,12 @@ def test_the_rebuilt_tokenizer_stands_on_its_own(kind):
     assert [text for text, got, ids in zip(texts, encodings, expected) if got.ids != ids] == []
 
 
+def test_the_rebuilt_tokenizer_decodes_what_it_encodes():
+    tokenizer, texts = build_tokenizer(parse_model(public_model())), tricky_texts()
+    decoded = tokenizer.decode_batch([encoding.ids for encoding in tokenizer.encode_batch(texts)])
+    assert decoded == [text.replace("▁", " ") for text in texts]
+
+
 @pytest.mark.parametrize("kind", ["bpe", "folding"])
 def test_any_ids_decode_as_in_the_library(spark, kind):
     model, draw = MODELS[kind](), random.Random(3)
