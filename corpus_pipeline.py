@@ -18,7 +18,7 @@ from reviewdock.llm.quality import keep_quality
 from reviewdock.llm.simhash import drop_near_duplicates
 from reviewdock.llm.tables import read_table, training_labels
 from reviewdock.llm.toxicity import drop_toxic
-from reviewdock.storage import materialise
+from reviewdock.storage import OwnFolder, materialise, scratch_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, each written to shared Parquet files and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+    scratch, previous = scratch_folder(spark), None
+    for name, stage in STAGES:
+        written = OwnFolder(scratch, f"{name}-")
+        docs = materialise(stage(spark, docs, sf_dir), written.location)
+        # At most two copies of the corpus exist at any time.
+        if previous is not None:
+            previous.remove()
+        previous = written
     return docs
 
 
