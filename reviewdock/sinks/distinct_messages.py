@@ -10,40 +10,41 @@ from reviewdock.sinks.load import Load
 from reviewdock.sinks.table import Table
 from reviewdock.storage import Location
 
-_SHELVES = 4096
+_SHELVES = 1 << 16
 
 
 class DistinctMessages(Table):
     """Keeps the first delivery of each `message_id`, with its id and times.
 
     Stream state would have to either forget ids or grow for ever, so the stored ids are kept in the
-    table's subfolder `_message_ids`. Each range of ids has its place on one of 4,096 shelves there,
-    and a batch lists and reads only the shelves of its own ids: a late one adds one shelf, whatever
-    lies between. Use one writer per table.
+    table's subfolder `_message_ids`. Each range of ids has its place on one of 65,536 shelves, and
+    a batch reads only the shelves of its own ids: a late one adds one shelf, whatever lies between.
+    Let `ids_per_range` be a hundredth of a usual batch or more. Use one writer per table.
     """
 
-    def __init__(self, spark: SparkSession, name: str, ids_per_range: int = 1 << 22) -> None:
+    def __init__(self, spark: SparkSession, name: str, ids_per_range: int = 1 << 14) -> None:
         super().__init__(spark, name, keep=("message_id", "event_time", "delivery_time"))
+        self._ids_per_range = ids_per_range
         self._shelf = F.expr(f"pmod(xxhash64(message_id DIV {ids_per_range}), {_SHELVES}) AS shelf")
 
     def write(self, rows: DataFrame, load: Load) -> None:
         self.create(rows.schema)
         # Staging first finishes an interrupted load, whose ids must be known by now.
         stage = load.stage_in(self.folder)
-        ids = rows.select("message_id")
-        if self._shelves.exists():
-            seen = self.stored_ids_near(ids)
-        else:
-            seen = self.read().select("message_id")
-            ids = ids.union(seen)
+        is_indexed = self._shelves.exists()
+        if not is_indexed and self._shelves.parent.holds("*"):
+            raise ValueError(f"the ids of {self.name} were shelved with another ids_per_range")
+        seen = self.stored_ids_near(rows) if is_indexed else self.read().select("message_id")
 
         whole_row = F.struct(*map(identifier, rows.columns))
         first = rows.groupBy("message_id").agg(F.min_by(whole_row, "delivery_time").alias("row"))
-        super().write(first.join(seen, "message_id", "left_anti").select("row.*"), load)
+        fresh = load.keep(first.join(seen, "message_id", "left_anti").select("row.*"))
+        super().write(fresh, load)
+        ids = fresh.select("message_id")
 
         def shelve() -> None:
-            shelved = ids.distinct().select("message_id", self._shelf).hint("rebalance", "shelf")
-            shelved.write.partitionBy("shelf").parquet(str(stage))
+            shelved = (ids if is_indexed else ids.union(seen)).select("message_id", self._shelf)
+            shelved.hint("rebalance", "shelf").write.partitionBy("shelf").parquet(str(stage))
             part = load.part_name()
             load.publish((new, self._shelves / new.name / part) for new in stage.glob("shelf=*"))
 
@@ -61,4 +62,4 @@ class DistinctMessages(Table):
 
     @property
     def _shelves(self) -> Location:
-        return self.folder / "_message_ids"
+        return self.folder / "_message_ids" / str(self._ids_per_range)

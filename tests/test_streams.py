@@ -140,6 +140,8 @@ def test_a_late_id_reads_only_its_own_range(spark, table_name):
     assert reviews.read().count() == 100
     batch = frame(spark, [(3,), (99,), (100,)], "message_id BIGINT")
     assert rows(reviews.stored_ids_near(batch)) == [(i,) for i in (*range(10), *range(90, 100))]
+    with pytest.raises(ValueError, match="ids_per_range"):
+        DistinctMessages(spark, name).append(stored)
 
 
 def test_a_message_is_stored_from_its_first_valid_delivery(spark, topic, drain, table_name):
