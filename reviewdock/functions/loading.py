@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 import pkgutil
-from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
 
+from pyspark import cloudpickle
+
 from reviewdock.functions.base import ColumnFunction, PythonFunction, RowFunction
 from reviewdock.functions.sentiment import Sentiment
 
@@ -22,14 +23,17 @@ class NotARowFunction(TypeError):
 
 @dataclass
 class _BuiltOnWorkers(PythonFunction):
-    """Builds and sets up a Python function in each task, and never in the launching process."""
+    """Loads, builds and sets up a Python function in each task, never in the launching process.
+
+    It travels pickled, so that a module which a worker cannot import is a failed set-up too.
+    """
 
     name: str
-    build: Callable[[], PythonFunction] = field(repr=False)
+    pickled_builder: bytes = field(repr=False)
     is_optional: bool = field(repr=False)
 
     def setup(self) -> None:
-        function = self.build()
+        function = cloudpickle.loads(self.pickled_builder)()
         function.setup()
         self.apply = function.apply
 
@@ -84,7 +88,7 @@ def _build(name: str, found: object, options: dict[str, Any], strict: bool) -> R
         return found(**options) if is_class else found
 
     if issubclass(kind, PythonFunction):
-        return _BuiltOnWorkers(name, build, is_optional=not strict)
+        return _BuiltOnWorkers(name, cloudpickle.dumps(build), is_optional=not strict)
     if issubclass(kind, ColumnFunction):
         return build()
     raise NotARowFunction(f"{name} is neither a ColumnFunction nor a PythonFunction: {found!r}")

@@ -97,6 +97,16 @@ def test_a_set_up_that_fails_on_workers_passes_rows_through_unless_strict(record
         apply_function(records, load_function(f"{EXAMPLES}.{name}", strict=True)).collect()
 
 
+def test_a_module_that_was_not_shipped_passes_rows_through(records, tmp_path, monkeypatch):
+    (tmp_path / "unshipped.py").write_text(
+        "from reviewdock import PythonFunction\n"
+        "class Label(PythonFunction):\n"
+        "    def apply(self, row): return {**row, 'sentiment': 'seen'}\n"
+    )
+    monkeypatch.syspath_prepend(tmp_path)
+    assert rows(apply_function(records, load_function("unshipped.Label"))) == rows(records)
+
+
 def test_a_failed_set_up_is_logged_where_it_happens(records, monkeypatch, caplog):
     batches = records.toArrow().to_batches()
     # The task's code runs in this process, where this function's set-up fails, to see its log.
