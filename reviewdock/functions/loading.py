@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import pkgutil
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark import cloudpickle
@@ -29,8 +29,11 @@ class _BuiltOnWorkers(PythonFunction):
     """
 
     name: str
-    pickled_builder: bytes = field(repr=False)
-    is_optional: bool = field(repr=False)
+    pickled_builder: bytes
+    is_optional: bool
+
+    def __repr__(self) -> str:
+        return f"Row function {self.name!r}"
 
     def setup(self) -> None:
         function = cloudpickle.loads(self.pickled_builder)()

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from typing import Any, Protocol
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -39,7 +39,7 @@ class Sink(Protocol):
     def write_carrying(self, rows: DataFrame, load: Load) -> DataFrame | None:
         """Stage `rows` now, but for those with a `CARRIED` text, and return those texts.
 
-        A sink that cannot do both in one pass writes nothing and returns None.
+        The write counts both kinds. A sink that cannot do this writes nothing and returns None.
         """
 
 
@@ -154,7 +154,7 @@ class Ingest:
         else:
             rows = self._computed_once(rows, load)
             if has_side_outputs:
-                load.measure(rows, **_counts())
+                load.measure(rows, received=F.count("*"), set_aside=F.count("reason"))
         for output, condition, names in outputs:
             output.write(rows.where(condition).selectExpr(*map(identifier, names)), load)
 
@@ -163,14 +163,9 @@ class Ingest:
         if load.is_micro_batch or len(self.sinks) > 1 or not can_pack(rows.schema):
             return None
         sink, is_for_sink, names = next(self._outputs(rows.columns))
-        counts = Observation()
-        counted = rows.observe(counts, *(count.alias(name) for name, count in _counts().items()))
         packed = F.when(~F.expr(is_for_sink), pack(rows.schema)).alias(CARRIED)
-        carried = sink.write_carrying(counted.select(*map(identifier, names), packed), load)
-        if carried is None:
-            return None
-        load.figures.update(counts.get)
-        return unpack(carried, rows.schema)
+        carried = sink.write_carrying(rows.select(*map(identifier, names), packed), load)
+        return None if carried is None else unpack(carried, rows.schema)
 
     def _outputs(self, columns: list[str]) -> Iterator[tuple[Sink, str, list[str]]]:
         """Each output, with a condition for its rows and those of `columns` that it gets."""
@@ -195,7 +190,3 @@ class Ingest:
         if shares_records or counts_expired or self.rejects is not None:
             return load.keep(rows)
         return rows
-
-
-def _counts() -> dict[str, Column]:
-    return {"received": F.count("*"), "set_aside": F.count("reason")}

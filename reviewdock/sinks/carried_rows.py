@@ -6,7 +6,10 @@ neither a second pass over the input nor a cached copy of it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -19,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 from reviewdock.functions.sql_text import identifier
+from reviewdock.sinks.load import Load
 
 # The column that holds a packed row. It is null in the rows that are for the output itself.
 CARRIED = "_carried"
@@ -54,3 +58,14 @@ def unpack(lines: DataFrame, schema: StructType) -> DataFrame:
 
     fields = lines.toDF(CARRIED).select(F.split(CARRIED, ",").alias(CARRIED))
     return fields.select(*(value(position, field) for position, field in enumerate(schema)))
+
+
+@contextmanager
+def counting(rows: DataFrame, load: Load) -> Iterator[DataFrame]:
+    """Have the block's write of `rows` count all of them, and the carried ones, for `load`.
+
+    Use it after the last shuffle: only the last stage is sure to count each row exactly once.
+    """
+    counts = Observation()
+    yield rows.observe(counts, F.count("*").alias("received"), F.count(CARRIED).alias("set_aside"))
+    load.figures.update(counts.get)

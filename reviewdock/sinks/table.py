@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, IntegralType, StructType
 
 from reviewdock.functions.sql_text import identifier, literal
 from reviewdock.schema import RecordSchema
-from reviewdock.sinks.carried_rows import CARRIED
+from reviewdock.sinks.carried_rows import CARRIED, counting
 from reviewdock.sinks.load import Journal, Load
 from reviewdock.storage import DATA_FILES, Location, materialise, plain_path
 
@@ -125,10 +125,9 @@ class Table:
             return None
         stage = load.stage_in(folder)
         stored, carried = stage / f"{CARRIED}=false", stage / f"{CARRIED}=true"
-        seated = rows.selectExpr(*self._casts(), CARRIED).withColumns(
-            {seat: F.coalesce(CARRIED, identifier(seat)), CARRIED: F.isnotnull(CARRIED)}
-        )
-        seated.write.partitionBy(CARRIED).parquet(str(stage))
+        seated = {seat: F.coalesce(CARRIED, identifier(seat)), CARRIED: F.isnotnull(CARRIED)}
+        with counting(rows.selectExpr(*self._casts(), CARRIED), load) as counted:
+            counted.withColumns(seated).write.partitionBy(CARRIED).parquet(str(stage))
         if stored.exists():
             self._publish(stored, load)
         load.afterwards(self._refresh)

@@ -24,7 +24,7 @@ from reviewdock.functions.sql_text import identifier
 from reviewdock.functions.times import EPOCH
 from reviewdock.operators.render import to_json_line
 from reviewdock.operators.windows import Windows
-from reviewdock.sinks.carried_rows import CARRIED
+from reviewdock.sinks.carried_rows import CARRIED, counting
 from reviewdock.sinks.load import Journal, Load
 from reviewdock.sinks.table import Table
 from reviewdock.storage import Location, materialise, plain_path
@@ -96,12 +96,13 @@ class WindowFolders:
         """See `Sink`. Carried rows are lines without a window. No row must be able to expire."""
         if self.windows.can_expire(rows):
             return None
-        lines = self._as_lines(rows).select(
-            F.when(F.isnull(CARRIED), F.col("_window")).alias("_window"),
-            F.coalesce(CARRIED, "payload").alias("payload"),
-        )
         stage = load.stage_in(self.folder)
-        self._write_panes(lines, stage, load)
+        seated = {
+            "_window": F.when(F.isnull(CARRIED), F.col("_window")),
+            "payload": F.coalesce(CARRIED, "payload"),
+        }
+        with counting(self._as_lines(rows), load) as lines:
+            self._write_panes(lines.withColumns(seated), stage, load)
         carried = stage / "_window=__HIVE_DEFAULT_PARTITION__"
         carried.make_folder()
         return rows.sparkSession.read.text(carried.literal)

@@ -173,6 +173,12 @@ def test_a_batch_is_one_pass_and_a_small_job_for_rejects(spark, tmp_path, new_ta
     ]
 
 
+def test_an_empty_batch_is_counted_even_after_a_shuffle(spark, tmp_path, new_table):
+    raw = spark.range(3).selectExpr("timestamp(id) AS event_time", "string(id) AS payload")
+    job = Ingest(WindowFolders(spark, str(tmp_path)), rejects=new_table())
+    assert job.run(raw.where("payload = 'none'")) == {"received": 0, "set_aside": 0}
+
+
 def test_no_batch_route_caches_its_input(spark, tmp_path, new_table, monkeypatch):
     raw = payloads(spark, review(), "junk").withColumn("file_id", F.col("line_no"))
     monkeypatch.setattr(type(raw), "persist", lambda *_: pytest.fail("rows were cached"))
