@@ -28,6 +28,7 @@ ANCHORS = (
     *"el los las una es y del por con para se".split(),
 )
 
+_POSTING_LIST = ["partition", "signature"]
 # Keeps rounding from pruning a pair whose likeness is exactly the threshold.
 _SLACK = 1e-9
 
@@ -108,24 +109,15 @@ def group_near_duplicates(
     equal = rows.dropna().groupBy("set_key")
     sets = materialise(equal.agg(F.min("doc_id").alias("node"), F.first("set").alias("set")))
     postings = materialise(_postings(sets, threshold))
-    posting_list = ["partition", "signature"]
 
-    firsts = postings.where("leads").groupBy(posting_list).agg(F.min("node").alias("peer"))
-    postings = postings.join(materialise(firsts), posting_list)
+    firsts = postings.where("leads").groupBy(_POSTING_LIST).agg(F.min("node").alias("peer"))
+    postings = postings.join(materialise(firsts), _POSTING_LIST)
     roots = connected_components(_verified(postings, sets, threshold))
 
     classed = materialise(with_roots(postings.drop("peer"), roots))
-    largest = materialise(classed.groupBy(posting_list).agg(F.mode("root", True).alias("root")))
-    outsiders = materialise(classed.join(largest, [*posting_list, "root"], "left_anti"))
-    others = classed.withColumnsRenamed(
-        {"node": "peer", "root": "peer_root", "leads": "peer_leads"}
-    )
-    across = (
-        outsiders.where("leads")
-        .join(others, posting_list)
-        .union(outsiders.where("NOT leads").join(others.where("peer_leads"), posting_list))
-        .where("root != peer_root")
-    )
+    largest = materialise(classed.groupBy(_POSTING_LIST).agg(F.mode("root", True).alias("root")))
+    outsiders = materialise(classed.join(largest, [*_POSTING_LIST, "root"], "left_anti"))
+    across = _pairs_across_classes(outsiders, classed, threshold)
     roots = connected_components(_verified(across, sets, threshold).union(roots))
 
     return rows.join(with_roots(sets.drop("set"), roots), "set_key", "left").select(
@@ -145,18 +137,38 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     )
     shared = materialise(members.groupBy("signature").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "signature")))
-    size = F.size("ranked")
+    size, place = F.col("size"), F.col("place")
     prefix = F.slice("ranked", 1, (size - F.ceil(threshold * size - _SLACK) + 1).cast("int"))
     last_lead = size - F.ceil(2 * threshold / (1 + threshold) * size - _SLACK)
-    marked = F.transform(prefix, lambda entry, at: entry.withField("leads", at <= last_lead))
     own = length_partition(size, threshold)
     return (
         members.join(shared, "signature", "left")
         .groupBy("node", "variant")
-        .agg(rarest_first.alias("ranked"))
-        .select("node", F.array(own, own + 1).alias("partitions"), F.inline(marked))
-        .where("count IS NOT NULL")
-        .select(F.explode("partitions").alias("partition"), "signature", "node", "leads")
+        .agg(rarest_first.alias("ranked"), F.count("*").alias("size"))
+        .select("node", "size", F.posexplode(prefix).alias("place", "entry"))
+        .where("entry.count IS NOT NULL")
+        .select(
+            F.explode(F.array(own, own + 1)).alias("partition"),
+            "entry.signature",
+            "node",
+            "size",
+            (size - place).alias("rest"),
+            (place <= last_lead).alias("leads"),
+        )
+    )
+
+
+def _pairs_across_classes(outsiders: DataFrame, postings: DataFrame, threshold: float) -> DataFrame:
+    """Pairs in one list and different classes, if enough of both sets lies at or after its key."""
+    peers = postings.withColumnsRenamed(
+        {name: f"peer_{name}" for name in ("root", "leads", "size", "rest")} | {"node": "peer"}
+    )
+    needed = threshold / (1 + threshold) * (F.col("size") + F.col("peer_size")) - _SLACK
+    return (
+        outsiders.where("leads")
+        .join(peers, _POSTING_LIST)
+        .union(outsiders.where("NOT leads").join(peers.where("peer_leads"), _POSTING_LIST))
+        .where((F.col("root") != F.col("peer_root")) & (F.least("rest", "peer_rest") >= needed))
     )
 
 
