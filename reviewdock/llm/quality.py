@@ -51,9 +51,9 @@ def judge_quality(
     - `removed_lines`, the boilerplate's line numbers from 0, and `n_removed_words`.
 
     Lines are compared by their letters and digits, in lower case and with all numbers alike; one
-    without any is never removed. Equal texts count as one document of their host, so a much-copied
-    text is left for deduplication rather than wiped out. Null hosts are one host. A null or empty
-    text has no words and fails.
+    without any is never removed. Equal texts are one document: they count once per host, and all
+    lose a line that is boilerplate on any of their hosts. So copies are neither wiped out nor made
+    to differ before deduplication. Null hosts are one host. A null or empty text fails.
     """
     return _verdicts(docs, limits, host).drop("row_key")
 
@@ -63,18 +63,18 @@ def keep_quality(
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with all columns and `text` free of boilerplate."""
     kept = _verdicts(docs, limits, host).where("kept").select("row_key", "removed_lines").distinct()
-    rows = docs.select(_row_key(host), F.struct("*").alias("doc"))
+    rows = docs.select(_row_key(), F.struct("*").alias("doc"))
     rows = rows.join(materialise(kept), "row_key")
     cleaned = _without_lines(F.col("doc.text"), F.col("removed_lines"))
     return rows.select(F.col("doc").withField("text", cleaned).alias("doc")).select("doc.*")
 
 
 def _verdicts(docs: DataFrame, limits: QualityLimits, host: Column | str) -> DataFrame:
-    profiles = materialise(_profiles(docs, limits, host))
-    lines = profiles.select("row_key", "host_key", F.inline("lines"))
-    removals = (
+    profiles = materialise(_profiles(docs, limits, host)).select("*", "row_key.*")
+    lines = profiles.select("text_key", "host_key", F.inline("lines"))
+    removals = materialise(
         lines.join(materialise(_boilerplate(profiles, lines, limits)), "line_key", "left_semi")
-        .groupBy("row_key")
+        .groupBy("text_key")
         .agg(F.sort_array(F.collect_set(F.struct("line_no", "line_words"))).alias("removed"))
     )
     n_words, n_removed = F.col("n_words"), F.col("n_removed_words")
@@ -85,11 +85,11 @@ def _verdicts(docs: DataFrame, limits: QualityLimits, host: Column | str) -> Dat
         (n_removed > limits.max_removed_share * n_words) | (n_words - n_removed < limits.min_words)
     )
     return (
-        profiles.join(removals, "row_key", "left")
+        profiles.join(removals, "text_key", "left")
         .withColumn("n_removed_words", F.coalesce(total(F.col("removed.line_words")), F.lit(0)))
         .select(
             "row_key",
-            "row_key.doc_id",
+            "doc_id",
             "n_words",
             "word_chars",
             "n_symbols",
@@ -106,7 +106,7 @@ def _verdicts(docs: DataFrame, limits: QualityLimits, host: Column | str) -> Dat
 
 def _boilerplate(profiles: DataFrame, lines: DataFrame, limits: QualityLimits) -> DataFrame:
     """The `line_key`s above both limits. Counting is spread by document, so hot lines are too."""
-    documents = F.count_distinct("row_key.content")
+    documents = F.count_distinct("text_key")
     host_sizes = materialise(profiles.groupBy("host_key").agg(documents.alias("host_documents")))
     return (
         lines.groupBy("host_key", "line_key")
@@ -118,10 +118,9 @@ def _boilerplate(profiles: DataFrame, lines: DataFrame, limits: QualityLimits) -
     )
 
 
-def _row_key(host: Column | str) -> Column:
+def _row_key() -> Column:
     """Tells rows apart even where ids are null or repeated."""
-    content = F.xxhash64(F.xxhash64(host), text_or_empty())
-    return F.struct("doc_id", content.alias("content")).alias("row_key")
+    return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_key")).alias("row_key")
 
 
 def _profiles(docs: DataFrame, limits: QualityLimits, host: Column | str) -> DataFrame:
@@ -149,7 +148,7 @@ def _profiles(docs: DataFrame, limits: QualityLimits, host: Column | str) -> Dat
     n_repeat_words = let(F.col("words"), lambda words: _repeated_words(words, limits.repeat_window))
     keyed = F.filter(F.transform("lines", describe), lambda line: line["line_key"].isNotNull())
     return (
-        docs.select(_row_key(host), F.xxhash64(host), text_or_empty())
+        docs.select(_row_key(), F.xxhash64(host), text_or_empty())
         .toDF("row_key", "host_key", "text")
         .select("*", F.inline(F.array(split)))
         .withColumn("words", F.flatten("line_words"))

@@ -29,15 +29,19 @@ def plain_verdicts(docs, limits=QualityLimits()):
         texts_of[host].add(text)
         for key in filter(None, map(line_key, text.split("\n"))):
             holders[host, key].add(text)
+    boilerplate = defaultdict(set)
+    for (host, key), texts in holders.items():
+        if len(texts) > max(limits.max_line_documents, limits.max_line_share * len(texts_of[host])):
+            for text in texts:
+                boilerplate[text].add(key)
 
-    for doc_id, text, host in docs:
+    for doc_id, text, _ in docs:
         words, lines = words_in(text), text.split("\n")
         runs = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
         counts = Counter(runs)
         repeated = {at + i for at, run in enumerate(runs) if counts[run] > 1 for i in range(8)}
         worded = list(filter(words_in, lines))
-        limit = max(limits.max_line_documents, limits.max_line_share * len(texts_of[host]))
-        removed = [n for n, line in enumerate(lines) if len(holders[host, line_key(line)]) > limit]
+        removed = [n for n, line in enumerate(lines) if line_key(line) in boilerplate[text]]
         lost = sum(len(words_in(lines[at])) for at in removed)
         failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
         depleted = lost > 0 and (2 * lost > len(words) or len(words) - lost < 20)
@@ -74,10 +78,12 @@ def test_boilerplate_goes_only_where_its_host_repeats_it(spark):
     copies = [(doc_id, prose(0), "big") for doc_id in (50, 51, 52, 53, 54, 55, 55, None)]
     thin = (60, f"{prose(60, 19)}\n{FOOTER.format(1)}", "big")
     given = [*site("big", 10, 5), thin, *site("small", 20, 5), *copies, (70, None, "big")]
+    given.append((71, given[0][1], "mirror"))
     docs = documents(spark, given)
     kept = keep_quality(docs)
     assert kept.columns == docs.columns
     cleaned = [(doc_id, f"{prose(doc_id)}\n", "big") for doc_id in range(10, 15)]
+    cleaned.append((71, cleaned[0][1], "mirror"))
     expected = in_order([*cleaned, *site("small", 20, 5), *copies])
     assert rows(kept, "doc_id", "text", "source") == expected
 
