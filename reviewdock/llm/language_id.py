@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewdock.llm.batches import ids_and_bytes, portions
+from reviewdock.llm.batches import decoded, ids_and_bytes, portions
 from reviewdock.storage import materialise
 
 UNDETERMINED = "und"
@@ -39,18 +39,9 @@ def learn_dictionaries(
     texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
         F.col("lang").cast("string"), "text", F.xxhash64("text").alias("text_key")
     )
-    by_hash = Window.partitionBy("lang").orderBy("text_key")
-    chosen = materialise(
-        texts.select("lang", "text_key")
-        .distinct()
-        .withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= sample_documents)
-    )
-    if chosen.where("place = 1").count() > max_languages:
-        raise ValueError(f"the labels name more than {max_languages} languages")
-
+    chosen = _sample(texts.select("lang", "text_key"), sample_documents, max_languages)
     sample = texts.join(F.broadcast(chosen), ["lang", "text_key"], "left_semi").distinct()
-    entries = F.explode(F.regexp_extract_all("text", F.lit(_ENTRY), 0)).alias("entry")
+    entries = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_ENTRY), 0)).alias("entry")
     by_count = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("entry"), "entry")
     rarest_first = F.sort_array(F.collect_list(F.struct("used", "entry")), asc=False)
     contents = (
@@ -68,7 +59,7 @@ def learn_dictionaries(
 def identify_languages(
     docs: DataFrame, dictionaries: Mapping[str, bytes], *, min_margin: float = 0.02, level: int = 6
 ) -> DataFrame:
-    """Compress each whole text with every dictionary and choose the smallest result.
+    """Compress each whole text, in lower case, with every dictionary and choose the smallest.
 
     Returns `doc_id` and:
 
@@ -87,10 +78,10 @@ def identify_languages(
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = [_compressor(content, level) for content in contents]
         for portion in portions(batches):
-            texts = portion["text"].to_pylist()
+            texts = [text.lower().encode() for text in decoded(portion["text"])]
             sizes = np.zeros((len(texts), len(compressors)), np.int64)
             for column, compressor in enumerate(compressors):
-                sizes[:, column] = [_packed_size(compressor, text or b"") for text in texts]
+                sizes[:, column] = [_packed_size(compressor, text) for text in texts]
             listed = [row if text and row else None for text, row in zip(texts, sizes.tolist())]
             yield pa.record_batch(
                 {"doc_id": portion["doc_id"], "sizes": pa.array(listed, pa.list_(pa.int64()))}
@@ -116,6 +107,24 @@ def identify_languages(
     )
 
 
+def _sample(keys: DataFrame, size: int, max_languages: int) -> DataFrame:
+    """The `size` smallest distinct hashes of each language.
+
+    Hashes are spread evenly, so only the lowest few need ranking, however common the language is.
+    """
+    keys = materialise(keys.distinct())
+    counts = materialise(keys.groupBy("lang").count())
+    if counts.count() > max_languages:
+        raise ValueError(f"the labels name more than {max_languages} languages")
+    expected_place = (F.col("text_key") / 2.0**64 + 0.5) * F.col("count")
+    return materialise(
+        keys.join(F.broadcast(counts), "lang")
+        .where(expected_place <= 2 * size + 50)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("text_key")))
+        .where(F.col("place") <= size)
+    )
+
+
 def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(level=level)

@@ -35,7 +35,7 @@ def test_dictionaries_are_bounded_and_ignore_copies_and_unlabelled_rows(spark):
 
 def test_odd_texts_and_narrow_margins_are_rejected(spark):
     dictionaries = {"en": ENGLISH.encode(), "de": GERMAN.encode(), "at": GERMAN.encode()}
-    docs = documents(spark, [*ODD_DOCUMENTS, (1, ENGLISH[4:50], "a"), (2, GERMAN[4:50], "a")])
+    docs = documents(spark, [*ODD_DOCUMENTS, (1, ENGLISH[4:50].upper()), (2, GERMAN[4:50])])
     result = identify_languages(docs, dictionaries).collect()
     assert len(result) == len(ODD_DOCUMENTS) + 2
     by_id = {row.doc_id: row for row in result}
