@@ -96,11 +96,12 @@ def _normaliser(model: PieceModel) -> normalizers.Normalizer:
         steps.append(normalizers.Replace(Regex(r"\A +|(?<= ) +|(?<![ ▁])[ ▁]+\z"), ""))
     if model.add_dummy_prefix:
         steps.append(normalizers.Prepend(MARKER))
-    return normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
+    return normalizers.Sequence(steps)
 
 
 def _pre_tokenizer(model: PieceModel) -> pre_tokenizers.PreTokenizer:
-    steps = []
+    # The normaliser adds the dummy prefix, which this step would leave out before a space.
+    steps = [pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)]
     if symbols := [piece.text for piece in model.pieces if piece.type == USER_DEFINED]:
         longest_first = sorted(symbols, key=len, reverse=True)
         escaped = ("".join(rf"\x{{{ord(char):x}}}" for char in text) for text in longest_first)

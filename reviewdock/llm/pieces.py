@@ -6,7 +6,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from reviewdock.llm.piece_model import (
 
 # The first space after a word, which the dummy prefix of the next word puts back.
 _WORD_BREAK = re.compile(rf" (?<=[^ {MARKER}] )(?![ {MARKER}]*+\Z)")
+_WORDS_PER_RUN = 64
 _CACHED_WORDS = 400_000
 _CACHED_BYTES = 32 << 20
 _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
@@ -48,15 +49,12 @@ def encode_documents(docs: DataFrame, model: bytes, *, threads: int = 2) -> Data
     `threads` threads; otherwise whole texts. A null or empty text has no tokens and passes both.
     """
     parsed = parse_model(model)
-    description, by_word = build_tokenizer(parsed).to_str(), parsed.words_are_independent
-    decoder = _Decoder(parsed)
+    encoder, decoder = _Encoder(model, parsed, threads), _Decoder(parsed)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for portion in portions(batches):
-            encoder = encoder or _Encoder(description, model, threads)
             texts = decoded(portion["text"])
-            ids, parity = encoder.encode([_WORD_BREAK.split(t) if by_word else [t] for t in texts])
+            ids, parity = encoder.encode(texts)
             yield pa.record_batch(
                 {
                     "doc_id": portion["doc_id"],
@@ -94,36 +92,62 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
 
 
 class _Encoder:
-    """Encodes texts word by word, and remembers a bounded number of words."""
-
-    def __init__(self, description: str, model: bytes, threads: int) -> None:
-        # The library takes its thread count from the environment when it first needs threads.
-        os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))
-        self._tokenizer = Tokenizer.from_str(description)
-        self._library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._threads = threads
+    """Encodes texts word by word, and remembers a bounded number of words in each task."""
+
+    def __init__(self, serialised: bytes, model: PieceModel, threads: int) -> None:
+        self._serialised, self._threads = serialised, threads
+        self._description = build_tokenizer(model).to_str()
+        self._by_word = model.words_are_independent
+        self._opens_word = np.array([piece.text[0] == MARKER for piece in model.pieces])
+        self._ends_word = np.array([piece.text[-1] != MARKER for piece in model.pieces])
+        self._tokenizer = self._library = None
         self._forget()
 
-    def encode(self, texts: list[list[str]]) -> tuple[pa.ListArray, list[bool]]:
-        """The ids of each list of words, and whether both tokenizers agree on all of them."""
+    def encode(self, texts: list[str]) -> tuple[pa.ListArray, list[bool]]:
+        """The ids of each text, and whether both tokenizers agree on all of its words."""
+        if self._tokenizer is None:
+            self._open()
         if len(self._ids) > _CACHED_WORDS or self._bytes > _CACHED_BYTES:
             self._forget()
-        self._learn([word for word in set(chain.from_iterable(texts)) if word not in self._ids])
-        packed = [b"".join(map(self._ids.__getitem__, words)) for words in texts]
+        split = [_WORD_BREAK.split(text) if self._by_word else [text] for text in texts]
+        if unknown := list(set(chain.from_iterable(split)).difference(self._ids)):
+            self._learn(unknown)
+        packed = [b"".join(map(self._ids.__getitem__, words)) for words in split]
         offsets = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
         ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-        return ids, [not self._disputed or self._disputed.isdisjoint(words) for words in texts]
+        return ids, [not self._disputed or self._disputed.isdisjoint(words) for words in split]
+
+    def _open(self) -> None:
+        # `tokenizers` takes its thread count from the environment when it first needs threads.
+        os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(self._threads))
+        self._tokenizer = Tokenizer.from_str(self._description)
+        self._library = sentencepiece.SentencePieceProcessor(model_proto=self._serialised)
 
     def _learn(self, words: list[str]) -> None:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        expected = self._library.encode(words, num_threads=self._threads) if words else []
-        for word, encoding, library_ids in zip(words, encodings, expected):
-            ids = encoding.ids
-            if ids != library_ids:
+        checks = map(_packed, self._library.encode(words, num_threads=self._threads))
+        for word, ids, expected in zip(words, self._encode_in_runs(words), checks):
+            if ids != expected and (ids := self._encode_alone(word)) != expected:
                 self._disputed.add(word)
-                ids = library_ids
-            self._ids[word] = array("i", ids).tobytes()
-            self._bytes += len(word) + 4 * len(ids)
+                ids = expected
+            self._ids[word] = ids
+            self._bytes += len(word) + len(ids)
+
+    def _encode_in_runs(self, words: list[str]) -> Iterator[bytes]:
+        """Encode words joined by spaces, which is much faster, and cut the ids at the markers."""
+        runs = list(batched(words, _WORDS_PER_RUN if self._by_word else 1))
+        for run, encoding in zip(runs, self._tokenizer.encode_batch_fast([*map(" ".join, runs)])):
+            packed = _packed(encoding.ids)
+            ids = np.frombuffer(packed, np.int32)
+            cuts = 4 * np.flatnonzero(self._ends_word[ids[:-1]] & self._opens_word[ids[1:]]) + 4
+            if len(run) == 1:
+                yield packed
+            elif len(run) == len(cuts) + 1:
+                yield from (packed[start:end] for start, end in pairwise([0, *cuts.tolist(), None]))
+            else:
+                yield from map(self._encode_alone, run)
+
+    def _encode_alone(self, word: str) -> bytes:
+        return _packed(self._tokenizer.encode(word).ids)
 
     def _forget(self) -> None:
         self._ids: dict[str, bytes] = {}
@@ -173,6 +197,10 @@ class _Decoder:
         return count
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 def _text_of(raw: bytes) -> str:
     try:
         return raw.decode()
