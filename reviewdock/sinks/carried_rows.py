@@ -38,26 +38,26 @@ def can_pack(schema: StructType) -> bool:
 def pack(schema: StructType) -> Column:
     """The row as one line of hexadecimal fields, which keeps even invalid UTF-8 byte for byte."""
 
-    def digits(field: StructField) -> Column:
-        value = F.col(identifier(field.name))
+    def digits(field: StructField) -> str:
+        value = identifier(field.name)
         if isinstance(field.dataType, TimestampType):
-            value = F.unix_micros(value)
-        return F.coalesce(F.hex(value.cast("string")), F.lit(_NULL))
+            value = f"unix_micros({value})"
+        return f"coalesce(hex(string({value})), '{_NULL}')"
 
-    return F.concat_ws(",", *map(digits, schema))
+    return F.expr(f"concat_ws(',', {', '.join(map(digits, schema))})")
 
 
 def unpack(lines: DataFrame, schema: StructType) -> DataFrame:
     """The rows again, from a frame whose one column is what `pack` made."""
 
-    def value(position: int, field: StructField) -> Column:
-        text = F.unhex(F.nullif(F.col(CARRIED)[position], F.lit(_NULL))).cast("string")
+    def value(position: int, field: StructField) -> str:
+        text = f"string(unhex(nullif(fields[{position}], '{_NULL}')))"
         if isinstance(field.dataType, TimestampType):
-            return F.timestamp_micros(text.cast("long")).alias(field.name)
-        return text.cast(field.dataType).alias(field.name)
+            text = f"timestamp_micros(bigint({text}))"
+        return f"CAST({text} AS {field.dataType.simpleString()}) AS {identifier(field.name)}"
 
-    fields = lines.toDF(CARRIED).select(F.split(CARRIED, ",").alias(CARRIED))
-    return fields.select(*(value(position, field) for position, field in enumerate(schema)))
+    fields = lines.toDF("line").selectExpr("split(line, ',') AS fields")
+    return fields.selectExpr(*(value(position, field) for position, field in enumerate(schema)))
 
 
 @contextmanager
