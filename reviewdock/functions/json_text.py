@@ -58,20 +58,23 @@ _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 
 
 def flat_values(text: str, keys: Mapping[str, DataType]) -> str:
-    """A short cut for the usual message: a flat object of integers, nulls and unescaped strings.
+    """A short cut for the usual message: a flat object whose strings escape nothing but slashes.
 
-    Gives the values of `keys`, packed for `flat_value`, at about half the cost of `from_json`. It
-    is null for any other text, and wherever a value is not written in its type's plain form.
+    Gives the values of `keys`, packed for `flat_value`, at a fraction of the cost of `from_json`.
+    It is null for any other text, and wherever a value is not written in its type's plain form.
     """
     gap, string = r"[ \t\r\n]*", r'"[^"\\]*"'
     names = [f'"{re.escape(key)}"' for key in keys]
     members = [f"{name}: ?{_plain_form(kind)}" for name, kind in zip(names, keys.values())]
-    members.append(f"(?!{'|'.join(names)}){string}: ?(?:{string}|0|-?[1-9][0-9]{{0,17}}|null)")
-    pattern = rf"\A\{{(?:{gap}(?:{'|'.join(members)}){gap}(?:,(?!\z)|\}}\z))++\z"
+    ignored = f"{string}|0|-?[1-9][0-9]{{0,17}}|null|true|false"
+    members.append(f"(?!{'|'.join(names)}){string}: ?(?:{ignored})")
+    pattern = rf"\A{gap}\{{(?:{gap}(?:{'|'.join(members)}){gap}(?:,(?!\z)|\}}{gap}\z))++\z"
     packed = r"\\".join(f"${i + 1}" for i in range(len(keys)))
+    # Where this splits an escaped backslash instead, one is left over and the pattern refuses it.
+    plain = rf"replace({text}, '\\/', '/')"
     # Invalid UTF-8 would come back repaired, and so look like a match.
-    sound = f"try_validate_utf8({text})"
-    return f"nullif(regexp_replace({sound}, {literal(pattern)}, {literal(packed)}), {text})"
+    sound = f"try_validate_utf8({plain})"
+    return f"nullif(regexp_replace({sound}, {literal(pattern)}, {literal(packed)}), {plain})"
 
 
 def flat_value(packed: str, keys: Mapping[str, DataType], key: str) -> str:

@@ -8,7 +8,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
-from reviewdock import RecordSchema
+from reviewdock import PAGE_REVIEW, RecordSchema
+from reviewdock.functions.json_text import flat_values
 from reviewdock.operators.parse import object_keys, parse_records, require_valid, valid_records
 from reviewdock.operators.render import to_json_line
 from reviewdock.operators.repair import repair_candidates
@@ -45,6 +46,10 @@ VALID = {
     '{"url":"a","page_score":1,"old":{"url":"b","page_score":2}}': ("a", 1),
     '{"url":"a","page_score":1,"urls":"b","page_score2":2,"x":null}': ("a", 1),
     '{"url":"a","page_score":1,"\\u0075rl":"b"}': ("b", 1),
+    r'{"url":"a:\/\/b/\/","page_score":1}': ("a://b//", 1),
+    r'{"url":"a\\/b","page_score":1}': (r"a\/b", 1),
+    r'{"url":"a\\\/b","page_score":1}': (r"a\/b", 1),
+    r'{"url":"a\/","page_score":"1"}': ("a/", 1),
 }
 
 INVALID = {
@@ -73,6 +78,10 @@ INVALID = {
         '{"url":"a","page_score":1},{"url":"b","page_score":2}',
         '{"url":"\\q,"url":"a","page_score":1}',
         '{"url":"a","page_score":1,"old":{"url":"b"}',
+        r'{"url":"a",\/* x *\/"page_score":1}',
+        r'{"url":"a\/","page_score":1, ',
+        r'{"url":"a\/","page_score":1} \/',
+        '{"url":"a","page_score":1,"x":truer}',
     ],
     "bad_url": [
         "{}",
@@ -109,6 +118,17 @@ def test_invalid_payloads_get_the_first_reason_and_no_fields(spark, reason):
     assert dict(zip(texts, parsed(spark, texts))) == dict.fromkeys(texts, (None, None, reason))
 
 
+def test_usual_messages_take_the_short_cut(spark):
+    texts = [
+        r'{"url":"https:\/\/a\/b","page_score":7}',
+        '\t{"page_score": 7, "url": "https://a/b", "seen": true} \r\n',
+        r'{"url":"https:\\/","page_score":7}',
+    ]
+    keys = {field.name: field.dataType for field in PAGE_REVIEW.parsed}
+    flat = payloads(spark, *texts).selectExpr("line_no", f"{flat_values('payload', keys)} AS flat")
+    assert [packed for _, packed in rows(flat)] == [r"https://a/b\7", r"https://a/b\7", None]
+
+
 def test_long_texts_are_read_whole(spark):
     url = "é/" * 100_000
     many_keys = "".join(f'"k{i}":{i},' for i in range(30_000))
@@ -125,6 +145,7 @@ _values = st.one_of(
     st.integers(-12, 12).map(str),
     st.from_regex(r'("?)-?(0|[1-9][0-9]{0,10})(\.[05]{1,2})?([eE]-?[0-2])?\1', fullmatch=True),
     _strings.map(json.dumps),
+    _strings.map(lambda text: json.dumps(f"{text}/").replace("/", r"\/")),
     st.sampled_from(["null", "true", "'x'", "[1.5]", '{"url":"n"}', "[]"]),
 )
 _keys = st.sampled_from(['"url"', '"page_score"', "url", "'page_score'", '"x"', '"URL"'])
