@@ -15,6 +15,7 @@ from reviewdock.llm.columns import WORD, let, text_or_empty, total, words_of
 from reviewdock.storage import materialise
 
 _SYMBOL = "[#*$%&|<>]"
+_TO_END_OF_LETTERED_WORD = rf"\P{{L}}*+(?>{WORD})"
 
 
 @dataclass(frozen=True)
@@ -23,9 +24,11 @@ class QualityLimits:
 
     A text fails with fewer than `min_words` words, or if over `max_repeat_percent` of them lie in
     runs of `repeat_window` words that it holds more than once. A line is boilerplate on a host if
-    it is in more than `max_line_documents` documents there and in more than `max_line_share` of
-    them. A document is depleted if boilerplate is over `max_removed_share` of its words, or leaves
-    it with fewer than `min_words`.
+    it is in more than `max_line_documents` documents there, however large the host is. Only a short
+    line, which recurs by chance, must also be in more than `max_line_share` of them. It is short
+    with fewer than `long_line_words` words that hold a letter and, for scripts without spaces,
+    fewer than `long_line_chars` compared characters. A document is depleted if boilerplate is over
+    `max_removed_share` of its words, or leaves it with fewer than `min_words`.
     """
 
     min_words: int = 20
@@ -34,6 +37,8 @@ class QualityLimits:
     max_line_documents: int = 5
     max_line_share: float = 0.01
     max_removed_share: float = 0.5
+    long_line_words: int = 3
+    long_line_chars: int = 20
 
 
 def judge_quality(
@@ -54,6 +59,11 @@ def judge_quality(
     without any is never removed. Equal texts are one document: they count once per host, and all
     lose a line that is boilerplate on any of their hosts. So copies are neither wiped out nor made
     to differ before deduplication. Null hosts are one host. A null or empty text fails.
+
+    Near copies repeat each other's lines, and so would all be depleted. A line is taken for the
+    body of such a group if most of the otherwise sound texts that hold it are depleted. Of those
+    that their body lines would save, the one with the smallest id keeps them all, and loses only
+    its other boilerplate. So one or a few of each group stay, for deduplication to choose from.
     """
     return _verdicts(docs, limits, host).drop("row_key")
 
@@ -71,22 +81,24 @@ def keep_quality(
 
 def _verdicts(docs: DataFrame, limits: QualityLimits, host: Column | str) -> DataFrame:
     profiles = materialise(_profiles(docs, limits, host)).select("*", "row_key.*")
-    lines = profiles.select("text_key", "host_key", F.inline("lines"))
+    text = ["text_key", "n_words", "n_repeat_words"]
+    lines = profiles.select(*text, "doc_id", "host_key", F.inline("lines"))
     removals = materialise(
         lines.join(materialise(_boilerplate(profiles, lines, limits)), "line_key", "left_semi")
-        .groupBy("text_key")
-        .agg(F.sort_array(F.collect_set(F.struct("line_no", "line_words"))).alias("removed"))
-    )
-    n_words, n_removed = F.col("n_words"), F.col("n_removed_words")
-    base_failed = (n_words < limits.min_words) | (
-        100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
-    )
-    depleted = (n_removed > 0) & (
-        (n_removed > limits.max_removed_share * n_words) | (n_words - n_removed < limits.min_words)
+        .groupBy(*text)
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.collect_set(F.struct("line_no", "line_words", "line_key")).alias("lines"),
+            _removed(F.lit(True)),
+        )
     )
+    spared = materialise(_spared_copies(removals, limits))
+    base_failed, depleted = _base_failed(limits), _depleted(limits)
     return (
-        profiles.join(removals, "text_key", "left")
-        .withColumn("n_removed_words", F.coalesce(total(F.col("removed.line_words")), F.lit(0)))
+        profiles.join(removals.select("text_key", "removed"), "text_key", "left")
+        .join(spared, "text_key", "left")
+        .withColumn("removed", F.coalesce("still_removed", "removed"))
+        .withColumn("n_removed_words", _removed_words())
         .select(
             "row_key",
             "doc_id",
@@ -104,20 +116,77 @@ def _verdicts(docs: DataFrame, limits: QualityLimits, host: Column | str) -> Dat
     )
 
 
+def _base_failed(limits: QualityLimits) -> Column:
+    n_words = F.col("n_words")
+    return (n_words < limits.min_words) | (
+        100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
+    )
+
+
+def _depleted(limits: QualityLimits) -> Column:
+    n_words, n_removed = F.col("n_words"), _removed_words()
+    return (n_removed > 0) & (
+        (n_removed > limits.max_removed_share * n_words) | (n_words - n_removed < limits.min_words)
+    )
+
+
+def _removed_words() -> Column:
+    return F.coalesce(total(F.col("removed.line_words")), F.lit(0))
+
+
+def _removed(which: Column) -> Column:
+    """An aggregate of these lines of a text: in order, and each once whatever its hosts."""
+    line = F.when(which, F.struct("line_no", "line_words"))
+    return F.sort_array(F.collect_set(line)).alias("removed")
+
+
 def _boilerplate(profiles: DataFrame, lines: DataFrame, limits: QualityLimits) -> DataFrame:
-    """The `line_key`s above both limits. Counting is spread by document, so hot lines are too."""
-    documents = F.count_distinct("text_key")
-    host_sizes = materialise(profiles.groupBy("host_key").agg(documents.alias("host_documents")))
+    """The `line_key`s above their limit. Counting is spread by document, so hot lines are too."""
+    host_sizes = materialise(
+        profiles.groupBy("host_key").agg(F.count_distinct("text_key").alias("host_documents"))
+    )
     return (
-        lines.groupBy("host_key", "line_key")
-        .agg(documents.alias("documents"))
+        lines.groupBy("host_key", "line_key", "text_key")
+        .agg(F.bool_or("is_long").alias("is_long"))
+        .groupBy("host_key", "line_key")
+        .agg(F.count("*").alias("documents"), F.count_if("is_long").alias("long_documents"))
         .where(F.col("documents") > limits.max_line_documents)
         .join(host_sizes, "host_key")
-        .where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
+        .where(
+            (F.col("long_documents") > limits.max_line_documents)
+            | (F.col("documents") > limits.max_line_share * F.col("host_documents"))
+        )
         .select("line_key")
     )
 
 
+def _spared_copies(removals: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The `text_key`s that stand for a group of near copies, and their lines `still_removed`."""
+    sound = removals.where(~_base_failed(limits)).withColumn("depleted", _depleted(limits))
+    body_lines = materialise(
+        sound.select("depleted", F.explode(F.array_distinct("lines.line_key")).alias("line_key"))
+        .groupBy("line_key")
+        .agg((2 * F.count_if("depleted") > F.count("*")).alias("is_body"))
+        .where("is_body")
+    )
+    is_body = F.col("is_body").isNotNull()
+    copies = materialise(
+        sound.where("depleted")
+        .select("text_key", "doc_id", "n_words", F.inline("lines"))
+        .join(body_lines, "line_key", "left")
+        .groupBy("text_key", "doc_id", "n_words")
+        .agg(_removed(~is_body), F.collect_set(F.when(is_body, F.col("line_key"))).alias("body"))
+        .where(~_depleted(limits))
+    )
+    firsts = (
+        copies.select("doc_id", "text_key", F.explode("body").alias("line_key"))
+        .groupBy("line_key")
+        .agg(F.min(F.struct("doc_id", "text_key"))["text_key"].alias("text_key"))
+    )
+    spared = copies.join(firsts, "text_key", "left_semi")
+    return spared.select("text_key", F.col("removed").alias("still_removed"))
+
+
 def _row_key() -> Column:
     """Tells rows apart even where ids are null or repeated."""
     return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_key")).alias("row_key")
@@ -125,16 +194,19 @@ def _row_key() -> Column:
 
 def _profiles(docs: DataFrame, limits: QualityLimits, host: Column | str) -> DataFrame:
     """Each document's own measures, and a hash and word count for each of its lines."""
+    several_words = f"^(?:{_TO_END_OF_LETTERED_WORD}){{{limits.long_line_words}}}"
 
     def describe(line: Column, number: Column) -> Column:
-        key = let(
-            _normalised(line), lambda plain: F.when(plain != "", F.xxhash64("host_key", plain))
-        )
-        return F.struct(
-            number.alias("line_no"),
-            key.alias("line_key"),
-            F.size(F.col("line_words")[number]).alias("line_words"),
-        )
+        def with_plain(plain: Column) -> Column:
+            is_long = (F.length(plain) >= limits.long_line_chars) | line.rlike(several_words)
+            return F.struct(
+                number.alias("line_no"),
+                F.when(plain != "", F.xxhash64("host_key", plain)).alias("line_key"),
+                F.size(F.col("line_words")[number]).alias("line_words"),
+                is_long.alias("is_long"),
+            )
+
+        return let(_normalised(line), with_plain)
 
     # Spark does not inline what a generator made, so lambdas can refer to these arrays freely.
     split = let(

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 import regex
 
 from reviewdock.llm.plans import quality_verdicts
@@ -22,26 +23,55 @@ def line_key(line):
     return re.sub("[0-9]+", "0", regex.sub(r"[^\p{L}\p{M}0-9]", "", line).lower())
 
 
+def is_long(line):
+    lettered = [word for word in words_in(line) if regex.search(r"\p{L}", word)]
+    return len(lettered) >= 3 or len(line_key(line)) >= 20
+
+
 def plain_verdicts(docs, limits=QualityLimits()):
     docs = [(doc_id, text or "", host) for doc_id, text, host in docs]
-    texts_of, holders = defaultdict(set), defaultdict(set)
+    texts_of, holders, long_in = defaultdict(set), defaultdict(set), defaultdict(set)
     for _, text, host in docs:
         texts_of[host].add(text)
-        for key in filter(None, map(line_key, text.split("\n"))):
-            holders[host, key].add(text)
+        for line in filter(line_key, text.split("\n")):
+            holders[host, line_key(line)].add(text)
+            if is_long(line):
+                long_in[host, line_key(line)].add(text)
     boilerplate = defaultdict(set)
     for (host, key), texts in holders.items():
-        if len(texts) > max(limits.max_line_documents, limits.max_line_share * len(texts_of[host])):
+        limit = max(limits.max_line_documents, limits.max_line_share * len(texts_of[host]))
+        if len(texts) > limit or len(long_in[host, key]) > limits.max_line_documents:
             for text in texts:
-                boilerplate[text].add(key)
-
+                boilerplate[text].add((host, key))
+    return judged(docs, boilerplate | spared_copies(docs, boilerplate))
+
+
+def spared_copies(docs, boilerplate):
+    verdicts = zip(docs, judged(docs, boilerplate))
+    depleted = {text: verdict[8] for (_, text, _), verdict in verdicts if not verdict[6]}
+    lead = Counter()
+    for text in depleted:
+        lead.update(dict.fromkeys(boilerplate[text], 1 if depleted[text] else -1))
+    body = set(+lead)
+    copies = in_order(doc for doc in docs if depleted.get(doc[1]))
+    others = {text: boilerplate[text] - body for _, text, _ in copies}
+    spared = {}
+    for (_, text, _), verdict in zip(copies, judged(copies, others)):
+        if verdict[7] and boilerplate[text] & body:
+            spared[text] = others[text]
+            body -= boilerplate[text]
+    return spared
+
+
+def judged(docs, boilerplate):
     for doc_id, text, _ in docs:
         words, lines = words_in(text), text.split("\n")
         runs = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
         counts = Counter(runs)
         repeated = {at + i for at, run in enumerate(runs) if counts[run] > 1 for i in range(8)}
         worded = list(filter(words_in, lines))
-        removed = [n for n, line in enumerate(lines) if line_key(line) in boilerplate[text]]
+        keys = {key for _, key in boilerplate[text]}
+        removed = [n for n, line in enumerate(lines) if line_key(line) in keys]
         lost = sum(len(words_in(lines[at])) for at in removed)
         failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
         depleted = lost > 0 and (2 * lost > len(words) or len(words) - lost < 20)
@@ -88,5 +118,50 @@ def test_boilerplate_goes_only_where_its_host_repeats_it(spark):
     assert rows(kept, "doc_id", "text", "source") == expected
 
 
+def hot_site(count, *endings):
+    """Documents of one host. Each of the first ones ends in a further line, one of `endings`."""
+    texts = ("\n".join([prose(n, 24), *endings[n : n + 1]]) for n in range(count))
+    return [(doc_id, text, "hot") for doc_id, text in enumerate(texts)]
+
+
+def near_copies(first_id, count, ending):
+    """Versions of one text of five lines, each with two words of its own added to one of them."""
+    for doc_id in range(first_id, first_id + count):
+        lines = [prose(first_id + at, 30) for at in range(5)]
+        lines[doc_id % 5] += prose(doc_id, 3).removeprefix("the")
+        yield doc_id, "\n".join([*lines, ending]), "hot"
+
+
+@pytest.mark.parametrize("size", [1000, 5000])
+def test_a_long_line_goes_however_large_its_host_is(spark, size):
+    # These lines are made up for the test.
+    gone = ["All rights reserved.", "本网站所有内容均受版权保护未经书面许可不得转载或复制"] * 6
+    left = ["Only five say this."] * 5 + ["Thank you.", "1 2 3 4"] * 6
+    given = hot_site(size, *left, *gone, *["Read more"] * (size // 100 + 1))
+    kept = keep_quality(documents(spark, given))
+    assert rows(kept, "doc_id", "text", "source") == hot_site(size, *left)
+
+
+def test_a_document_that_is_mostly_boilerplate_is_depleted_on_a_large_host(spark):
+    passage = prose(9000, 200)
+    articles = [(n, f"{prose(n, 300)}\n{passage}", "hot") for n in range(2000, 2005)]
+    stubs = [(n, f"{prose(n, 30)}\n{passage}", "hot") for n in range(3000, 3003)]
+    verdicts = judge_quality(documents(spark, [*hot_site(1000), *articles, *stubs]))
+    assert rows(verdicts.where("depleted"), "doc_id") == [(3000,), (3001,), (3002,)]
+
+
+@pytest.mark.parametrize("copies", [9, 300])
+def test_no_group_of_near_copies_is_wiped_out(spark, copies):
+    footer = FOOTER.format(1)
+    groups = [list(near_copies(first_id, copies, footer)) for first_id in (2000, 3000)]
+    given = [*hot_site(1000, *[footer] * 1000), *groups[0], *groups[1]]
+    docs = documents(spark, given)
+    # The second copy is the first to hold the line that was edited in the first.
+    firsts = [copy for group in groups for copy in group[:2]]
+    expected = [(doc_id, text.removesuffix(f"\n{footer}")) for doc_id, text, _ in firsts]
+    assert rows(keep_quality(docs).where("doc_id >= 2000"), "doc_id", "text") == expected
+    assert rows(judge_quality(docs)) == in_order(plain_verdicts(given))
+
+
 def test_no_documents(spark):
     assert rows(keep_quality(documents(spark, []))) == []
