Shelve message ids in fewer files in ingest_stream_exactly_once

Symptom: When ids have gaps, each micro-batch of DistinctMessages wrote, renamed and reopened hundreds of nearly empty id files, and scanned its new rows once just to cache them.
Evidence: On 1,231,283 deliveries the query ran 1,775 tasks, of which 1,486 only listed or opened id files; its longest task, 10.8 s, wrote them.
Fix: The table write now fills the cache and counts the batch's id ranges as it goes; a sparse batch is then shelved in wider ranges. Dense or small batches and existing shelves keep their layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1529 -> 851 s, shuffle 0.91 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 4.54 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5045 -> 2511 s, shuffle 5.44 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 43.29 -> 27.25 GB, longest task 79 -> 28 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1644 -> 853 s, shuffle 0.91 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 4.54 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewdock.functions.sql_text import identifier
@@ -12,6 +14,12 @@ from reviewdock.storage import Location
 
 _SHELVES = 1 << 16
 
+# Each level has shelves of its own, for ranges that are so many times as wide as `ids_per_range`.
+_WIDTHS = (1, 4, 16, 64, 256)
+
+# A load writes a file to each of its shelves. With more than these, it looks for wider ranges.
+_FEW_SHELVES = 100
+
 
 class DistinctMessages(Table):
     """Keeps the first delivery of each `message_id`, with its id and times.
@@ -20,12 +28,14 @@ class DistinctMessages(Table):
     table's subfolder `_message_ids`. Each range of ids has its place on one of 65,536 shelves, and
     a batch reads only the shelves of its own ids: a late one adds one shelf, whatever lies between.
     Let `ids_per_range` be a hundredth of a usual batch or more. Use one writer per table.
+
+    Ids with gaps between them would leave a nearly empty file on each of many shelves, so such a
+    batch is shelved in wider ranges, until an average file holds about `ids_per_range` ids.
     """
 
     def __init__(self, spark: SparkSession, name: str, ids_per_range: int = 1 << 14) -> None:
         super().__init__(spark, name, keep=("message_id", "event_time", "delivery_time"))
         self._ids_per_range = ids_per_range
-        self._shelf = F.expr(f"pmod(xxhash64(message_id DIV {ids_per_range}), {_SHELVES}) AS shelf")
 
     def write(self, rows: DataFrame, load: Load) -> None:
         self.create(rows.schema)
@@ -38,12 +48,15 @@ class DistinctMessages(Table):
 
         whole_row = F.struct(*map(identifier, rows.columns))
         first = rows.groupBy("message_id").agg(F.min_by(whole_row, "delivery_time").alias("row"))
-        fresh = load.keep(first.join(seen, "message_id", "left_anti").select("row.*"))
-        super().write(fresh, load)
-        ids = fresh.select("message_id")
+        fresh = first.join(seen, "message_id", "left_anti").select("row.*")
+        # Rough counts will do: they decide where ids are shelved, and every level is searched.
+        ranges = {str(each): F.approx_count_distinct(self._range(each), 0.15) for each in _WIDTHS}
+        fresh, counts = load.write_and_keep(fresh, super().write, ids=F.count("*"), **ranges)
+        level = self._level_for(counts["ids"], [counts[name] for name in ranges])
+        ids, shelf = fresh.select("message_id"), self._shelf(level).alias("shelf")
 
         def shelve() -> None:
-            shelved = (ids if is_indexed else ids.union(seen)).select("message_id", self._shelf)
+            shelved = (ids if is_indexed else ids.union(seen)).select("message_id", shelf)
             shelved.hint("rebalance", "shelf").write.partitionBy("shelf").parquet(str(stage))
             part = load.part_name()
             load.publish((new, self._shelves / new.name / part) for new in stage.glob("shelf=*"))
@@ -55,11 +68,27 @@ class DistinctMessages(Table):
 
     def stored_ids_near(self, ids: DataFrame) -> DataFrame:
         """The stored ids on the shelves where these `message_id`s belong."""
-        wanted = {f"shelf={shelf}" for (shelf,) in ids.select(self._shelf).distinct().collect()}
-        shelves = [shelf.literal for shelf in self._shelves.glob("*") if shelf.name in wanted]
+        stored = {int(each.name.partition("=")[2]): each for each in self._shelves.glob("shelf=*")}
+        levels = {number // _SHELVES for number in stored}
+        wanted = ids.select(F.explode(F.array(*map(self._shelf, levels)))).distinct().collect()
+        shelves = [stored[number].literal for (number,) in wanted if number in stored]
         reader = ids.sparkSession.read.schema("message_id BIGINT")
         return reader.parquet(*shelves, recursiveFileLookup=True)
 
+    def _level_for(self, ids: int, ranges: list[int]) -> int:
+        """The level for a load of so many `ids`, which fall into so many `ranges` of each width."""
+        for level, (files, fewer_files) in enumerate(pairwise(ranges)):
+            is_worth_it = files > _FEW_SHELVES and fewer_files <= files / 2
+            if not is_worth_it or ids > fewer_files * self._ids_per_range:
+                return level
+        return len(ranges) - 1
+
+    def _range(self, width: int) -> Column:
+        return F.expr(f"message_id DIV {self._ids_per_range} DIV {width}")
+
+    def _shelf(self, level: int) -> Column:
+        return level * _SHELVES + F.pmod(F.xxhash64(self._range(_WIDTHS[level])), _SHELVES)
+
     @property
     def _shelves(self) -> Location:
         return self.folder / "_message_ids" / str(self._ids_per_range)

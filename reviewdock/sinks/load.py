@@ -20,7 +20,7 @@ from datetime import datetime, timezone
 from functools import cache, partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reviewdock.concurrency import run_together
 from reviewdock.storage import Location, OwnFolder, compute, materialise, root_of, shared_folder
@@ -121,6 +121,24 @@ class Load:
             compute(rows.select())
         return rows
 
+    def write_and_keep(
+        self, rows: DataFrame, write: Callable[[DataFrame, Load], None], **aggregates: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Like `keep`, but the one pass also stages an output and takes the `aggregates`.
+
+        `write` must read all rows once, without a shuffle: only a job's last stage is sure to count
+        each row exactly once. Returns the kept rows and the aggregates' values.
+        """
+        if not self.is_micro_batch:
+            rows = self.pin(rows)
+        elif not rows.is_cached:
+            self._cached.insert(0, rows.persist())
+        found = Observation()
+        write(rows.observe(found, *(value.alias(name) for name, value in aggregates.items())), self)
+        run_together(self._spark, self._jobs)
+        self._jobs.clear()
+        return rows, found.get
+
     def pin(self, rows: DataFrame) -> DataFrame:
         """Keep `rows` on shared storage, so that they are never computed a second time."""
         self._stages.append(OwnFolder(shared_folder(self._spark), "reviewdock_"))
@@ -141,7 +159,7 @@ class Load:
         return f"{self.name}_{uuid.uuid4().hex[:12]}"
 
     def add(self, write: Callable[[], object]) -> None:
-        """Have `write` run when the block ends, side by side with the others."""
+        """Have `write` run by the end of the block, side by side with the others."""
         self._jobs.append(write)
 
     def publish(self, moves: Iterable[Move]) -> None:

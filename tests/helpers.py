@@ -120,5 +120,20 @@ class LosesCachedBlocks:
             context.sc().env().blockManager().master().removeRdd(rdd_id, True)
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that holds the plan of each query in the block, once that has ended."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    plans, first = [], newest() + 1
+    yield plans
+    found = map(store.execution, range(first, newest() + 1))
+    plans += [each.get().physicalPlanDescription() for each in found if each.isDefined()]
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

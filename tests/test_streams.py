@@ -26,7 +26,17 @@ from reviewdock.sinks.load import Journal
 from reviewdock.sinks.table import TableMismatch
 from reviewdock.sources.text_files import NoInput
 from reviewdock.storage import Location
-from tests.helpers import at, crashing, data_files, delivery, frame, publish, review, rows
+from tests.helpers import (
+    at,
+    crashing,
+    data_files,
+    delivery,
+    frame,
+    publish,
+    recorded_plans,
+    review,
+    rows,
+)
 
 
 @pytest.fixture
@@ -144,6 +154,53 @@ def test_a_late_id_reads_only_its_own_range(spark, table_name):
         DistinctMessages(spark, name).append(stored)
 
 
+def messages(spark, ids):
+    values = [(message_id, at(0)) for message_id in ids]
+    return frame(spark, values, "message_id BIGINT, delivery_time TIMESTAMP")
+
+
+def id_files(reviews):
+    return data_files(Path(reviews.folder.path) / "_message_ids")
+
+
+def test_ids_with_gaps_share_files_and_are_found_again(spark, table_name):
+    reviews = DistinctMessages(spark, table_name(), ids_per_range=10)
+    reviews.append(messages(spark, range(0, 1600, 10)))
+    assert len(id_files(reviews)) == 40
+
+    reviews.append(messages(spark, [-1, 10, 11, 1590]))
+    near = reviews.stored_ids_near(messages(spark, [12]))
+    assert rows(near) == [(0,), (10,), (11,), (20,), (30,)]
+    reviews.append(messages(spark, [-1, 11, 12, 800]))
+    expected = sorted([-1, 11, 12, *range(0, 1600, 10)])
+    assert rows(reviews.read(), "message_id") == [(i,) for i in expected]
+
+
+@pytest.mark.parametrize("ids", [range(260), range(0, 130 << 48, 1 << 48)], ids=["full", "apart"])
+def test_ranges_that_are_full_or_far_apart_stay_narrow(spark, table_name, ids):
+    reviews = DistinctMessages(spark, table_name(), ids_per_range=2)
+    reviews.append(messages(spark, ids))
+    assert rows(reviews.stored_ids_near(messages(spark, [2]))) == [(i,) for i in (2, 3) if i in ids]
+
+
+def test_null_ids_null_times_and_empty_loads_are_taken(spark, table_name):
+    reviews = DistinctMessages(spark, table_name())
+    odd = [(None, at(2)), (None, at(1)), (1, None), (1, at(3)), (1, at(3)), (2, None)]
+    for batch in ([], odd, [(None, at(4)), (1, at(0))]):
+        reviews.append(frame(spark, batch, "message_id BIGINT, delivery_time TIMESTAMP"))
+    assert rows(reviews.read()) == [(None, None), (None, at(1)), (None, at(4)), (1, at(3))]
+
+
+def test_new_messages_are_picked_in_the_pass_that_stores_them(spark, topic, drain, table_name):
+    reviews = DistinctMessages(spark, table_name())
+    for _ in range(2):
+        publish(topic, [delivery(1), delivery(1), delivery(2)])
+        with recorded_plans(spark) as plans:
+            drain(Ingest(reviews))
+        assert ["WriteFiles" in plan for plan in plans if "min_by" in plan] == [True, True]
+    assert rows(reviews.read(), "message_id") == [(1,), (2,)]
+
+
 def test_a_message_is_stored_from_its_first_valid_delivery(spark, topic, drain, table_name):
     reviews = DistinctMessages(spark, table_name())
     batches = [
