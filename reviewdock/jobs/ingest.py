Scan each micro-batch once per output in relaunch_in_new_session

Symptom: A stream with a rejects table went over every micro-batch four times to fill two outputs.
Evidence: On 1,231,283 deliveries each micro-batch took five stages, of which one only filled the cache and two only counted rows for the journal.
Fix: The write of the rejects now fills the cache and takes the counts, in every stream whose rejects go to a plain Parquet table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 581 -> 630 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 3.43 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1887 -> 1839 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 30.42 -> 20.67 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 549 -> 602 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 3.43 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from functools import partial
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
@@ -148,15 +149,26 @@ class Ingest:
     def _distribute(self, rows: DataFrame, load: Load) -> None:
         outputs = list(self._outputs(rows.columns))
         has_side_outputs = len(outputs) > len(self.sinks)
+        counts = {"received": F.count("*"), "set_aside": F.count("reason")}
         set_aside = self._write_in_one_pass(rows, load) if has_side_outputs else None
         if set_aside is not None:
             rows, outputs = set_aside, outputs[1:]
+        elif self._can_start_with_rejects(load):
+            write_rejects = partial(_write_share, *outputs.pop())
+            rows, figures = load.write_and_keep(rows, write_rejects, **counts)
+            load.figures.update(figures)
         else:
             rows = self._computed_once(rows, load)
             if has_side_outputs:
-                load.measure(rows, received=F.count("*"), set_aside=F.count("reason"))
+                load.measure(rows, **counts)
         for output, condition, names in outputs:
-            output.write(rows.where(condition).selectExpr(*map(identifier, names)), load)
+            _write_share(output, condition, names, rows, load)
+
+    def _can_start_with_rejects(self, load: Load) -> bool:
+        """Whether the write of the rejects can also cache and count a micro-batch."""
+        if not load.is_micro_batch or self.rejects is None or self._must_pin:
+            return False
+        return self.rejects.stages_in_one_pass
 
     def _write_in_one_pass(self, rows: DataFrame, load: Load) -> DataFrame | None:
         """If a batch has one sink that can carry rows, write to it and return those set aside."""
@@ -168,7 +180,7 @@ class Ingest:
         return None if carried is None else unpack(carried, rows.schema)
 
     def _outputs(self, columns: list[str]) -> Iterator[tuple[Sink, str, list[str]]]:
-        """Each output, with a condition for its rows and those of `columns` that it gets."""
+        """Each output, rejects last, with a condition for its rows and its share of `columns`."""
         fields = self.schema.names
         for sink in self.sinks:
             metadata = [name for name in sink.metadata if name in columns and name not in fields]
@@ -182,11 +194,23 @@ class Ingest:
 
     def _computed_once(self, rows: DataFrame, load: Load) -> DataFrame:
         """Keep `rows` if more than one Spark job is going to read them."""
-        shares_records = self.errors is not None or len(self.sinks) > 1
-        if shares_records and self.function is not None and not self.function.is_repeatable:
-            # User code may fail on one attempt and not the next, and the outputs must agree.
+        if self._must_pin:
             return load.pin(rows)
         counts_expired = self._expiring and "source_watermark" in rows.columns
-        if shares_records or counts_expired or self.rejects is not None:
+        if self._shares_records or counts_expired or self.rejects is not None:
             return load.keep(rows)
         return rows
+
+    @property
+    def _shares_records(self) -> bool:
+        return self.errors is not None or len(self.sinks) > 1
+
+    @property
+    def _must_pin(self) -> bool:
+        """User code may fail on one attempt and not the next, and the outputs must agree."""
+        is_repeatable = self.function is None or self.function.is_repeatable
+        return self._shares_records and not is_repeatable
+
+
+def _write_share(sink: Sink, condition: str, names: list[str], rows: DataFrame, load: Load) -> None:
+    sink.write(rows.where(condition).selectExpr(*map(identifier, names)), load)

@@ -33,6 +33,8 @@ class DistinctMessages(Table):
     batch is shelved in wider ranges, until an average file holds about `ids_per_range` ids.
     """
 
+    stages_in_one_pass = False
+
     def __init__(self, spark: SparkSession, name: str, ids_per_range: int = 1 << 14) -> None:
         super().__init__(spark, name, keep=("message_id", "event_time", "delivery_time"))
         self._ids_per_range = ids_per_range

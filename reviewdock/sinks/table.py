@@ -116,6 +116,11 @@ class Table:
         if not load.is_micro_batch:
             load.afterwards(self._refresh)
 
+    @property
+    def stages_in_one_pass(self) -> bool:
+        """Whether `write` reads its rows once, without a shuffle, into a staged folder."""
+        return self._describe().folder is not None
+
     def write_carrying(self, rows: DataFrame, load: Load) -> DataFrame | None:
         """See `Sink`. A carried row takes the place of a text column, so the table needs one."""
         self.create(rows.drop(CARRIED).schema)

@@ -114,6 +114,9 @@ class LosesCachedBlocks:
 
     metadata = ()
 
+    def create(self, schema: StructType) -> None:
+        """It stores nothing, so any rows fit."""
+
     def write(self, rows: DataFrame, load: object) -> None:
         context = rows.sparkSession.sparkContext._jsc
         for rdd_id in context.getPersistentRDDs():

@@ -21,12 +21,14 @@ from reviewdock import (
 from reviewdock.__main__ import main
 from reviewdock.jobs.launch import InvalidLaunch
 from reviewdock.jobs.side_outputs import restore_expired
+from reviewdock.schema import DELIVERY
 from reviewdock.sinks.distinct_messages import DistinctMessages
 from reviewdock.sinks.load import Journal
 from reviewdock.sinks.table import TableMismatch
 from reviewdock.sources.text_files import NoInput
 from reviewdock.storage import Location
 from tests.helpers import (
+    LosesCachedBlocks,
     at,
     crashing,
     data_files,
@@ -82,6 +84,33 @@ def test_every_output_gets_a_replayed_batch_once(spark, tmp_path, topic, drain,
     assert rows(rejects.read(), "message_id") == [(3,)]
 
 
+def test_a_micro_batch_is_scanned_once_per_output(spark, topic, drain, new_table):
+    publish(topic, [delivery(1), delivery(2, payload="junk")])
+    with recorded_plans(spark) as plans:
+        drain(Ingest(new_table(), rejects=new_table()))
+    assert ["WriteFiles" in plan for plan in plans if "InMemoryTableScan" in plan] == [True, True]
+
+
+@pytest.mark.parametrize("layout", ["parquet", "orc"])
+def test_odd_micro_batches_are_counted_once_though_the_cache_is_lost(
+    spark, tmp_path, topic, drain, new_table, layout
+):
+    reviews, rejects = new_table("message_id"), new_table()
+    spark.sql(f"CREATE TABLE {rejects.name} ({DELIVERY.toDDL()}, reason STRING) USING {layout}")
+    batches = [
+        [],
+        [delivery(1), delivery(1), delivery(None)],
+        [delivery(2, payload=None), delivery(None, payload="")],
+    ]
+    for batch in batches:
+        publish(topic, batch)
+        drain(Ingest(LosesCachedBlocks(), reviews, rejects=rejects))
+    assert rows(reviews.read(), "message_id") == [(None,), (1,), (1,)]
+    assert rows(rejects.read(), "message_id", "payload") == [(None, ""), (2, None)]
+    history = Journal(spark, Location(spark, str(tmp_path / "progress"))).history()
+    assert [(each["received"], each["set_aside"]) for each in history] == [(0, 0), (3, 0), (2, 2)]
+
+
 def test_outputs_are_created_and_checked_before_any_message(spark, drain, new_table):
     reviews, rejects, errors = new_table(), new_table(), new_table()
     drain(Ingest(reviews, function=PythonFunction(), rejects=rejects, errors=errors))
