Search the upload listing once for all launches in ingest_launches

Symptom: Every file launch ran a job of its own over the upload listing to learn whether it had input.
Evidence: Five file launches took five scans and ten stages, and read 16,000 rows of a listing of 4,000.
Fix: One scan now finds all input urls with which a listed path starts, compared exactly as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1260 -> 1158 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 9.37 -> 6.02 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4879 -> 4006 s, shuffle 4.78 -> 4.78 GB, spill 0.18 -> 0.18 GB, read 57.05 -> 36.68 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1279 -> 1319 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 9.37 -> 6.02 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -163,14 +163,27 @@ def ingest_launches(spark: SparkSession, capture: str) -> DataFrame:
     `input_url`, and else `done`.
     """
     box = Sandbox(spark, capture)
-    repeat = partial(_repeat_launch, box, box.upload_folder(), box.table_name("launch"))
-    recorded = enumerate(box.launches().collect())
+    launches = box.launches().collect()
+    with_input = _urls_with_input(launches, box.uploads())
+    repeat = partial(_repeat_launch, box, box.upload_folder(), with_input, box.table_name("launch"))
+    recorded = enumerate(launches)
     outcomes = run_together(spark, [partial(repeat, number, row) for number, row in recorded])
     records = [dict(zip(_OUTCOME.names, outcome)) for outcome in outcomes]
     return spark.createDataFrame(pa.Table.from_pylist(records, _OUTCOME))
 
 
-def _repeat_launch(box: Sandbox, uploads: Location, tables: str, number: int, row: Row) -> tuple:
+def _urls_with_input(launches: list[Row], listing: DataFrame) -> set[str]:
+    """The file launches' `input_url`s with which a listed path starts, from one scan for all."""
+    urls = {row.input_url for row in launches if row.source_kind == "files"} - {None}
+    if not urls:
+        return set()
+    matching = F.filter(F.lit(sorted(urls)), lambda url: F.col("file_path").startswith(url))
+    return {url for (url,) in listing.select(F.explode(matching)).distinct().collect()}
+
+
+def _repeat_launch(
+    box: Sandbox, uploads: Location, with_input: set[str], tables: str, number: int, row: Row
+) -> tuple:
     given = row.asDict()
     launch_id = given.pop("launch_id")
     try:
@@ -181,7 +194,7 @@ def _repeat_launch(box: Sandbox, uploads: Location, tables: str, number: int, ro
 
     if options.source_kind == "stream":
         input_url = box.subscription_url
-    elif box.uploads().where(F.col("file_path").startswith(options.input_url)).isEmpty():
+    elif options.input_url not in with_input:
         return launch_id, "no_input", 0, 0, 0
     else:
         input_url = f"{uploads.literal}/{escape_glob(options.input_url)}**"

@@ -6,6 +6,8 @@ import sys
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -21,6 +23,7 @@ from reviewdock import (
 from reviewdock.__main__ import main
 from reviewdock.jobs.launch import InvalidLaunch
 from reviewdock.jobs.side_outputs import restore_expired
+from reviewdock.plans.routes import ingest_launches
 from reviewdock.schema import DELIVERY
 from reviewdock.sinks.distinct_messages import DistinctMessages
 from reviewdock.sinks.load import Journal
@@ -265,6 +268,26 @@ def test_a_launch_without_input_creates_nothing(spark, tmp_path, table_name):
     assert not spark.catalog.tableExists(name)
 
 
+def test_recorded_launches_share_one_search_of_the_uploads(spark, tmp_path):
+    urls = ["in/a", "in/a", "", "IN/", "in/_", "in/*", "in//", None]
+    route = {"source_kind": "files", "destination_kind": "table", "output_url": "reviews"}
+    capture = {
+        "launches": [{"launch_id": i, "input_url": url, **route} for i, url in enumerate(urls)],
+        "review_files": [{"file_id": 1, "file_path": "in/a.json"}],
+        "review_lines": [{"file_id": 1, "line_no": 1, "line_text": review()}],
+    }
+    for name, records in capture.items():
+        pq.write_table(pa.Table.from_pylist(records), tmp_path / f"{name}.parquet")
+    with recorded_plans(spark) as plans:
+        outcomes = ingest_launches(spark, str(tmp_path))
+    assert rows(outcomes, "launch_id", "status", "rows_written") == [
+        *((i, "done", 1) for i in range(3)),
+        *((i, "no_input", 0) for i in range(3, 7)),
+        (7, "rejected", 0),
+    ]
+    assert sum("ReadSchema: struct<file_path:string>" in plan for plan in plans) == 1
+
+
 def test_a_stream_launch_returns_at_once_and_resumes_by_default(spark, topic, table_name):
     options = Launch("stream", str(topic), "table", table_name(), "sentiment")
     for score in (5, 6):
